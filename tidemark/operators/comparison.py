@@ -154,6 +154,7 @@ def compare_categories(
     def or_zero(value):
         return F.coalesce(value, F.lit(0))
 
+    psi_if_present = category_psi_term(share, or_zero(proportion)) - or_zero(psi_if_absent)
     sizes = counts.groupBy(*group).agg(F.sum("n").alias("n_rows"))
     present = (
         attach(counts, sizes, group)
@@ -164,7 +165,7 @@ def compare_categories(
             F.count(proportion).alias("_common"),
             F.count_if(proportion.isNull()).alias("n_new"),
             or_zero(F.max(F.abs(share - proportion))).alias("max_shift"),
-            F.sum(category_psi_term(share, or_zero(proportion)) - or_zero(psi_if_absent)).alias("psi"),
+            or_zero(F.sum(F.when(F.col("category").isNotNull(), psi_if_present))).alias("psi"),
             F.sum(share * share / proportion).alias("_concentration"),
         )
     )
