@@ -1,4 +1,7 @@
-"""The normal and chi-square distributions as native expressions; Spark SQL has neither."""
+"""The normal and chi-square distributions as native expressions; Spark SQL has neither.
+
+Arguments are column names.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.functions.sql import literal
+
 # Each pair holds the coefficients of a numerator and a denominator, highest power first.
 
 # Normal tail, accurate to about 1e-15 (Hart 1968, as given by West 2005).
@@ -43,51 +48,47 @@ _QUANTILE_FAR_TAIL = (
 )
 
 
-def _rational(x: Column, coefficients: Sequence[Sequence[float]]) -> Column:
-    above, below = (reduce(lambda total, c: total * x + c, terms) for terms in coefficients)
-    return above / below
+def _rational(x: str, coefficients: Sequence[Sequence[float]]) -> str:
+    above, below = (reduce(lambda total, c: f"({total} * {x} + {c})", map(literal, cs)) for cs in coefficients)
+    return f"{above} / {below}"
 
 
-def normal_tail(z: Column) -> Column:
+def _normal_tail(z: str) -> str:
     """The probability that a standard normal value exceeds ``|z|``."""
-    x = F.least(F.abs(z), F.lit(40.0))
-    return F.exp(x * x * -0.5) * _rational(x, _TAIL)
+    x = f"abs({z})"
+    return f"if({x} > 40, 0, exp(-0.5D * {x} * {x}) * {_rational(x, _TAIL)})"
 
 
-def normal_cdf(z: Column) -> Column:
-    return 0.5 + F.signum(z) * (0.5 - normal_tail(z))
+def normal_cdf(z: str) -> Column:
+    return F.expr(f"0.5D + signum({z}) * (0.5D - {_normal_tail(z)})")
 
 
-def normal_quantile(p: Column) -> Column:
+def normal_quantile(p: str) -> Column:
     """The standard normal value with the share ``p`` below it, for ``0 < p < 1``."""
-    q = p - 0.5
-    depth = F.sqrt(-F.log(F.least(p, 1 - p)))
-    return (
-        F.when(F.abs(q) <= 0.425, q * _rational(0.180625 - q * q, _QUANTILE_CENTRE))
-        .when(depth <= 5, F.signum(q) * _rational(depth - 1.6, _QUANTILE_TAIL))
-        .otherwise(F.signum(q) * _rational(depth - 5, _QUANTILE_FAR_TAIL))
+    q, depth = f"({p} - 0.5D)", f"sqrt(-ln(least({p}, 1 - {p})))"
+    return F.expr(
+        f"""CASE
+            WHEN abs({q}) <= 0.425D THEN {q} * {_rational(f"(0.180625D - {q} * {q})", _QUANTILE_CENTRE)}
+            WHEN {depth} <= 5 THEN signum({q}) * {_rational(f"({depth} - 1.6D)", _QUANTILE_TAIL)}
+            ELSE signum({q}) * {_rational(f"({depth} - 5)", _QUANTILE_FAR_TAIL)} END"""
     )
 
 
-def chi_square_tail(statistic: Column, degrees: Column) -> Column:
-    """The upper tail probability for a whole, positive number of degrees of freedom.
+def chi_square_tail(statistic: str, degrees: str) -> Column:
+    """The upper tail probability for a whole number of degrees of freedom; null without any.
 
     It is a finite Poisson-like series, on top of a normal tail if the degrees are odd. Terms
     are carried as logarithms so that many degrees of freedom don't underflow.
     """
-    half = statistic / 2
-    odd = degrees % 2
-    first = F.struct(
-        (odd * (F.log(half) / 2 - math.lgamma(1.5)) - half).alias("log_term"),
-        (odd * 2 * normal_tail(F.sqrt(statistic))).alias("total"),
-    )
-    series = F.aggregate(
-        F.slice(F.sequence(F.lit(1), degrees), 1, F.shiftright(degrees, 1)),
-        first,
-        lambda so_far, step: F.struct(
-            (so_far["log_term"] + F.log(half / (step + odd / 2))).alias("log_term"),
-            (so_far["total"] + F.exp(so_far["log_term"])).alias("total"),
-        ),
-        lambda so_far: F.least(so_far["total"], F.lit(1.0)),
-    )
-    return F.when(statistic <= 0, 1.0).when(statistic > 0, series)
+    series = f"""aggregate(
+        slice(sequence(1, k), 1, k div 2),
+        named_struct(
+            'log_term', k % 2 * (ln(x / 2) / 2 - {literal(math.lgamma(1.5))}) - x / 2,
+            'total', if(k % 2 = 1, 2 * {_normal_tail("sqrt(x)")}, 0)),
+        (s, step) -> named_struct(
+            'log_term', s.log_term + ln(x / (2 * step + k % 2)),
+            'total', s.total + exp(s.log_term)),
+        s -> least(s.total, 1))"""
+    # As lambda arguments both inputs are evaluated once, even if the optimizer inlines them.
+    tail = f"CASE WHEN k > 0 AND x > 0 THEN {series} WHEN k > 0 AND x <= 0 THEN 1 END"
+    return F.expr(f"zip_with(array({statistic}), array({degrees}), (x, k) -> {tail})[0]")

@@ -2,50 +2,48 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions import sql
+
 DECIMAL_TEXT = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _SHORT_DECIMAL_TEXT = r"\A[0-9]{1,18}+\.?[0-9]{0,18}+\z"
 
 
-def finite(value: Column) -> Column:
-    """The value as a double, or null if it is NaN or infinite."""
-    value = value.cast("double")
-    return F.when(F.abs(value) < math.inf, value)
+def _finite(value: str) -> str:
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
 
 
-def parse_number(text: Column) -> Column:
-    """The finite decimal that the text spells, else null.
+def parse_number_sql(text: str) -> str:
+    """SQL for the finite decimal that a text expression spells, else null.
 
     A bare cast would also accept ``30d``, ``NaN`` and hexadecimal forms, and is slow to fail.
     Short plain decimals, by far the commonest case, can't overflow and skip that check.
     """
-    value = text.try_cast("double")
-    return F.when(text.rlike(_SHORT_DECIMAL_TEXT), value).when(
-        text.rlike(DECIMAL_TEXT), finite(value)
-    )
+    value = f"try_cast({text} AS double)"
+    return f"""CASE
+        WHEN {text} RLIKE r'{_SHORT_DECIMAL_TEXT}' THEN {value}
+        WHEN {text} RLIKE r'{DECIMAL_TEXT}' THEN {_finite(value)} END"""
+
+
+def number_sql(rows: DataFrame, name: str) -> str:
+    if isinstance(rows.schema[name].dataType, T.StringType):
+        return parse_number_sql(sql.quoted(name))
+    return _finite(f"double({sql.quoted(name)})")
 
 
 def number(rows: DataFrame, name: str) -> Column:
     """A column's finite numbers, whether it is stored as text or as numbers; else null."""
-    if isinstance(rows.schema[name].dataType, T.StringType):
-        return parse_number(column(name))
-    return finite(column(name))
+    return F.expr(number_sql(rows, name))
 
 
 def numbers(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     """:func:`number` for several columns, each under its own name."""
-    return [number(rows, name).alias(name) for name in names]
-
-
-def column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return sql.aliased(**{name: number_sql(rows, name) for name in names})
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

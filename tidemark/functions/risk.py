@@ -24,36 +24,37 @@ RETENTION_ACTIONS = (
 )
 
 
-def churn_label(churn: Column) -> Column:
+def churn_label(churn: str = "churn") -> Column:
     """1 for exactly ``Yes``, 0 for exactly ``No``, else null."""
-    return F.when(churn == "Yes", 1).when(churn == "No", 0)
+    return F.expr(f"CASE {churn} WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END")
 
 
 def logistic(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def predicts_churn(probability: Column) -> Column:
-    return probability > 0.5
+def prediction(probability: str) -> Column:
+    """1 if the named probability predicts churn, else 0."""
+    return F.expr(f"int({probability} > 0.5D)")
 
 
-def prediction_name(probability: Column, stay: str = "Stay", churn: str = "Churn") -> Column:
-    return named(predicts_churn(probability).cast("int"), (stay, churn))
+def prediction_name(probability: str, stay: str = "Stay", churn: str = "Churn") -> Column:
+    return named(prediction(probability), (stay, churn))
 
 
-def reported(probability: Column) -> Column:
+def reported(probability: Column | str) -> Column:
     """The probability as people see it."""
     return F.round(probability, REPORTED_DECIMALS)
 
 
-def risk_level(probability: Column) -> Column:
+def risk_level(probability: str) -> Column:
     return named(RISK_BANDS.exceeded_by(probability))
 
 
-def advice(probability: Column, wording: tuple[str, ...] = RECOMMENDATIONS) -> Column:
+def advice(probability: str, wording: tuple[str, ...] = RECOMMENDATIONS) -> Column:
     return named(RISK_BANDS.exceeded_by(probability), wording)
 
 
-def model_confidence(probability: Column) -> Column:
+def model_confidence(probability: str) -> Column:
     """``1 - |p - 0.5|``. Despite its established name it peaks where the model is undecided."""
-    return reported(1 - F.abs(probability - 0.5))
+    return reported(F.expr(f"1 - abs({probability} - 0.5D)"))

@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.functions.sql import array, literal
+
 # Grades are computed as the levels 0, 1 and 2, so that the worst of several is their greatest.
 LOW, MEDIUM, HIGH = range(3)
 SEVERITIES = ("LOW", "MEDIUM", "HIGH")
@@ -25,17 +27,21 @@ class Limits(NamedTuple):
     medium: float
     high: float
 
-    def reached_by(self, measure: Column) -> Column:
-        """The level of a measure that counts from each limit on; LOW for null."""
-        return F.when(measure >= self.high, HIGH).when(measure >= self.medium, MEDIUM).otherwise(LOW)
+    def reached_by(self, measure: str) -> Column:
+        """The level of a measure, given as SQL, that counts from each limit on; LOW for null."""
+        return self._level(measure, ">=", otherwise=str(LOW))
+
+    def undercut_by(self, p_value: str) -> Column:
+        """The level of a p-value, which counts strictly below each limit; LOW for null."""
+        return self._level(p_value, "<", otherwise=str(LOW))
 
-    def exceeded_by(self, measure: Column) -> Column:
+    def exceeded_by(self, measure: str) -> Column:
         """The level of a measure that counts strictly above each limit; null for null."""
-        return (measure > self.medium).cast("int") + (measure > self.high).cast("int")
+        return self._level(measure, ">", otherwise=f"if(({measure}) IS NULL, NULL, {LOW})")
 
-    def undercut_by(self, p_value: Column) -> Column:
-        """The level of a p-value, which counts strictly below each limit; LOW for null."""
-        return F.when(p_value < self.high, HIGH).when(p_value < self.medium, MEDIUM).otherwise(LOW)
+    def _level(self, measure: str, beyond: str, otherwise: str) -> Column:
+        high, medium = (f"({measure}) {beyond} {literal(float(limit))}" for limit in (self.high, self.medium))
+        return F.expr(f"CASE WHEN {high} THEN {HIGH} WHEN {medium} THEN {MEDIUM} ELSE {otherwise} END")
 
 
 @dataclass(frozen=True)
@@ -57,7 +63,7 @@ DEFAULT_THRESHOLDS = Thresholds()
 
 def named(level: Column | str, names: tuple[str, ...] = SEVERITIES) -> Column:
     """The name of a level; null for null."""
-    return F.get(F.lit(list(names)), F.col(level) if isinstance(level, str) else level)
+    return F.get(F.expr(array(map(literal, names))), level)
 
 
 def z_score(mean: Column, train_mean: Column, train_std: Column) -> Column:
@@ -66,10 +72,10 @@ def z_score(mean: Column, train_mean: Column, train_std: Column) -> Column:
     return F.when(train_std > 0, shift / train_std).when(shift.isNotNull(), 0.0)
 
 
-def category_psi_term(share: Column, train_share: Column) -> Column:
+def category_psi_sql(share: str, train_share: str) -> str:
     """A category's part of the one-sided stability index. The floor is added to both shares."""
-    share = share + SHARE_FLOOR
-    return share * F.log(share / (train_share + SHARE_FLOOR))
+    share, train_share = (f"({s} + {literal(SHARE_FLOOR)})" for s in (share, train_share))
+    return f"({share} * ln({share} / {train_share}))"
 
 
 def bin_psi_term(share: Column, train_share: Column) -> Column:

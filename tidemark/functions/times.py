@@ -21,14 +21,18 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIME + r"[+-][0-9]{2}:[0-9]{2}\z"), text.try_cast("timestamp"))
 
 
-def utc_clock(instant: Column | str) -> Column:
-    """What a clock in UTC shows at the instant."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+def _utc_text(instant: str) -> str:
+    """SQL for ``yyyy-MM-dd HH:mm:ss`` as a clock in UTC shows the instant."""
+    return f"string(timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ'1970-01-01'))"
 
 
-def utc_date(instant: Column | str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+def utc_date(instant: str) -> Column:
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
+
+
+def as_if_utc(local_time: str) -> Column:
+    """The instant at which a clock in UTC shows the time, so that differences stay as written."""
+    return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', {local_time}))")
 
 
 def calendar_date(rows: DataFrame, name: str) -> Column:
@@ -43,18 +47,17 @@ def week_start(day: Column) -> Column:
     return F.trunc(day, "week")
 
 
-def format_utc_time(instant: Column | str) -> Column:
+def format_utc_time(instant: str) -> Column:
     """``2025-05-01T08:00:00.250000`` in UTC, without the fraction on whole seconds."""
-    seconds = F.translate(F.substring(utc_clock(instant).cast("string"), 1, 19), " ", "T")
-    micros = F.pmod(F.unix_micros(instant), 1_000_000)
-    return F.concat_ws(".", seconds, F.when(micros > 0, F.lpad(micros.cast("string"), 6, "0")))
+    fraction = f"'.' || lpad(string(nullif(pmod(unix_micros({instant}), 1000000), 0)), 6, '0')"
+    return F.expr(f"replace({_utc_text(instant)}, ' ', 'T') || coalesce({fraction}, '')")
 
 
-def format_instant(instant: Column | str) -> Column:
+def format_instant(instant: str) -> Column:
     """:func:`format_utc_time` with its offset; the inverse of :func:`parse_instant`."""
     return F.concat(format_utc_time(instant), F.lit("+00:00"))
 
 
-def format_compact(instant: Column | str) -> Column:
+def format_compact(instant: str) -> Column:
     """``yyyyMMdd_HHmmss`` in UTC, as used in the names of runs."""
-    return F.translate(F.substring(utc_clock(instant).cast("string"), 1, 19), " -:", "_")
+    return F.expr(f"translate({_utc_text(instant)}, ' -:', '_')")

@@ -12,9 +12,8 @@ from tidemark.jobs.monitoring import examine, monitor, store_drift_reports
 from tidemark.operators import requests as single
 from tidemark.operators import scoring
 from tidemark.operators.encoding import Encoding
-from tidemark.operators.grading import summarize_batches
 from tidemark.operators.trees import TreeModel
-from tidemark.runtime import materialize, run_together
+from tidemark.runtime import materialize, run_together, spread_if_narrow
 from tidemark.sources.batches import Batches, read_batches
 from tidemark.sources.history import History
 from tidemark.sources.models import load_model
@@ -36,10 +35,14 @@ def _scorable(spark: SparkSession, data: str, batch_files: str | None, model: Tr
     return batches
 
 
+def _on_all_cores(batches: Batches) -> DataFrame:
+    return spread_if_narrow(batches.rows, *({"row_id"} & set(batches.rows.columns)))
+
+
 def score_batches(spark: SparkSession, data: str, model: str, output: str) -> DataFrame:
     """Score raw or pre-encoded rows and write them, with their predictions, as header CSV."""
     trees = load_model(spark, model)
-    scored = scoring.score_rows(_scorable(spark, data, None, trees).rows, trees)
+    scored = scoring.score_rows(_on_all_cores(_scorable(spark, data, None, trees)), trees)
     write_result(scored, output, PREDICTIONS, "csv")
     return scored
 
@@ -59,7 +62,7 @@ def score_batches_with_drift(
     """
     trees = load_model(spark, model)
     batches = _scorable(spark, data, batch_files, trees)
-    scored = scoring.score_rows(batches.rows, trees)
+    scored = scoring.score_rows(_on_all_cores(batches), trees)
     try:
         training = load_profile(spark, profile) if check_drift else None
     except (ProfileNotFoundError, TooLargeError) as problem:
@@ -70,12 +73,12 @@ def score_batches_with_drift(
         write_result(stamped, output, PREDICTIONS, "csv")
         return stamped
 
-    features = examine(batches, training)
-    stamped = scoring.stamp_with_drift(scored, summarize_batches(features, ["batch_id"]))
+    examined = examine(batches, training)
+    stamped = scoring.stamp_with_drift(scored, examined)
     run_together(
         spark,
         lambda: write_result(stamped, output, PREDICTIONS, "csv"),
-        lambda: store_drift_reports(features, batches, training, History(spark, output)),
+        lambda: store_drift_reports(examined, batches, training, History(spark, output)),
     )
     return stamped
 

@@ -7,13 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.severity import (
-    DEFAULT_THRESHOLDS,
-    Thresholds,
-    bin_psi_term,
-    category_psi_term,
-    z_score,
-)
+from tidemark.functions import sql
+from tidemark.functions.severity import DEFAULT_THRESHOLDS, Thresholds, bin_psi_term, category_psi_sql, z_score
 from tidemark.operators.distances import ks_to_normal, reference_below, training_normal
 from tidemark.operators.grading import grade_features
 from tidemark.operators.histograms import EqualBins, bin_counts, bin_rows
@@ -24,9 +19,10 @@ from tidemark.operators.reshape import (
     feature_moments,
     number_counts,
     per_feature,
+    sorted_numbers,
     two_sided_numbers,
 )
-from tidemark.runtime import materialize, run_together
+from tidemark.runtime import materialize, materialize_all, run_together
 
 PSI_BINS = EqualBins(10, top_bin=True)
 
@@ -87,7 +83,8 @@ class NumericComparison:
 
     def _bins_per_group(self, ranges: DataFrame) -> DataFrame:
         """Each group has its own edges; they are looked up, so the reference is read just once."""
-        counted = materialize(bin_counts(self._counts, ranges, self._group, PSI_BINS))
+        counts = number_counts(self._current, self._features, self._keys)
+        counted = materialize(bin_counts(counts, ranges, self._group, PSI_BINS))
         edges = bin_rows(counted, PSI_BINS).select(
             *self._group, "bin_no", F.col("lower_edge").alias("value"), F.col("n").alias("current")
         )
@@ -99,10 +96,6 @@ class NumericComparison:
             }
         )
 
-    @property
-    def _counts(self) -> DataFrame:
-        return number_counts(self._current, self._features, self._keys)
-
     def graded(self, thresholds: Thresholds = DEFAULT_THRESHOLDS, ks_test: bool = True) -> DataFrame:
         """Graded feature rows. Here the KS distance counts too, unless the feature is 0/1."""
 
@@ -110,7 +103,7 @@ class NumericComparison:
             return self.psi_bins().groupBy(*self._group).agg(F.sum("psi_term").alias("psi"))
 
         def ks() -> DataFrame:
-            return ks_to_normal(self._counts, self._keys, self._normals)
+            return ks_to_normal(sorted_numbers(self._current, self._features, self._keys), self._normals)
 
         measured = self.mean_shifts()
         for test in run_together(measured.sparkSession, *((psi, ks) if ks_test else (psi,))):
@@ -140,48 +133,37 @@ def compare_categories(
     The status is NO_DATA if either side has only nulls.
     """
     group = [*keys, "feature"]
-    shares, counts = run_together(
-        current.sparkSession,
-        lambda: materialize(category_proportions(category_counts(reference, features))),
-        lambda: materialize(category_counts(current, features, keys)),
+    shares, counts = materialize_all(
+        category_proportions(category_counts(reference, features)), category_counts(current, features, keys)
     )
-    proportion, share = F.col("proportion"), F.col("n") / F.col("n_rows")
-    psi_if_absent = category_psi_term(F.lit(0), proportion)
+    if_absent = category_psi_sql("0", "proportion")
+    if_present = category_psi_sql("n / n_rows", "coalesce(proportion, 0)")
     one_row_per_feature = shares.groupBy("feature").agg(
-        F.count("*").alias("n_categories"), F.sum(psi_if_absent).alias("_psi_if_all_absent")
+        *sql.aliased(n_categories="count(*)", psi_if_all_absent=f"sum({if_absent})")
     )
-
-    def or_zero(value):
-        return F.coalesce(value, F.lit(0))
-
-    psi_if_present = category_psi_term(share, or_zero(proportion)) - or_zero(psi_if_absent)
-    sizes = counts.groupBy(*group).agg(F.sum("n").alias("n_rows"))
-    present = (
-        attach(counts, sizes, group)
+    sums = sql.aliased(
+        n_texts="count(category)",
+        n_common="count(proportion)",
+        n_new="count_if(proportion IS NULL)",
+        max_shift="coalesce(max(abs(n / n_rows - proportion)), 0)",
+        psi_gained=f"sum(if(category IS NULL, 0, {if_present} - coalesce({if_absent}, 0)))",
+        concentration="sum(pow(n / n_rows, 2) / proportion)",
+    )
+    measures = sql.aliased(
+        kind="'categorical'",
+        status="if(n_texts > 0 AND n_categories > 0, 'OK', 'NO_DATA')",
+        has_new="n_new > 0",
+        n_missing="coalesce(n_categories, 0) - n_common",
+        psi="coalesce(psi_if_all_absent, 0) + psi_gained",
+        chi2_statistic="if(n_new = 0, n_rows * greatest(concentration - 1, 0), NULL)",
+        degrees_of_freedom="if(n_new = 0, int(n_categories - 1), NULL)",
+    )
+    measured = (
+        attach(counts, counts.groupBy(*group).agg(F.expr("sum(n) AS n_rows")), group)
         .join(shares.select("feature", "category", "proportion"), ["feature", "category"], "left")
         .groupBy(*group, "n_rows")
-        .agg(
-            F.count("category").alias("_texts"),
-            F.count(proportion).alias("_common"),
-            F.count_if(proportion.isNull()).alias("n_new"),
-            or_zero(F.max(F.abs(share - proportion))).alias("max_shift"),
-            or_zero(F.sum(F.when(F.col("category").isNotNull(), psi_if_present))).alias("psi"),
-            F.sum(share * share / proportion).alias("_concentration"),
-        )
-    )
-    has_new, n_categories = F.col("n_new") > 0, or_zero(F.col("n_categories"))
-    chi_square = F.col("n_rows") * F.greatest(F.col("_concentration") - 1, F.lit(0))
-    measured = present.join(F.broadcast(one_row_per_feature), "feature", "left").select(
-        *group,
-        F.lit("categorical").alias("kind"),
-        F.when(F.least("_texts", n_categories) > 0, "OK").otherwise("NO_DATA").alias("status"),
-        "n_rows",
-        "n_new",
-        has_new.alias("has_new"),
-        (n_categories - F.col("_common")).alias("n_missing"),
-        "max_shift",
-        (F.col("psi") + or_zero(F.col("_psi_if_all_absent"))).alias("psi"),
-        F.when(~has_new, chi_square).alias("chi2_statistic"),
-        F.when(~has_new, n_categories - 1).cast("int").alias("degrees_of_freedom"),
+        .agg(*sums)
+        .join(F.broadcast(one_row_per_feature), "feature", "left")
+        .select(*group, "n_rows", "n_new", "max_shift", *measures)
     )
     return grade_features(measured, thresholds)

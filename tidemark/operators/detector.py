@@ -12,23 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions import sql
 from tidemark.functions.documents import constant_array
 from tidemark.functions.kolmogorov import ks_p_value
-from tidemark.functions.numbers import column, numbers, ratio
-from tidemark.functions.severity import (
-    DEFAULT_THRESHOLDS,
-    PSI_PER_Z,
-    Thresholds,
-    category_psi_term,
-    z_score,
-)
+from tidemark.functions.numbers import numbers
+from tidemark.functions.severity import DEFAULT_THRESHOLDS, PSI_PER_Z, Thresholds, category_psi_sql, z_score
 from tidemark.operators.distances import ks_to_normal
 from tidemark.operators.grading import grade_features
 from tidemark.operators.joins import attach
 from tidemark.operators.profile import Profile
-from tidemark.operators.reshape import number_counts
+from tidemark.operators.reshape import sorted_numbers, texts
 from tidemark.operators.windows import first_rows
-from tidemark.runtime import materialize
+from tidemark.runtime import materialize, spread
 
 BATCH = ("batch_id",)
 LISTED_NEW_CATEGORIES = 1000
@@ -69,43 +64,43 @@ def check_batches(
     else:
         tallies = batches.join(tallies, list(keys), "left")
 
-    measured = measure(tallies, profile)
-    if new_values and profile.categories:
+    measured = measure(spread(tallies, *keys), profile)
+    if new_values:
         measured = with_new_values(measured, unprofiled_counts(rows, profile, keys), keys)
-    if ks_test and profile.numeric:
-        distances = ks_to_normal(number_counts(rows, list(profile.numeric), keys), keys, profile.numeric)
-        measured = (
-            measured.join(distances.drop("n_values"), [*keys, "feature"], "left")
-            .withColumn("ks_statistic", F.when(F.col("status") == "OK", F.col("ks_statistic")))
-            .withColumn("ks_p_value", ks_p_value("ks_statistic", "n_values"))
-        )
+    if ks_test:
+        measured = _with_ks_test(measured, rows, profile, keys)
     return grade_features(measured, thresholds)
 
 
+def _with_ks_test(measured: DataFrame, rows: DataFrame, profile: Profile, keys: Sequence[str]) -> DataFrame:
+    results = ("ks_statistic", "ks_p_value")
+    if not profile.numeric:
+        return measured.withColumns(sql.columns(**dict.fromkeys(results, "double(NULL)")))
+    distances = ks_to_normal(sorted_numbers(rows, list(profile.numeric), keys), profile.numeric)
+    tests = distances.withColumn("ks_p_value", ks_p_value("ks_statistic", "n_values")).drop("n_values")
+    return measured.join(tests, [*keys, "feature"], "left").withColumns(
+        sql.columns(**{name: f"if(status = 'OK', {name}, NULL)" for name in results})
+    )
+
+
 def tally(rows: DataFrame, profile: Profile, keys: Sequence[str] = BATCH) -> DataFrame:
     """Per batch: ``n_rows``, each numeric feature's moments and each profiled category's count.
 
     This is one aggregation with a state of fixed size, so it also works on a stream.
     """
-    texts = (column(name).cast("string").alias(name) for name in profile.categories)
-    moments = [
-        F.struct(F.count(value).alias("n"), F.avg(value).alias("mean"), F.stddev_pop(value).alias("std"))
-        for value in map(column, profile.numeric)
-    ]
-    counts = [
-        F.count_if(value == category)
-        for value, categories in zip(map(column, profile.categories), profile.categories.values())
+    moments = sql.array(
+        sql.struct(n=f"count({value})", mean=f"avg({value})", std=f"stddev_pop({value})")
+        for value in map(sql.quoted, profile.numeric)
+    )
+    counts = sql.array(
+        f"count_if({sql.quoted(name)} <=> {sql.literal(category)})"
+        for name, categories in profile.categories.items()
         for category in categories
-    ]
-    return (
-        rows.select(*keys, *numbers(rows, profile.numeric), *texts)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.array(*moments).cast(_MOMENTS).alias("moments"),
-            F.array(*counts).cast("array<bigint>").alias("counts"),
-        )
     )
+    totals = sql.aliased(
+        n_rows="count(*)", moments=f"cast({moments} AS {_MOMENTS})", counts=f"cast({counts} AS array<bigint>)"
+    )
+    return rows.select(*keys, *numbers(rows, profile.numeric), *texts(profile.categories)).groupBy(*keys).agg(*totals)
 
 
 def tally_counts(counts: DataFrame, profile: Profile, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -150,8 +145,13 @@ def _profiled_features(profile: Profile) -> Column:
     return constant_array(numbered, _PROFILED_FEATURE)
 
 
-def _total(terms: Column) -> Column:
-    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+def _total(terms: str) -> str:
+    return f"aggregate({terms}, 0D, (so_far, term) -> so_far + term)"
+
+
+def _by_category(term: str) -> str:
+    """A term for each profiled category, from its count ``n`` and its training ``share``."""
+    return f"zip_with(observed, train_shares, (n, share) -> {term})"
 
 
 def measure(tallies: DataFrame, profile: Profile) -> DataFrame:
@@ -159,77 +159,59 @@ def measure(tallies: DataFrame, profile: Profile) -> DataFrame:
 
     A feature is MISSING if the tally comes with ``header_columns`` that lack it.
     """
-    delivered = F.lit(True)
-    if "header_columns" in tallies.columns:
-        delivered = F.array_position("header_columns", F.col("feature")) > 0
-    own = F.when(delivered, F.get("moments", "feature_no"))
-    observed = F.slice(
-        F.coalesce("counts", F.array_repeat(F.lit(0), sum(map(len, profile.categories.values())))),
-        F.col("first_count"),
-        F.array_size("train_shares"),
+    delivered = "array_position(header_columns, feature) > 0" if "header_columns" in tallies.columns else "true"
+    own = f"if({delivered}, get(moments, feature_no), NULL)"
+    counts = f"coalesce(counts, array_repeat(0L, {sum(map(len, profile.categories.values()))}))"
+    unpacked = sql.columns(
+        status=f"""CASE
+            WHEN NOT {delivered} THEN 'MISSING'
+            WHEN kind = 'numeric' AND coalesce({own}.n, 0) = 0 THEN 'NO_DATA'
+            ELSE 'OK' END""",
+        n_rows="coalesce(n_rows, 0)",
+        n_values=f"{own}.n",
+        new_mean=f"{own}.mean",
+        new_std=f"{own}.std",
+        observed=f"if({delivered}, slice({counts}, first_count, array_size(train_shares)), NULL)",
     )
-    without_numbers = (F.col("kind") == "numeric") & (F.coalesce(own["n"], F.lit(0)) == 0)
-    features = (
-        tallies.select("*", F.inline(_profiled_features(profile)))
-        .withColumns(
-            {
-                "status": F.when(~delivered, "MISSING").when(without_numbers, "NO_DATA").otherwise("OK"),
-                "n_rows": F.coalesce("n_rows", F.lit(0)),
-                "n_values": own["n"],
-                "new_mean": own["mean"],
-                "new_std": own["std"],
-                "observed": F.when(delivered, observed),
-            }
-        )
-        .drop("header_columns", "moments", "counts", "first_count")
+    compared = sql.columns(
+        mean_shift="new_mean - train_mean",
+        ks_included="if(n_values > 0, false, NULL)",
+        has_new=f"{_total('observed')} < n_rows",
+        n_missing="bigint(array_size(observed) - array_size(array_remove(observed, 0)))",
+        shifts=_by_category("if(n > 0, abs(n / n_rows - share), NULL)"),
+        profiled_psi=_total(_by_category(category_psi_sql("if(n > 0, n / n_rows, 0)", "share"))),
     )
-
-    n_rows = F.col("n_rows")
-
-    def by_category(term) -> Column:
-        return F.zip_with("observed", "train_shares", term)
-
-    def chi_square_term(n: Column, share: Column) -> Column:
-        expected = share * n_rows
-        return F.try_divide((n - expected) * (n - expected), expected)
-
-    features = features.withColumns(
-        {
-            "mean_shift": F.col("new_mean") - F.col("train_mean"),
-            "z_score": z_score(F.col("new_mean"), F.col("train_mean"), F.col("train_std")),
-            "ks_included": F.when(F.col("n_values") > 0, False),
-            "has_new": _total(F.col("observed")) < n_rows,
-            "n_missing": F.array_size("observed") - F.array_size(F.array_remove("observed", 0)),
-            "shifts": by_category(lambda n, share: F.when(n > 0, F.abs(n / n_rows - share))),
-            "profiled_psi": _total(by_category(lambda n, share: category_psi_term(ratio(n, n_rows), share))),
-        }
+    compared["z_score"] = z_score(*map(F.expr, ("new_mean", "train_mean", "train_std")))
+    chi_square = _total(_by_category("try_divide(pow(n - share * n_rows, 2), share * n_rows)"))
+    tested = sql.columns(
+        max_shift="array_max(array_append(shifts, 0D))",
+        psi=f"if(NOT has_new, profiled_psi, {sql.literal(PSI_PER_Z)} * z_score)",
+        chi2_statistic=f"if(NOT has_new, {chi_square}, NULL)",
+        degrees_of_freedom="if(NOT has_new, array_size(observed) - 1, NULL)",
     )
-    all_profiled = ~F.col("has_new")
-    return features.withColumns(
-        {
-            "max_shift": F.array_max(F.array_append("shifts", 0.0)),
-            "psi": F.when(all_profiled, F.col("profiled_psi")).otherwise(PSI_PER_Z * F.col("z_score")),
-            "chi2_statistic": F.when(all_profiled, _total(by_category(chi_square_term))),
-            "degrees_of_freedom": F.when(all_profiled, F.array_size("observed") - 1),
-        }
+    return (
+        tallies.select("*", F.inline(_profiled_features(profile)))
+        .withColumns(unpacked)
+        .drop("header_columns", "moments", "counts", "first_count")
+        .withColumns(compared)
+        .withColumns(tested)
     )
 
 
-def unprofiled_values(rows: DataFrame, profile: Profile, keys: Sequence[str] = BATCH) -> DataFrame:
-    """``keys, feature, category`` for every value that the profile lacks, null included."""
+def unprofiled_counts(rows: DataFrame, profile: Profile, keys: Sequence[str] = BATCH) -> DataFrame:
+    """``keys, feature, category, n`` for every value that the profile lacks, null included."""
     found = []
     for name, categories in profile.categories.items():
-        value = column(name).cast("string")
-        pair = F.struct(F.lit(name).alias("feature"), value.alias("category"))
-        found.append(F.when(value.isin(list(categories)), None).otherwise(pair))
-    values = rows.select(*keys, F.explode(F.array(*found)).alias("found"))
-    return values.where(F.col("found").isNotNull()).select(*keys, "found.*")
-
-
-def unprofiled_counts(rows: DataFrame, profile: Profile, keys: Sequence[str] = BATCH) -> DataFrame:
-    """:func:`unprofiled_values`, each once with its number ``n`` of rows."""
-    values = unprofiled_values(rows, profile, keys)
-    return values.groupBy(*keys, "feature", "category").agg(F.count("*").alias("n"))
+        value = f"string({sql.quoted(name)})"
+        pair = sql.struct(feature=sql.literal(name), category=value)
+        found.append(f"if({value} IN ({', '.join(map(sql.literal, categories))}), NULL, {pair})")
+    pairs = f"cast({sql.array(found)} AS array<struct<feature: string, category: string>>)"
+    return (
+        rows.selectExpr(*keys, f"explode({pairs}) AS found")
+        .where("found IS NOT NULL")
+        .groupBy(*keys, "found.feature", "found.category")
+        .agg(F.expr("count(*) AS n"))
+    )
 
 
 def with_new_values(measured: DataFrame, unprofiled: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -242,31 +224,23 @@ def with_new_values(measured: DataFrame, unprofiled: DataFrame, keys: Sequence[s
     group = [*keys, "feature"]
     frequencies = (
         unprofiled.groupBy(*group, "n")
-        .agg(F.count("*").alias("values"), F.count("category").alias("texts"))
+        .agg(*sql.aliased(found="count(*)", texts="count(category)"))
         .groupBy(*group)
-        .agg(F.sum("values").alias("n_new"), F.collect_list(F.struct("n", "texts")).alias("_sizes"))
+        .agg(*sql.aliased(n_new="sum(found)", frequencies="collect_list(struct(n, texts))"))
     )
     listed = (
         first_rows(unprofiled, group, ["category"], LISTED_NEW_CATEGORIES, "_no")
         .groupBy(*group)
-        .agg(F.sort_array(F.collect_list(F.struct("category", "n")))["category"].alias("new_categories"))
-    )
-    terms = F.transform(
-        "_sizes", lambda size: size["texts"] * category_psi_term(size["n"] / F.col("n_rows"), F.lit(0))
+        .agg(F.expr("sort_array(collect_list(struct(category, n))).category AS new_categories"))
     )
-    has_new = F.col("has_new")
-    return (
-        measured.join(frequencies, group, "left")
-        .join(listed, group, "left")
-        .withColumns(
-            {
-                "n_new": F.when(has_new, F.col("n_new")).when(~has_new, 0),
-                "new_categories": F.when(has_new, F.col("new_categories")),
-                "psi": F.when(has_new, F.col("profiled_psi") + _total(terms)).otherwise(F.col("psi")),
-            }
-        )
-        .drop("_sizes")
+    new_psi = _total(f"transform(frequencies, f -> f.texts * {category_psi_sql('f.n / n_rows', '0')})")
+    completed = sql.columns(
+        n_new="CASE WHEN has_new THEN n_new WHEN NOT has_new THEN 0 END",
+        new_categories="if(has_new, new_categories, NULL)",
+        psi=f"if(has_new, profiled_psi + {new_psi}, psi)",
     )
+    joined = measured.join(frequencies, group, "left").join(listed, group, "left")
+    return joined.withColumns(completed).drop("frequencies")
 
 
 def category_changes(rows: DataFrame, profile: Profile, keys: Sequence[str] = BATCH) -> DataFrame:

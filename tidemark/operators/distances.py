@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions import sql
 from tidemark.functions.distributions import normal_cdf, normal_quantile
 from tidemark.functions.numbers import positive, ratio
 from tidemark.operators.profile import NumericStats
@@ -22,7 +23,7 @@ from tidemark.operators.windows import (
     running_sum,
     with_windows,
 )
-from tidemark.runtime import materialize
+from tidemark.runtime import materialize, materialize_all, spread
 
 _RANKS_PER_CHUNK = 4096
 _ROUNDING_NOISE = 1e-13
@@ -39,49 +40,39 @@ def training_normal(normals: Mapping[str, NumericStats]) -> tuple[Column, Column
     )
 
 
-def ks_to_normal(
-    counts: DataFrame, keys: Sequence[str], normals: Mapping[str, NumericStats]
-) -> DataFrame:
+def ks_to_normal(values: OrderedGroups, normals: Mapping[str, NumericStats]) -> DataFrame:
     """``n_values`` and the two-sided ``ks_statistic``; null if training has no spread."""
-    group = [*keys, "feature"]
     mean, std = training_normal(normals)
-    ranked = (
-        with_windows(counts, group, ["value"], upto=running_sum("n"), total=group_sum("n"))
-        .withColumn("z", (F.col("value") - mean) / positive(std))
-        .withColumn("expected", normal_cdf(F.col("z")))
-    )
-    above = F.col("upto") / F.col("total") - F.col("expected")
-    below = F.col("expected") - (F.col("upto") - F.col("n")) / F.col("total")
-    return ranked.groupBy(*group).agg(
-        F.sum("n").alias("n_values"), F.max(F.greatest(above, below)).alias("ks_statistic")
+    gap = "greatest(upto / total - expected, expected - (upto - n) / total)"
+    return (
+        values.add(upto=running_sum("n"), total=group_sum("n"))
+        .rows.withColumn("z", (F.col("value") - mean) / positive(std))
+        .withColumn("expected", normal_cdf("z"))
+        .groupBy(*values.keys)
+        .agg(*sql.aliased(n_values="sum(n)", ks_statistic=f"max({gap})"))
     )
 
 
-def wasserstein_to_normal(
-    counts: DataFrame, keys: Sequence[str], normals: Mapping[str, NumericStats]
-) -> DataFrame:
+def wasserstein_to_normal(values: OrderedGroups, normals: Mapping[str, NumericStats]) -> DataFrame:
     """The mean distance of the sorted values from as many quantiles of the training normal.
 
     Also gives ``n_values``, ``new_mean`` and ``new_std``. Every copy of a value meets another
     quantile, so runs of ties are expanded again, in chunks that are dealt over all tasks.
     """
-    group = [*keys, "feature"]
     mean, std = training_normal(normals)
-    ranked = with_windows(counts, group, ["value"], upto=running_sum("n"), total=group_sum("n"))
-    starts = F.sequence(F.col("upto") - F.col("n") + 1, "upto", F.lit(_RANKS_PER_CHUNK))
-    ranks = F.sequence("start", F.least("upto", F.col("start") + (_RANKS_PER_CHUNK - 1)))
-    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    quantile = normal_quantile((F.col("rank") - 0.5) / F.col("total"))
+    chunks = values.add(upto=running_sum("n"), total=group_sum("n")).rows.selectExpr(
+        "*", f"explode(sequence(upto - n + 1, upto, {_RANKS_PER_CHUNK})) AS start"
+    )
     return (
-        ranked.withColumn("start", F.explode(starts))
-        .repartition(tasks, *group, F.floor(F.col("start") / _RANKS_PER_CHUNK))
-        .withColumn("rank", F.explode(ranks))
-        .groupBy(*group)
+        spread(chunks, *values.keys, F.expr(f"start div {_RANKS_PER_CHUNK}"))
+        .selectExpr("*", f"explode(sequence(start, least(upto, start + {_RANKS_PER_CHUNK - 1}))) AS rank")
+        .selectExpr("*", "(rank - 0.5D) / total AS share")
+        .withColumn("gap", F.abs(F.col("value") - mean - std * normal_quantile("share")))
+        .groupBy(*values.keys)
         .agg(
-            F.count("*").alias("n_values"),
-            (F.sum(F.abs(F.col("value") - mean - std * quantile)) / F.count("*")).alias("wasserstein"),
-            F.avg("value").alias("new_mean"),
-            F.stddev_pop("value").alias("new_std"),
+            *sql.aliased(
+                n_values="count(*)", wasserstein="avg(gap)", new_mean="avg(value)", new_std="stddev_pop(value)"
+            )
         )
     )
 
@@ -120,9 +111,9 @@ def wasserstein_to_reference(counts: DataFrame, reference: DataFrame, keys: Sequ
     each other's S(u) except where the two distributions cross, so few lookups by rank remain.
     """
     group = [*keys, "feature"]
-    counts, reference = materialize(counts), materialize(reference)
+    counts, reference = materialize_all(counts, reference)
     steps = (
-        OrderedGroups.of(reference_below(counts, reference), group, ["value"], like=counts)
+        OrderedGroups.of(reference_below(counts, reference), group, ["value"], lambda s: counts.sample(s, seed=0))
         .add(upto=running_sum("n"), n_batch=group_sum("n"))
         .rows.where(F.col("n_reference") > 0)
     )
@@ -223,7 +214,7 @@ def approx_distances(sides: DataFrame, normals: Mapping[str, NumericStats]) -> D
         }
     )
     gap = F.greatest(
-        F.col("f") - normal_cdf(F.col("z_last")), normal_cdf(F.col("z_first")) - F.col("f_before")
+        F.col("f") - normal_cdf("z_last"), normal_cdf("z_first") - F.col("f_before")
     )
     distances = curves.groupBy("feature").agg(
         F.sum("current").alias("n_current"),

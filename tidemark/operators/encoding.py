@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 
 from tidemark.customers import CUSTOMER_FEATURES, Features
 from tidemark.errors import InputError
+from tidemark.functions import sql
 from tidemark.functions.documents import constant_array
-from tidemark.functions.numbers import column, number
+from tidemark.functions.numbers import number_sql
 from tidemark.operators.reshape import category_counts
 from tidemark.runtime import collect_bounded
 
@@ -65,25 +66,25 @@ class Encoding:
     def names(self) -> list[str]:
         return [*self.numeric, *self.indicator_names]
 
-    def inputs(self, rows: DataFrame, keep_nulls: bool = False) -> dict[str, Column]:
-        """Each input as a column of raw or pre-encoded rows; other columns are ignored.
+    def inputs(self, rows: DataFrame, keep_nulls: bool = False) -> dict[str, str]:
+        """Each input as SQL over raw or pre-encoded rows; other columns are ignored.
 
         An input whose column is absent is 0, and so is a value that is no number, unless
         ``keep_nulls`` is set. Null and unseen categories set no indicator. Indicators of raw
         columns are booleans, which are the cheapest to hand to a model.
         """
-        present, zero, no = set(rows.columns), F.lit(0.0), F.lit(False)
+        present = set(rows.columns)
 
-        def given(name: str) -> Column:
+        def given(name: str) -> str:
             if name not in present:
-                return zero
-            return number(rows, name) if keep_nulls else F.coalesce(number(rows, name), zero)
+                return "0D"
+            return number_sql(rows, name) if keep_nulls else f"coalesce({number_sql(rows, name)}, 0)"
 
         inputs = {name: given(name) for name in self.names}
         for name, (feature, level) in zip(self.indicator_names, self.indicators):
             if feature in present:
-                is_set = F.coalesce(column(feature).cast("string") == level, no)
-                inputs[name] = F.when(is_set, 1.0).otherwise(inputs[name]) if name in present else is_set
+                is_set = f"(string({sql.quoted(feature)}) <=> {sql.literal(level)})"
+                inputs[name] = f"if({is_set}, 1, {inputs[name]})" if name in present else is_set
         return inputs
 
     def missing_inputs(self, columns: Sequence[str]) -> list[str]:
@@ -93,7 +94,7 @@ class Encoding:
 
     def array(self, rows: DataFrame) -> Column:
         """All inputs in order, as one array of doubles."""
-        return F.array(*(value.cast("double") for value in self.inputs(rows).values()))
+        return F.expr(sql.array(f"double({value})" for value in self.inputs(rows).values()))
 
     def active_names(self, array: Column) -> Column:
         """The names of the indicators that are set in an input array."""

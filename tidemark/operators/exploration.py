@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.customers import Features
+from tidemark.functions import sql
 from tidemark.functions.documents import constant_array
-from tidemark.functions.numbers import column, number, numbers, positive
+from tidemark.functions.numbers import number, numbers, positive
 from tidemark.functions.severity import DEFAULT_THRESHOLDS, Thresholds, named
 from tidemark.operators.distances import training_normal, wasserstein_to_normal
 from tidemark.operators.joins import attach
@@ -20,7 +21,7 @@ from tidemark.operators.reshape import (
     category_counts,
     feature_moments,
     moments,
-    number_counts,
+    sorted_numbers,
 )
 from tidemark.operators.windows import first_rows
 from tidemark.runtime import materialize
@@ -38,7 +39,7 @@ def explore_columns(rows: DataFrame) -> DataFrame:
     distinct = F.count("*").alias("n_distinct")
     found = []
     if numeric:
-        found.append(describe(number_counts(rows, numeric), ["feature"], distinct))
+        found.append(describe(sorted_numbers(rows, numeric), distinct))
     if others:
         counts = category_counts(rows, others).where(F.col("category").isNotNull())
         found.append(counts.groupBy("feature").agg(F.sum("n").alias("n_values"), distinct))
@@ -61,14 +62,13 @@ def explore_columns(rows: DataFrame) -> DataFrame:
 def approx_numeric_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Exact moments, with quartiles to 0.1% in rank and distinct counts to about 0.6%, in one scan."""
 
-    def measures(name: str) -> dict[str, Column]:
-        value = column(name)
-        quartiles = F.percentile_approx(value, list(QUARTILES.values()), 1000)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14)
+    def measures(name: str) -> dict[str, str]:
+        value = sql.quoted(name)
+        quartiles = f"percentile_approx({value}, {sql.array(map(sql.literal, QUARTILES.values()))}, 1000)"
         return {
             **moments(name),
-            **{label: quartiles[place] for place, label in enumerate(QUARTILES)},
-            "n_distinct": F.hll_sketch_estimate(sketch),
+            **{label: f"{quartiles}[{place}]" for place, label in enumerate(QUARTILES)},
+            "n_distinct": f"hll_sketch_estimate(hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), 14))",
         }
 
     profile = aggregate_features(rows.select(*numbers(rows, features)), features, measures)
@@ -78,19 +78,18 @@ def approx_numeric_profile(rows: DataFrame, features: Sequence[str]) -> DataFram
 def numeric_quality(rows: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """What reading each group's text as numbers loses, and the statistics of what remains."""
 
-    def measures(name: str) -> dict[str, Column]:
-        text, value = column(name), column(f"_{name}")
-        n_blank = F.count_if(F.trim(text) == "")
+    def measures(name: str) -> dict[str, str]:
+        text, value = sql.quoted(name), sql.quoted(f"_{name}")
         return {
-            "n_rows": F.count("*"),
-            "n_null": F.count("*") - F.count(text),
-            "n_blank": n_blank,
-            "n_numbers": F.count(value),
-            "n_unusable": F.count(text) - n_blank - F.count(value),
-            "mean_value": F.avg(value),
-            "std_value": F.stddev_pop(value),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
+            "n_rows": "count(*)",
+            "n_null": f"count_if({text} IS NULL)",
+            "n_blank": f"count_if(trim({text}) = '')",
+            "n_numbers": f"count({value})",
+            "n_unusable": f"count_if({value} IS NULL AND trim({text}) != '')",
+            "mean_value": f"avg({value})",
+            "std_value": f"stddev_pop({value})",
+            "min_value": f"min({value})",
+            "max_value": f"max({value})",
         }
 
     parsed = rows.withColumns({f"_{name}": number(rows, name) for name in features})
@@ -106,13 +105,13 @@ def distribution_study(
     """Distance, mean shift and spread ratio per feature, scaled and averaged within each group."""
     mean, std = training_normal(normals)
     measured = (
-        wasserstein_to_normal(number_counts(rows, list(normals), keys), keys, normals)
+        wasserstein_to_normal(sorted_numbers(rows, list(normals), keys), normals)
         .where(F.col("n_values") >= 2)
         .select(
             *keys,
             "feature",
             "wasserstein",
-            distance_grade(F.col("wasserstein"), thresholds).alias("grade"),
+            distance_grade("wasserstein", thresholds).alias("grade"),
             F.abs(F.col("new_mean") - mean).alias("mean_shift"),
             F.coalesce(F.col("new_std") / positive(std), F.lit(1.0)).alias("std_ratio"),
         )
@@ -130,11 +129,11 @@ def distribution_study(
             "avg_wasserstein": F.avg("wasserstein").over(features),
             "avg_mean_shift": F.avg("mean_shift").over(features),
         }
-    ).withColumn("verdict", distance_grade(F.col("avg_wasserstein"), thresholds, DISTANCE_VERDICTS))
+    ).withColumn("verdict", distance_grade("avg_wasserstein", thresholds, DISTANCE_VERDICTS))
 
 
 def distance_grade(
-    distance: Column,
+    distance: str,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     names: tuple[str, ...] = DISTANCE_GRADES,
 ) -> Column:
@@ -142,7 +141,7 @@ def distance_grade(
 
 
 def _shown_counts(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    shown = (F.coalesce(column(name).cast("string"), F.lit(NULL_TEXT)).alias(name) for name in features)
+    shown = sql.aliased(**{name: f"coalesce(string({sql.quoted(name)}), '{NULL_TEXT}')" for name in features})
     return category_counts(rows.select(*keys, *shown), features, keys)
 
 
@@ -265,7 +264,7 @@ def previews(
         F.struct(
             F.lit(name).alias("feature"),
             "row_id",
-            column(name).cast("string").alias("current_text"),
+            sql.column(name).cast("string").alias("current_text"),
             F.get(beside, place).alias("reference_value"),
         )
         for place, name in enumerate(features)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions import sql
 from tidemark.functions.distributions import chi_square_tail
 from tidemark.functions.severity import HIGH, LOW, MEDIUM, SEVERITIES, STATUSES, Thresholds, named
 from tidemark.operators.joins import attach
@@ -32,28 +33,22 @@ def grade_features(measured: DataFrame, thresholds: Thresholds) -> DataFrame:
     that couldn't be measured is HIGH without counting as drifted. ``level`` is the severity as
     0, 1 or 2.
     """
-    absent = _MEASURES.keys() - set(measured.columns)
-    rows = measured.withColumns({name: F.lit(None).cast(_MEASURES[name]) for name in sorted(absent)})
-    degrees = F.col("degrees_of_freedom")
-    rows = rows.withColumn(
-        "chi2_p_value", F.when(degrees > 0, chi_square_tail(F.col("chi2_statistic"), degrees))
+    absent = {name: f"{kind}(NULL)" for name, kind in _MEASURES.items() if name not in measured.columns}
+    rows = measured.withColumns(sql.columns(**absent)).withColumn(
+        "chi2_p_value", chi_square_tail("chi2_statistic", "degrees_of_freedom")
     )
-
-    shift = F.col("max_shift")
     # A normal curve says nothing about a 0/1 feature, so its distance from one is never graded.
-    ks = thresholds.ks_statistic.reached_by(F.when(~F.col("is_binary"), F.col("ks_statistic")))
-    z = thresholds.z_score.reached_by(F.col("z_score"))
-    psi = thresholds.psi.reached_by(F.col("psi"))
-    shares = F.when(F.col("has_new"), HIGH).otherwise(thresholds.share_shift.reached_by(shift))
+    ks = thresholds.ks_statistic.reached_by("if(is_binary, NULL, ks_statistic)")
+    z = thresholds.z_score.reached_by("z_score")
+    psi = thresholds.psi.reached_by("psi")
+    shares = F.greatest(F.expr(f"if(has_new, {HIGH}, {LOW})"), thresholds.share_shift.reached_by("max_shift"))
     chi2 = thresholds.p_value.undercut_by(
-        F.when(shift >= thresholds.least_share_shift, F.col("chi2_p_value"))
+        f"if(max_shift >= {sql.literal(thresholds.least_share_shift)}, chi2_p_value, NULL)"
     )
-    worst = F.greatest(z, psi, shares, chi2, F.when(F.col("ks_included"), ks))
+    worst = F.greatest(z, psi, shares, chi2, F.when(F.expr("ks_included"), ks))
 
-    measurable = F.col("status") == "OK"
-    numeric = measurable & (F.col("kind") == "numeric")
-    categorical = measurable & (F.col("kind") == "categorical")
-    level = F.col("level")
+    measurable = F.expr("status = 'OK'")
+    numeric, categorical = (F.expr(f"status = 'OK' AND kind = '{kind}'") for kind in ("numeric", "categorical"))
     return rows.withColumns(
         {
             "z_severity": F.when(numeric, named(z)),
@@ -63,46 +58,31 @@ def grade_features(measured: DataFrame, thresholds: Thresholds) -> DataFrame:
             "chi2_severity": F.when(categorical, named(chi2)),
             "level": F.when(measurable, worst).otherwise(HIGH),
         }
-    ).withColumns({"severity": named(level), "drift_detected": F.when(measurable, level > LOW)})
-
-
-def with_overall_status(features: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each batch's worst severity, as OK, WARNING or CRITICAL, to its feature rows."""
-    worst = F.max("level").over(Window.partitionBy(*keys))
-    return features.withColumn("overall_status", named(worst, STATUSES))
-
-
-def summary_columns() -> list[Column]:
-    """The aggregates over a batch's feature rows that make up its summary."""
-    level = F.col("level")
+    ).withColumns({"severity": named("level"), "drift_detected": F.expr(f"if(status = 'OK', level > {LOW}, NULL)")})
 
-    def drifted(kind: str) -> Column:
-        return F.count_if(F.col("drift_detected") & (F.col("kind") == kind))
 
-    def names_from(least: int) -> Column:
-        found = F.collect_list(F.when(level >= least, F.struct("feature_no", "feature")))
-        return F.sort_array(found)["feature"]
-
-    return [
-        named(F.max(level), STATUSES).alias("overall_status"),
-        F.max("n_rows").alias("samples_analyzed"),
-        F.count("*").alias("total_features"),
-        drifted("numeric").alias("numeric_drifted"),
-        drifted("categorical").alias("categorical_drifted"),
-        F.count_if(level == HIGH).alias("high_severity"),
-        F.count_if(level == MEDIUM).alias("medium_severity"),
-        F.count_if(level == LOW).alias("low_severity"),
-        names_from(HIGH).alias("high_severity_features"),
-        names_from(MEDIUM).alias("medium_severity_features"),
-    ]
-
-
-def summarize_batches(features: DataFrame, keys: Sequence[str]) -> DataFrame:
+def summarize_batches(features: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """One row per batch: its status, counts by severity and kind, and the drifted features.
 
-    ``medium_severity_features`` names the features at MEDIUM or worse.
+    ``medium_severity_features`` names the features at MEDIUM or worse. ``more`` are further
+    aggregates over the batch's feature rows.
     """
-    return features.groupBy(*keys).agg(*summary_columns())
+
+    def names_from(least: int) -> str:
+        return f"sort_array(collect_list(if(level >= {least}, struct(feature_no, feature), NULL))).feature"
+
+    summary = sql.aliased(
+        samples_analyzed="max(n_rows)",
+        total_features="count(*)",
+        numeric_drifted="count_if(drift_detected AND kind = 'numeric')",
+        categorical_drifted="count_if(drift_detected AND kind = 'categorical')",
+        high_severity=f"count_if(level = {HIGH})",
+        medium_severity=f"count_if(level = {MEDIUM})",
+        low_severity=f"count_if(level = {LOW})",
+        high_severity_features=names_from(HIGH),
+        medium_severity_features=names_from(MEDIUM),
+    )
+    return features.groupBy(*keys).agg(named(F.max("level"), STATUSES).alias("overall_status"), *summary, *more)
 
 
 def drifted_features(features: DataFrame, least_severity: str = "MEDIUM") -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.sql import column
 from tidemark.operators.windows import group_hash
 from tidemark.runtime import BROADCAST_ROWS, ROWS_PER_PIECE, materialize
 
@@ -44,10 +45,10 @@ def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: st
     )
     salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         side = side.join(F.broadcast(oversized), group_hash(keys) == F.col("_group"), "left")
         return side.withColumn("_salt", salt).drop("_group", "_salts")
 
-    spread = salted(rows, F.pmod(F.xxhash64(*(rows[i] for i in range(len(rows.columns)))), salts))
+    spread = salted(rows, F.pmod(F.xxhash64(*map(column, rows.columns)), salts))
     copies = salted(facts, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")

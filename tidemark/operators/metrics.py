@@ -25,7 +25,7 @@ _SKETCH_ACCURACY = 4000
 def _confusion_counts() -> list[Column]:
     outcomes = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
     return [
-        F.count_if((F.col("label") == label) & (F.col("prediction") == prediction)).alias(name)
+        F.expr(f"count_if(label = {label} AND prediction = {prediction}) AS {name}")
         for name, (label, prediction) in outcomes.items()
     ]
 

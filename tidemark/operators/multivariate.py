@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.errors import InputError
+from tidemark.functions import sql
 from tidemark.functions.distributions import chi_square_tail
 from tidemark.functions.severity import DEFAULT_THRESHOLDS, Limits, named
 from tidemark.operators.encoding import Encoding
@@ -28,14 +29,14 @@ ERROR_Z_SCORE = Limits(2.0, 3.0)
 _NEGLIGIBLE_ERROR = 1e-9
 
 
-def _squared_length(matrix: np.ndarray, centre: np.ndarray, inputs: Sequence[Column]) -> Column:
+def _squared_length(matrix: np.ndarray, centre: np.ndarray, inputs: Sequence[str]) -> Column:
     """``|(inputs - centre) @ matrix|^2`` of every row."""
 
     def squared_length(*columns: pa.Array) -> pa.Array:
         values = np.array([column.to_numpy(zero_copy_only=False) for column in columns], float)
         return pa.array(np.square((values.T - centre) @ matrix).sum(axis=1))
 
-    return F.arrow_udf(squared_length, T.DoubleType())(*inputs)
+    return F.arrow_udf(squared_length, T.DoubleType())(*map(F.expr, inputs))
 
 
 @dataclass(frozen=True)
@@ -62,17 +63,17 @@ class Components:
         explained = float(shares[:kept].sum())
         return cls(encoding, scaler.mean.toArray(), axes[:, :kept] / spreads, axes[:, kept:], explained)
 
-    def inputs(self, rows: DataFrame) -> list[Column]:
+    def inputs(self, rows: DataFrame) -> list[str]:
         """The model inputs, with the training mean for a missing number so that it shifts nothing."""
         inputs = self.encoding.inputs(rows, keep_nulls=True)
         for name, mean in zip(self.encoding.numeric, self.centre.tolist()):
-            inputs[name] = F.coalesce(inputs[name], F.lit(mean))
+            inputs[name] = f"coalesce({inputs[name]}, {sql.literal(mean)})"
         return list(inputs.values())
 
-    def reconstruction_error(self, inputs: Sequence[Column]) -> Column:
+    def reconstruction_error(self, inputs: Sequence[str]) -> Column:
         return _squared_length(self.to_residuals, self.centre, inputs)
 
-    def squared_distance(self, inputs: Sequence[Column]) -> Column:
+    def squared_distance(self, inputs: Sequence[str]) -> Column:
         """From the training centre, in training deviations along each component."""
         return _squared_length(self.to_scores, self.centre, inputs)
 
@@ -87,36 +88,36 @@ def multivariate_drift(training: DataFrame, rows: DataFrame, encoding: Encoding,
     )
 
     encoded = {f"input_{number}": value for number, value in enumerate(components.inputs(rows))}
-    inputs = [F.col(name) for name in encoded]
+    inputs = list(encoded)
     groups = (
-        rows.withColumns(encoded)
+        rows.withColumns(sql.columns(**encoded))
         .withColumn("error", components.reconstruction_error(inputs))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_rows"),
             F.avg("error").alias("error"),
-            *(F.avg(F.col(name).cast("double")).alias(name) for name in encoded),
+            *sql.aliased(**{name: f"avg(double({name}))" for name in inputs}),
         )
         .withColumn("squared_distance", components.squared_distance(inputs))
     )
-    n_components, error = F.lit(components.to_scores.shape[1]), F.col("error")
+    n_components, error = components.to_scores.shape[1], F.col("error")
     measured = groups.select(
         *keys,
         "n_rows",
-        n_components.alias("n_components"),
+        F.lit(n_components).alias("n_components"),
         F.lit(components.explained_variance).alias("explained_variance"),
         F.sqrt("squared_distance").alias("centre_distance"),
-        chi_square_tail(F.col("n_rows") * F.col("squared_distance"), n_components).alias("p_value"),
+        chi_square_tail("n_rows * squared_distance", str(n_components)).alias("p_value"),
         error.alias("reconstruction_error"),
         (error / usual_error).alias("error_ratio"),
         ((error - usual_error) / error_spread * F.sqrt("n_rows")).alias("error_z_score"),
     )
     moved = F.least(
-        CENTRE_DISTANCE.reached_by(F.col("centre_distance")),
-        DEFAULT_THRESHOLDS.p_value.undercut_by(F.col("p_value")),
+        CENTRE_DISTANCE.reached_by("centre_distance"),
+        DEFAULT_THRESHOLDS.p_value.undercut_by("p_value"),
     )
     scattered = F.least(
-        ERROR_RATIO.reached_by(F.col("error_ratio")), ERROR_Z_SCORE.reached_by(F.col("error_z_score"))
+        ERROR_RATIO.reached_by("error_ratio"), ERROR_Z_SCORE.reached_by("error_z_score")
     )
     return measured.withColumns(
         {

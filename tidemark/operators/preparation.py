@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 
 from tidemark.customers import CUSTOMER_FEATURES, Features
 from tidemark.errors import InputError
-from tidemark.functions.numbers import column, number
+from tidemark.functions.numbers import number
 from tidemark.functions.risk import churn_label
+from tidemark.functions.sql import quoted
 from tidemark.operators import sampling
 from tidemark.operators.encoding import Encoding, require_numeric
 from tidemark.runtime import materialize, run_together
@@ -28,7 +29,7 @@ def with_numbers(rows: DataFrame, features: Features = CUSTOMER_FEATURES) -> Dat
 
 
 def _is_complete(features: Features) -> Column:
-    return ~F.array_contains(F.array(*(column(name).isNull() for name in features.names)), True)
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in features.names))
 
 
 def complete_rows(rows: DataFrame, features: Features = CUSTOMER_FEATURES) -> DataFrame:
@@ -39,13 +40,13 @@ def complete_rows(rows: DataFrame, features: Features = CUSTOMER_FEATURES) -> Da
 def with_label(rows: DataFrame) -> DataFrame:
     """The rows whose ``churn`` is exactly Yes or No, with ``label`` 1 or 0 in its place."""
     known = rows.where(F.col("churn").isin("Yes", "No"))
-    return known.withColumn("label", churn_label(F.col("churn"))).drop("churn")
+    return known.withColumn("label", churn_label()).drop("churn")
 
 
 def clean_rows(rows: DataFrame, features: Features = CUSTOMER_FEATURES) -> DataFrame:
     """``row_id``, the features in their column order and ``label`` of the complete labelled rows."""
     kept = [name for name in rows.columns if name in features.names]
-    return with_label(complete_rows(rows, features)).select("row_id", *map(column, kept), "label")
+    return with_label(complete_rows(rows, features)).select("row_id", *map(quoted, kept), "label")
 
 
 def class_balance(rows: DataFrame, features: Features = CUSTOMER_FEATURES) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.customers import Features
 from tidemark.functions.documents import constant_array
 from tidemark.operators.quantiles import describe
-from tidemark.operators.reshape import category_counts, feature_moments, number_counts, per_feature
+from tidemark.operators.reshape import category_counts, feature_moments, per_feature, sorted_numbers
 
 
 class NumericStats(NamedTuple):
@@ -70,7 +70,7 @@ def build_profile(rows: DataFrame, features: Features) -> DataFrame:
     """The profile as a table: a row per numeric feature and per category of the others."""
     parts = []
     if features.numeric:
-        parts.append(_numeric_rows(describe(number_counts(rows, features.numeric), ["feature"])))
+        parts.append(_numeric_rows(describe(sorted_numbers(rows, features.numeric))))
     if features.categorical:
         parts.append(_category_rows(category_counts(rows, features.categorical)))
     return _assemble(parts, F.lit(rows.count()))

@@ -7,13 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.customers import CATEGORICAL, FEATURE_COLUMNS
-from tidemark.functions import risk
+from tidemark.functions import risk, sql
 from tidemark.functions.documents import constant_array, parse_object
-from tidemark.functions.numbers import parse_number
+from tidemark.functions.numbers import parse_number_sql
 from tidemark.operators.encoding import Encoding
 from tidemark.operators.trees import TreeModel
 
@@ -37,11 +37,11 @@ DECODED_LEVELS = {
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add ``body``, the values as text, and ``numbers``; both null unless it is a JSON object."""
     parsed = requests.withColumn("body", parse_object(F.col("body_json"), "map<string,string>"))
-    return parsed.withColumn("numbers", F.transform_values("body", lambda _, text: parse_number(text)))
+    return parsed.selectExpr("*", f"transform_values(body, (key, text) -> {parse_number_sql('text')}) AS numbers")
 
 
-def _number(key: str | Column) -> Column:
-    return F.coalesce(F.try_element_at("numbers", F.lit(key)), F.lit(0.0))
+def _number(key: str) -> str:
+    return f"coalesce(numbers[{sql.literal(key)}], 0)"
 
 
 def _pre_encoded(requests: DataFrame) -> DataFrame:
@@ -55,16 +55,14 @@ def score_requests(requests: DataFrame, model: TreeModel) -> DataFrame:
     A single sample says nothing about a distribution, so requests get no drift check.
     """
     encoding = Encoding.of_inputs(model.input_names)
-    body, exact = F.col("body"), F.col("probability")
     inputs = {name: _number(name) for name in encoding.names}
     for name, (feature, level) in zip(encoding.indicator_names, encoding.indicators):
-        inputs[name] = F.when(body[feature] == level, 1.0).otherwise(inputs[name])
-    scored = parse_requests(requests).withColumn(
-        "probability", F.when(body.isNotNull(), model.probability(inputs))
-    )
+        inputs[name] = f"if(body[{sql.literal(feature)}] = {sql.literal(level)}, 1, {inputs[name]})"
+    exact = "probability"
+    scored = parse_requests(requests).withColumn(exact, F.when(F.col("body").isNotNull(), model.probability(inputs)))
     return scored.select(
         *requests.columns,
-        F.when(exact.isNull(), "REJECTED").otherwise("SCORED").alias("status"),
+        F.expr(f"if({exact} IS NULL, 'REJECTED', 'SCORED') AS status"),
         exact,
         risk.prediction_name(exact, stay="No", churn="Yes").alias("churn_label"),
         risk.reported(exact).alias("churn_probability"),
@@ -76,10 +74,10 @@ def score_requests(requests: DataFrame, model: TreeModel) -> DataFrame:
 def align_inputs(requests: DataFrame, input_names: Sequence[str]) -> DataFrame:
     """Pre-encoded requests as arrays in the order of ``input_names``, with what had to be changed."""
     names, keys = constant_array(input_names, "string"), F.map_keys("body")
-    without_number = F.map_keys(F.map_filter("numbers", lambda _, value: value.isNull()))
+    without_number = F.expr("map_keys(map_filter(numbers, (key, value) -> value IS NULL))")
     return _pre_encoded(requests).select(
         "request_id",
-        F.transform(names, _number).alias("inputs"),
+        F.expr(f"cast({sql.array(map(_number, input_names))} AS array<double>) AS inputs"),
         F.sort_array(F.array_except(names, keys)).alias("missing_inputs"),
         F.sort_array(F.array_intersect(names, without_number)).alias("null_inputs"),
         F.sort_array(F.array_except(keys, names)).alias("extra_keys"),
@@ -89,14 +87,14 @@ def align_inputs(requests: DataFrame, input_names: Sequence[str]) -> DataFrame:
 def decode_requests(requests: DataFrame) -> DataFrame:
     """Pre-encoded requests as raw customer records. The "No ... service" levels come back as No."""
 
-    def decoded(feature: str) -> Column:
+    def decoded(feature: str) -> str:
         if feature in WHOLE_NUMBER_FEATURES:
-            return _number(feature).try_cast("bigint")
+            return f"try_cast({_number(feature)} AS bigint)"
         if feature not in CATEGORICAL:
             return _number(feature)
         *levels, default = DECODED_LEVELS.get(feature, ("Yes", "No"))
-        set_levels = (F.when(_number(f"{feature}_{level}") == 1, level) for level in levels)
-        return F.coalesce(*set_levels, F.lit(default))
+        cases = " ".join(f"WHEN {_number(f'{feature}_{level}')} = 1 THEN {sql.literal(level)}" for level in levels)
+        return f"CASE {cases} ELSE {sql.literal(default)} END"
 
-    features = (decoded(feature).alias(feature) for feature in FEATURE_COLUMNS)
+    features = sql.aliased(**{feature: decoded(feature) for feature in FEATURE_COLUMNS})
     return _pre_encoded(requests).select("request_id", *features)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.numbers import column, numbers
+from tidemark.functions import sql
+from tidemark.functions.numbers import numbers
+from tidemark.operators.windows import OrderedGroups
 
 
 def stack_datasets(datasets: Mapping[str, DataFrame], tag: str = "dataset") -> DataFrame:
@@ -20,82 +22,79 @@ def stack_datasets(datasets: Mapping[str, DataFrame], tag: str = "dataset") -> D
 
 def long_numbers(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """``keys, feature, value`` for every number; whatever isn't a number is left out."""
-    pairs = (
-        F.struct(F.lit(name).alias("feature"), column(name).alias("value")) for name in features
-    )
+    pairs = sql.array(sql.struct(feature=sql.literal(name), value=sql.quoted(name)) for name in features)
     # Unlike unpivot, a generator keeps the filter from being pushed down and parsing twice.
-    return (
-        rows.select(*keys, *numbers(rows, features))
-        .select(*keys, F.inline(F.array(*pairs)))
-        .where(F.col("value").isNotNull())
-    )
+    typed = rows.select(*keys, *numbers(rows, features))
+    return typed.selectExpr(*keys, f"inline({pairs})").where("value IS NOT NULL")
 
 
 def two_sided_numbers(reference: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
     """The numbers of two tables as ``feature, value`` with 0/1 weights ``reference, current``."""
-    sides = {"reference": reference, "current": current}
-    stacked = stack_datasets({side: long_numbers(rows, features) for side, rows in sides.items()})
-    weights = ((F.col("dataset") == side).cast("int").alias(side) for side in sides)
-    return stacked.select("feature", "value", *weights)
+    old = long_numbers(reference, features).selectExpr("*", "1 AS reference", "0 AS current")
+    return old.union(long_numbers(current, features).selectExpr("*", "0", "1"))
 
 
 def number_counts(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """``keys, feature, value, n``: each distinct number once, so that ties are never shuffled."""
-    values = long_numbers(rows, features, keys)
-    return values.groupBy(*keys, "feature", "value").agg(F.count("*").alias("n"))
+    return long_numbers(rows, features, keys).groupBy(*keys, "feature", "value").agg(F.expr("count(*) AS n"))
+
+
+def sorted_numbers(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> OrderedGroups:
+    """:func:`number_counts` in order of value, for each group and feature."""
+    return OrderedGroups.of(
+        number_counts(rows, features, keys),
+        [*keys, "feature"],
+        ["value"],
+        probe=lambda share: long_numbers(rows.sample(share, seed=0), features, keys),
+    )
+
+
+def texts(features: Iterable[str]) -> list[Column]:
+    """Categorical columns as text, which is how categories are compared."""
+    return sql.aliased(**{name: f"string({sql.quoted(name)})" for name in features})
 
 
 def category_counts(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """``keys, feature, category, n``. Categories are compared as text, and null is one of them."""
+    """``keys, feature, category, n``, where null is a category too."""
     return (
-        rows.select(*keys, *(column(name).cast("string").alias(name) for name in features))
+        rows.select(*keys, *texts(features))
         .unpivot(list(keys), None, "feature", "category")
         .groupBy(*keys, "feature", "category")
-        .agg(F.count("*").alias("n"))
+        .agg(F.expr("count(*) AS n"))
     )
 
 
 def aggregate_features(
     rows: DataFrame,
     features: Sequence[str],
-    measures: Callable[[str], Mapping[str, Column]],
+    measures: Callable[[str], Mapping[str, str]],
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """``keys, feature`` and the named measures of each feature.
+    """``keys, feature`` and each feature's measures, which are SQL aggregates by name.
 
     All features are aggregated side by side in one pass; only the results are turned to rows.
     """
-    results = (
-        F.struct(
-            F.lit(name).alias("feature"),
-            *(measure.alias(label) for label, measure in measures(name).items()),
-        )
-        for name in features
-    )
-    wide = rows.groupBy(*keys).agg(F.array(*results).alias("_features"))
-    return wide.select(*keys, F.inline("_features"))
+    results = sql.array(sql.struct(feature=sql.literal(name), **measures(name)) for name in features)
+    return rows.groupBy(*keys).agg(F.expr(f"{results} AS _features")).select(*keys, F.inline("_features"))
 
 
-def feature_moments(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample deviation and extremes of each feature's numbers, in every group."""
-    return aggregate_features(
-        rows.select(*keys, *numbers(rows, features)), features, moments, keys
-    )
-
-
-def moments(name: str) -> dict[str, Column]:
-    value = column(name)
+def moments(name: str) -> dict[str, str]:
+    value = sql.quoted(name)
     return {
-        "n_values": F.count(value),
-        "mean_value": F.avg(value),
-        "std_value": F.stddev_samp(value),
-        "min_value": F.min(value),
-        "max_value": F.max(value),
+        "n_values": f"count({value})",
+        "mean_value": f"avg({value})",
+        "std_value": f"stddev_samp({value})",
+        "min_value": f"min({value})",
+        "max_value": f"max({value})",
     }
 
 
+def feature_moments(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Count, mean, sample deviation and extremes of each feature's numbers, in every group."""
+    return aggregate_features(rows.select(*keys, *numbers(rows, features)), features, moments, keys)
+
+
 def per_feature(values: Mapping[str, float | None]) -> Column:
-    """The value that belongs to the row's ``feature``; null for other features."""
-    feature = F.col("feature")
-    options = (F.when(feature == name, value) for name, value in values.items())
-    return F.coalesce(*options, F.lit(None).cast("int"))
+    """The number that belongs to the row's ``feature``; null for other features."""
+    cases = " ".join(f"WHEN {sql.literal(name)} THEN {sql.literal(value)}" for name, value in values.items())
+    return F.expr(f"double(CASE feature {cases} END)" if cases else "double(NULL)")

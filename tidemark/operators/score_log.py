@@ -28,10 +28,7 @@ def valid_scores(log: DataFrame, *columns: str, split: str | None = None) -> Dat
 def judged_scores(log: DataFrame, *columns: str, split: str | None = None) -> DataFrame:
     """:func:`valid_scores` with ``prediction``, and ``label`` where the outcome is known."""
     return valid_scores(log, "churn", *columns, split=split).withColumns(
-        {
-            "label": risk.churn_label(F.col("churn")),
-            "prediction": risk.predicts_churn(F.col("probability")).cast("int"),
-        }
+        {"label": risk.churn_label(), "prediction": risk.prediction("probability")}
     )
 
 
@@ -41,7 +38,7 @@ def risk_bands(log: DataFrame) -> DataFrame:
     Single scoring bands the exact probability and batch scoring the reported one, so a score
     just above a limit can have two different bands.
     """
-    exact, shown = F.col("exact"), F.col("churn_probability")
+    exact, shown = "exact", "churn_probability"
     scores = log.select("score_id", F.when(_is_probability(), F.col("probability")).alias("exact"))
     return (
         scores.distinct()
@@ -80,7 +77,7 @@ def risk_by_tenure(log: DataFrame) -> DataFrame:
     """Live scores condensed to one point per model, tenure and risk band."""
     points = (
         valid_scores(log.dropna(subset="tenure"), "model_name", "tenure", split="live")
-        .groupBy("model_name", "tenure", risk.risk_level(F.col("probability")).alias("risk_level"))
+        .groupBy("model_name", "tenure", risk.risk_level("probability").alias("risk_level"))
         .agg(
             F.count("*").alias("n_scores"),
             F.avg("probability").alias("mean_p"),

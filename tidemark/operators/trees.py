@@ -60,15 +60,15 @@ class TreeModel:
             "metadata": dict(self.metadata),
         }
 
-    def probability(self, inputs: Mapping[str, Column]) -> Column:
-        """The churn probability, given a column per input name. A null input is below nothing."""
+    def probability(self, inputs: Mapping[str, str]) -> Column:
+        """The churn probability, given SQL for each input. A null input is below nothing."""
         trees, names = list(self.trees), list(self.input_names)
 
         def log_odds(*columns: pa.Array) -> pa.Array:
             values = {name: c.to_numpy(zero_copy_only=False) for name, c in zip(names, columns)}
             return pa.array(_sum_of_leaves(trees, values, len(columns[0])))
 
-        columns = [inputs[name] for name in names] or [F.lit(0)]
+        columns = [F.expr(inputs[name]) for name in names] or [F.lit(0)]
         return logistic(F.arrow_udf(log_odds, T.DoubleType())(*columns))
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.customers import CUSTOMER_COLUMNS, FEATURE_COLUMNS, NUMERIC
+from tidemark.functions import sql
 from tidemark.functions.delimited import data_records, header_fields, null_if_marker, split_fields
 from tidemark.functions.documents import constant_array
-from tidemark.functions.numbers import parse_number
+from tidemark.functions.numbers import parse_number_sql
 
 
 def with_header(uploads: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def named_records(uploads: DataFrame, names: Sequence[str] = CUSTOMER_COLUMNS) -
         "upload_id",
         "record_no",
         F.when(_is_too_long(), "QUARANTINED").otherwise("LOADED").alias("status"),
-        *(F.col("picked")[place].alias(name) for place, name in enumerate(names)),
+        *sql.aliased(**{name: f"picked[{place}]" for place, name in enumerate(names)}),
         F.when(_is_too_long(), F.col("fields")).alias("fields"),
         F.when(
             _is_too_long(),
@@ -66,7 +67,7 @@ def named_records(uploads: DataFrame, names: Sequence[str] = CUSTOMER_COLUMNS) -
 
 def customer_records(uploads: DataFrame) -> DataFrame:
     """:func:`named_records` of the customer columns, with the numeric features as numbers."""
-    return named_records(uploads).withColumns({name: parse_number(F.col(name)) for name in NUMERIC})
+    return named_records(uploads).withColumns(sql.columns(**{name: parse_number_sql(name) for name in NUMERIC}))
 
 
 def validate(uploads: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_fields"),
             F.count(value).alias("n_values"),
-            F.count(parse_number(F.col("field"))).alias("n_numbers"),
+            F.count(F.expr(parse_number_sql("field"))).alias("n_numbers"),
             F.count_if(F.col("field").rlike(r"\A *+[+-]?[0-9]++ *+\z")).alias("n_whole"),
         )
     )

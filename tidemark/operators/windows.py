@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.documents import constant_array
@@ -24,6 +24,9 @@ MAX_CUTS = 8192
 _PROBES_PER_PIECE = 16
 _PIECE = "_piece"
 
+# Cheaply draws about the given share of the rows' keys and order values.
+Probe = Callable[[float], DataFrame]
+
 
 @dataclass(frozen=True)
 class WindowAggregate:
@@ -69,33 +72,37 @@ def group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[int, list[dict]]:
+def find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], probe: Probe | None = None
+) -> dict[int, list[dict]]:
     """Evenly spaced cut points for each oversized group, by the group's hash.
 
-    Rows are probed by the hash of their keys, a filter that Spark pushes below aggregations
-    and into the scan. However large the input, at most ``MAX_CUTS`` cuts come back.
+    By default rows are probed by the hash of their keys, a filter that Spark pushes below
+    aggregations. However large the input, at most ``MAX_CUTS`` cuts come back.
     """
     most = MAX_CUTS * _PROBES_PER_PIECE
 
+    def by_hash(share: float) -> DataFrame:
+        return rows.where(F.shiftrightunsigned(F.xxhash64(*keys, *order), 2) <= int(share * 2**62))
+
     def probes(share: float) -> DataFrame:
-        drawn = F.shiftrightunsigned(F.xxhash64(*keys, *order), 2) <= int(min(share, 1) * 2**62)
-        return rows.where(drawn).select(group_hash(keys), F.to_json(_place(keys, order)))
+        return (probe or by_hash)(share).select(F.to_json(_place(keys, order)))
 
-    share = _PROBES_PER_PIECE / ROWS_PER_PIECE.get(rows.sparkSession)
+    share = min(_PROBES_PER_PIECE / ROWS_PER_PIECE.get(rows.sparkSession), 1.0)
     found = probes(share).take(most)
     if len(found) == most:
         found = probes(share * 0.9 * most / probes(share).count()).take(most)
 
     groups = defaultdict(list)
-    for group, place in found:
-        groups[group].append(json.loads(place))
+    for place in map(json.loads, {row[0] for row in found}):
+        groups[place["group"]].append(place)
 
     def rank(place: dict) -> list:
         return [(name in place["at"], place["at"].get(name)) for name in order]
 
     return {
         group: sorted(places, key=rank)[_PROBES_PER_PIECE::_PROBES_PER_PIECE]
-        for group, places in groups.items()
+        for group, places in sorted(groups.items())
         if len(places) > _PROBES_PER_PIECE
     }
 
@@ -138,14 +145,9 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        like: DataFrame | None = None,
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], probe: Probe | None = None
     ) -> OrderedGroups:
-        """``like`` may name a cheaper table with the same keys and order values to probe."""
-        cuts = find_cuts(rows if like is None else like, keys, order)
+        cuts = find_cuts(rows, keys, order, probe)
         return cls(_with_pieces(rows, keys, order, cuts) if cuts else rows, keys, order, bool(cuts))
 
     @property
@@ -195,7 +197,7 @@ class OrderedGroups:
         )
 
 
-def _frame(ordered, how: WindowAggregate, running_end: int):
+def _frame(ordered: WindowSpec, how: WindowAggregate, running_end: int) -> WindowSpec:
     end = running_end if how.is_running else Window.unboundedFollowing
     return ordered.rowsBetween(Window.unboundedPreceding, end)
 

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.customers import CATEGORICAL, CUSTOMER_FEATURES, NUMERIC
 from tidemark.operators import distances, exploration, histograms, quantiles
 from tidemark.operators.detector import BATCH
-from tidemark.operators.reshape import number_counts, two_sided_numbers
+from tidemark.operators.reshape import number_counts, sorted_numbers, two_sided_numbers
 from tidemark.sources.profiles import load_profile
 from tidemark.sources.tables import read_table
 
@@ -31,7 +30,7 @@ def wasserstein_to_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = distances.wasserstein_to_reference(
         number_counts(rows, NUMERIC, BATCH), number_counts(training, NUMERIC), BATCH
     )
-    return measured.withColumn("grade", exploration.distance_grade(F.col("wasserstein")))
+    return measured.withColumn("grade", exploration.distance_grade("wasserstein"))
 
 
 def approx_distribution_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +59,7 @@ def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, mean, whiskers and outliers of each batch's numeric features."""
-    counts = number_counts(read_table(spark, data_dir, "batch_rows"), NUMERIC, BATCH)
-    return quantiles.box_summaries(counts, [*BATCH, "feature"])
+    return quantiles.box_summaries(sorted_numbers(read_table(spark, data_dir, "batch_rows"), NUMERIC, BATCH))
 
 
 def category_share_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

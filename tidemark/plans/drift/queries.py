@@ -20,7 +20,7 @@ from tidemark.operators.encoding import Encoding
 from tidemark.operators.monitoring import drift_streaks
 from tidemark.operators.preparation import complete_rows
 from tidemark.operators.profile import Profile
-from tidemark.operators.reshape import number_counts
+from tidemark.operators.reshape import sorted_numbers
 from tidemark.runtime import materialize, run_together, small_table, work_folder
 from tidemark.sources.profiles import load_profile
 from tidemark.sources.tables import read_table, table_path
@@ -41,16 +41,13 @@ def graded_batches(spark: SparkSession, data_dir: str, profile: Profile | None =
 
 def detect_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every feature of every batch against the stored profile, and export the reports."""
-    features = jobs.detect_drift(
+    return jobs.detect_drift(
         spark,
         data=table_path(data_dir, "batch_rows"),
         profile=data_dir,
         output=work_folder(spark, "drift"),
         batch_files=table_path(data_dir, "batch_files"),
     )
-    return grading.with_overall_status(features, BATCH).select(
-        "batch_id", "feature", "kind", "status", "severity", "drift_detected", "overall_status"
-    )
 
 
 def drift_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +67,7 @@ def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest share shift, stability index and guarded chi-square grade per batch and feature."""
     profile = load_profile(spark, data_dir).categorical_only()
-    measures = ("n_new", F.col("n_missing").cast("bigint"), "max_shift", "psi")
+    measures = ("n_new", "n_missing", "max_shift", "psi")
     grades = ("proportion_severity", "psi_severity", "chi2_severity", "severity")
     features = graded_batches(spark, data_dir, profile, new_values=True)
     return features.select("batch_id", "feature", "status", *measures, *grades)
@@ -79,8 +76,8 @@ def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def ks_normal_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kolmogorov-Smirnov test of each batch against the training normal curve."""
     normals = load_profile(spark, data_dir).numeric
-    counts = number_counts(read_table(spark, data_dir, "batch_rows"), NUMERIC, BATCH)
-    tested = ks_to_normal(counts, BATCH, normals).dropna(subset="ks_statistic")
+    values = sorted_numbers(read_table(spark, data_dir, "batch_rows"), NUMERIC, BATCH)
+    tested = ks_to_normal(values, normals).dropna(subset="ks_statistic")
     return tested.withColumn("ks_p_value", ks_p_value("ks_statistic", "n_values"))
 
 
@@ -194,7 +191,7 @@ def events_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: compare_categories(first_week, later, ["event_type"], day),
     )
     z, limits = F.col("z_score"), DEFAULT_THRESHOLDS
-    value_level = F.greatest(limits.z_score.reached_by(z), limits.psi.reached_by(PSI_PER_Z * z))
+    value_level = F.greatest(limits.z_score.reached_by("z_score"), limits.psi.reached_by(f"{PSI_PER_Z} * z_score"))
     return (
         types.drop("z_score")
         .join(values, day)
@@ -206,6 +203,6 @@ def events_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             "max_shift",
             "psi",
             named(F.when(z.isNull(), HIGH).otherwise(value_level)).alias("value_severity"),
-            named(limits.psi.reached_by(F.col("psi"))).alias("psi_severity"),
+            named(limits.psi.reached_by("psi")).alias("psi_severity"),
         )
     )

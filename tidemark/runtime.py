@@ -7,11 +7,12 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.errors import TidemarkError, TooLargeError
@@ -77,6 +78,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` for independent tables, side by side."""
+    return run_together(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows over all cores before a step whose cost is out of proportion to their size.
+
+    Adaptive execution sizes tasks by bytes, and would leave such a step to a few of them.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def spread_if_narrow(scan: DataFrame, *keys: str) -> DataFrame:
+    """:func:`spread` for a scan of so few files that most cores would idle; larger ones stay put."""
+    idle = 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan, *keys) if idle else scan
+
+
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     """Collect a table that has to be small; fail rather than fetch more than ``bound`` rows."""
     found = rows.take(bound + 1)

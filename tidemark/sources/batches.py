@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.errors import InputError
+from tidemark.functions import sql
 from tidemark.functions.delimited import header_fields, null_if_marker
 from tidemark.functions.documents import constant_array
-from tidemark.functions.numbers import number
+from tidemark.functions.numbers import parse_number_sql
 from tidemark.operators.joins import attach
 from tidemark.runtime import collect_bounded, materialize
 from tidemark.sources import files
@@ -36,14 +37,13 @@ def _require(spark: SparkSession, location: str) -> None:
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """The rows with exactly a declared table's columns; what is absent or unfit becomes null."""
 
-    def declared(field: T.StructField):
-        if field.name not in rows.columns:
-            return F.lit(None).cast(field.dataType)
-        is_text = isinstance(rows.schema[field.name].dataType, T.StringType)
-        parse = is_text and isinstance(field.dataType, T.NumericType)
-        return (number(rows, field.name) if parse else F.col(field.name)).try_cast(field.dataType)
+    def declared(field: T.StructField) -> str:
+        value = sql.quoted(field.name) if field.name in rows.columns else "NULL"
+        if dict(rows.dtypes).get(field.name) == "string" and isinstance(field.dataType, T.NumericType):
+            value = parse_number_sql(value)
+        return f"try_cast({value} AS {field.dataType.simpleString()}) AS {field.name}"
 
-    return rows.select(*(declared(f).alias(f.name) for f in T.StructType.fromDDL(SCHEMAS[table])))
+    return rows.selectExpr(*map(declared, T.StructType.fromDDL(SCHEMAS[table])))
 
 
 def read_csv_files(spark: SparkSession, location: str, quoted_line_breaks: bool = True) -> Batches:

@@ -54,7 +54,7 @@ def save_profile(table: DataFrame, folder: str) -> None:
     metadata = F.struct(
         F.lit(n_samples or 0).alias("n_samples"),
         F.lit(n_features).alias("n_features"),
-        format_utc_time(F.current_timestamp()).alias("timestamp"),
+        format_utc_time("current_timestamp()").alias("timestamp"),
     )
     sections = (
         F.map_from_entries(F.collect_list(F.when(F.col("kind") == kind, F.struct("feature", kind)))).alias(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.alerts import NO_ALERT
 from tidemark.functions.documents import parse_object
+from tidemark.functions.sql import literal
 from tidemark.functions.times import parse_local_time
 from tidemark.sources import files
 from tidemark.sources.history import History
@@ -73,8 +74,8 @@ def _opened(report_files: DataFrame, prefix: str, schema: str) -> DataFrame:
     return parsed.withColumn("reported_at", parse_local_time(F.col("report.timestamp")))
 
 
-def _field(path: str, default: object) -> Column:
-    return F.coalesce(F.col(f"report.{path}"), F.lit(default)).alias(path.rpartition(".")[2])
+def _field(path: str, default: str | int) -> Column:
+    return F.expr(f"coalesce(report.{path}, {literal(default)}) AS {path.rpartition('.')[2]}")
 
 
 def runs(report_files: DataFrame) -> DataFrame:

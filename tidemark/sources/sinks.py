@@ -57,8 +57,7 @@ def read_result(
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*nulls).where(F.lit(False))
+    return spark.range(0).select(F.inline(F.lit(None).cast(T.ArrayType(schema)))).where("false")
 
 
 def write_document(spark: SparkSession, content: Mapping[str, Any], folder: str, name: str) -> None:

@@ -36,7 +36,7 @@ def start_scoring(
 ) -> StreamingQuery:
     """Answer each request once, however late its retry comes, and count the answers by day."""
     trees = load_model(spark, model)
-    band = RISK_BANDS.exceeded_by(F.col("probability"))
+    band = RISK_BANDS.exceeded_by("probability")
 
     def store(fresh: DataFrame, delivery: int) -> None:
         answers, part = materialize(score_requests(fresh, trees)), f"delivery={delivery}"
