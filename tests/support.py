@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import json
 import math
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.plans.specification import sql_of
+
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -27,19 +32,36 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def session_with(spark: SparkSession, settings: dict[str, Any]) -> SparkSession:
+    """A new session with the given one's tuning knobs and these further settings."""
+    session = spark.newSession()
+    knobs = {key: value for key, value in spark.conf.getAll.items() if key.startswith("spark.tidemark.")}
+    for key, value in (knobs | settings).items():
+        session.conf.set(key, str(value))
+    return session
+
+
+def specified(data_dir: str, name: str) -> pa.Table:
+    """What a query's SQL, or one of its building blocks, returns on a data folder."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql_of(name)).to_arrow_table()
+
+
+def json_lines(folder: str) -> list[dict]:
+    """The documents of a written JSON table, read without Spark."""
+    parts = sorted(Path(folder).rglob("part-*"))
+    return [json.loads(line) for part in parts for line in part.read_text(encoding="utf-8").split("\n") if line]
+
+
+def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float:
+    labels, scores = np.array(list(labels)), np.array(list(scores))
+    return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def _alike(one: Any, other: Any) -> bool:
@@ -68,4 +90,5 @@ def differences(found: pa.Table, expected: pa.Table) -> list:
 
 def assert_same(found: DataFrame, expected: DataFrame | pa.Table) -> None:
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert differences(found.toArrow(), expected)[:5] == []
+    unequal = differences(found.toArrow(), expected)
+    assert not unequal, unequal[:5]

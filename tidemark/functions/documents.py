@@ -18,16 +18,16 @@ def parse_object(text: Column, data_type: str) -> Column:
     document. As a generator it is evaluated once however often its fields are filtered on.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}')),
-        f"document {data_type}, closed boolean, damaged string",
+        F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}')),
+        f"documents array<{data_type}>, closed boolean, damaged string",
         {"columnNameOfCorruptRecord": "damaged", "allowSingleQuotes": "false"},
     )
-    return F.explode(
-        F.transform(
-            F.array(envelope),
-            lambda read: F.when(read["closed"] & read["damaged"].isNull(), read["document"]),
-        )
-    )
+
+    def content(read: Column) -> Column:
+        is_whole = read["closed"] & F.isnull(read["damaged"]) & (F.array_size(read["documents"]) == 1)
+        return F.when(is_whole, F.get(read["documents"], 0))
+
+    return F.explode(F.transform(F.array(envelope), content))
 
 
 def constant_array(values: Sequence[Any], element_type: str) -> Column:

@@ -32,7 +32,7 @@ def utc_date(instant: str) -> Column:
 
 def as_if_utc(local_time: str) -> Column:
     """The instant at which a clock in UTC shows the time, so that differences stay as written."""
-    return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', {local_time}))")
+    return F.expr(f"to_timestamp_ltz(string({local_time}) || 'Z')")
 
 
 def calendar_date(rows: DataFrame, name: str) -> Column:

@@ -63,10 +63,6 @@ def group_min(value: Column | str) -> WindowAggregate:
     return WindowAggregate(F.min, value)
 
 
-def group_max(value: Column | str) -> WindowAggregate:
-    return WindowAggregate(F.max, value)
-
-
 def group_hash(keys: Sequence[str]) -> Column:
     """A fixed-width stand-in for a group's keys, of which there may be none."""
     return F.xxhash64(F.lit(0), *keys)
@@ -154,10 +150,17 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self._rows.drop(_PIECE)
 
+    @property
+    def _parts(self) -> list[str]:
+        return [*self.keys, _PIECE] if self.is_cut else list(self.keys)
+
+    def piece_sizes(self) -> DataFrame:
+        """The ``count`` of rows that are sorted together, for checking ``rowsPerPiece``."""
+        return self._rows.groupBy(*self._parts).count()
+
     def add(self, **aggregates: WindowAggregate) -> OrderedGroups:
         """Add a column per aggregate. Successive calls share one shuffle and sort."""
-        parts = [*self.keys, _PIECE] if self.is_cut else list(self.keys)
-        ordered = Window.partitionBy(*parts).orderBy(*self.order)
+        ordered = Window.partitionBy(*self._parts).orderBy(*self.order)
         rows = self._rows.withColumns(
             {
                 name: how.function(how.value).over(_frame(ordered, how, Window.currentRow))

@@ -23,3 +23,7 @@ def sql_of(name: str) -> str:
     include(name)
     clauses = ",\n".join(f"{part} AS (\n{text})" for part, text in texts.items())
     return f"WITH {clauses}\nSELECT * FROM {name}"
+
+
+def has_sql(name: str) -> bool:
+    return name in _FILES

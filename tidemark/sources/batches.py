@@ -142,7 +142,7 @@ def read_uploads(spark: SparkSession, location: str) -> DataFrame:
     _require(spark, location)
     if not files.holds(spark, location, "csv"):
         return read_parquet(spark, location, "csv_uploads")
-    return files.read_whole_files(spark, location, "*.csv").select(
+    return files.read_whole_files(spark.read, location, "*.csv").select(
         F.col("file_id").alias("upload_id"),
         "file_name",
         F.col("modified_at").alias("uploaded_at"),

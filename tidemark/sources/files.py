@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -42,14 +43,17 @@ def as_pattern(location: str) -> str:
     return location if re.search(r"[*?\[{,]", name) else f"{folder}{slash}{{{name}}}"
 
 
-def read_whole_files(
-    spark: SparkSession, location: str, names: str, streaming: bool = False
-) -> DataFrame:
+def stream_reader(spark: SparkSession, files_per_trigger: int | None = None) -> DataStreamReader:
+    """A reader of arriving files, for which those restored with an old time count like any others."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader
+
+
+def read_whole_files(reader: DataFrameReader | DataStreamReader, location: str, names: str) -> DataFrame:
     """``file_id, folder, file_name, modified_at, file_text`` of the matching files below a folder.
 
     The id is the hash of the path, so a file keeps it from one run to the next.
     """
-    reader = spark.readStream if streaming else spark.read
     files = (
         reader.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")

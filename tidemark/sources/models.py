@@ -37,4 +37,5 @@ def load_model(spark: SparkSession, folder: str) -> TreeModel:
     if not files.exists(spark, f"{folder}/{METADATA}"):
         return model
     metadata = read_document(spark, folder, METADATA)
-    return replace(model, input_names=metadata.pop("inputs"), metadata=metadata)
+    input_names, _ = metadata.pop("inputs"), metadata.pop("n_inputs")
+    return replace(model, input_names=input_names, metadata=metadata)

@@ -24,7 +24,7 @@ from tidemark.sources.tables import read_table, table_path
 
 PROFILE = "profile"
 MAX_PROFILE_ROWS = 5000
-_ENTRIES_PER_DOCUMENT = 100_000
+ENTRIES_PER_DOCUMENT = 100_000
 
 _NUMERIC_KEYS = [field.removesuffix("_value") for field in NumericStats._fields]
 _DOCUMENT = f"""
@@ -42,7 +42,7 @@ def save_profile(table: DataFrame, folder: str) -> None:
     n_entries, n_samples, n_features = table.agg(
         F.count("*"), F.max("n_samples"), F.size(F.collect_set("feature"))
     ).first()
-    n_documents = max(math.ceil(n_entries / _ENTRIES_PER_DOCUMENT), 1)
+    n_documents = max(math.ceil(n_entries / ENTRIES_PER_DOCUMENT), 1)
     stats = F.struct(*(F.col(field).alias(key) for field, key in zip(NumericStats._fields, _NUMERIC_KEYS)))
     listed = F.sort_array(F.collect_list(F.struct("category", "n_rows", "proportion")))
     categories = F.struct(

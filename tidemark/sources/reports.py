@@ -60,7 +60,7 @@ def read_report_files(spark: SparkSession, location: str) -> DataFrame:
     history = History(spark, location)
     if history.drift_reports.exists():
         return history.report_files()
-    return files.read_whole_files(spark, location, "*.json")
+    return files.read_whole_files(spark.read, location, "*.json")
 
 
 def _is_named(prefix: str) -> Column:

@@ -55,8 +55,4 @@ def stream_parquet(
     spark: SparkSession, location: str, name: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive at a location, as a stream with the named table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    # Files restored with an old modification time count like any others.
-    return reader.option("maxFileAge", "36500d").parquet(files.as_pattern(location))
+    return files.stream_reader(spark, files_per_trigger).schema(SCHEMAS[name]).parquet(files.as_pattern(location))

@@ -26,7 +26,7 @@ def start_status_trend(
 ) -> StreamingQuery:
     """Count runs by their own day, from a ``report_files`` table or from folders of JSON files."""
     if json_files:
-        arriving = files.read_whole_files(spark, report_files, "*.json", streaming=True)
+        arriving = files.read_whole_files(files.stream_reader(spark, pace.files_per_trigger), report_files, "*.json")
     else:
         arriving = stream_parquet(spark, report_files, "report_files", pace.files_per_trigger)
     days = (
