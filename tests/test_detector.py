@@ -13,7 +13,6 @@ from tidemark.operators.detector import BATCH, check_batches
 from tidemark.operators.distances import wasserstein_to_reference
 from tidemark.operators.grading import drifted_features, summarize_batches
 from tidemark.operators.profile import CategoryStats, NumericStats, Profile
-from tidemark.operators.reshape import number_counts
 from tidemark.runtime import small_table
 from tidemark.sources.profiles import load_profile
 from tidemark.sources.tables import read_table
@@ -188,7 +187,7 @@ def test_reference_rows_and_their_profile_grade_categories_alike(spark, odd_dir)
 def test_a_table_has_not_drifted_from_itself(spark, odd_dir):
     rows = read_table(spark, odd_dir, "subscribers")
     doubled = rows.union(rows).withColumn("batch_id", F.lit(1))
-    distances = wasserstein_to_reference(number_counts(doubled, NUMERIC, BATCH), number_counts(rows, NUMERIC), BATCH)
+    distances = wasserstein_to_reference(rows, doubled, NUMERIC, BATCH)
     assert [row.wasserstein for row in distances.collect()] == [0.0] * 4
     assert {row.psi for row in NumericComparison(rows, doubled, NUMERIC, BATCH).psi_bins().collect()} == {0.0}
     assert {row.severity for row in compare_categories(rows, doubled, CATEGORICAL[1:]).collect()} == {"LOW"}

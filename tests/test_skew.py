@@ -63,7 +63,7 @@ def test_a_hot_group_is_cut_evenly_and_small_groups_stay_whole(spark):
 def test_the_number_of_cuts_is_bounded(skewed, monkeypatch):
     monkeypatch.setattr(windows, "MAX_CUTS", 5)
     (cuts,) = windows.find_cuts(skewed, [], ["id"]).values()
-    assert 2 <= len(cuts) <= 5 and cuts[-1]["at"]["id"] > 600
+    assert 2 <= len(cuts) <= 5 and cuts[-1]["id"] > 600
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

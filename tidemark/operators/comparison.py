@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import sql
 from tidemark.functions.severity import DEFAULT_THRESHOLDS, Thresholds, bin_psi_term, category_psi_sql, z_score
-from tidemark.operators.distances import ks_to_normal, reference_below, training_normal
+from tidemark.operators.distances import ks_to_normal, training_normal
 from tidemark.operators.grading import grade_features
 from tidemark.operators.histograms import EqualBins, bin_counts, bin_rows
 from tidemark.operators.joins import attach
 from tidemark.operators.profile import NumericStats, category_proportions
+from tidemark.operators.reference_values import ReferenceValues
 from tidemark.operators.reshape import (
     category_counts,
     feature_moments,
@@ -85,12 +86,16 @@ class NumericComparison:
     def _bins_per_group(self, ranges: DataFrame) -> DataFrame:
         """Each group has its own edges; they are looked up, so the reference is read just once."""
         counts = number_counts(self._current, self._features, self._keys)
-        counted = materialize(bin_counts(counts, ranges, self._group, PSI_BINS))
+        counted, reference = run_together(
+            counts.sparkSession,
+            lambda: bin_counts(counts, ranges, self._group, PSI_BINS),
+            lambda: ReferenceValues(self._reference, self._features),
+        )
         edges = bin_rows(counted, PSI_BINS).select(
             *self._group, "bin_no", F.col("lower_edge").alias("value"), F.col("n").alias("current")
         )
         below_next = F.lead("n_below").over(Window.partitionBy(*self._group).orderBy("bin_no"))
-        return reference_below(edges, number_counts(self._reference, self._features)).withColumns(
+        return reference.with_below(edges).withColumns(
             {
                 "lower_edge": F.col("value"),
                 "reference": F.coalesce(below_next, "n_reference") - F.col("n_below"),

@@ -76,7 +76,10 @@ def _with_ks_test(measured: DataFrame, rows: DataFrame, profile: Profile, keys:
     results = ("ks_statistic", "ks_p_value")
     if not profile.numeric:
         return measured.withColumns(sql.columns(**dict.fromkeys(results, "double(NULL)")))
-    distances = ks_to_normal(sorted_numbers(rows, list(profile.numeric), keys), profile.numeric)
+    # The join implies this filter. Left to the optimizer it would reach only some of the readers
+    # of the counted values, and those would then be counted twice.
+    keyed = rows.dropna(subset=list(keys))
+    distances = ks_to_normal(sorted_numbers(keyed, list(profile.numeric), keys), profile.numeric)
     tests = distances.withColumn("ks_p_value", ks_p_value("ks_statistic", "n_values")).drop("n_values")
     return measured.join(tests, [*keys, "feature"], "left").withColumns(
         sql.columns(**{name: f"if(status = 'OK', {name}, NULL)" for name in results})

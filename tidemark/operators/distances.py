@@ -15,15 +15,10 @@ from tidemark.functions import sql
 from tidemark.functions.distributions import normal_cdf, normal_quantile
 from tidemark.functions.numbers import positive, ratio
 from tidemark.operators.profile import NumericStats
-from tidemark.operators.reshape import per_feature
-from tidemark.operators.windows import (
-    OrderedGroups,
-    group_sum,
-    running_max,
-    running_sum,
-    with_windows,
-)
-from tidemark.runtime import materialize, materialize_all, spread
+from tidemark.operators.reference_values import ReferenceValues
+from tidemark.operators.reshape import number_counts, number_probe, per_feature
+from tidemark.operators.windows import OrderedGroups, group_sum, running_sum
+from tidemark.runtime import spread
 
 _RANKS_PER_CHUNK = 4096
 _ROUNDING_NOISE = 1e-13
@@ -77,27 +72,9 @@ def wasserstein_to_normal(values: OrderedGroups, normals: Mapping[str, NumericSt
     )
 
 
-def reference_below(points: DataFrame, reference: DataFrame) -> DataFrame:
-    """Look each ``feature, value`` up in the reference's distribution.
-
-    Adds ``n_below`` and ``sum_below``, of the strictly smaller reference values, and
-    ``n_reference``. Points and reference are sorted together once, instead of joined by range.
-    """
-    merged = points.withColumns({"_weight": F.lit(0), "_tie": F.xxhash64(*points.columns)}).unionByName(
-        reference.select("feature", "value", F.col("n").alias("_weight")), allowMissingColumns=True
-    )
-    looked_up = with_windows(
-        merged,
-        ["feature"],
-        ["value", "_weight", "_tie"],
-        n_below=running_sum("_weight"),
-        sum_below=running_sum(F.col("_weight") * F.col("value")),
-        n_reference=group_sum("_weight"),
-    )
-    return looked_up.where(F.col("_weight") == 0).drop("_weight", "_tie")
-
-
-def wasserstein_to_reference(counts: DataFrame, reference: DataFrame, keys: Sequence[str]) -> DataFrame:
+def wasserstein_to_reference(
+    reference_rows: DataFrame, rows: DataFrame, features: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
     """``n_batch``, ``n_reference`` and the exact ``wasserstein`` distance of every group.
 
     Merging each group with the reference would cost groups times reference values. Instead, with
@@ -110,61 +87,36 @@ def wasserstein_to_reference(counts: DataFrame, reference: DataFrame, keys: Sequ
     one lookup by value, for g and S(g), and one by rank, for S(u). Neighbouring values cancel
     each other's S(u) except where the two distributions cross, so few lookups by rank remain.
     """
-    group = [*keys, "feature"]
-    counts, reference = materialize_all(counts, reference)
-    steps = (
-        OrderedGroups.of(reference_below(counts, reference), group, ["value"], lambda s: counts.sample(s, seed=0))
-        .add(upto=running_sum("n"), n_batch=group_sum("n"))
-        .rows.where(F.col("n_reference") > 0)
-    )
-    value, n_batch, n_reference = F.col("value"), F.col("n_batch"), F.col("n_reference")
-    g, before = F.col("n_below") / n_reference, F.col("upto") - F.col("n")
-
-    def end(rank: Column, is_passed: Column) -> Column:
-        return F.struct(rank.alias("rank"), F.when(is_passed, -1).otherwise(1).alias("sign"))
-
-    ends = F.array(end(before, g <= before / n_batch), end(F.col("upto"), g >= F.col("upto") / n_batch))
-    known = -F.col("sign") * (F.col("sum_below") / n_reference + value * (F.col("rank") / n_batch - g))
+    group, reference = [*keys, "feature"], ReferenceValues(reference_rows, features)
+    looked_up = reference.with_below(number_counts(rows, features, keys))
+    ranked = OrderedGroups.of(looked_up, group, ["value"], number_probe(rows, features, keys)).add(
+        upto=running_sum("n"), n_batch=group_sum("n")
+    )
+    g, a, b = "(n_below / n_reference)", "((upto - n) / n_batch)", "(upto / n_batch)"
+    sign_a, sign_b = f"if({g} <= {a}, -1, 1)", f"if({g} >= {b}, -1, 1)"
+    # A value hands the sign of its lower end to its predecessor, if that is in the same piece.
+    ends = {
+        "weight_a": F.when(F.row_number().over(ranked.piece) == 1, F.expr(sign_a)).otherwise(0),
+        "weight_b": F.expr(sign_b) + F.lead(F.expr(sign_a), 1, 0).over(ranked.piece),
+    }
+    ranks = sql.aliased(rank_a=f"if(weight_a = 0, 0, {a})", rank_b=f"if(weight_b = 0, 0, {b})")
+    known = f"({sign_a} + {sign_b}) * (value * {g} - sum_below / n_reference) - value * ({sign_a} * {a} + {sign_b} * {b})"
     sized = [*group, "n_batch", "n_reference"]
-    totals = [F.sum("sign").alias("sign"), F.sum("known").alias("known"), F.sum("size").alias("size")]
-    crossings = materialize(
-        steps.select("*", F.inline(ends))
-        .withColumns({"known": known, "size": F.abs(value) * (F.col("n") / n_batch)})
-        .groupBy(*sized, "rank")
-        .agg(*totals)
-        .groupBy(*sized, F.when(F.col("sign") != 0, F.col("rank")).otherwise(0).alias("rank"))
-        .agg(*totals)
-        .withColumn("rank", F.col("rank") / n_batch * n_reference)
+    crossings = (
+        ranked.rows_with(ends)
+        .groupBy(*sized, *ends, *ranks)
+        .agg(*sql.aliased(known=f"sum({known})", size="sum(abs(value) * n / n_batch)"))
+        .selectExpr(
+            *sized,
+            "stack(2, rank_a * n_reference, weight_a, 0D, 0D, rank_b * n_reference, weight_b, known, size)"
+            " AS (rank, weight, known, size)",
+        )
     )
-    distance = F.sum(F.col("known") + F.col("sign") * F.col("sum_upto_rank") / n_reference)
+    distance = "sum(known + weight * sum_upto_rank / n_reference)"
     return (
-        _sum_upto_rank(crossings, reference)
+        reference.with_sum_upto_rank(crossings)
         .groupBy(*sized)
-        .agg(
-            F.when(distance > _ROUNDING_NOISE * F.sum("size"), distance)
-            .otherwise(0.0)
-            .alias("wasserstein")
-        )
-    )
-
-
-def _sum_upto_rank(points: DataFrame, reference: DataFrame) -> DataFrame:
-    """Add the sum of the ``rank`` smallest reference values; the rank may be fractional."""
-    mass = F.col("n") * F.col("value")
-    start = (F.col("upto") - F.col("n")).cast("double")
-    steps = with_windows(
-        reference, ["feature"], ["value"], upto=running_sum("n"), mass=running_sum(mass)
-    ).select(
-        "feature",
-        start.alias("rank"),
-        F.struct(start.alias("start"), "value", (F.col("mass") - mass).alias("sum")).alias("_step"),
-    )
-    merged = points.withColumn("_tie", F.xxhash64(*points.columns)).unionByName(steps, True)
-    covered = with_windows(merged, ["feature"], ["rank", "_tie"], _on=running_max("_step"))
-    on = F.col("_on")
-    return covered.where(F.col("_tie").isNotNull()).select(
-        *points.columns,
-        (on["sum"] + (F.col("rank") - on["start"]) * on["value"]).alias("sum_upto_rank"),
+        .agg(F.expr(f"if({distance} > {sql.literal(_ROUNDING_NOISE)} * sum(size), {distance}, 0) AS wasserstein"))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import sql
 from tidemark.functions.numbers import numbers
-from tidemark.operators.windows import OrderedGroups
+from tidemark.operators.windows import OrderedGroups, Probe
 
 
 def stack_datasets(datasets: Mapping[str, DataFrame], tag: str = "dataset") -> DataFrame:
@@ -39,14 +39,15 @@ def number_counts(rows: DataFrame, features: Sequence[str], keys: Sequence[str]
     return long_numbers(rows, features, keys).groupBy(*keys, "feature", "value").agg(F.expr("count(*) AS n"))
 
 
+def number_probe(rows: DataFrame, features: Sequence[str], keys: Sequence[str]) -> Probe:
+    """Finds the oversized groups of :func:`number_counts` without parsing every row."""
+    return lambda share: long_numbers(rows.sample(share, seed=0), features, keys)
+
+
 def sorted_numbers(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> OrderedGroups:
     """:func:`number_counts` in order of value, for each group and feature."""
-    return OrderedGroups.of(
-        number_counts(rows, features, keys),
-        [*keys, "feature"],
-        ["value"],
-        probe=lambda share: long_numbers(rows.sample(share, seed=0), features, keys),
-    )
+    counts = number_counts(rows, features, keys)
+    return OrderedGroups.of(counts, [*keys, "feature"], ["value"], number_probe(rows, features, keys))
 
 
 def texts(features: Iterable[str]) -> list[Column]:

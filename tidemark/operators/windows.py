@@ -9,15 +9,15 @@ Where the cuts fall affects only the balance of the tasks, never a result.
 from __future__ import annotations
 
 import json
-import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.documents import constant_array
+from tidemark.functions.sql import aliased, quoted
 from tidemark.runtime import ROWS_PER_PIECE
 
 MAX_CUTS = 8192
@@ -63,9 +63,18 @@ def group_min(value: Column | str) -> WindowAggregate:
     return WindowAggregate(F.min, value)
 
 
+def _group_hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *map(quoted, keys)])})"
+
+
 def group_hash(keys: Sequence[str]) -> Column:
     """A fixed-width stand-in for a group's keys, of which there may be none."""
-    return F.xxhash64(F.lit(0), *keys)
+    return F.expr(_group_hash_sql(keys))
+
+
+def is_cut(keys: Sequence[str], cuts: Iterable[int]) -> Column:
+    """Whether a row belongs to one of the groups that :func:`find_cuts` has found."""
+    return F.expr(f"{_group_hash_sql(keys)} IN ({', '.join(f'{group}L' for group in cuts)})")
 
 
 def find_cuts(
@@ -82,7 +91,7 @@ def find_cuts(
         return rows.where(F.shiftrightunsigned(F.xxhash64(*keys, *order), 2) <= int(share * 2**62))
 
     def probes(share: float) -> DataFrame:
-        return (probe or by_hash)(share).select(F.to_json(_place(keys, order)))
+        return (probe or by_hash)(share).select(F.to_json(_place(keys, order), {"timeZone": "UTC"}))
 
     share = min(_PROBES_PER_PIECE / ROWS_PER_PIECE.get(rows.sparkSession), 1.0)
     found = probes(share).take(most)
@@ -91,10 +100,10 @@ def find_cuts(
 
     groups = defaultdict(list)
     for place in map(json.loads, {row[0] for row in found}):
-        groups[place["group"]].append(place)
+        groups[place["_group"]].append(place)
 
     def rank(place: dict) -> list:
-        return [(name in place["at"], place["at"].get(name)) for name in order]
+        return [(name in place, place.get(name)) for name in order]
 
     return {
         group: sorted(places, key=rank)[_PROBES_PER_PIECE::_PROBES_PER_PIECE]
@@ -104,26 +113,22 @@ def find_cuts(
 
 
 def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(group_hash(keys).alias("group"), F.struct(*order).alias("at"))
+    return F.struct(group_hash(keys).alias("_group"), *order)
 
 
-def _with_pieces(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: dict[int, list[dict]]
-) -> DataFrame:
-    """Number the pieces of the cut groups by binary search. Other groups get null."""
-    rows = rows.withColumn("_place", _place(keys, order))
+def _with_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: dict[int, list[dict]]) -> DataFrame:
+    """Number the pieces of the cut groups by binary search. Other groups get null.
+
+    Each step of the search is a projection of its own, which keeps it in generated code.
+    """
+    rows = rows.withColumns({"_place": _place(keys, order), _PIECE: F.when(is_cut(keys, cuts), 0)})
     places = [place for group in cuts.values() for place in group]
-    known = F.sort_array(constant_array(places, rows.schema["_place"].dataType.simpleString()))
-    strides = [2**power for power in range(int(math.log2(len(places))), -1, -1)]
-    cuts_passed = F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda passed, stride: F.when(
-            F.get(known, passed + stride - 1) <= F.col("_place"), passed + stride
-        ).otherwise(passed),
-    )
-    piece = F.when(F.col("_place.group").isin(list(cuts)), cuts_passed)
-    return rows.withColumn(_PIECE, piece).drop("_place")
+    place_type = rows.schema["_place"].dataType.simpleString()
+    for power in reversed(range(len(places).bit_length())):
+        midpoints = constant_array(places[2**power - 1 :: 2 ** (power + 1)], place_type)
+        is_beyond = F.get(midpoints, _PIECE) <= F.expr("_place")
+        rows = rows.withColumn(_PIECE, F.when(is_beyond, F.expr(f"2 * {_PIECE} + 1")).otherwise(F.expr(f"2 * {_PIECE}")))
+    return rows.drop("_place")
 
 
 @dataclass(frozen=True)
@@ -154,13 +159,22 @@ class OrderedGroups:
     def _parts(self) -> list[str]:
         return [*self.keys, _PIECE] if self.is_cut else list(self.keys)
 
+    @property
+    def piece(self) -> WindowSpec:
+        """The window of the rows that are sorted together: a group, or a stretch of a cut one."""
+        return Window.partitionBy(*self._parts).orderBy(*self.order)
+
+    def rows_with(self, columns: dict[str, Column]) -> DataFrame:
+        """The rows with further columns, which may be computed over :attr:`piece`."""
+        return self._rows.withColumns(columns).drop(_PIECE)
+
     def piece_sizes(self) -> DataFrame:
         """The ``count`` of rows that are sorted together, for checking ``rowsPerPiece``."""
         return self._rows.groupBy(*self._parts).count()
 
     def add(self, **aggregates: WindowAggregate) -> OrderedGroups:
         """Add a column per aggregate. Successive calls share one shuffle and sort."""
-        ordered = Window.partitionBy(*self._parts).orderBy(*self.order)
+        ordered = self.piece
         rows = self._rows.withColumns(
             {
                 name: how.function(how.value).over(_frame(ordered, how, Window.currentRow))
@@ -172,31 +186,27 @@ class OrderedGroups:
         return replace(self, _rows=rows)
 
     def _carry_over(self, rows: DataFrame, aggregates: dict[str, WindowAggregate]) -> DataFrame:
-        group = F.struct(F.lit(0).alias("_all"), *self.keys)
-        pieces = (
-            self._rows.where(F.col(_PIECE).isNotNull())
-            .groupBy(group.alias("_group"), _PIECE)
-            .agg(*(how.function(how.value).alias(name) for name, how in aggregates.items()))
-        )
-        ordered = Window.partitionBy("_group").orderBy(_PIECE)
-        others = [
-            how.function(name).over(_frame(ordered, how, -1)).alias(name)
-            for name, how in aggregates.items()
-        ]
-        # One row per piece of a cut group, so at most 2 * MAX_CUTS rows.
-        carried = pieces.select(
-            F.struct("_group", _PIECE).alias("_from"), F.struct(*others).alias("_others")
+        # The rows of uncut groups are summed up under piece -1, which no row joins. A filter on
+        # the piece would be pushed into the input, and the input computed a second time.
+        labels = {f"_key_{no}": f"if({_PIECE} IS NULL, NULL, {quoted(key)})" for no, key in enumerate(self.keys)}
+        pieces = self._rows.groupBy(*aliased(**labels, _from=f"coalesce({_PIECE}, -1)")).agg(
+            *(how.function(how.value).alias(name) for name, how in aggregates.items())
         )
-        own_piece = F.struct(group.alias("_group"), _PIECE) == F.col("_from")
+        ordered = Window.partitionBy(*labels, F.expr("_from < 0")).orderBy("_from")
+        others = {f"_other_{name}": how.function(name).over(_frame(ordered, how, -1)) for name, how in aggregates.items()}
+        # One row per piece of a cut group, so at most 2 * MAX_CUTS + 1 rows.
+        carried = F.broadcast(pieces.withColumns(others).drop(*aggregates))
+        same_piece = [f"{label} <=> {quoted(key)}" for label, key in zip(labels, self.keys)]
+        same_piece.append(f"_from = coalesce({_PIECE}, -2)")
 
         def completed(name: str, how: WindowAggregate) -> Column:
-            own, rest = F.col(name), F.col("_others")[name]
+            own, rest = F.col(name), F.col(f"_other_{name}")
             return how.carry_over(own, rest) if how.is_running else F.coalesce(rest, own)
 
         return (
-            rows.join(F.broadcast(carried), own_piece, "left")
+            rows.join(carried, F.expr(" AND ".join(same_piece)), "left")
             .withColumns({name: completed(name, how) for name, how in aggregates.items()})
-            .drop("_from", "_others")
+            .drop(*labels, "_from", *others)
         )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.customers import CATEGORICAL, CUSTOMER_FEATURES, NUMERIC
 from tidemark.operators import distances, exploration, histograms, quantiles
 from tidemark.operators.detector import BATCH
-from tidemark.operators.reshape import number_counts, sorted_numbers, two_sided_numbers
+from tidemark.operators.reshape import sorted_numbers, two_sided_numbers
 from tidemark.sources.profiles import load_profile
 from tidemark.sources.tables import read_table
 
@@ -26,10 +26,7 @@ def distribution_drift_analysis(spark: SparkSession, data_dir: str) -> DataFrame
 
 def wasserstein_to_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact earth mover's distance between each batch and the training values."""
-    training, rows = _old_and_new(spark, data_dir)
-    measured = distances.wasserstein_to_reference(
-        number_counts(rows, NUMERIC, BATCH), number_counts(training, NUMERIC), BATCH
-    )
+    measured = distances.wasserstein_to_reference(*_old_and_new(spark, data_dir), NUMERIC, BATCH)
     return measured.withColumn("grade", exploration.distance_grade("wasserstein"))
 
 

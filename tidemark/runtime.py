@@ -30,7 +30,7 @@ class Setting:
 
 
 ROWS_PER_PIECE = Setting("spark.tidemark.rowsPerPiece", 100_000)
-BROADCAST_ROWS = Setting("spark.tidemark.broadcastRows", 500_000)
+BROADCAST_ROWS = Setting("spark.tidemark.broadcastRows", 1_000_000)
 TABLE_BUCKETS = Setting("spark.tidemark.tableBuckets", 4)
 CELLS_PER_TASK = Setting("spark.tidemark.cellsPerTask", 2**26)
 
