@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from tests import odd_data
 from tests.support import session_with
-from tidemark.runtime import BROADCAST_ROWS, ROWS_PER_PIECE, build_session
+from tidemark.runtime import BROADCAST_BYTES, ROWS_PER_PIECE, build_session
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def strained(spark) -> SparkSession:
     """A session in which a few dozen rows already make a group oversized and nothing is broadcast."""
-    return session_with(spark, {ROWS_PER_PIECE.key: 20, BROADCAST_ROWS.key: 0})
+    return session_with(spark, {ROWS_PER_PIECE.key: 20, BROADCAST_BYTES.key: 0})
 
 
 @pytest.fixture(scope="session")

@@ -229,7 +229,7 @@ def _report_files(draw: random.Random) -> list[tuple]:
             "batch_id": draw.choice(["nightly", f"run {n}", None]),
             "timestamp": stamp,
             "run_metadata": draw.choice([{"samples_analyzed": n, "alert_cooldown_minutes": 30, "new": [1]}, None]),
-            "input_metadata": draw.choice([{"current_data_path": "in/new.csv", "reference_data_path": "in/old.csv"}, {}]),
+            "input_metadata": draw.choice([{"current_data_path": f"{n}.csv", "reference_data_path": "old.csv"}, {}]),
             "custom_detector": {
                 "overall_status": status, "summary": summary, "detailed_report": f"{folder}/drift_report_{n % 40}.json"
             },
@@ -263,7 +263,8 @@ def _alert_lines(draw: random.Random) -> list[tuple]:
         zone = timezone(timedelta(minutes=draw.choice([0, 0, 330, -480])))
         late = draw.choice([0, 0, 0, 0, 7, 200])
         emitted = START + timedelta(minutes=15 * (n - late), microseconds=draw.choice([0, 0, -1]))
-        usual = {"status": "CRITICAL", "batch_id": "b", "summary": {"high_severity": 1, "high_severity_features": ["z", "a"]}}
+        summary = {"high_severity": 1, "high_severity_features": ["z", "a"]}
+        usual = {"status": "CRITICAL", "batch_id": "b", "summary": summary}
         event = {
             "alert_id": f"A{draw.randrange(60, 150)}",
             "level": "CRITICAL",
@@ -312,7 +313,8 @@ def tables() -> dict[str, list]:
         later = n % 2
         shipped = None if n == 0 else datetime(1998, 1, 1) - timedelta(microseconds=1 - later)
         flag = draw.choice(["A", "X", None] if later else ["A", "R", None])
-        return n, draw.choice(values), 5.0, None if later else 0.1, n * (1 + later), flag, "O" if later else None, shipped
+        discount, status = (None, "O") if later else (0.1, None)
+        return n, draw.choice(values), 5.0, discount, n * (1 + later), flag, status, shipped
 
     return {
         "subscribers": _subscribers(draw),
@@ -331,7 +333,9 @@ def tables() -> dict[str, list]:
             ("monthly_charges", 70.35, 0.0, 70.35, 70.35, 70.35, 70.35, 70.35),
         ],
         "profile_categories": [
-            (name, level, round(1000 * share), share) for name, found in SHARES.items() for level, share in found.items()
+            (name, level, round(1000 * share), share)
+            for name, found in SHARES.items()
+            for level, share in found.items()
         ],
         "model_nodes": _model_nodes(draw),
         "events": [event(n) for n in range(360)],

@@ -132,13 +132,14 @@ def test_known_batches(spark, known, counts):
             assert row[name] == pytest.approx(figure, abs=0.501 * 10**-decimals), (row.feature, name)
     summary = summarize_batches(features, ()).first()
     assert (summary.overall_status, summary.samples_analyzed, summary.total_features) == ("CRITICAL", 10, 19)
-    assert (summary.numeric_drifted, summary.categorical_drifted, summary.high_severity, summary.medium_severity) == counts
+    counted = ("numeric_drifted", "categorical_drifted", "high_severity", "medium_severity")
+    assert tuple(summary[name] for name in counted) == counts
 
 
 def test_thresholds_are_parameters(spark):
     lenient = Thresholds(psi=Limits(0.3, 0.9), share_shift=Limits(0.5, 0.9))
     features = check_batches(batch_of(spark, BASELINE), PROFILE, keys=(), thresholds=lenient)
-    assert [(row.feature, row.severity) for row in drifted_features(features).collect()] == [("online_security", "MEDIUM")]
+    assert drifted_features(features).select("feature", "severity").collect() == [("online_security", "MEDIUM")]
 
 
 def test_absent_and_unreadable_columns_are_high_but_not_drifted(spark):
@@ -177,7 +178,8 @@ def test_reference_rows_and_their_profile_grade_categories_alike(spark, odd_dir)
         "gender string, contract string",
     )
     profile = Profile({}, {name: PROFILE.categories[name] for name in features})
-    results = ("batch_id", "feature", "n_new", "n_missing", "max_shift", "psi", "chi2_statistic", "chi2_p_value", "severity")
+    measures = ("n_new", "n_missing", "max_shift", "psi", "chi2_statistic", "chi2_p_value")
+    results = ("batch_id", "feature", *measures, "severity")
     assert_same(
         compare_categories(reference, rows, features, BATCH).select(*results),
         check_batches(rows, profile, new_values=True).select(*results),

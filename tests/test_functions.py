@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions import alerts, kolmogorov, sql, times
-from tidemark.functions.distributions import chi_square_tail, normal_cdf, normal_quantile
+from tidemark.functions.distributions import chi_square_tail, normal_cdf, with_normal_quantile
 from tidemark.functions.documents import parse_object
 from tidemark.functions.numbers import parse_number_sql
 from tidemark.functions.severity import Limits
@@ -37,15 +37,18 @@ def test_literals_survive_as_sql_text(spark, value):
 
 def test_normal_distribution(spark):
     z = [-50.0, 1e200, *np.linspace(-9, 9, 181).tolist()]
-    assert evaluated(spark, "z double", z, normal_cdf("z")) == pytest.approx([NormalDist().cdf(x) for x in z], abs=1e-14)
+    expected = [NormalDist().cdf(x) for x in z]
+    assert evaluated(spark, "z double", z, normal_cdf("z")) == pytest.approx(expected, abs=1e-14)
     p = [1e-30, 1e-12, 1 - 1e-12, *np.linspace(0.001, 0.999, 99).tolist()]
     expected = [NormalDist().inv_cdf(x) for x in p]
-    assert evaluated(spark, "p double", p, normal_quantile("p")) == pytest.approx(expected, abs=1e-13)
+    found = with_normal_quantile(small_table(spark, [(x,) for x in p], "p double"), "p", "z")
+    assert [row.z for row in found.collect()] == pytest.approx(expected, abs=1e-13)
 
 
 def test_chi_square_tail_equals_the_gamma_series(spark):
     def tail(x, k):
-        return 1 - sum(math.exp((k / 2 + i) * math.log(x / 2) - x / 2 - math.lgamma(k / 2 + i + 1)) for i in range(3000))
+        powers = (k / 2 + i for i in range(3000))
+        return 1 - sum(math.exp(power * math.log(x / 2) - x / 2 - math.lgamma(power + 1)) for power in powers)
 
     cases = [(x, k) for k in (1, 2, 3, 4, 9, 30) for x in (1e-9, 0.4, 3.84, 11.0, 90.0)] + [(2100.0, 2001)]
     found = evaluated(spark, "a double, b int", [*cases, (0.0, 2), (1.0, 0), (None, 2)], chi_square_tail("a", "b"))

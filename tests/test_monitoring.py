@@ -24,7 +24,8 @@ from tidemark.sources.tables import table_path
 
 
 def locations(folder: str) -> dict[str, str]:
-    return {"data": table_path(folder, "batch_rows"), "batch_files": table_path(folder, "batch_files"), "profile": folder}
+    rows, files = (table_path(folder, name) for name in ("batch_rows", "batch_files"))
+    return {"data": rows, "batch_files": files, "profile": folder}
 
 
 def stored(folder: str) -> dict[str, list[str]]:
@@ -215,7 +216,8 @@ def test_finished_uploads_are_not_run_again(spark, odd_dir, tmp_path, out):
 
 
 def test_the_command_line_monitors_csv_files_with_its_alert_options(spark, odd_dir, tmp_path, out, capsys):
-    moderate = min(run["batch_id"] for run in specified(odd_dir, "monitor_batches").to_pylist() if run["alert_level"] == "WARNING")
+    runs = specified(odd_dir, "monitor_batches").to_pylist()
+    moderate = min(run["batch_id"] for run in runs if run["alert_level"] == "WARNING")
     rows = [row for row in odd_data.tables()["batch_rows"] if row["batch_id"] == moderate]
     (tmp_path / "june.csv").write_text(odd_data.csv_text(rows), newline="")
     command = ["monitor", "--data", str(tmp_path / "june.csv"), "--history", out, "--alert-on", "critical"]

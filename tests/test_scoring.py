@@ -98,8 +98,8 @@ def test_scoring_needs_a_model_and_rows(spark, odd_dir, tmp_path, out):
 
 @pytest.mark.parametrize("check_drift", [True, False])
 def test_rows_are_scored_without_a_drift_check(spark, odd_dir, tmp_path, out, caplog, check_drift):
-    profile = str(tmp_path) if check_drift else odd_dir
-    jobs.score_batches_with_drift(spark, table_path(odd_dir, "batch_rows"), odd_dir, profile, out, check_drift=check_drift)
+    rows, profile = table_path(odd_dir, "batch_rows"), str(tmp_path) if check_drift else odd_dir
+    jobs.score_batches_with_drift(spark, rows, odd_dir, profile, out, check_drift=check_drift)
     written = written_predictions(out)
     assert len(written) == len(odd_data.tables()["batch_rows"])
     assert all(row["risk_level"] and not row["drift_status"] and not row["drift_warning"] for row in written)

@@ -34,7 +34,10 @@ def skewed(strained):
 def test_piecewise_windows_equal_plain_ones(skewed, keys):
     groups = windows.OrderedGroups.of(skewed, keys, ["name", "id"])
     found = groups.add(
-        no=windows.position(), upto=windows.running_sum("x"), peak=windows.running_max("x"), total=windows.group_sum("x")
+        no=windows.position(),
+        upto=windows.running_sum("x"),
+        peak=windows.running_max("x"),
+        total=windows.group_sum("x"),
     ).add(lowest=windows.group_min("upto"))
     whole = Window.partitionBy(*keys)
     so_far = whole.orderBy("name", "id")
@@ -113,7 +116,8 @@ def test_cooldown_equals_deciding_one_by_one(request, session, slice_minutes, in
     ] + [("rare", n * 29 * MINUTE, 30, None) for n in range(5)]
     alerts = [(number, *alert) for number, alert in enumerate(listed)]
     spark = session_with(request.getfixturevalue(session), {"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
-    rows = small_table(spark, alerts, "id bigint, key string, at bigint, cooldown_minutes int, before bigint").withColumns(
+    schema = "id bigint, key string, at bigint, cooldown_minutes int, before bigint"
+    rows = small_table(spark, alerts, schema).withColumns(
         {"emitted_at": F.timestamp_micros("at"), "last_sent": F.timestamp_micros("before")}
     )
     decided = apply_cooldown(rows, ["key"], "id", in_id_order=in_id_order, slice_minutes=slice_minutes)

@@ -142,7 +142,8 @@ def test_models_are_compared_on_the_same_rows(spark, training, out):
         own, curve = scored[scored.model_name == name], curves[curves.model_name == name]
         auc = pairwise_auc(own.label, own.probability)
         assert auc >= least and sorted(own.row_id) == sorted(set(scored.row_id))
-        assert [*set(own.test_auc), metrics[name]["roc_auc"], np.trapezoid(curve.tpr, curve.fpr)] == pytest.approx([auc] * 3)
+        areas = [*set(own.test_auc), metrics[name]["roc_auc"], np.trapezoid(curve.tpr, curve.fpr)]
+        assert areas == pytest.approx([auc] * 3)
 
 
 def test_converted_trees_score_as_mllib_does(small_set):
@@ -215,7 +216,7 @@ def test_the_published_model_gives_the_returned_probabilities(spark, folder, tra
     assert held_out_auc(returned) >= 0.8
     (saved,) = json_lines(f"{out}/model_metadata")
     assert (saved["rows_dropped"], saved["n_inputs"], len(saved["inputs"])) == (5000 - len(returned), 30, 30)
-    assert load_profile(spark, out).n_samples == model.metadata["training_samples"] == sum(returned.split_name == "train")
+    assert load_profile(spark, out).n_samples == saved["training_samples"] == sum(returned.split_name == "train")
 
 
 def test_a_retrained_model_keeps_up_with_the_deployed_one(spark, folder, training, out):

@@ -70,13 +70,14 @@ COMMANDS: dict[str, Callable[..., Any]] = {
 }
 
 _REQUIRED = inspect.Parameter.empty
+_PLAIN_TYPES = ("str", "str | None", "int", "bool")
 _OPTION_GROUPS = (AlertOptions, Pace)
 
 
 def _parameters(job: Callable[..., Any]) -> Iterator[tuple[str, Any]]:
     """The job's parameters that a command line can give, with their defaults."""
     for parameter in inspect.signature(job).parameters.values():
-        if parameter.annotation in ("str", "str | None", "int", "bool") or isinstance(parameter.default, _OPTION_GROUPS):
+        if parameter.annotation in _PLAIN_TYPES or isinstance(parameter.default, _OPTION_GROUPS):
             yield parameter.name, parameter.default
 
 

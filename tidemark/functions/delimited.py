@@ -6,9 +6,13 @@ quote, and backslashes are plain. A leading byte order mark and empty lines are
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.functions.documents import constant_array
+
 # What analysts' tools write for a missing value.
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
@@ -43,5 +47,12 @@ def data_records(text: Column) -> Column:
     return F.filter(F.array_remove(lines, ""), lambda _, place: place > 0)
 
 
+def places_in_header(names: Sequence[str]) -> Column:
+    """Where each name first stands in ``header_columns``, from 0; -1 if it doesn't."""
+    return F.transform(
+        constant_array(names, "string"), lambda name: F.array_position("header_columns", name).cast("int") - 1
+    )
+
+
 def null_if_marker(field: Column) -> Column:
     return F.when(~field.isin(*NULL_MARKERS), field)

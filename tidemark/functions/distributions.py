@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.sql import literal
@@ -63,15 +63,24 @@ def normal_cdf(z: str) -> Column:
     return F.expr(f"0.5D + signum({z}) * (0.5D - {_normal_tail(z)})")
 
 
-def normal_quantile(p: str) -> Column:
-    """The standard normal value with the share ``p`` below it, for ``0 < p < 1``."""
+def with_normal_quantile(rows: DataFrame, p: str, name: str) -> DataFrame:
+    """Add the standard normal value with the share ``p`` below it, for ``0 < p < 1``.
+
+    The polynomials' argument is a column of its own. Repeated in every term it would make the
+    generated method too long for the JVM to compile.
+    """
     q, depth = f"({p} - 0.5D)", f"sqrt(-ln(least({p}, 1 - {p})))"
-    return F.expr(
-        f"""CASE
-            WHEN abs({q}) <= 0.425D THEN {q} * {_rational(f"(0.180625D - {q} * {q})", _QUANTILE_CENTRE)}
-            WHEN {depth} <= 5 THEN signum({q}) * {_rational(f"({depth} - 1.6D)", _QUANTILE_TAIL)}
-            ELSE signum({q}) * {_rational(f"({depth} - 5)", _QUANTILE_FAR_TAIL)} END"""
+
+    def by_region(centre: str, tail: str, far_tail: str) -> Column:
+        return F.expr(f"CASE WHEN abs({q}) <= 0.425D THEN {centre} WHEN {depth} <= 5 THEN {tail} ELSE {far_tail} END")
+
+    argument = by_region(f"0.180625D - {q} * {q}", f"{depth} - 1.6D", f"{depth} - 5")
+    quantile = by_region(
+        f"{q} * {_rational('_r', _QUANTILE_CENTRE)}",
+        f"signum({q}) * {_rational('_r', _QUANTILE_TAIL)}",
+        f"signum({q}) * {_rational('_r', _QUANTILE_FAR_TAIL)}",
     )
+    return rows.withColumn("_r", argument).withColumn(name, quantile).drop("_r")
 
 
 def chi_square_tail(statistic: str, degrees: str) -> Column:

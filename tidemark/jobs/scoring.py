@@ -118,7 +118,8 @@ def score_and_monitor(
 
 def score_requests(spark: SparkSession, requests: str, model: str, output: str) -> DataFrame:
     """Answer a backlog of single-customer requests once each, setting rejected ones aside."""
-    scored = single.score_requests(read_parquet(spark, requests, "score_requests"), load_model(spark, model))
+    trees, backlog = load_model(spark, model), read_parquet(spark, requests, "score_requests")
+    scored = single.score_requests(spread_if_narrow(backlog, "request_id"), trees)
     rejected = F.col("status") == "REJECTED"
     answers = materialize(scored.withColumn("body_json", F.when(rejected, F.col("body_json"))).distinct())
     store_answers(answers, output)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import sql
-from tidemark.functions.distributions import normal_cdf, normal_quantile
+from tidemark.functions.distributions import normal_cdf, with_normal_quantile
 from tidemark.functions.numbers import positive, ratio
 from tidemark.operators.profile import NumericStats
 from tidemark.operators.reference_values import ReferenceValues
@@ -62,7 +62,8 @@ def wasserstein_to_normal(values: OrderedGroups, normals: Mapping[str, NumericSt
         spread(chunks, *values.keys, F.expr(f"start div {_RANKS_PER_CHUNK}"))
         .selectExpr("*", f"explode(sequence(start, least(upto, start + {_RANKS_PER_CHUNK - 1}))) AS rank")
         .selectExpr("*", "(rank - 0.5D) / total AS share")
-        .withColumn("gap", F.abs(F.col("value") - mean - std * normal_quantile("share")))
+        .transform(with_normal_quantile, "share", "quantile")
+        .withColumn("gap", F.abs(F.col("value") - mean - std * F.col("quantile")))
         .groupBy(*values.keys)
         .agg(
             *sql.aliased(
@@ -100,7 +101,9 @@ def wasserstein_to_reference(
         "weight_b": F.expr(sign_b) + F.lead(F.expr(sign_a), 1, 0).over(ranked.piece),
     }
     ranks = sql.aliased(rank_a=f"if(weight_a = 0, 0, {a})", rank_b=f"if(weight_b = 0, 0, {b})")
-    known = f"({sign_a} + {sign_b}) * (value * {g} - sum_below / n_reference) - value * ({sign_a} * {a} + {sign_b} * {b})"
+    known = " + ".join(
+        f"{sign} * (value * ({g} - {u}) - sum_below / n_reference)" for sign, u in ((sign_a, a), (sign_b, b))
+    )
     sized = [*group, "n_batch", "n_reference"]
     crossings = (
         ranked.rows_with(ends)

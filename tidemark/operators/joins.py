@@ -6,27 +6,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.functions.sql import column
+from tidemark.functions.sql import column, quoted
 from tidemark.operators.windows import group_hash
-from tidemark.runtime import BROADCAST_ROWS, ROWS_PER_PIECE, materialize
+from tidemark.runtime import BROADCAST_BYTES, ROWS_PER_PIECE, materialize
 
 MAX_SALTED_GROUPS = 10_000
 MAX_SALTS = 10_000
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join with ``facts``, which has one narrow row per key.
+    """An inner or left join with ``facts``, which has one row per key.
 
-    The facts are counted. Up to ``broadcastRows`` they are broadcast and the rows don't move;
+    The facts are measured. Up to ``broadcastBytes`` they are broadcast and the rows don't move;
     beyond that both sides are shuffled, with the largest groups spread over many tasks.
     """
     facts = materialize(facts)
-    if facts.count() <= BROADCAST_ROWS.get(rows.sparkSession):
+    if _size_in_bytes(facts) <= BROADCAST_BYTES.get(rows.sparkSession):
         return rows.join(F.broadcast(facts), list(keys), how)
     return _salted_join(rows, facts, keys, how)
 
 
+def _size_in_bytes(rows: DataFrame) -> int:
+    """About what Spark needs for the rows: eight bytes per field, plus texts and nested values."""
+    sizes = [f"{8 * (1 + len(rows.columns))}L"]
+    for field in rows.schema:
+        if not isinstance(field.dataType, (T.NumericType, T.BooleanType, T.DatetimeType)):
+            sizes.append(f"coalesce(octet_length(string({quoted(field.name)})), 0)")
+    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+
+
 def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Only the facts of oversized groups are copied, once per salt.
 

@@ -16,16 +16,21 @@ from pyspark.sql import types as T
 
 from tidemark.operators.reshape import number_counts, per_feature
 from tidemark.operators.windows import running_max, running_sum, with_windows
-from tidemark.runtime import BROADCAST_ROWS, materialize
+from tidemark.runtime import BROADCAST_BYTES, materialize
+
+_BYTES_PER_VALUE = 40
 
 
 class ReferenceValues:
+    """The numbers of a reference table; ``sizes`` counts them for the features that have any."""
+
     def __init__(self, rows: DataFrame, features: Sequence[str]) -> None:
         self._counts = materialize(number_counts(rows, features))
         one_row_per_feature = self._counts.groupBy("feature").agg(F.sum("n"), F.count("*")).collect()
         self.sizes = {feature: size for feature, size, _ in one_row_per_feature}
         self._shared = None
-        if sum(distinct for *_, distinct in one_row_per_feature) <= BROADCAST_ROWS.get(rows.sparkSession):
+        n_distinct = sum(distinct for *_, distinct in one_row_per_feature)
+        if n_distinct * _BYTES_PER_VALUE <= BROADCAST_BYTES.get(rows.sparkSession):
             table = self._counts.toArrow().sort_by("value")
             steps = [_cumulated(table.filter(pc.field("feature") == feature)) for feature in self.sizes]
             self._shared = rows.sparkSession.sparkContext.broadcast(steps)

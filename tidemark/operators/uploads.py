@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.customers import CUSTOMER_COLUMNS, FEATURE_COLUMNS, NUMERIC
 from tidemark.functions import sql
-from tidemark.functions.delimited import data_records, header_fields, null_if_marker, split_fields
+from tidemark.functions.delimited import data_records, header_fields, null_if_marker, places_in_header, split_fields
 from tidemark.functions.documents import constant_array
 from tidemark.functions.numbers import parse_number_sql
 
@@ -44,12 +44,8 @@ def named_records(uploads: DataFrame, names: Sequence[str] = CUSTOMER_COLUMNS) -
 
     A record with more fields than its header is QUARANTINED: it has only its ``fields``.
     """
-    places = F.transform(
-        constant_array(names, "string"),
-        lambda name: F.array_position("header_columns", name).cast("int") - 1,
-    )
     picked = F.transform("places", lambda place: null_if_marker(F.get("fields", place)))
-    records = _records(uploads, places.alias("places")).withColumn(
+    records = _records(uploads, places_in_header(names).alias("places")).withColumn(
         "picked", F.when(~_is_too_long(), picked)
     )
     return records.select(

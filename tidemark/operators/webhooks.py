@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tidemark.operators.monitoring import DEFAULT_OPTIONS, AlertOptions
 from tidemark.runtime import materialize
 
-POSTS_AT_ONCE = 16
+POSTS_AT_ONCE = 64
 
 # Takes URL, body, headers and a timeout in seconds, and returns the HTTP status.
 Transport = Callable[[str, bytes, Mapping[str, str], float], int]

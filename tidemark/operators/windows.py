@@ -127,7 +127,7 @@ def _with_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut
     for power in reversed(range(len(places).bit_length())):
         midpoints = constant_array(places[2**power - 1 :: 2 ** (power + 1)], place_type)
         is_beyond = F.get(midpoints, _PIECE) <= F.expr("_place")
-        rows = rows.withColumn(_PIECE, F.when(is_beyond, F.expr(f"2 * {_PIECE} + 1")).otherwise(F.expr(f"2 * {_PIECE}")))
+        rows = rows.withColumn(_PIECE, F.expr(f"2 * {_PIECE}") + F.when(is_beyond, 1).otherwise(0))
     return rows.drop("_place")
 
 
@@ -193,7 +193,9 @@ class OrderedGroups:
             *(how.function(how.value).alias(name) for name, how in aggregates.items())
         )
         ordered = Window.partitionBy(*labels, F.expr("_from < 0")).orderBy("_from")
-        others = {f"_other_{name}": how.function(name).over(_frame(ordered, how, -1)) for name, how in aggregates.items()}
+        others = {
+            f"_other_{name}": how.function(name).over(_frame(ordered, how, -1)) for name, how in aggregates.items()
+        }
         # One row per piece of a cut group, so at most 2 * MAX_CUTS + 1 rows.
         carried = F.broadcast(pieces.withColumns(others).drop(*aggregates))
         same_piece = [f"{label} <=> {quoted(key)}" for label, key in zip(labels, self.keys)]

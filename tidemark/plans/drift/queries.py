@@ -136,8 +136,9 @@ def drifted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's features at MEDIUM or HIGH, with the tests that put them there."""
     tests = ("z", "psi", "proportion", "chi2")
     findings = (F.when(F.col(f"{test}_severity") == F.col("severity"), test) for test in tests)
+    decided_by = F.array_compact(F.array(*findings)).alias("decided_by")
     features = graded_batches(spark, data_dir, new_values=True).select(
-        "batch_id", "feature", "kind", "status", "severity", "level", F.array_compact(F.array(*findings)).alias("decided_by")
+        "batch_id", "feature", "kind", "status", "severity", "level", decided_by
     )
     return grading.drifted_features(materialize(features)).drop("level")
 

@@ -43,6 +43,11 @@ def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.overview(_runs(spark, data_dir), _drift_reports(spark, data_dir))
 
 
+def latest_run_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reference and current data behind each monitor's latest run, with fallbacks."""
+    return history.latest_inputs(_runs(spark, data_dir))
+
+
 def history_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monitor's runs by status, average drifted features and triggered alerts."""
     return history.history_statistics(_runs(spark, data_dir))

@@ -17,7 +17,7 @@ WITH cells AS (
     SELECT feature, text, 1 FROM cells WHERE kind = 'categorical'
 )
 SELECT feature, '' AS category, 'numeric' AS kind, n AS n_samples, total / n AS mean_value,
-    sqrt((squares - total * total / n) / (n - 1)) AS std_value, lo AS min_value, hi AS max_value
+    sqrt(greatest(squares - total * total / n, 0) / (n - 1)) AS std_value, lo AS min_value, hi AS max_value
 FROM pooled
 UNION ALL BY NAME
 SELECT feature, category, 'categorical' AS kind, n AS n_samples,

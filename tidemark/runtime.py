@@ -29,9 +29,13 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+# A group with more rows than this is cut into pieces, or salted.
 ROWS_PER_PIECE = Setting("spark.tidemark.rowsPerPiece", 100_000)
-BROADCAST_ROWS = Setting("spark.tidemark.broadcastRows", 1_000_000)
+# A table is measured before it is broadcast, and shuffled instead if it is larger than this.
+BROADCAST_BYTES = Setting("spark.tidemark.broadcastBytes", 64 * 2**20)
+# The buckets of a new keyed table. More of them make an upsert rewrite less.
 TABLE_BUCKETS = Setting("spark.tidemark.tableBuckets", 4)
+# The training rows times candidate splits that one task may hold during a settings search.
 CELLS_PER_TASK = Setting("spark.tidemark.cellsPerTask", 2**26)
 
 SESSION_DEFAULTS = {
@@ -39,6 +43,11 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Streams keep their state for good, which the heap couldn't hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Plans here are wide and come in many short jobs, so the cost of building them matters.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.errors import InputError
 from tidemark.functions import sql
-from tidemark.functions.delimited import header_fields, null_if_marker
+from tidemark.functions.delimited import header_fields, null_if_marker, places_in_header
 from tidemark.functions.documents import constant_array
 from tidemark.functions.numbers import parse_number_sql
 from tidemark.operators.joins import attach
@@ -46,87 +46,90 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr(*map(declared, T.StructType.fromDDL(SCHEMAS[table])))
 
 
-def read_csv_files(spark: SparkSession, location: str, quoted_line_breaks: bool = True) -> Batches:
+def _file_id() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 1).alias("_file_id")
+
+
+def _inspect_csv_files(reader: DataFrameReader, location: str) -> DataFrame:
+    """Each file's name, time and header, and whether any of its lines ends inside quotes."""
+    lines = reader.text(location).where("value != ''")
+    return (
+        lines.select(_file_id(), "_metadata", "value", F.monotonically_increasing_id().alias("line"))
+        .groupBy("_file_id", "_metadata.file_name", F.col("_metadata.file_modification_time").alias("_written_at"))
+        .agg(
+            *sql.aliased(
+                first_line="min_by(value, line) FILTER (WHERE _metadata.file_block_start = 0)",
+                breaks_lines="""bool_or((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1)""",
+            )
+        )
+        .withColumn("header_columns", header_fields(F.col("first_line")))
+    )
+
+
+def read_csv_files(spark: SparkSession, location: str) -> Batches:
     """Each header CSV file as one batch of text columns; the files' headers may differ.
 
     Fields are read by position and matched to names through each file's own header, so no type
-    is guessed. Without ``quoted_line_breaks`` a large file is read by many tasks instead of one.
-    A ``row_id`` or ``batch_id`` column in the files takes the place of the generated one.
+    is guessed. A large file is read by many tasks, unless there are quoted line breaks. A
+    ``row_id`` or ``batch_id`` column in the files takes the place of the generated one.
     """
-    file_id = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 1).alias("_file_id")
-    only_csv = {} if location.endswith(".csv") else {"pathGlobFilter": "*.csv"}
-    lines = spark.read.text(location, **only_csv).where("_metadata.file_block_start = 0 AND value != ''")
-    headers = materialize(
-        lines.select(file_id, "_metadata", "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("_file_id", "_metadata.file_name", "_metadata.file_modification_time")
-        .agg(F.min_by("value", "line").alias("first_line"))
-        .withColumn("header_columns", header_fields(F.col("first_line")))
+    only_csv = {"pathGlobFilter": "*.csv"}
+    headers = materialize(_inspect_csv_files(spark.read.options(**only_csv), location))
+    layout = headers.select("breaks_lines", F.posexplode("header_columns")).groupBy("col")
+    found = collect_bounded(
+        layout.agg(F.max("pos"), F.max("breaks_lines")), MAX_CSV_COLUMNS, f"The list of columns at {location}"
     )
-    layout = headers.select(F.posexplode("header_columns")).groupBy("col").agg(F.max("pos"))
-    last_place = dict(collect_bounded(layout, MAX_CSV_COLUMNS, f"The list of columns at {location}"))
-    if not last_place:
+    if not found:
         raise InputError(f"The CSV input at {location} is empty")
-    names = sorted(filter(None, last_place), key=lambda name: (last_place[name], name))
-    width = max(last_place.values()) + 1
-
+    names = [name for _, name in sorted((place, name) for name, place, _ in found) if name]
+    fields = ", ".join(f"field_{number} string" for number in range(1 + max(place for _, place, _ in found)))
     records = spark.read.csv(
-        location,
-        ", ".join(f"field_{place} string" for place in range(width)),
-        header=True,
-        escape='"',
-        multiLine=quoted_line_breaks,
-        **only_csv,
-    )
-    places = F.transform(
-        constant_array(names, "string"),
-        lambda name: F.array_position("header_columns", name).cast("int") - 1,
+        location, fields, header=True, escape='"', multiLine=any(breaks for *_, breaks in found), **only_csv
     )
+
     placed = attach(
-        records.select(file_id, F.monotonically_increasing_id().alias("_row"), F.array("*").alias("_fields")),
-        headers.select("_file_id", places.alias("_places")),
+        records.select(_file_id(), F.monotonically_increasing_id().alias("_row"), F.array("*").alias("_fields")),
+        headers.select("_file_id", "_written_at", places_in_header(names).alias("_places")),
         ["_file_id"],
     )
     columns = {"row_id": F.col("_row"), "batch_id": F.col("_file_id")}
     for place, name in enumerate(names):
-        text = null_if_marker(F.get("_fields", F.col("_places")[place]))
+        text = null_if_marker(F.expr(f"get(_fields, _places[{place}])"))
         columns[name] = F.coalesce(text.try_cast("bigint"), columns[name]) if name in columns else text
-    rows = placed.select(*(value.alias(name) for name, value in columns.items()))
+    rows = placed.select(*(value.alias(name) for name, value in columns.items()), "_written_at")
     if "batch_id" in names:
-        return Batches(rows, _batches_in(rows))
-    described = headers.select(
-        F.col("_file_id").alias("batch_id"),
-        F.substring_index("file_name", ".", 1).alias("batch_name"),
-        F.col("file_modification_time").alias("arrived_at"),
+        return _as_batches(rows)
+    described = headers.selectExpr(
+        "_file_id AS batch_id",
+        "substring_index(file_name, '.', 1) AS batch_name",
+        "_written_at AS arrived_at",
         "header_columns",
     )
-    return Batches(rows, conform(described, "batch_files"))
+    return Batches(rows.drop("_written_at"), conform(described, "batch_files"))
 
 
-def _batches_in(rows: DataFrame) -> DataFrame:
-    """A row per batch for rows that come without one. A batch arrives with its latest row."""
-    recorded = F.col("recorded_at").try_cast("timestamp") if "recorded_at" in rows.columns else F.lit(None)
-    batches = rows.groupBy("batch_id").agg(
-        F.coalesce(F.max(recorded), F.current_timestamp()).alias("arrived_at"),
-        constant_array(rows.columns, "string").alias("header_columns"),
+def _as_batches(dated_rows: DataFrame) -> Batches:
+    """Describe rows that come without ``batch_files``. A batch arrives when its last file is written."""
+    rows = dated_rows.drop("_written_at")
+    described = dated_rows.groupBy("batch_id").agg(
+        F.max("_written_at").alias("arrived_at"), constant_array(rows.columns, "string").alias("header_columns")
     )
-    return conform(batches, "batch_files")
+    return Batches(rows, conform(described, "batch_files"))
+
+
+def _read_parquet_rows(spark: SparkSession, location: str) -> Batches:
+    """Parquet rows of any schema. Without a ``batch_id`` column they are one batch."""
+    rows = spark.read.parquet(location).selectExpr("*", "_metadata.file_modification_time AS _written_at")
+    if "batch_id" not in rows.columns:
+        rows = rows.withColumn("batch_id", F.shiftrightunsigned(F.xxhash64(F.lit(location)), 1))
+    return _as_batches(rows)
 
 
 def read_batches(spark: SparkSession, location: str, files_location: str | None = None) -> Batches:
     """Batches from header CSV or Parquet, described by a ``batch_files`` table if there is one."""
     _require(spark, location)
-    if files.holds(spark, location, "csv"):
-        batches = read_csv_files(spark, location)
-        if files_location is None:
-            return batches
-        rows = batches.rows
-    else:
-        rows = spark.read.parquet(location)
-        if "batch_id" not in rows.columns:
-            rows = rows.withColumn("batch_id", F.shiftrightunsigned(F.xxhash64(F.lit(location)), 1))
-    if files_location is None:
-        return Batches(rows, _batches_in(rows))
-    return Batches(rows, read_parquet(spark, files_location, "batch_files"))
+    batches = (read_csv_files if files.holds(spark, location, "csv") else _read_parquet_rows)(spark, location)
+    return Batches(batches.rows, read_parquet(spark, files_location, "batch_files")) if files_location else batches
 
 
 def read_training_rows(spark: SparkSession, location: str) -> DataFrame:
