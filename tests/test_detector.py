@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,6 +172,25 @@ def test_verdicts_take_one_scan_of_the_rows(spark, odd_dir):
     assert "customer_id" not in plan and "Python" not in plan and "Window" not in plan
 
 
+def test_cutting_a_large_batch_adds_no_scan(strained, odd_dir):
+    rows, profile = read_table(strained, odd_dir, "batch_rows"), load_profile(strained, odd_dir).numeric_only()
+    features = check_batches(rows, profile, ks_test=True)
+    features.collect()
+    executed = physical_plan(features).partition("== Initial Plan ==")[0]
+    assert "ReusedExchange" in executed and executed.count("Scan parquet") == 2
+
+
+def test_a_feature_may_have_thousands_of_categories(spark):
+    levels = {f"zip {n}": CategoryStats(1, 1 / 3000) for n in range(3000)}
+    profile = Profile({"id": NumericStats(0.0, 1e9, 0, 1e9)}, {"zip": levels, "kind": {"a": CategoryStats(1, 1.0)}})
+    rows = spark.range(12_000).selectExpr(
+        "id", "id div 6000 AS batch_id", "'zip ' || id % if(id < 6000, 3000, 1500) AS zip", "'a' AS kind"
+    )
+    found = check_batches(rows, profile, new_values=True).orderBy("batch_id", "feature_no").collect()
+    assert [row.severity for row in found] == ["LOW", "LOW", "LOW", "LOW", "HIGH", "LOW"]
+    assert (found[4].n_missing, found[4].psi, found[4].chi2_statistic) == pytest.approx((1500, math.log(2), 6000), 1e-4)
+
+
 def test_reference_rows_and_their_profile_grade_categories_alike(spark, odd_dir):
     rows, features = read_table(spark, odd_dir, "batch_rows"), ["gender", "contract"]
     reference = small_table(

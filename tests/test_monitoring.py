@@ -126,6 +126,14 @@ def test_a_changed_batch_replaces_its_report_and_keeps_all_its_new_values(spark,
     assert sorted(row.category for row in beside.collect()) == codes
 
 
+def test_batches_are_graded_against_reference_rows(spark, odd_dir, out):
+    rows, training = (table_path(odd_dir, name) for name in ("batch_rows", "subscribers"))
+    graded = monitoring.compare_with_reference(spark, rows, training, out)
+    expected = specified(odd_dir, "numeric_drift_with_reference")
+    assert_same(graded.where("kind = 'numeric'").select(*expected.column_names), expected)
+    assert graded.count() == len(expected) // 4 * 19
+
+
 def test_a_dispatch_that_stops_or_is_repeated_decides_and_logs_alike(spark, odd_dir, out, monkeypatch):
     def dispatch():
         return monitoring.dispatch_alerts(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import json
 import math
 import random
 from pathlib import Path
@@ -120,6 +121,14 @@ def test_the_combined_flow_duplicates_nothing_when_run_again(spark, odd_dir, out
     assert listed and all(listed.get(report.batch_id, 0) == report.high_risk for report in reports)
 
 
+def test_one_customer_is_scored_as_in_a_batch(spark, odd_dir):
+    customer = {name: odd_data.tables()["batch_rows"][0][name] for name in odd_data.CUSTOMER_COLUMNS}
+    answer = jobs.score_customer(spark, json.dumps(customer), odd_dir).first()
+    expected = specified(odd_dir, "score_batches").sort_by("row_id").to_pylist()[0]
+    assert all(answer[name] == expected[name] for name in ("churn_probability", "risk_level", "recommendation"))
+    assert dict(jobs.describe_model(spark, odd_dir).collect())["n_inputs"] == str(len(odd_data.INPUTS))
+
+
 def test_rejected_requests_are_set_aside_with_their_body(spark, odd_dir, out):
     answers = jobs.score_requests(spark, table_path(odd_dir, "score_requests"), odd_dir, out).collect()
     bodies = {request_id: body for request_id, _, body in odd_data.tables()["score_requests"]}

@@ -41,6 +41,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "build-profile": profiling.build_training_profile,
     "update-profile": profiling.update_profile,
     "detect-drift": monitoring.detect_drift,
+    "compare-with-reference": monitoring.compare_with_reference,
     "monitor": monitoring.monitor_batches,
     "dispatch-alerts": monitoring.dispatch_alerts,
     "deliver-webhooks": monitoring.deliver_webhooks,
@@ -51,6 +52,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "score-with-drift": scoring.score_batches_with_drift,
     "score-and-monitor": scoring.score_and_monitor,
     "score-requests": scoring.score_requests,
+    "score-customer": scoring.score_customer,
+    "describe-model": scoring.describe_model,
     "train": training.train_churn_model,
     "train-classifier": training.train_classifier,
     "compare-classifiers": training.compare_classifiers,
@@ -123,7 +126,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"tidemark: {problem}", file=sys.stderr)
         return 1
     if isinstance(result, DataFrame):
-        result.show()
+        result.show(truncate=80)
     else:
         result.awaitTermination()
     return 0

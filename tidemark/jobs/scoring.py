@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.errors import InputError, ProfileNotFoundError, TooLargeError
+from tidemark.functions.risk import advice
 from tidemark.jobs.monitoring import examine, monitor, store_drift_reports
 from tidemark.operators import requests as single
 from tidemark.operators import scoring
 from tidemark.operators.encoding import Encoding
 from tidemark.operators.trees import TreeModel
-from tidemark.runtime import materialize, run_together, spread_if_narrow
+from tidemark.runtime import materialize, run_together, small_table, spread_if_narrow
 from tidemark.sources.batches import Batches, read_batches
 from tidemark.sources.history import History
 from tidemark.sources.models import load_model
@@ -126,6 +128,19 @@ def score_requests(spark: SparkSession, requests: str, model: str, output: str)
     return answers.drop("requested_at", "body_json", "probability")
 
 
+def score_customer(spark: SparkSession, customer: str, model: str) -> DataFrame:
+    """Answer one request, given as a JSON object of raw features or model inputs."""
+    request = small_table(spark, [(customer,)], "body_json string")
+    answer = single.score_requests(request, load_model(spark, model))
+    return answer.withColumn("recommendation", advice("probability")).drop("body_json", "probability")
+
+
+def describe_model(spark: SparkSession, model: str) -> DataFrame:
+    """Show a deployed model's type, size, first inputs and metadata."""
+    facts = [(name, json.dumps(value)) for name, value in load_model(spark, model).info().items()]
+    return small_table(spark, facts, "property string, value string")
+
+
 def store_answers(answers: DataFrame, output: str, part: str = "") -> None:
     """Write predictions and rejected requests, optionally as one partition of their tables."""
     rejected = F.col("status") == "REJECTED"

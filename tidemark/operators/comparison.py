@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.customers import Features
 from tidemark.functions import sql
 from tidemark.functions.severity import DEFAULT_THRESHOLDS, Thresholds, bin_psi_term, category_psi_sql, z_score
 from tidemark.operators.distances import ks_to_normal, training_normal
 from tidemark.operators.grading import grade_features
 from tidemark.operators.histograms import EqualBins, bin_counts, bin_rows
-from tidemark.operators.joins import attach
+from tidemark.operators.joins import attach, joinable
 from tidemark.operators.profile import NumericStats, category_proportions
 from tidemark.operators.reference_values import ReferenceValues
 from tidemark.operators.reshape import (
@@ -22,6 +23,7 @@ from tidemark.operators.reshape import (
     per_feature,
     sorted_numbers,
     two_sided_numbers,
+    union_all,
 )
 from tidemark.runtime import materialize, materialize_all, run_together
 
@@ -109,7 +111,8 @@ class NumericComparison:
             return self.psi_bins().groupBy(*self._group).agg(F.sum("psi_term").alias("psi"))
 
         def ks() -> DataFrame:
-            return ks_to_normal(sorted_numbers(self._current, self._features, self._keys), self._normals)
+            values = sorted_numbers(joinable(self._current, self._keys), self._features, self._keys)
+            return ks_to_normal(values, self._normals)
 
         measured = self.mean_shifts()
         for test in run_together(measured.sparkSession, *((psi, ks) if ks_test else (psi,))):
@@ -125,6 +128,23 @@ class NumericComparison:
         return grade_features(measured.withColumns(described), thresholds)
 
 
+def compare_tables(
+    reference: DataFrame,
+    current: DataFrame,
+    features: Features,
+    keys: Sequence[str] = (),
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    ks_test: bool = True,
+) -> DataFrame:
+    """Graded rows of both kinds of feature, for each group of ``current`` against ``reference``."""
+    kinds = []
+    if features.numeric:
+        kinds.append(lambda: NumericComparison(reference, current, features.numeric, keys).graded(thresholds, ks_test))
+    if features.categorical:
+        kinds.append(lambda: compare_categories(reference, current, features.categorical, keys, thresholds))
+    return union_all(run_together(current.sparkSession, *kinds))
+
+
 def compare_categories(
     reference: DataFrame,
     current: DataFrame,

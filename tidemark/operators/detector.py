@@ -19,15 +19,16 @@ from tidemark.functions.numbers import numbers
 from tidemark.functions.severity import DEFAULT_THRESHOLDS, PSI_PER_Z, Thresholds, category_psi_sql, z_score
 from tidemark.operators.distances import ks_to_normal
 from tidemark.operators.grading import grade_features
-from tidemark.operators.joins import attach
+from tidemark.operators.joins import attach, joinable
 from tidemark.operators.profile import Profile
-from tidemark.operators.reshape import sorted_numbers, texts
+from tidemark.operators.reshape import category_counts, sorted_numbers, texts, union_all
 from tidemark.operators.windows import first_rows
-from tidemark.runtime import materialize, spread
+from tidemark.runtime import materialize, small_table, spread
 
 BATCH = ("batch_id",)
 LISTED_NEW_CATEGORIES = 1000
 
+_FEW_CATEGORIES = 200
 _MOMENTS = "array<struct<n:bigint,mean:double,std:double>>"
 _PROFILED_FEATURE = """struct<
     feature:string, feature_no:int, kind:string, train_mean:double, train_std:double,
@@ -58,7 +59,7 @@ def check_batches(
     header = constant_array(rows.columns, "string")
     absent = {*profile.numeric, *profile.categories} - set(rows.columns)
     rows = rows.withColumns({name: F.lit(None).cast("string") for name in sorted(absent)})
-    tallies = tally(rows, profile, keys)
+    tallies = (tally if profile.n_categories <= _FEW_CATEGORIES else _tally_many_categories)(rows, profile, keys)
     if batches is None:
         tallies = tallies.withColumn("header_columns", header)
     else:
@@ -76,10 +77,7 @@ def _with_ks_test(measured: DataFrame, rows: DataFrame, profile: Profile, keys:
     results = ("ks_statistic", "ks_p_value")
     if not profile.numeric:
         return measured.withColumns(sql.columns(**dict.fromkeys(results, "double(NULL)")))
-    # The join implies this filter. Left to the optimizer it would reach only some of the readers
-    # of the counted values, and those would then be counted twice.
-    keyed = rows.dropna(subset=list(keys))
-    distances = ks_to_normal(sorted_numbers(keyed, list(profile.numeric), keys), profile.numeric)
+    distances = ks_to_normal(sorted_numbers(joinable(rows, keys), list(profile.numeric), keys), profile.numeric)
     tests = distances.withColumn("ks_p_value", ks_p_value("ks_statistic", "n_values")).drop("n_values")
     return measured.join(tests, [*keys, "feature"], "left").withColumns(
         sql.columns(**{name: f"if(status = 'OK', {name}, NULL)" for name in results})
@@ -108,16 +106,29 @@ def tally(rows: DataFrame, profile: Profile, keys: Sequence[str] = BATCH) -> Dat
 
 def tally_counts(counts: DataFrame, profile: Profile, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The categorical tallies and the unprofiled counts, from ``keys, feature, category, n``."""
-    profiled = [{"feature": f, "category": c} for f, found in profile.categories.items() for c in found]
-    known = constant_array(profiled, "struct<feature:string,category:string>")
-    placed = counts.withColumn("place", F.array_position(known, F.struct("feature", "category")))
-    cells = ", ".join(f"sum(if(place = {place + 1}, n, 0))" for place in range(len(profiled)))
-    tallies = placed.groupBy(*keys).agg(
-        F.expr(f"sum(n) div {len(profile.categories)}").alias("n_rows"),
-        F.array().cast(_MOMENTS).alias("moments"),
-        F.expr(f"array({cells})").alias("counts"),
+    profiled = [(feature, category) for feature, found in profile.categories.items() for category in found]
+    places = small_table(
+        counts.sparkSession,
+        [(*pair, place) for place, pair in enumerate(profiled)],
+        "feature string, category string, place int",
     )
-    return tallies, placed.where("place = 0").drop("place")
+    placed = counts.join(F.broadcast(places), ["feature", "category"], "left")
+    sums = sql.aliased(
+        n_rows=f"sum(n) div {len(profile.categories)}",
+        found="map_from_entries(collect_list(struct(place, n)) FILTER (WHERE place IS NOT NULL))",
+    )
+    filled = f"transform(array(found), m -> transform(sequence(0, {len(profiled) - 1}), i -> coalesce(m[i], 0)))[0]"
+    layout = sql.aliased(moments=f"cast(array() AS {_MOMENTS})", counts=filled)
+    tallies = placed.groupBy(*keys).agg(*sums).select(*keys, "n_rows", *layout)
+    return tallies, placed.where("place IS NULL").drop("place")
+
+
+def _tally_many_categories(rows: DataFrame, profile: Profile, keys: Sequence[str]) -> DataFrame:
+    """:func:`tally` by counting the categories that occur, instead of testing for each in turn."""
+    categorical, _ = tally_counts(category_counts(rows, list(profile.categories), keys), profile, keys)
+    halves = union_all([tally(rows, profile.numeric_only(), keys).drop("counts"), categorical.drop("moments")])
+    parts = (F.first(name, ignorenulls=True).alias(name) for name in ("n_rows", "moments", "counts"))
+    return halves.groupBy(*keys).agg(*parts)
 
 
 def _profiled_features(profile: Profile) -> Column:
@@ -164,7 +175,7 @@ def measure(tallies: DataFrame, profile: Profile) -> DataFrame:
     """
     delivered = "array_position(header_columns, feature) > 0" if "header_columns" in tallies.columns else "true"
     own = f"if({delivered}, get(moments, feature_no), NULL)"
-    counts = f"coalesce(counts, array_repeat(0L, {sum(map(len, profile.categories.values()))}))"
+    counts = f"coalesce(counts, array_repeat(0L, {profile.n_categories}))"
     unpacked = sql.columns(
         status=f"""CASE
             WHEN NOT {delivered} THEN 'MISSING'

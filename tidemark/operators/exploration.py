@@ -22,6 +22,7 @@ from tidemark.operators.reshape import (
     feature_moments,
     moments,
     sorted_numbers,
+    union_all,
 )
 from tidemark.operators.windows import first_rows
 from tidemark.runtime import materialize
@@ -43,7 +44,7 @@ def explore_columns(rows: DataFrame) -> DataFrame:
     if others:
         counts = category_counts(rows, others).where(F.col("category").isNotNull())
         found.append(counts.groupBy("feature").agg(F.sum("n").alias("n_values"), distinct))
-    one_row_per_column = found[0] if len(found) == 1 else found[0].unionByName(found[1], True)
+    one_row_per_column = union_all(found)
 
     types = [{"feature": name, "data_type": data_type} for name, data_type in rows.dtypes]
     columns = rows.agg(F.count("*").alias("n_rows")).select(

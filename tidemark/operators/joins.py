@@ -16,6 +16,14 @@ MAX_SALTED_GROUPS = 10_000
 MAX_SALTS = 10_000
 
 
+def joinable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows without null keys, for an input that is read twice on its way to a join.
+
+    The optimizer would add this filter to only one of the readers, which then couldn't share a scan.
+    """
+    return rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys) or "true")
+
+
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join with ``facts``, which has one row per key.
 

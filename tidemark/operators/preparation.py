@@ -19,11 +19,14 @@ from tidemark.operators.encoding import Encoding, require_numeric
 from tidemark.runtime import materialize, run_together
 
 
+def require_features(rows: DataFrame, features: Features = CUSTOMER_FEATURES) -> None:
+    if absent := [name for name in features.names if name not in rows.columns]:
+        raise InputError(f"The rows lack the features {', '.join(absent)}")
+
+
 def with_numbers(rows: DataFrame, features: Features = CUSTOMER_FEATURES) -> DataFrame:
     """The rows with numeric features as numbers or null. Whole-number columns keep their type."""
-    absent = [name for name in features.names if name not in rows.columns]
-    if absent:
-        raise InputError(f"The rows lack the features {', '.join(absent)}")
+    require_features(rows, features)
     loose = [n for n in features.numeric if not isinstance(rows.schema[n].dataType, T.IntegralType)]
     return rows.withColumns({name: number(rows, name) for name in loose})
 

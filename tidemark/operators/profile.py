@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.customers import Features
 from tidemark.functions.documents import constant_array
 from tidemark.operators.quantiles import describe
-from tidemark.operators.reshape import category_counts, feature_moments, per_feature, sorted_numbers
+from tidemark.operators.reshape import category_counts, feature_moments, per_feature, sorted_numbers, union_all
 
 
 class NumericStats(NamedTuple):
@@ -49,6 +49,10 @@ class Profile:
     categories: Mapping[str, Mapping[str, CategoryStats]]
     n_samples: int = 0
 
+    @property
+    def n_categories(self) -> int:
+        return sum(map(len, self.categories.values()))
+
     def numeric_only(self) -> Profile:
         return replace(self, categories={})
 
@@ -146,8 +150,7 @@ def _category_rows(counts: DataFrame) -> DataFrame:
 
 
 def _assemble(parts: Sequence[DataFrame], n_samples: Column) -> DataFrame:
-    table = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], True)
-    table = table.withColumn("n_samples", n_samples.cast("bigint"))
+    table = union_all(parts).withColumn("n_samples", n_samples.cast("bigint"))
     absent = {
         name: F.lit(None).cast("bigint" if name.startswith("n_") else "double")
         for name in set(PROFILE_COLUMNS) - set(table.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from tidemark.functions.numbers import numbers
 from tidemark.operators.windows import OrderedGroups, Probe
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, with nulls in the columns that a table lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
 def stack_datasets(datasets: Mapping[str, DataFrame], tag: str = "dataset") -> DataFrame:
-    """One table out of several with the same columns, each row tagged with its table's name."""
-    first, *others = (rows.withColumn(tag, F.lit(name)) for name, rows in datasets.items())
-    for rows in others:
-        first = first.unionByName(rows)
-    return first
+    """One table out of several, each row tagged with its table's name."""
+    return union_all(rows.withColumn(tag, F.lit(name)) for name, rows in datasets.items())
 
 
 def long_numbers(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

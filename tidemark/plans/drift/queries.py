@@ -13,7 +13,7 @@ from tidemark.functions.severity import DEFAULT_THRESHOLDS, HIGH, PSI_PER_Z, SEV
 from tidemark.functions.times import calendar_date
 from tidemark.jobs import monitoring as jobs
 from tidemark.operators import detector, grading, multivariate
-from tidemark.operators.comparison import NumericComparison, compare_categories
+from tidemark.operators.comparison import NumericComparison, compare_categories, compare_tables
 from tidemark.operators.detector import BATCH, check_batches
 from tidemark.operators.distances import ks_to_normal
 from tidemark.operators.encoding import Encoding
@@ -161,22 +161,13 @@ def lineitem_period_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector on another schema: order lines shipped from 1998 on against earlier ones."""
     lines, features = read_table(spark, data_dir, "lineitem"), ORDER_LINE_FEATURES
     is_earlier = calendar_date(lines, "l_shipdate") < ORDER_LINE_CUTOFF
-    earlier, later = lines.where(is_earlier), lines.where(~is_earlier)
-    numeric, categorical = run_together(
-        spark,
-        lambda: NumericComparison(earlier, later, features.numeric).graded(ks_test=False),
-        lambda: compare_categories(earlier, later, features.categorical),
+    graded = compare_tables(lines.where(is_earlier), lines.where(~is_earlier), features, ks_test=False)
+    measured = graded.where("status = 'OK'").select(
+        "feature", F.coalesce("z_score", "max_shift").alias("shift"), "psi", "psi_severity"
     )
-
-    def results(graded: DataFrame, shift: str) -> DataFrame:
-        return graded.where("status = 'OK'").select("feature", F.col(shift).alias("shift"), "psi", "psi_severity")
-
     kinds = [(name, "numeric" if name in features.numeric else "categorical") for name in features.names]
-    return (
-        small_table(spark, kinds, "feature string, kind string")
-        .join(results(numeric, "z_score").union(results(categorical, "max_shift")), "feature", "left")
-        .fillna({"psi_severity": SEVERITIES[HIGH]})
-    )
+    listed = small_table(spark, kinds, "feature string, kind string")
+    return listed.join(measured, "feature", "left").fillna({"psi_severity": SEVERITIES[HIGH]})
 
 
 def events_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,17 +95,24 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return run_together(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The tasks that keep all cores busy. A cluster's executors may not have started yet."""
+    context = spark.sparkContext
+    planned = 0 if context.master.startswith("local") else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(context.defaultParallelism, planned)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows over all cores before a step whose cost is out of proportion to their size.
 
     Adaptive execution sizes tasks by bytes, and would leave such a step to a few of them.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
 def spread_if_narrow(scan: DataFrame, *keys: str) -> DataFrame:
     """:func:`spread` for a scan of so few files that most cores would idle; larger ones stay put."""
-    idle = 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    idle = 2 * scan.rdd.getNumPartitions() < parallelism(scan.sparkSession)
     return spread(scan, *keys) if idle else scan
 
 

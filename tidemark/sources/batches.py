@@ -14,6 +14,7 @@ from tidemark.functions.delimited import header_fields, null_if_marker, places_i
 from tidemark.functions.documents import constant_array
 from tidemark.functions.numbers import parse_number_sql
 from tidemark.operators.joins import attach
+from tidemark.operators.preparation import require_features
 from tidemark.runtime import collect_bounded, materialize
 from tidemark.sources import files
 from tidemark.sources.tables import SCHEMAS, read_parquet
@@ -135,9 +136,11 @@ def read_batches(spark: SparkSession, location: str, files_location: str | None
 def read_training_rows(spark: SparkSession, location: str) -> DataFrame:
     """The labelled training file, Parquet or header CSV, with the schema of ``subscribers``."""
     _require(spark, location)
-    if files.holds(spark, location, "csv"):
-        return conform(read_csv_files(spark, location).rows, "subscribers")
-    return read_parquet(spark, location, "subscribers")
+    if not files.holds(spark, location, "csv"):
+        return read_parquet(spark, location, "subscribers")
+    rows = read_csv_files(spark, location).rows
+    require_features(rows)
+    return conform(rows, "subscribers")
 
 
 def read_uploads(spark: SparkSession, location: str) -> DataFrame:
