@@ -12,6 +12,7 @@ from tests import odd_data
 from tests.support import assert_same, json_lines, specified
 from tidemark import cli
 from tidemark.jobs import monitoring, uploads
+from tidemark.jobs.history import refresh_dashboard
 from tidemark.operators import history as analyses
 from tidemark.operators.detector import LISTED_NEW_CATEGORIES
 from tidemark.operators.monitoring import AlertOptions
@@ -100,10 +101,13 @@ def test_a_rerun_changes_nothing(spark, history, odd_dir):
     assert stored(history) == before
 
 
-def test_the_history_analyses_read_what_the_monitor_stores(spark, history):
-    files = reports.read_report_files(spark, history)
-    runs, n_runs = reports.runs(files), len(json_lines(f"{history}/combined_reports"))
-    assert analyses.top_drifted_features(runs, reports.drift_reports(files)).count() == 8 * n_runs
+def test_the_history_analyses_read_what_the_monitor_stores(spark, history, out):
+    (overview,) = refresh_dashboard(spark, history, out).collect()
+    combined = json_lines(f"{history}/combined_reports")
+    assert overview.checked_at.isoformat() == max(report["timestamp"] for report in combined)
+    assert spark.read.parquet(f"{out}/top_features").count() == 8 * len(combined)
+
+    runs = reports.runs(reports.read_report_files(spark, history))
     audit = analyses.reconcile_alerts(runs, logged_alerts(read_alert_lines(spark, f"{history}/alert_log"))).collect()
     findings = {row.finding for row in audit}
     assert "MATCHED" in findings and "NOT_LOGGED" not in findings

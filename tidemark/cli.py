@@ -63,6 +63,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "load-drift-reports": history.load_drift_reports,
     "load-alert-log": history.load_alert_log,
     "upsert-runs": history.upsert_run_history,
+    "refresh-dashboard": history.refresh_dashboard,
     "stream-monitor": drift_streams.start_batch_monitor,
     "stream-numeric-drift": drift_streams.start_daily_numeric_drift,
     "stream-categorical-drift": drift_streams.start_daily_categorical_drift,

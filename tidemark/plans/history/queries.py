@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.jobs import history as jobs
 from tidemark.operators import history
@@ -55,23 +54,12 @@ def history_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_run_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend series of each monitor's 50 newest runs."""
-    counters = ("high_severity", "medium_severity", "samples_analyzed")
-    return history.recent_runs(_runs(spark, data_dir)).select(
-        "folder", "series_no", "file_id", "run_at", "overall_status", *counters, "alert_triggered", "alert_level"
-    )
+    return history.recent_runs(_runs(spark, data_dir))
 
 
 def latest_feature_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test results of the measured features in each monitor's newest drift report."""
-    entries = reports.feature_entries(history.latest_reports(_drift_reports(spark, data_dir)))
-    is_numeric = F.col("kind") == "numeric"
-    measured = F.when(is_numeric, F.col("train_mean")).otherwise(F.col("max_proportion_shift")).isNotNull()
-    return entries.where(measured).select(
-        *("folder", "kind", "feature", "file_id", "severity", "drift_detected", "psi"),
-        *("z_score", "ks_statistic", "ks_p_value"),
-        *("max_proportion_shift", "chi2_statistic", "chi2_p_value"),
-        F.when(~is_numeric, F.col("n_new_categories")).alias("n_new_categories"),
-    )
+    return history.latest_feature_details(_drift_reports(spark, data_dir))
 
 
 def top_drifted_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +69,4 @@ def top_drifted_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how often and how strongly each feature drifted across all monitors."""
-    return history.weekly_feature_drift(reports.feature_entries(_drift_reports(spark, data_dir)))
+    return history.weekly_feature_drift(_drift_reports(spark, data_dir))

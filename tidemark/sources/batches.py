@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +20,7 @@ from tidemark.runtime import collect_bounded, materialize
 from tidemark.sources import files
 from tidemark.sources.tables import SCHEMAS, read_parquet
 
-MAX_CSV_COLUMNS = 2000
+MAX_CSV_COLUMNS = 10_000
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,15 @@ def _inspect_csv_files(reader: DataFrameReader, location: str) -> DataFrame:
     )
 
 
+def _by_position(layout: Sequence[Row]) -> T.StructType:
+    """A text field per position. Spark warns of other headers, so it gets the commonest name there."""
+    commonest = {place: name for place, name, _ in sorted(layout, key=lambda row: row["count"])}
+    names = [commonest[place] for place in range(len(commonest))]
+    if len({name.lower() for name in names}) < len(names):
+        names = [f"field_{place}" for place in range(len(names))]
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
 def read_csv_files(spark: SparkSession, location: str) -> Batches:
     """Each header CSV file as one batch of text columns; the files' headers may differ.
 
@@ -76,17 +86,13 @@ def read_csv_files(spark: SparkSession, location: str) -> Batches:
     """
     only_csv = {"pathGlobFilter": "*.csv"}
     headers = materialize(_inspect_csv_files(spark.read.options(**only_csv), location))
-    layout = headers.select("breaks_lines", F.posexplode("header_columns")).groupBy("col")
-    found = collect_bounded(
-        layout.agg(F.max("pos"), F.max("breaks_lines")), MAX_CSV_COLUMNS, f"The list of columns at {location}"
-    )
+    layout = headers.select(F.posexplode("header_columns")).groupBy("pos", "col").count()
+    found = collect_bounded(layout, MAX_CSV_COLUMNS, f"The list of columns at {location}")
     if not found:
         raise InputError(f"The CSV input at {location} is empty")
-    names = [name for _, name in sorted((place, name) for name, place, _ in found) if name]
-    fields = ", ".join(f"field_{number} string" for number in range(1 + max(place for _, place, _ in found)))
-    records = spark.read.csv(
-        location, fields, header=True, escape='"', multiLine=any(breaks for *_, breaks in found), **only_csv
-    )
+    names = list(dict.fromkeys(name for _, name, _ in sorted(found) if name))
+    breaks_lines = not headers.where("breaks_lines").isEmpty()
+    records = spark.read.csv(location, _by_position(found), header=True, escape='"', multiLine=breaks_lines, **only_csv)
 
     placed = attach(
         records.select(_file_id(), F.monotonically_increasing_id().alias("_row"), F.array("*").alias("_fields")),

@@ -120,30 +120,6 @@ def drift_reports(report_files: DataFrame) -> DataFrame:
     )
 
 
-def feature_entries(reports: DataFrame) -> DataFrame:
-    """One row per report and feature, with its ``kind`` and its ``entry_no`` within that kind."""
-    sections = F.create_map(
-        F.lit("numeric"), "numeric_features", F.lit("categorical"), "categorical_features"
-    )
-
-    def length(name: str) -> Column:
-        return F.coalesce(F.array_size(name), F.lit(0)).cast("bigint")
-
-    return (
-        reports.select("*", F.explode(sections).alias("kind", "entries"))
-        .select("*", F.posexplode("entries").alias("entry_no", "feature", "entry"))
-        .select("*", "entry.*")
-        .withColumns(
-            {
-                "status": F.coalesce("status", F.lit("OK")),
-                "n_new_categories": F.coalesce("n_new_categories", length("new_categories")),
-                "n_missing_categories": length("missing_categories"),
-            }
-        )
-        .drop("numeric_features", "categorical_features", "entries", "entry")
-    )
-
-
 def unreadable_files(report_files: DataFrame, prefix: str) -> DataFrame:
     """The files that are named like reports of one kind but aren't, with the reason."""
     opened = _opened(report_files, prefix, RUN_SCHEMA if prefix == RUN_PREFIX else DRIFT_SCHEMA)
