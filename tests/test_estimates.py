@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 
 from tests import odd_data
-from tests.support import data_folder, pairwise_auc, specified
+from tests.support import assert_same, data_folder, pairwise_auc, specified
 from tidemark.customers import CATEGORICAL
+from tidemark.operators import distances
 from tidemark.operators.metrics import approx_roc_auc
 from tidemark.plans.distributions import queries as distributions
 from tidemark.plans.drift import queries as drift
@@ -85,6 +86,12 @@ def test_ks_statistics_are_exact(spark, folder):
         assert 0 <= row.ks_p_value <= min(1, 2 * math.exp(-2 * row.n_values * row.ks_statistic**2) + 1e-4)
 
 
+def test_long_runs_of_ties_are_measured_in_chunks(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(distances, "RANKS_PER_CHUNK", 7)
+    found = distributions.distribution_drift_analysis(spark, odd_dir)
+    assert_same(found, specified(odd_dir, "distribution_drift_analysis"))
+
+
 def test_sketched_roc_auc(spark, folder):
     found = {(row.model_name, row.split_name): row for row in evaluation.approx_roc_auc(spark, folder).collect()}
     expected = specified(folder, "split_metrics").to_pylist()

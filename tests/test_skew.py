@@ -103,6 +103,7 @@ def test_cooldown_equals_deciding_one_by_one(request, session, slice_minutes, in
     groups = {
         "dense": (0.3, [30], None),
         "exactly on time": (10, [30], -20 * MINUTE),
+        "copies of one instant": (0, [30, 60], None),
         "sparse": (47, [30], None),
         "mixed cooldowns": (6, [None, -5, 0, 5, 30, 60, 1440], None),
         "saved time in the future": (3, [30], 500 * MINUTE),

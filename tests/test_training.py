@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, data_folder, json_lines, pairwise_auc, session_with, specified
 from tidemark.errors import InputError
 from tidemark.jobs import training as jobs
-from tidemark.operators import classifiers, sampling, tuning
+from tidemark.operators import boosting, classifiers, sampling, tuning
 from tidemark.operators.boosting import SLOPE_STEPS, Booster, Team, TreeSettings
 from tidemark.operators.encoding import require_numeric
 from tidemark.operators.preparation import TrainingSet
@@ -181,7 +181,8 @@ def test_boosting_equals_trying_every_split(small_set):
     assert found.probability.to_numpy() == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-4)
 
 
-def test_boosting_across_tasks_equals_boosting_within_one(spark, odd_dir):
+def test_boosting_across_tasks_equals_boosting_within_one(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
     candidates = tuning.settings_grid((2,), (0.1, 0.3), (0.8,), (0.8, 1.0), (3,))
     teams = [Team(candidates, 0), Team([TreeSettings(3, 0.2, 1.0, 1.0, 2)], 4)]
 

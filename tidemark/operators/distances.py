@@ -20,7 +20,7 @@ from tidemark.operators.reshape import number_counts, number_probe, per_feature
 from tidemark.operators.windows import OrderedGroups, group_sum, running_sum
 from tidemark.runtime import spread
 
-_RANKS_PER_CHUNK = 4096
+RANKS_PER_CHUNK = 50_000
 _ROUNDING_NOISE = 1e-13
 _RANGE_CELLS = 4096
 _CELLS_PER_DEVIATION = 400
@@ -56,11 +56,11 @@ def wasserstein_to_normal(values: OrderedGroups, normals: Mapping[str, NumericSt
     """
     mean, std = training_normal(normals)
     chunks = values.add(upto=running_sum("n"), total=group_sum("n")).rows.selectExpr(
-        "*", f"explode(sequence(upto - n + 1, upto, {_RANKS_PER_CHUNK})) AS start"
+        "*", f"explode(sequence(upto - n + 1, upto, {RANKS_PER_CHUNK})) AS start"
     )
     return (
-        spread(chunks, *values.keys, F.expr(f"start div {_RANKS_PER_CHUNK}"))
-        .selectExpr("*", f"explode(sequence(start, least(upto, start + {_RANKS_PER_CHUNK - 1}))) AS rank")
+        spread(chunks, *values.keys, F.expr(f"start div {RANKS_PER_CHUNK}"))
+        .selectExpr("*", f"explode(sequence(start, least(upto, start + {RANKS_PER_CHUNK - 1}))) AS rank")
         .selectExpr("*", "(rank - 0.5D) / total AS share")
         .transform(with_normal_quantile, "share", "quantile")
         .withColumn("gap", F.abs(F.col("value") - mean - std * F.col("quantile")))

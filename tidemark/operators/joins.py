@@ -54,18 +54,18 @@ def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: st
     """
     pieces = F.ceil(F.col("count") / ROWS_PER_PIECE.get(rows.sparkSession))
     oversized = materialize(
-        rows.groupBy(group_hash(keys).alias("_group"))
+        rows.groupBy(group_hash(keys).alias("_salted_group"))
         .count()
         .where(pieces > 1)
         .orderBy(F.desc("count"))
         .limit(MAX_SALTED_GROUPS)
-        .select("_group", F.least(pieces, F.lit(MAX_SALTS)).alias("_salts"))
+        .select("_salted_group", F.least(pieces, F.lit(MAX_SALTS)).alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        side = side.join(F.broadcast(oversized), group_hash(keys) == F.col("_group"), "left")
-        return side.withColumn("_salt", salt).drop("_group", "_salts")
+        side = side.join(F.broadcast(oversized), group_hash(keys) == F.col("_salted_group"), "left")
+        return side.withColumn("_salt", salt).drop("_salted_group", "_salts")
 
     spread = salted(rows, F.pmod(F.xxhash64(*map(column, rows.columns)), salts))
     copies = salted(facts, F.explode(F.sequence(F.lit(0), salts - 1)))
