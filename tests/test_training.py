@@ -161,7 +161,7 @@ def test_boosting_equals_trying_every_split(small_set):
     model = booster.model(booster.fit([Team([TreeSettings(3, 0.3, 1.0, 1.0, 4)])])[0])
     found = classifiers.TreeClassifier(encoding, model).score(rows).withColumn("x", encoding.array(rows)).toPandas()
     x, y = np.stack(found.x), found.label.to_numpy()
-    tests = [x[:, input_no] >= threshold for input_no, threshold in zip(*booster.splits)]
+    tests = [x[:, number] >= limit for number, limit in zip(booster.splits.input_no, booster.splits.threshold)]
 
     def leaves(held, g, h, depth):
         def worth(part):
