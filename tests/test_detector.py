@@ -172,14 +172,6 @@ def test_verdicts_take_one_scan_of_the_rows(spark, odd_dir):
     assert "customer_id" not in plan and "Python" not in plan and "Window" not in plan
 
 
-def test_cutting_a_large_batch_adds_no_scan(strained, odd_dir):
-    rows, profile = read_table(strained, odd_dir, "batch_rows"), load_profile(strained, odd_dir).numeric_only()
-    features = check_batches(rows, profile, ks_test=True)
-    features.collect()
-    executed = physical_plan(features).partition("== Initial Plan ==")[0]
-    assert "ReusedExchange" in executed and executed.count("Scan parquet") == 2
-
-
 def test_a_feature_may_have_thousands_of_categories(spark):
     levels = {f"zip {n}": CategoryStats(1, 1 / 3000) for n in range(3000)}
     profile = Profile({"id": NumericStats(0.0, 1e9, 0, 1e9)}, {"zip": levels, "kind": {"a": CategoryStats(1, 1.0)}})

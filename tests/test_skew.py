@@ -14,6 +14,7 @@ from tidemark.operators import windows
 from tidemark.operators.cooldown import apply_cooldown
 from tidemark.operators.joins import attach
 from tidemark.operators.reshape import sorted_numbers
+from tidemark.plans.catalog import named_queries
 from tidemark.runtime import ROWS_PER_PIECE, small_table
 
 MINUTE = 60_000_000
@@ -63,6 +64,17 @@ def test_a_hot_group_is_cut_evenly_and_small_groups_stay_whole(spark):
     assert pieces.pop(-1) >= 10 and set(pieces.values()) == {1}
 
 
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [("numeric_drift", 3), ("box_summaries", 1), ("numeric_drift_with_reference", 1), ("category_share_comparison", 2)],
+)
+def test_all_readers_of_counted_values_share_one_scan(spark, odd_dir, query, scans):
+    result = named_queries()[query](session_with(spark, {ROWS_PER_PIECE.key: 20}), odd_dir)
+    result.collect()
+    executed = physical_plan(result).partition("== Initial Plan ==")[0]
+    assert "ReusedExchange" in executed and executed.count("Scan parquet") == scans
+
+
 def test_the_number_of_cuts_is_bounded(skewed, monkeypatch):
     monkeypatch.setattr(windows, "MAX_CUTS", 5)
     (cuts,) = windows.find_cuts(skewed, [], ["id"]).values()

@@ -110,6 +110,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job and show its result; returns the exit status."""
     given = vars(build_parser().parse_args(argv))
     job = COMMANDS[given["command"]]
 

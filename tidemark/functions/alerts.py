@@ -31,6 +31,7 @@ def alert_level(status: Column, policy: Column) -> Column:
 
 
 def alert_message(level: Column, high: Column, medium: Column, run_name: Column) -> Column:
+    """The one-line text of a run's alert, or the note that there is none."""
     message = F.format_string(ALERT_MESSAGE, level, high, medium, run_name)
     return F.when(level != NO_ALERT, message).otherwise(NO_ALERT_MESSAGE)
 

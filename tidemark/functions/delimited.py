@@ -24,6 +24,8 @@ _UP_TO_HEADER = rf"\A\uFEFF?+(?:\r?\n)*+({_RECORD})"
 
 
 def split_fields(record: Column) -> Column:
+    """A record's fields without their quotes."""
+
     def unquoted(field: Column) -> Column:
         inside = F.regexp_replace(field, rf'\A"({_QUOTED})"', "$1")
         return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

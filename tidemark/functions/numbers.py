@@ -31,6 +31,7 @@ def parse_number_sql(text: str) -> str:
 
 
 def number_sql(rows: DataFrame, name: str) -> str:
+    """SQL for :func:`number`."""
     if isinstance(rows.schema[name].dataType, T.StringType):
         return parse_number_sql(sql.quoted(name))
     return _finite(f"double({sql.quoted(name)})")

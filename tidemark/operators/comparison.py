@@ -62,7 +62,8 @@ class NumericComparison:
     def psi_bins(self) -> DataFrame:
         """The stability index bin by bin, over the joint range of the group and the reference."""
         extremes = self._normals.items()
-        on_both_sides = F.col("feature").isin(list(self._normals)) & (F.col("n_values") > 0)
+        without_reference = [name for name in self._features if name not in self._normals]
+        on_both_sides = ~F.col("feature").isin(without_reference) & (F.col("n_values") > 0)
         ranges = self._moments.where(on_both_sides).select(
             *self._group,
             F.least("min_value", per_feature({f: s.min_value for f, s in extremes})).alias("lo"),

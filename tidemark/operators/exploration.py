@@ -138,6 +138,7 @@ def distance_grade(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     names: tuple[str, ...] = DISTANCE_GRADES,
 ) -> Column:
+    """The grade of an earth mover's distance, which is in the feature's own units."""
     return named(thresholds.wasserstein.exceeded_by(distance), names)
 
 
@@ -150,14 +151,14 @@ def _first_shares(rows: DataFrame, features: Sequence[str], keys: Sequence[str],
     """Per group and feature, a map from its first ``n`` categories to their share of the rows."""
     group = [*keys, "feature"]
     counts = _shown_counts(rows, features, keys)
-    first = (
-        first_rows(counts, group, ["category"], n, "_no")
+    sizes = counts.groupBy(*group).agg(F.sum("n").alias("n_rows"))
+    listed = "map_from_entries(collect_list(struct(category, n)) FILTER (WHERE n IS NOT NULL))"
+    return (
+        union_all([first_rows(counts, group, ["category"], n, "_no"), sizes])
         .groupBy(*group)
-        .agg(F.map_from_entries(F.collect_list(F.struct("category", "n"))).alias("counts"))
+        .agg(*sql.aliased(counts=listed, n_rows="max(n_rows)"))
+        .selectExpr(*group, "transform_values(counts, (category, n) -> n / n_rows) AS shares")
     )
-    sized = first.join(counts.groupBy(*group).agg(F.sum("n").alias("n_rows")), group)
-    shares = F.transform_values("counts", lambda _, count: count / F.col("n_rows"))
-    return sized.select(*group, shares.alias("shares"))
 
 
 def compare_category_shares(

@@ -51,6 +51,7 @@ class Components:
 
     @classmethod
     def fit(cls, rows: DataFrame, encoding: Encoding, variance_share: float = 0.9) -> "Components":
+        """Keep the fewest components that explain ``variance_share`` of the variance."""
         if len(rows.take(2)) < 2:
             raise InputError("Principal components need at least two complete training rows")
         vectors = rows.select(array_to_vector(encoding.array(rows)).alias("inputs"))

@@ -93,6 +93,7 @@ class TrainingSet:
     def of(
         cls, raw: DataFrame, features: Features = CUSTOMER_FEATURES, seed: int = sampling.SEED
     ) -> TrainingSet:
+        """Clean a raw training file, learn its vocabulary and draw the split and the folds."""
         rows = materialize(clean_rows(raw, features))
         require_numeric(rows, features.numeric)
         strata, encoding = run_together(

@@ -16,6 +16,8 @@ from tidemark.operators.reshape import category_counts, feature_moments, per_fea
 
 
 class NumericStats(NamedTuple):
+    """A numeric feature in training; the deviation is the sample one."""
+
     mean_value: float
     std_value: float | None
     min_value: float
@@ -26,6 +28,8 @@ class NumericStats(NamedTuple):
 
 
 class CategoryStats(NamedTuple):
+    """A category's training rows, and their share of the feature's non-null values."""
+
     n_rows: int
     proportion: float
 

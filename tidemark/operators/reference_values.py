@@ -28,6 +28,7 @@ class ReferenceValues:
         self._counts = materialize(number_counts(rows, features))
         one_row_per_feature = self._counts.groupBy("feature").agg(F.sum("n"), F.count("*")).collect()
         self.sizes = {feature: size for feature, size, _ in one_row_per_feature}
+        self._without_numbers = [feature for feature in features if feature not in self.sizes]
         self._shared = None
         n_distinct = sum(distinct for *_, distinct in one_row_per_feature)
         if n_distinct * _BYTES_PER_VALUE <= BROADCAST_BYTES.get(rows.sparkSession):
@@ -40,7 +41,7 @@ class ReferenceValues:
 
         Also adds ``n_reference``. Points of a feature without reference numbers are left out.
         """
-        points = points.where(F.col("feature").isin(list(self.sizes)))
+        points = points.where(~F.col("feature").isin(self._without_numbers))
         points = points.withColumn("n_reference", per_feature(self.sizes).cast("bigint"))
         if self._shared:
             found = points.withColumn("_found", self._search("value", _below))

@@ -60,9 +60,10 @@ def texts(features: Iterable[str]) -> list[Column]:
 
 def category_counts(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """``keys, feature, category, n``, where null is a category too."""
+    # Only with aliased keys does Spark see that two readers of the counts can share one scan.
     return (
         rows.select(*keys, *texts(features))
-        .unpivot(list(keys), None, "feature", "category")
+        .unpivot([F.col(key).alias(key) for key in keys], [*map(sql.quoted, features)], "feature", "category")
         .groupBy(*keys, "feature", "category")
         .agg(F.expr("count(*) AS n"))
     )
@@ -83,6 +84,7 @@ def aggregate_features(
 
 
 def moments(name: str) -> dict[str, str]:
+    """The measures of :func:`feature_moments` for one numeric column."""
     value = sql.quoted(name)
     return {
         "n_values": f"count({value})",

@@ -25,6 +25,8 @@ Node = tuple[int, int, str | None, float]
 
 @dataclass(frozen=True)
 class TreeModel:
+    """Trees whose leaves add up to the log-odds of churn."""
+
     trees: Sequence[Tree]
     input_names: Sequence[str]
     metadata: Mapping[str, Any] = field(default_factory=dict)

@@ -21,6 +21,7 @@ Transport = Callable[[str, bytes, Mapping[str, str], float], int]
 
 
 def http_post(url: str, body: bytes, headers: Mapping[str, str], timeout: float) -> int:
+    """The default transport. URLs come from data, so no other scheme is opened."""
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError("a webhook needs an http or https URL")
     with urllib.request.urlopen(urllib.request.Request(url, body, dict(headers)), timeout=timeout) as reply:

@@ -148,6 +148,7 @@ class OrderedGroups:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], probe: Probe | None = None
     ) -> OrderedGroups:
+        """Probe the rows now, and cut the groups that turn out to be oversized."""
         cuts = find_cuts(rows, keys, order, probe)
         return cls(_with_pieces(rows, keys, order, cuts) if cuts else rows, keys, order, bool(cuts))
 

@@ -13,6 +13,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
+    """Every public function of ``(spark, data_dir)`` in a ``queries`` module, by name."""
     topics = sorted(path.parent.name for path in Path(__file__).parent.glob("*/queries.py"))
     return {
         name: function

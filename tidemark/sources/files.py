@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +26,16 @@ def exists(spark: SparkSession, location: str) -> bool:
     return first_match(spark, location) is not None
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty marker file unless it exists."""
+def set_flag(spark: SparkSession, location: str, raised: bool) -> None:
+    """Write a flag file, which holds one byte while it is raised and is empty otherwise."""
     file_system, path = _resolve(spark, location)
-    file_system.createNewFile(path)
+    with closing(file_system.create(path, True)) as stream:
+        stream.writeBytes("1" if raised else "")
+
+
+def is_raised(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).getLen() > 0
 
 
 def holds(spark: SparkSession, location: str, extension: str) -> bool:

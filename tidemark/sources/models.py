@@ -30,6 +30,7 @@ def save_model(spark: SparkSession, model: TreeModel, folder: str) -> None:
 
 
 def load_model(spark: SparkSession, folder: str) -> TreeModel:
+    """The model in a folder. Without metadata its inputs are those the trees test, in code-point order."""
     if not files.exists(spark, table_path(folder, NODES)):
         raise ModelNotFoundError(f"There is no model at {folder}")
     nodes = collect_bounded(read_table(spark, folder, NODES), MAX_MODEL_NODES, f"The model at {folder}")

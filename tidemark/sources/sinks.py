@@ -21,10 +21,7 @@ from tidemark.sources import files
 
 Schema = T.StructType | str
 
-_OPTIONS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
+_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -84,8 +81,8 @@ class KeyedTable:
     """A table whose rows are replaced by key.
 
     It is divided by a hash of the key, and an upsert rewrites only the buckets it touches. The
-    new content of those buckets is first written to a journal beside the table. A run that stops
-    while swapping buckets is therefore completed by the next one.
+    new content of those buckets is first written to a journal beside the table and flagged as
+    pending. A run that stops while swapping buckets is therefore completed by the next one.
     """
 
     spark: SparkSession
@@ -102,6 +99,7 @@ class KeyedTable:
         return files.exists(self.spark, self.path)
 
     def read(self, schema: Schema) -> DataFrame:
+        """The stored rows, after completing an interrupted upsert; so this is for the writer's side."""
         self._apply_journal()
         return read_result(self.spark, self.folder, self.name, schema, self.file_format)
 
@@ -130,6 +128,7 @@ class KeyedTable:
             kept = kept.join(rows.select(*self.keys).distinct(), list(self.keys), "left_anti")
         merged = self._newest(rows.unionByName(kept), newest_by)
         write_result(merged, self.folder, f"{self.name}.journal")
+        files.set_flag(self.spark, f"{self.path}.pending", True)
         self._apply_journal()
 
     def _newest(self, rows: DataFrame, newest_by: Sequence[str]) -> DataFrame:
@@ -144,9 +143,7 @@ class KeyedTable:
         writer.save(self.path, self.file_format, mode)
 
     def _apply_journal(self) -> None:
-        journal = f"{self.path}.journal"
-        complete = files.exists(self.spark, f"{journal}/_SUCCESS")
-        if complete and not files.exists(self.spark, f"{journal}/_APPLIED"):
-            rows = self.spark.read.parquet(journal)
+        if files.is_raised(self.spark, f"{self.path}.pending"):
+            rows = self.spark.read.parquet(f"{self.path}.journal")
             self._write(rows, rows.columns[-1], "overwrite")
-            files.touch(self.spark, f"{journal}/_APPLIED")
+            files.set_flag(self.spark, f"{self.path}.pending", False)
