@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, physical_plan
 from tidemark.customers import CATEGORICAL, NUMERIC, Features
 from tidemark.functions.severity import Limits, Thresholds
+from tidemark.jobs.profiling import publish_profile
 from tidemark.operators.comparison import NumericComparison, compare_categories
 from tidemark.operators.detector import BATCH, check_batches
 from tidemark.operators.distances import wasserstein_to_reference
@@ -165,6 +166,15 @@ def test_any_column_names_and_types_can_be_checked(spark):
         assert features and {(row.severity, round(row.psi, 9)) for row in features} == {("LOW", 0)}
 
 
+def test_another_table_is_profiled_and_checked_by_its_own_groups(spark, out):
+    orders = spark.range(600).selectExpr("'shop ' || id % 2 AS shop", "id % 7 AS items", "id % 3 = 0 AS is_gift")
+    publish_profile(orders, out, Features.of(orders.schema, exclude=["shop"]))
+    later = orders.withColumn("items", F.expr("if(shop = 'shop 1', items + 6, items)"))
+    features = check_batches(later, load_profile(spark, out), keys=["shop"])
+    statuses = summarize_batches(features, ["shop"]).select("shop", "overall_status")
+    assert dict(statuses.collect()) == {"shop 0": "OK", "shop 1": "CRITICAL"}
+
+
 def test_verdicts_take_one_scan_of_the_rows(spark, odd_dir):
     rows, files = (read_table(spark, odd_dir, name) for name in ("batch_rows", "batch_files"))
     plan = physical_plan(summarize_batches(check_batches(rows, load_profile(spark, odd_dir), files), BATCH))
