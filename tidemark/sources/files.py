@@ -15,6 +15,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as a URI with its file system, which means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def first_match(spark: SparkSession, pattern: str) -> str | None:
     """The name of one file or folder that the path or glob pattern matches."""
     file_system, path = _resolve(spark, pattern)
