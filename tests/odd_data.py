@@ -249,7 +249,7 @@ def _report_files(draw: random.Random) -> list[tuple]:
             files.append((folder, f"drift_report_{n % 30}.json", json.dumps(report, indent=2)))
     whole = files[0][2]
     damaged = [None, "", "null", f"[{whole}]", whole[:-2], whole[:90], whole + whole]
-    stamps = ["2025-02-30T00:00:00", "2025-03-09", "2025-03-09T01:00:00+00:00", "2025-03-09T01:00:00.1234567"]
+    stamps = ["2025-02-30T00:00:00", "2025-03-09", "2025-03-09T01:00:00+00:00", "2025-03-09T01:00:00.1234567", "now"]
     for name in ("combined_monitoring_report_.json", "drift_report_.json"):
         files += [("history/broken", name, text) for text in damaged + [json.dumps({"timestamp": s}) for s in stamps]]
         files.append((f"history/only {name[0]}", name, '{"timestamp": "2025-03-01T00:00:00"}'))

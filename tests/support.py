@@ -53,6 +53,11 @@ def json_lines(folder: str) -> list[dict]:
     return [json.loads(line) for part in parts for line in part.read_text(encoding="utf-8").split("\n") if line]
 
 
+def written_files(folder: str) -> set[tuple[Path, int]]:
+    """The data files below a folder, each with the time of its last change."""
+    return {(path, path.stat().st_mtime_ns) for path in Path(folder).rglob("part-*")}
+
+
 def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float:
     labels, scores = np.array(list(labels)), np.array(list(scores))
     return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)
@@ -64,11 +69,11 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
-def _alike(one: Any, other: Any) -> bool:
+def alike(one: Any, other: Any) -> bool:
     if isinstance(one, float) and isinstance(other, (float, int)):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(one, list) and isinstance(other, list):
-        return len(one) == len(other) and all(map(_alike, one, other))
+        return len(one) == len(other) and all(map(alike, one, other))
     return one == other
 
 
@@ -83,7 +88,7 @@ def differences(found: pa.Table, expected: pa.Table) -> list:
 
     unequal = []
     for one, other in zip(ordered(found), ordered(expected)):
-        if cells := {c: (one[c], other[c]) for c in one if not _alike(one[c], other[c])}:
+        if cells := {c: (one[c], other[c]) for c in one if not alike(one[c], other[c])}:
             unequal.append(([one[c] for c in exact[:3]], cells))
     return unequal
 

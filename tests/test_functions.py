@@ -115,7 +115,7 @@ def test_no_part_of_a_damaged_document_is_read(spark):
     # A document made up for the test, cut off at every position from either end.
     whole = '{"a": 1, "b": {"c": "x}", "d": [2, {"a": 3}]}, "e": null}'
     pieces = [whole[:end] for end in range(len(whole))] + [whole[start:] for start in range(1, len(whole))]
-    parsed = parse_object(F.col("text"), "struct<a: int, b: struct<c: string>>")
+    parsed = parse_object("text", "struct<a: int, b: struct<c: string>>")
     found = evaluated(spark, "text string", [f" {whole}\n", f"{whole},{whole}", *pieces], parsed)
     assert found[0].asDict(recursive=True) == {"a": 1, "b": {"c": "x}"}}
     assert found[1:] == [None] * (len(pieces) + 1)

@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import json
+import os
 import time
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
 
 from tests import odd_data
-from tests.support import assert_same, json_lines, specified
+from tests.support import assert_same, json_lines, physical_plan, specified, written_files
 from tidemark import cli
 from tidemark.jobs import monitoring, uploads
 from tidemark.jobs.history import refresh_dashboard
 from tidemark.operators import history as analyses
-from tidemark.operators.detector import LISTED_NEW_CATEGORIES
+from tidemark.operators.detector import category_changes
 from tidemark.operators.monitoring import AlertOptions
 from tidemark.operators.webhooks import http_post
+from tidemark.plans.alerting import queries
 from tidemark.runtime import small_table
 from tidemark.sources import reports
 from tidemark.sources.alert_log import logged_alerts, read_alert_lines
 from tidemark.sources.history import History
+from tidemark.sources.profiles import load_profile
 from tidemark.sources.tables import table_path
 
 
@@ -41,7 +46,7 @@ def history(spark, odd_dir, tmp_path_factory) -> str:
     return folder
 
 
-def test_each_batch_has_one_nested_report(history, odd_dir):
+def test_each_batch_has_one_nested_report(spark, history, odd_dir):
     found = {report["batch_id"]: report for report in json_lines(f"{history}/drift_reports")}
     summaries = specified(odd_dir, "drift_report_summary").to_pylist()
     assert len(json_lines(f"{history}/drift_reports")) == len(summaries)
@@ -71,10 +76,12 @@ def test_each_batch_has_one_nested_report(history, odd_dir):
     }
     assert found[7]["categorical_features"]["gender"] == {"status": "MISSING", "severity": "HIGH"}
     gender = found[4]["categorical_features"]["gender"]
-    assert gender["new_categories"] == [None, *sorted(odd_data.ODD_CATEGORIES[1:])]
+    assert gender["n_new_categories"] == len(odd_data.ODD_CATEGORIES)
     assert (gender["chi2_skipped_reason"], gender["proportion_severity"]) == ("unprofiled values", "HIGH")
     single = found[2]["categorical_features"]["contract"]
-    assert sorted([*single["missing_categories"], *single["proportion_shifts"]]) == single["train_categories"]
+    assert (single["n_missing_categories"], single["n_train_categories"]) == (2, 3)
+    changes = category_changes(spark.read.parquet(found[2]["categories_table"]), load_profile(spark, odd_dir))
+    assert_same(changes, specified(odd_dir, "category_changes").filter(pc.field("batch_id").isin(list(found))))
 
 
 def test_the_latest_arrival_holds_a_run_name(history, odd_dir):
@@ -113,21 +120,96 @@ def test_the_history_analyses_read_what_the_monitor_stores(spark, history, out):
     assert "MATCHED" in findings and "NOT_LOGGED" not in findings
 
 
-def test_a_changed_batch_replaces_its_report_and_keeps_all_its_new_values(spark, odd_dir, tmp_path, out):
+def test_a_changed_batch_replaces_its_report_and_all_its_values_in_one_layout(spark, odd_dir, tmp_path, out):
     monitoring.detect_drift(spark, output=out, **locations(odd_dir))
     before = {report["batch_id"]: report for report in json_lines(f"{out}/drift_reports")}
-    codes = [f"voucher {n:04d}" for n in range(LISTED_NEW_CATEGORIES + 50)]
-    rows = [{"row_id": n, "batch_id": 2, "payment_method": code} for n, code in enumerate(codes)]
-    data = table_path(odd_data.write_folder(tmp_path / "again", {"batch_rows": rows}), "batch_rows")
-    monitoring.detect_drift(spark, data, odd_dir, out)
+    layouts = []
+    for size in (2500, 3):
+        codes = [f"voucher {n:04d}" for n in range(size)]
+        rows = [{"row_id": n, "batch_id": 2, "payment_method": code} for n, code in enumerate(codes)]
+        data = table_path(odd_data.write_folder(tmp_path / str(size), {"batch_rows": rows}), "batch_rows")
+        monitoring.detect_drift(spark, data, odd_dir, out)
+
+        after = json_lines(f"{out}/drift_reports")
+        (changed,) = [report for report in after if report != before[report["batch_id"]]]
+        entry = changed["categorical_features"]["payment_method"]
+        assert len(after) == len(before) and entry["n_new_categories"] == size
+        beside = spark.read.parquet(changed["categories_table"]).where("batch_id = 2 AND feature = 'payment_method'")
+        assert sorted(row.category for row in beside.collect()) == codes
+        layouts.append(list(entry))
+    assert layouts[0] == layouts[1]
+
+
+def test_a_drift_check_reads_each_feature_once(spark, odd_dir, out, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+    for action in ("checkpoint", "collect", "count", "isEmpty"):
+
+        def noted(rows, run=getattr(frame, action)):
+            plans.append(physical_plan(rows))
+            return run(rows)
+
+        monkeypatch.setattr(frame, action, noted)
+    monitoring.detect_drift(spark, output=out, **locations(odd_dir)).collect()
+    scans = [node for plan in plans for node in plan.split("\n\n") if "batch_rows.parquet" in node]
+    assert [("gender" in scan, "tenure" in scan) for scan in scans] == [(True, False), (False, True)]
+
+
+def test_new_batches_leave_a_long_history_untouched(spark, tmp_path, out):
+    profile = {"profile_numeric": [("tenure", *[1.0] * 7)], "profile_categories": [("gender", "Male", 1, 1.0)]}
+    folder = odd_data.write_folder(tmp_path, profile)
+
+    def monitor(first: int, last: int) -> set:
+        batches = spark.range(first, last).selectExpr(
+            "id AS batch_id", "timestamp_seconds(1.7e9 + 600 * id) AS arrived_at"
+        )
+        batches.selectExpr("*", "array('tenure', 'gender') AS header_columns").write.parquet(f"{folder}/files{first}")
+        batches.selectExpr(
+            "batch_id", "batch_id % 5 AS tenure", "'Male' AS gender"
+        ).write.parquet(f"{folder}/rows{first}")
+        monitoring.monitor_batches(spark, f"{folder}/rows{first}", folder, out, f"{folder}/files{first}")
+        return written_files(out)
+
+    before, after = monitor(0, 10_000), monitor(10_000, 10_100)
+    assert before < after and len({path.parent.name for path, _ in before}) > 9
+    assert len({path.parent.name for path, _ in after - before}) == 1
+    assert [len(documents) for documents in stored(out).values()] == [10_100, 10_100, 8_080]
+
+
+def test_against_training_the_binned_index_and_the_distribution_test_count(spark, odd_dir, tmp_path, out):
+    tables = odd_data.tables()
+    counts = {name: Counter(row[name] for row in tables["subscribers"] if row[name]) for name in odd_data.SHARES}
+    shares = [(name, level, n, n / found.total()) for name, found in counts.items() for level, n in found.items()]
+    by_profile = specified(odd_data.write_folder(tmp_path, tables | {"profile_categories": shares}), "detect_drift")
+    by_values = {
+        (r["batch_id"], r["feature"]): r for r in specified(odd_dir, "numeric_drift_with_reference").to_pylist()
+    }
+    expected = {}
+    for row in by_profile.to_pylist():
+        key = row["batch_id"], row["feature"]
+        expected[key] = by_values[key] if (row["kind"], row["status"]) == ("numeric", "OK") else row
 
-    after = json_lines(f"{out}/drift_reports")
-    (changed,) = [report for report in after if report != before[report["batch_id"]]]
-    entry = changed["categorical_features"]["payment_method"]
-    assert len(after) == len(before)
-    assert (entry["n_new_categories"], entry["new_categories"]) == (len(codes), codes[:LISTED_NEW_CATEGORIES])
-    beside = spark.read.parquet(f"{out}/new_categories").where("feature = 'payment_method'")
-    assert sorted(row.category for row in beside.collect()) == codes
+    given = {name: table_path(odd_dir, table) for name, table in [("data", "batch_rows"), ("training", "subscribers")]}
+    for _ in range(2):
+        monitoring.monitor_against_training(spark, history=out, batch_files=table_path(odd_dir, "batch_files"), **given)
+    entries = [
+        (expected[report["batch_id"], name], entry)
+        for report in json_lines(f"{out}/drift_reports")
+        for name, entry in (report["numeric_features"] | report["categorical_features"]).items()
+    ]
+    assert len(entries) == len(expected)
+    for row, entry in entries:
+        assert (entry["severity"], entry.get("ks_included_in_overall")) == (row["severity"], row.get("ks_included"))
+        assert "psi" not in row or entry["psi"] == pytest.approx(row["psi"], abs=1e-4)
+    references = {report["input_metadata"]["reference_data_path"] for report in json_lines(f"{out}/combined_reports")}
+    assert references == {given["training"]}
+    runs = queries.monitor_against_training(spark, odd_dir).collect()
+    for run in runs:
+        flagged = sorted(
+            name for (batch, name), row in expected.items() if batch == run.batch_id and row["severity"] != "LOW"
+        )
+        assert (run.flagged_features, run.reference_samples) == (flagged, len(tables["subscribers"]))
+    disabled = 1
+    assert len(json_lines(f"{out}/alert_log")) == sum(run.alert_triggered for run in runs) - disabled
 
 
 def test_batches_are_graded_against_reference_rows(spark, odd_dir, out):
@@ -179,8 +261,11 @@ def test_merging_a_log_again_changes_no_time(spark, odd_dir, out):
 
 def test_webhooks_are_retried_with_growing_pauses_and_not_posted_twice(spark, tmp_path, out):
     # The addresses are made up, and the transport only notes the calls in files.
-    posts = [(name, 1, f"https://example.invalid/{name}", '{"level":"é"}') for name in ("up", "flaky", "down", "gone")]
-    schema = "alert_id string, source_batch_id bigint, webhook_url string, body string"
+    names = ("up", "flaky", "down", "gone")
+    posts = [
+        (name, 1, "2025-05-01T08:00:00+00:00", f"https://example.invalid/{name}", '{"level":"é"}') for name in names
+    ]
+    schema = "alert_id string, source_batch_id bigint, emitted_at string, webhook_url string, body string"
     History(spark, out).queue_webhooks(small_table(spark, posts, schema))
 
     def transport(url, body, headers, timeout):
@@ -192,39 +277,96 @@ def test_webhooks_are_retried_with_growing_pauses_and_not_posted_twice(spark, tm
             raise TimeoutError("timed out")
         return 410 if url.endswith("gone") else 204
 
-    def deliver():
+    def deliver(retry_failed=False):
         options = AlertOptions(webhook_pause_seconds=0.1)
-        receipts = monitoring.deliver_webhooks(spark, out, options, {"X-Team": "retention"}, transport)
+        receipts = monitoring.deliver_webhooks(spark, out, options, {"X-Team": "retention"}, transport, retry_failed)
         return {row.alert_id: (row.webhook_sent, row.webhook_attempts, row.webhook_error) for row in receipts.collect()}
 
     failed = {"down": (False, 3, "TimeoutError: timed out"), "gone": (False, 3, "HTTP status 410")}
     assert deliver() == {"up": (True, 1, None), "flaky": (True, 2, None), **failed}
     first, second, third = map(float, (tmp_path / "down").read_text().split())
     assert second - first >= 0.1 and third - second >= 0.2
-    assert deliver() == failed
+    assert deliver() == {}
+    assert deliver(retry_failed=True) == failed
     assert spark.read.parquet(f"{out}/webhook_deliveries").count() == 4
 
 
+@pytest.mark.parametrize("in_one_run", [False, True])
+def test_deliveries_and_the_reference_reach_the_dashboard(spark, odd_dir, tmp_path, out, in_one_run):
+    def transport(url, body, headers, timeout):
+        with Path(tmp_path, "posts").open("a") as noted:
+            print(url, file=noted)
+        return 200 if json.loads(body)["level"] == "WARNING" else 503
+
+    reference, options = table_path(odd_dir, "subscribers"), AlertOptions(webhook_pause_seconds=0.0)
+    given, after_each_run = {"history": out, "reference": reference, **locations(odd_dir)}, []
+    for _ in range(2):
+        if in_one_run:
+            monitoring.monitor_and_notify(spark, options=options, transport=transport, **given)
+        else:
+            monitoring.monitor_batches(spark, **given)
+            monitoring.deliver_webhooks(spark, out, options, transport=transport)
+        after_each_run.append((stored(out), (tmp_path / "posts").read_text()))
+    assert after_each_run[0] == after_each_run[1]
+
+    refresh_dashboard(spark, out, f"{tmp_path}/dashboard")
+    timeline = spark.read.parquet(f"{tmp_path}/dashboard/alert_timeline").where("webhook_attempts > 0")
+    assert set(timeline.select("alert_level", "delivery", "webhook_attempts", "webhook_error").collect()) == {
+        ("WARNING", "DELIVERED", 1, None),
+        ("CRITICAL", "FAILED", 3, "HTTP status 503"),
+    }
+    (inputs,) = spark.read.parquet(f"{tmp_path}/dashboard/latest_inputs").collect()
+    assert (inputs.reference_data_path, inputs.current_data_path) == (f"{given['data']}/1", given["data"])
+    (copy,) = [report for report in json_lines(f"{out}/combined_reports") if report["batch_id"] == "copy"]
+    assert copy["input_metadata"]["reference_data_path"] == reference
+    assert copy["run_metadata"]["reference_samples"] == len(odd_data.tables()["subscribers"])
+
+
+def test_the_delivery_query_records_each_sent_alert_that_it_cannot_post(spark, tmp_path):
+    # A made-up address, of a kind that is refused before anything is opened.
+    tables = odd_data.tables()
+    folder = odd_data.write_folder(
+        tmp_path, tables | {"batch_files": [(*r[:-1], "none:") for r in tables["batch_files"]]}
+    )
+    sent = [row["batch_id"] for row in specified(folder, "dispatch_alerts").to_pylist() if row["outcome"] == "SENT"]
+    receipts = queries.deliver_webhook_alerts(spark, folder).select("batch_id", "webhook_sent", "webhook_attempts")
+    assert sent and sorted(receipts.collect()) == [(batch_id, False, 3) for batch_id in sorted(sent)]
+
+
 def test_webhooks_reach_nothing_but_http():
     with pytest.raises(ValueError, match="http"):
         http_post("file:///etc/hostname", b"", {}, 1)
 
 
-def test_finished_uploads_are_not_run_again(spark, odd_dir, tmp_path, out):
+def test_finished_uploads_are_not_run_again_but_replaced_ones_are(spark, odd_dir, tmp_path, out):
     folder = tmp_path / "uploads"
     folder.mkdir()
     (folder / "short.csv").write_text("tenure\n5\n")
     (folder / "ragged.csv").write_text("tenure\n5\n6,7\n")
     uploads.monitor_uploads(spark, str(folder), odd_dir, out)
     (folder / "short.csv").write_text("tenure\n5\n6\n")
+    os.utime(folder / "short.csv", (0, time.time() + 60))
     (folder / "later.csv").write_text("gender\nMale\nMale\nMale\n")
     results = uploads.monitor_uploads(spark, str(folder), odd_dir, out)
     assert {row.file_name: (row.overall_status, row.samples, row.error) for row in results.collect()} == {
-        "short.csv": ("CRITICAL", 1, None),
+        "short.csv": ("CRITICAL", 2, None),
         "later.csv": ("CRITICAL", 3, None),
         "ragged.csv": ("FAILED", None, "record 2 has 2 fields under a header of 1"),
     }
-    assert [len(documents) for documents in stored(out).values()] == [2, 2, 2]
+    assert [len(documents) for documents in stored(out).values()] == [3, 3, 3]
+    assert spark.read.parquet(f"{out}/finished_uploads").count() == 4
+
+
+def test_overlong_records_and_empty_files_are_reported(spark, odd_dir, tmp_path, out):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/ragged.csv").write_text("monthly_charges,total_charges\n64,90,700\n70,800\n")
+    (tmp_path / "in/no bytes.csv").touch()
+    for _ in range(2):
+        runs = monitoring.monitor_batches(spark, str(tmp_path / "in"), odd_dir, out)
+    found = runs.select("run_name", "samples_analyzed", "high_severity")
+    assert sorted(found.collect()) == [("no bytes", 0, 19), ("ragged", 1, 17)]
+    set_aside = spark.read.parquet(f"{out}/quarantined_records").drop("upload_id")
+    assert set_aside.collect() == [("ragged.csv", 1, ["64", "90", "700"], "3 fields under a header of 2")]
 
 
 def test_the_command_line_monitors_csv_files_with_its_alert_options(spark, odd_dir, tmp_path, out, capsys):
@@ -240,3 +382,7 @@ def test_the_command_line_monitors_csv_files_with_its_alert_options(spark, odd_d
 
     assert cli.main([*command, "--profile", str(tmp_path)]) == 1
     assert "no training profile" in capsys.readouterr().err
+    assert cli.main([*command, "--profile", odd_dir, "--alert-on", "warnings"]) == 1
+    assert "no alert policy 'warnings'" in capsys.readouterr().err
+    assert cli.main([*command, "--profile", odd_dir, "--batch-name", "rerun"]) == 0
+    assert {report["batch_id"] for report in json_lines(f"{out}/combined_reports")} == {"june", "rerun"}

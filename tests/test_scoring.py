@@ -11,14 +11,19 @@ from pathlib import Path
 import pytest
 
 from tests import odd_data
-from tests.support import assert_same, json_lines, physical_plan, specified
+from tests.support import assert_same, data_folder, json_lines, physical_plan, specified
+from tidemark.customers import Features
 from tidemark.errors import InputError, ModelNotFoundError
 from tidemark.jobs import scoring as jobs
+from tidemark.jobs.profiling import publish_profile
+from tidemark.jobs.uploads import score_uploads
 from tidemark.operators.encoding import Encoding
+from tidemark.operators.requests import answer_request, score_requests
 from tidemark.operators.scoring import label_rows, score_rows
 from tidemark.operators.trees import TreeModel
 from tidemark.runtime import small_table
 from tidemark.sources.models import load_model
+from tidemark.sources.profiles import load_profile
 from tidemark.sources.tables import read_table, table_path
 
 
@@ -71,6 +76,46 @@ def test_all_input_columns_are_written_untouched_and_a_rerun_replaces_them(spark
         )
 
 
+def test_what_scoring_returns_is_read_back_unchanged_and_not_scored_again(spark, odd_dir, tmp_path, out):
+    names = [None, "", " a ", '"', "a,b\\", "two\r\nlines\n", "\r", "#1", "NULL"]
+    rows = [{"row_id": n, "batch_id": 1, "customer_id": name} for n, name in enumerate(names)]
+    data = table_path(odd_data.write_folder(tmp_path, {"batch_rows": rows}), "batch_rows")
+    for scored in (
+        jobs.score_batches(spark, data, odd_dir, f"{out}/plain"),
+        jobs.score_batches_with_drift(spark, data, odd_dir, odd_dir, f"{out}/stamped"),
+    ):
+        assert [row.customer_id for row in scored.orderBy("row_id").collect()] == names
+        assert "Python" not in physical_plan(scored) and "batch_rows" not in physical_plan(scored)
+
+
+def test_a_profile_with_fifty_thousand_categories_stamps_the_scores(spark, odd_dir, tmp_path, out):
+    rows = spark.range(50_000).selectExpr("id % 70 AS tenure", "'zip ' || id AS payment_method")
+    publish_profile(rows, f"{tmp_path}/wide", Features(("tenure",), ("payment_method",)))
+    profile = load_profile(spark, f"{tmp_path}/wide")
+    assert (profile.n_samples, profile.category_table(spark).where("n_rows = 1").count()) == (50_000, 50_000)
+    batches = rows.selectExpr("*", "explode(if(tenure % 2 = 0, array(1, 2), array(1))) AS batch_id")
+    batches.write.parquet(f"{tmp_path}/rows")
+    scored = jobs.score_batches_with_drift(spark, f"{tmp_path}/rows", odd_dir, f"{tmp_path}/wide", out)
+    assert sorted(scored.groupBy("batch_id", "drift_status").count().collect()) == [
+        (1, "OK", 50_000),
+        (2, "CRITICAL", 25_000),
+    ]
+    halved = max(json_lines(f"{out}/drift_reports"), key=lambda report: report["batch_id"])["categorical_features"]
+    assert halved["payment_method"].items() >= {"n_missing_categories": 25_000, "psi": round(math.log(2), 4)}.items()
+
+
+def test_mapped_uploads_report_their_headers_and_overlong_records(spark, odd_dir, tmp_path, out):
+    (tmp_path / "a.csv").write_text("customerID,SeniorCitizen,tenure\nA,1,2\nB,1,2,3\n")
+    plain = score_uploads(spark, str(tmp_path / "a.csv"), odd_dir, f"{out}/plain")
+    assert plain.select("customer_id", "n_renamed", "n_missing").collect() == [(None, 0, 18)]
+    mapped = score_uploads(spark, str(tmp_path / "a.csv"), odd_dir, out, map_columns=True)
+    assert mapped.select("customer_id", "n_renamed", "n_missing").collect() == [("A", 2, 17)]
+    (header,) = spark.read.parquet(f"{out}/upload_headers").collect()
+    assert header.renamed_columns == {"customer_id": "customerID", "senior_citizen": "SeniorCitizen"}
+    assert header.missing_features[:2] == ["gender", "partner"] and "recommendation" in mapped.columns
+    assert spark.read.parquet(f"{out}/quarantined_records").first().fields == ["B", "1", "2", "3"]
+
+
 def test_raw_and_pre_encoded_csv_score_alike(spark, odd_dir, tmp_path, caplog):
     draw = random.Random(2)
     raw = [odd_data.customer(draw) | {"partner": "No"} for _ in range(30)]
@@ -126,7 +171,15 @@ def test_one_customer_is_scored_as_in_a_batch(spark, odd_dir):
     answer = jobs.score_customer(spark, json.dumps(customer), odd_dir).first()
     expected = specified(odd_dir, "score_batches").sort_by("row_id").to_pylist()[0]
     assert all(answer[name] == expected[name] for name in ("churn_probability", "risk_level", "recommendation"))
-    assert dict(jobs.describe_model(spark, odd_dir).collect())["n_inputs"] == str(len(odd_data.INPUTS))
+    assert jobs.describe_model(spark, odd_dir).select("n_features", "metadata").first() == (len(odd_data.INPUTS), "{}")
+
+
+def test_a_request_is_answered_alone_as_in_a_backlog(spark, odd_dir):
+    for folder in (odd_dir, data_folder("sf0.01")):
+        model = load_model(spark, folder)
+        for row in score_requests(read_table(spark, folder, "score_requests"), model).collect():
+            answer = answer_request(row.body_json, model)
+            assert all(row[name] == value for name, value in answer.items() if name != "recommendation")
 
 
 def test_rejected_requests_are_set_aside_with_their_body(spark, odd_dir, out):

@@ -11,10 +11,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_data
-from tests.support import assert_same, session_with, specified
+from tests.support import assert_same, session_with, specified, written_files
 from tidemark.plans.alerting.queries import SHORT_NAMES
+from tidemark.sources import profiles
 from tidemark.sources.tables import table_path
-from tidemark.streaming import alerts, drift, history, requests, runner
+from tidemark.streaming import alerts, customers, drift, history, requests, runner
 
 ONE_BY_ONE = runner.Pace(files_per_trigger=1)
 
@@ -60,7 +61,9 @@ def interrupted(tmp_path, monkeypatch):
     return run
 
 
-def test_batch_monitor(session, odd_dir, out, interrupted):
+@pytest.mark.parametrize("listed_categories", [200, 5])
+def test_batch_monitor(session, odd_dir, out, interrupted, monkeypatch, listed_categories):
+    monkeypatch.setattr(profiles, "LISTED_CATEGORIES", listed_categories)
     files = table_path(odd_dir, "batch_files")
     interrupted(drift, "batch_rows", lambda inbox: drift.start_batch_monitor(session, inbox, files, odd_dir, out))
     runs = drift.batch_runs(session, out).read(drift.BATCH_RUNS)
@@ -91,6 +94,26 @@ def test_daily_categorical_drift(session, odd_dir, out, interrupted):
     assert_same(found, specified(odd_dir, "stream_daily_categorical_drift"))
 
 
+@pytest.mark.parametrize("start", [drift.start_daily_numeric_drift, drift.start_daily_categorical_drift])
+def test_a_late_row_rewrites_only_its_own_day(session, odd_dir, tmp_path, out, start):
+    rows, written = odd_data.tables()["batch_rows"], []
+    for part in (rows[1:], rows[:1]):
+        deliver(tmp_path / "inbox", "batch_rows", part)
+        start(session, str(tmp_path / "inbox"), odd_dir, out).awaitTermination()
+        written.append(written_files(out))
+    assert len({path.parent.name for path, _ in written[0]}) == 3
+    assert {path.parent.name for path, _ in written[0] - written[1]} == {f"period={rows[0]['recorded_at'].date()}"}
+
+
+@pytest.mark.parametrize("deliveries_per_snapshot", [1, 20])
+def test_high_risk_alerts(session, odd_dir, out, interrupted, monkeypatch, deliveries_per_snapshot):
+    monkeypatch.setattr(customers, "DELIVERIES_PER_SNAPSHOT", deliveries_per_snapshot)
+    interrupted(
+        customers, "score_log", lambda inbox: customers.start_high_risk_alerts(session, inbox, out), shuffled=False
+    )
+    assert_same(customers.high_risk_alerts(session, out), specified(odd_dir, "stream_high_risk_alerts"))
+
+
 def test_cooldown(session, odd_dir, out, interrupted):
     interrupted(alerts, "alert_lines", lambda inbox: alerts.start_cooldown(session, inbox, out), shuffled=False)
     assert_same(alerts.decisions(session, out), specified(odd_dir, "stream_alert_cooldown"))

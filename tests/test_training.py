@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -10,19 +11,22 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, data_folder, json_lines, pairwise_auc, session_with, specified
+from tests import odd_data
+from tests.support import assert_same, data_folder, json_lines, pairwise_auc, specified
+from tidemark import cli
+from tidemark.customers import Features
 from tidemark.errors import InputError
 from tidemark.jobs import training as jobs
-from tidemark.operators import boosting, classifiers, sampling, tuning
-from tidemark.operators.boosting import SLOPE_STEPS, Booster, Team, TreeSettings
-from tidemark.operators.encoding import require_numeric
+from tidemark.operators import classifiers, sampling, tuning
+from tidemark.operators.classifiers import TreeSettings
+from tidemark.operators.encoding import Encoding, require_numeric
+from tidemark.operators.multivariate import multivariate_drift
 from tidemark.operators.preparation import TrainingSet
 from tidemark.operators.scoring import label_rows
 from tidemark.plans.training import queries
-from tidemark.runtime import CELLS_PER_TASK
 from tidemark.sources.models import load_model
 from tidemark.sources.profiles import load_profile
 from tidemark.sources.tables import read_table, table_path
@@ -148,64 +152,59 @@ def test_models_are_compared_on_the_same_rows(spark, training, out):
 
 def test_converted_trees_score_as_mllib_does(small_set):
     encoding, rows = small_set.encoding, small_set.rows
-    examples = rows.withColumn("features", array_to_vector(encoding.array(rows)))
+    examples = encoding.with_vector(rows)
     fitted = GBTClassifier(maxIter=3, maxDepth=4, predictionCol="").fit(examples).setProbabilityCol("own")
     converted = classifiers.TreeClassifier(encoding, classifiers.as_tree_model(fitted, encoding.names))
     both = converted.score(fitted.transform(examples)).select("probability", vector_to_array("own")[1]).collect()
     assert [row[0] for row in both] == pytest.approx([row[1] for row in both])
 
 
-def test_boosting_equals_trying_every_split(small_set):
-    rows, encoding, weight = small_set.train, small_set.encoding, small_set.positive_weight
-    booster = Booster(rows, encoding, small_set.n_train, weight)
-    model = booster.model(booster.fit([Team([TreeSettings(3, 0.3, 1.0, 1.0, 4)])])[0])
-    found = classifiers.TreeClassifier(encoding, model).score(rows).withColumn("x", encoding.array(rows)).toPandas()
-    x, y = np.stack(found.x), found.label.to_numpy()
-    tests = [x[:, number] >= limit for number, limit in zip(booster.splits.input_no, booster.splits.threshold)]
-
-    def leaves(held, g, h, depth):
-        def worth(part):
-            return g[part].sum() ** 2 / (h[part].sum() + 1)
-
-        sides = [(held & ~t, held & t) for t in tests if depth and min(h[held & ~t].sum(), h[held & t].sum()) >= 1]
-        best = max(sides, key=lambda parts: sum(map(worth, parts)), default=None)
-        if best is None or sum(map(worth, best)) <= worth(held):
-            return held * -0.3 * g[held].sum() / (h[held].sum() + 1)
-        return sum(leaves(part, g, h, depth - 1) for part in best)
-
-    log_odds, w = np.zeros(len(y)), np.where(y, weight, 1)
-    for _ in range(4):
-        p = 1 / (1 + np.exp(-log_odds))
-        g, h = (np.rint(slope * SLOPE_STEPS) / SLOPE_STEPS for slope in (w * (p - y), w * p * (1 - p)))
-        log_odds += leaves(np.ones(len(y), bool), g, h, 3)
-    assert found.probability.to_numpy() == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-4)
-
-
-def test_boosting_across_tasks_equals_boosting_within_one(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
-    candidates = tuning.settings_grid((2,), (0.1, 0.3), (0.8,), (0.8, 1.0), (3,))
-    teams = [Team(candidates, 0), Team([TreeSettings(3, 0.2, 1.0, 1.0, 2)], 4)]
-
-    def scores(cells_per_task):
-        session = session_with(spark, {CELLS_PER_TASK.key: cells_per_task})
-        data = TrainingSet.of(read_table(session, odd_dir, "subscribers"))
-        booster = Booster(data.train, data.encoding, data.n_train, data.positive_weight)
-        found = booster.held_out_scores(teams, booster.fit(teams), [*candidates, *teams[1].members])
-        return sorted(found.collect())
-
-    assert scores(8_000) == scores(CELLS_PER_TASK.default)
-
-
-def test_the_full_grid_is_searched(spark, training, out):
-    rated = jobs.tune_boosted_trees(spark, training, out).collect()
-    (best,) = [row for row in rated if row.is_best]
-    assert {row[:5] for row in rated} == set(tuning.FULL_GRID) and len(rated) == 243
-    assert len({row.cv_auc for row in rated}) > 230
-    assert best.cv_auc == max(row.cv_auc for row in rated) and min(best.cv_auc, best.test_auc) >= 0.8
-    assert sum(row.test_auc is not None for row in rated) == 1
+def test_cleaning_and_encoding_save_their_counts_and_names(spark, tmp_path, out):
+    known = odd_data.customer(random.Random(0))
+    rows = [known | {"contract": "b"}, known | {"contract": "a"}, known | {"tenure": None}, known | {"churn": "yes"}]
+    folder = odd_data.write_folder(tmp_path, {"subscribers": [row | {"row_id": n} for n, row in enumerate(rows)]})
+    jobs.clean_training_rows(spark, table_path(folder, "subscribers"), out)
+    jobs.encode_training_rows(spark, table_path(folder, "subscribers"), out)
+    assert json_lines(f"{out}/row_counts") == [{"rows_read": 4, "rows_dropped": 2, "rows_kept": 2}]
+    names = ["senior_citizen", "tenure", "monthly_charges", "total_charges", "contract_b"]
+    assert json_lines(f"{out}/input_names") == [{"inputs": names}]
+
+
+def test_untuned_boosted_trees(spark, folder):
+    scored = queries.train_boosted_trees(spark, folder).toPandas()
+    assert held_out_auc(scored) >= 0.78 and (scored.prediction == (scored.probability > 0.5)).all()
+
+
+def test_a_vocabulary_of_any_size_is_encoded_fitted_and_watched(spark):
+    rows = spark.range(12_000).selectExpr("id % 7 AS tenure", "'z' || id AS zip", "int(id % 7 < 2) AS label")
+    encoding = Encoding.learn(rows, Features(("tenure",), ("zip",)))
+    vector = encoding.with_vector(rows.where("zip = 'z10'")).first().features
+    assert (vector.size, vector.indices.tolist(), encoding.names[2]) == (12_000, [0, 2], "zip_z10")
+    assert classifiers.fit_logistic(rows, encoding, 12_000).score(rows).where("label != prediction").isEmpty()
+    watched = multivariate_drift(rows, rows.withColumn("batch_id", F.lit(1)), encoding, ["batch_id"])
+    assert watched.select("n_rows", "severity").collect() == [(12_000, "LOW")]
+
+
+def test_shorter_candidates_are_rated_as_if_fitted_by_themselves(small_set):
+    found = tuning.search(small_set, tuning.Grid((2,), (0.3,), (1.0,), (1.0,), (2, 4)))
+    short, areas = TreeSettings(2, 0.3, 1.0, 1.0, 2), []
+    for fold in range(5):
+        others, own = (small_set.rows.where(f"fold {relation} {fold}") for relation in ("!=", "="))
+        scored = classifiers.fit_boosted_trees(others, small_set.encoding, short, small_set.positive_weight).score(own)
+        areas.append(pairwise_auc(*zip(*scored.select("label", "probability").collect())))
+    assert found.cv_auc[short] == pytest.approx(np.mean(areas)) and len(set(found.cv_auc.values())) == 2
+    assert set(tuning.ROUTINE_GRID.candidates()) < set(tuning.FULL_GRID.candidates())
+    assert len(tuning.FULL_GRID.candidates()) == 243
+
+
+def test_the_command_line_searches_any_grid(spark, training, out, capsys):
+    grid = "--max-depth 1 3 --learning-rate 0.3 --row-fraction 0.9 --input-fraction 0.9 --n-trees 2 6".split()
+    assert cli.main(["tune", "--training", training, "--output", out, *grid]) == 0
+    shown = capsys.readouterr().out
+    assert (shown.count("true"), shown.count("false")) == (1, 3)
     model, (metrics,) = load_model(spark, out), json_lines(f"{out}/metrics")
-    assert tuple(model.metadata["settings"].values()) == best[:5] and len(model.trees) == best.n_trees
-    assert metrics["tuned"]["roc_auc"] == best.test_auc and "accuracy" in metrics["untuned"]
+    assert tuple(model.metadata["settings"].values()) == (3, 0.3, 0.9, 0.9, 6) and len(model.trees) == 6
+    assert min(model.metadata["cv_auc"], metrics["tuned"]["roc_auc"]) >= 0.8 and "accuracy" in metrics["untuned"]
 
 
 def test_the_published_model_gives_the_returned_probabilities(spark, folder, training, out):
@@ -233,3 +232,6 @@ def test_a_retrained_model_keeps_up_with_the_deployed_one(spark, folder, trainin
     n_labelled = delivered.where(known).count() + read_table(spark, folder, "subscribers").where(known).count()
     assert load_profile(spark, out).n_samples + len(compared) == n_labelled
     assert load_model(spark, out).input_names[:2] == ["senior_citizen", "tenure"]
+    learned = delivered.where(f"{known} AND arrived_at < TIMESTAMP'{queries.RETRAINING_CUTOFF}'")
+    levels = sorted({row.contract for row in learned.select("contract").distinct().collect()} - {None})
+    assert {f"contract_{level}" for level in [*levels[1:], "Three year"]} <= set(load_model(spark, out).input_names)

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.errors import InputError, TidemarkError
 from tidemark.jobs import history, monitoring, profiling, scoring, training, uploads
+from tidemark.operators.classifiers import MarginSettings, TreeSettings
 from tidemark.operators.monitoring import AlertOptions
+from tidemark.operators.tuning import Grid
 from tidemark.plans.catalog import named_queries
 from tidemark.runtime import build_session
 from tidemark.sources.sinks import read_result, write_result
 from tidemark.streaming import alerts as alert_streams
+from tidemark.streaming import customers as customer_streams
 from tidemark.streaming import drift as drift_streams
 from tidemark.streaming import history as history_streams
 from tidemark.streaming import requests as request_streams
@@ -43,11 +46,14 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "detect-drift": monitoring.detect_drift,
     "compare-with-reference": monitoring.compare_with_reference,
     "monitor": monitoring.monitor_batches,
+    "monitor-against-training": monitoring.monitor_against_training,
+    "monitor-and-notify": monitoring.monitor_and_notify,
     "dispatch-alerts": monitoring.dispatch_alerts,
     "deliver-webhooks": monitoring.deliver_webhooks,
     "repair-alert-state": monitoring.repair_alert_state,
     "ingest-uploads": uploads.ingest_uploads,
     "monitor-uploads": uploads.monitor_uploads,
+    "score-uploads": uploads.score_uploads,
     "score": scoring.score_batches,
     "score-with-drift": scoring.score_batches_with_drift,
     "score-and-monitor": scoring.score_and_monitor,
@@ -69,13 +75,14 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "stream-categorical-drift": drift_streams.start_daily_categorical_drift,
     "stream-cooldown": alert_streams.start_cooldown,
     "stream-scoring": request_streams.start_scoring,
+    "stream-high-risk": customer_streams.start_high_risk_alerts,
     "stream-status-trend": history_streams.start_status_trend,
     "query": run_query,
 }
 
 _REQUIRED = inspect.Parameter.empty
 _PLAIN_TYPES = ("str", "str | None", "int", "bool")
-_OPTION_GROUPS = (AlertOptions, Pace)
+_OPTION_GROUPS = (AlertOptions, Pace, TreeSettings, MarginSettings, Grid)
 
 
 def _parameters(job: Callable[..., Any]) -> Iterator[tuple[str, Any]]:
@@ -92,6 +99,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: Any) -> Non
             _add_option(parser, field, value)
     elif isinstance(default, bool):
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+    elif isinstance(default, tuple):
+        parser.add_argument(flag, type=type(default[0]), nargs="+", default=default, help="default: %(default)s")
     elif default is _REQUIRED or default is None:
         parser.add_argument(flag, required=default is _REQUIRED)
     else:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NO_ALERT = "NONE"
+POLICIES = ("warning", "critical")
 DEFAULT_POLICY = "warning"
 
 # The texts that people and downstream systems receive.
@@ -16,8 +17,8 @@ CRITICAL_VERDICT = "CRITICAL - Drift alert triggered. Immediate action recommend
 WARNING_VERDICT = "WARNING - Drift alert triggered. Monitor and investigate."
 MUTED_VERDICT = "WARNING - Moderate drift detected. Alert policy suppressed notification."
 OK_VERDICT = "OK - No significant drift detected."
-CRITICAL_GUIDANCE = "Immediate triage: investigate data pipeline and evaluate model impact."
-WARNING_GUIDANCE = "Investigate soon: review shifted features and monitor next batches."
+CRITICAL_GUIDANCE = "Don't act on this batch's scores until its source and the model's accuracy have been checked."
+WARNING_GUIDANCE = "The scores are still usable. See whether the listed features drift again in later deliveries."
 CRITICAL_STAMP = "⚠️ CRITICAL DRIFT: %d HIGH severity features. Predictions may be unreliable!"
 WARNING_STAMP = "⚠️ MODERATE DRIFT: %d MEDIUM severity features. Monitor predictions."
 OK_STAMP = "✓ No significant drift"
@@ -73,3 +74,14 @@ def alert_id(level: Column, run_name: Column, emitted_at: Column) -> Column:
 
 def suppression_reason(suppressed: Column, cooldown_minutes: Column) -> Column:
     return F.when(suppressed, F.format_string(SUPPRESSION_REASON, cooldown_minutes))
+
+
+def delivery(enabled: Column) -> Column:
+    """What became of a triggered alert, by its ``suppressed``, ``webhook_sent`` and ``webhook_error``."""
+    return (
+        F.when(~enabled, "DISABLED")
+        .when(F.col("suppressed"), "SUPPRESSED")
+        .when(F.col("webhook_sent"), "DELIVERED")
+        .when(F.col("webhook_error").isNotNull(), "FAILED")
+        .otherwise("CONSOLE_ONLY")
+    )

@@ -6,6 +6,7 @@ quote, and backslashes are plain. A leading byte order mark and empty lines are
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -49,6 +50,29 @@ def data_records(text: Column) -> Column:
     return F.filter(F.array_remove(lines, ""), lambda _, place: place > 0)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that begins a record leaves a quoted field open."""
+    return line.contains('"') & line.rlike(rf'\A(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z')
+
+
+def respelled(header: Column, names: Sequence[str]) -> Column:
+    """The header with each of the names that it lacks in place of the first field that is spelled nearly so.
+
+    Nearly means that only underscores and ASCII case differ.
+    """
+    lacking = F.array_except(constant_array(names, "string"), header)
+
+    def loosely(name: Column) -> Column:
+        return F.translate(name, string.ascii_uppercase + "_", string.ascii_lowercase)
+
+    def renamed(field: Column, place: Column) -> Column:
+        meant = F.get(F.filter(lacking, lambda name: loosely(name) == loosely(field)), 0)
+        is_first = F.array_position(F.transform(header, loosely), loosely(field)) == place + 1
+        return F.when(meant.isNotNull() & is_first, meant).otherwise(field)
+
+    return F.transform(header, renamed)
+
+
 def places_in_header(names: Sequence[str]) -> Column:
     """Where each name first stands in ``header_columns``, from 0; -1 if it doesn't."""
     return F.transform(

@@ -8,26 +8,56 @@ from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tidemark.functions import sql
 
-def parse_object(text: Column, data_type: str) -> Column:
-    """A generator of one row: the JSON object in the text as ``data_type``, else null.
+_STRICT = "map('columnNameOfCorruptRecord', 'damaged', 'allowSingleQuotes', 'false')"
 
-    On its own ``from_json`` keeps the readable part of a cut-off text and ignores whatever
-    follows a complete value. Inside an envelope both are syntax errors, which void the whole
-    document. As a generator it is evaluated once however often its fields are filtered on.
+
+def parse_object(name: str, data_type: str) -> Column:
+    """A generator of one row: the JSON object in the named text column as ``data_type``, else null.
+
+    The text must be one whole object. A field of another type than declared is converted if it can
+    be, as ``10.0`` or ``"3"`` to a whole number, and is null otherwise; the other fields stay. As a
+    generator the text is parsed once however often its fields are filtered on.
+    """
+    text, declared = sql.quoted(name), T.DataType.fromDDL(data_type)
+    is_object = f"{_whole(text, 'struct<unused: string>')} IS NOT NULL"
+    converted = f"if({is_object}, {_converted(text, declared)}, NULL)"
+    return F.expr(f"explode(array(coalesce({_whole(text, data_type)}, {converted})))")
+
+
+def _whole(text: str, data_type: str) -> str:
+    """SQL for the value in a text that holds exactly one, with all fields of their declared types.
+
+    On its own ``from_json`` keeps the readable part of a cut-off text and ignores whatever follows
+    a complete value. Inside an envelope both are syntax errors. The envelope is sealed with the
+    text's hash, so a text can't close it early.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}')),
-        f"documents array<{data_type}>, closed boolean, damaged string",
-        {"columnNameOfCorruptRecord": "damaged", "allowSingleQuotes": "false"},
-    )
+    envelope = f"""'{{"documents":[' || {text} || '],"seal":' || xxhash64({text}) || '}}'"""
+    schema = sql.literal(f"documents array<{data_type}>, seal bigint, damaged string")
+    is_whole = f"read.seal = xxhash64({text}) AND read.damaged IS NULL AND array_size(read.documents) = 1"
+    opened = f"from_json({envelope}, {schema}, {_STRICT})"
+    return f"transform(array({opened}), read -> if({is_whole}, read.documents[0], NULL))[0]"
 
-    def content(read: Column) -> Column:
-        is_whole = read["closed"] & F.isnull(read["damaged"]) & (F.array_size(read["documents"]) == 1)
-        return F.when(is_whole, F.get(read["documents"], 0))
 
-    return F.explode(F.transform(F.array(envelope), content))
+def _converted(text: str, declared: T.DataType, depth: int = 0) -> str:
+    """SQL that reads a JSON value one level at a time, as texts, and converts each of those by itself."""
+    inner = f"inner_{depth}"
+    if isinstance(declared, T.StructType):
+        fields = {f.name: _converted(f"{inner}[{sql.literal(f.name)}]", f.dataType, depth + 1) for f in declared}
+        converted = f"if({inner} IS NULL, NULL, {sql.struct(**fields)})"
+        return f"transform(array(from_json({text}, 'map<string,string>')), {inner} -> {converted})[0]"
+    if isinstance(declared, T.MapType):
+        converted = _converted(inner, declared.valueType, depth + 1)
+        return f"transform_values(from_json({text}, 'map<string,string>'), (key_{depth}, {inner}) -> {converted})"
+    if isinstance(declared, T.ArrayType):
+        converted = _converted(inner, declared.elementType, depth + 1)
+        return f"transform(from_json({text}, 'array<string>'), {inner} -> {converted})"
+    if isinstance(declared, T.IntegralType):
+        text = f"try_cast({text} AS decimal(38, 9))"
+    return f"try_cast({text} AS {declared.simpleString()})"
 
 
 def constant_array(values: Sequence[Any], element_type: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +12,8 @@ from pyspark.sql import types as T
 
 from tidemark.functions import sql
 
-DECIMAL_TEXT = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_DECIMAL = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
+DECIMAL_TEXT = rf"\A{_DECIMAL}\z"
 _SHORT_DECIMAL_TEXT = r"\A[0-9]{1,18}+\.?[0-9]{0,18}+\z"
 
 
@@ -30,6 +33,11 @@ def parse_number_sql(text: str) -> str:
         WHEN {text} RLIKE r'{DECIMAL_TEXT}' THEN {_finite(value)} END"""
 
 
+def parse_number(text: str) -> float | None:
+    """:func:`parse_number_sql` for one text that the application holds."""
+    return float(text) if re.fullmatch(_DECIMAL, text) and math.isfinite(float(text)) else None
+
+
 def number_sql(rows: DataFrame, name: str) -> str:
     """SQL for :func:`number`."""
     if isinstance(rows.schema[name].dataType, T.StringType):

@@ -8,17 +8,18 @@ from pyspark.sql import types as T
 
 MICROS_PER_MINUTE = 60_000_000
 
-_ISO_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+_ISO_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
+_OFFSET = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 
 
 def parse_local_time(text: Column) -> Column:
-    """``2025-03-22T02:44:37[.ffffff]`` as a time without zone, else null."""
-    return F.when(text.rlike(_ISO_TIME + r"\z"), text.try_cast("timestamp_ntz"))
+    """``2025-03-22T02:44:37[.fff]`` as a time without zone, else null. An offset shifts nothing."""
+    return F.regexp_extract(text, rf"({_ISO_TIME}){_OFFSET}?\z", 1).try_cast("timestamp_ntz")
 
 
 def parse_instant(text: Column) -> Column:
-    """``2025-03-22T00:44:37[.ffffff]+00:00`` as an instant, else null."""
-    return F.when(text.rlike(_ISO_TIME + r"[+-][0-9]{2}:[0-9]{2}\z"), text.try_cast("timestamp"))
+    """``2025-03-22T00:44:37[.fff]`` with an offset or ``Z`` as an instant, to the microsecond; else null."""
+    return F.when(text.rlike(rf"{_ISO_TIME}{_OFFSET}\z"), text.try_cast("timestamp"))
 
 
 def _utc_text(instant: str) -> str:
@@ -26,8 +27,22 @@ def _utc_text(instant: str) -> str:
     return f"string(timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ'1970-01-01'))"
 
 
+def _utc_date_sql(instant: str) -> str:
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+
+
 def utc_date(instant: str) -> Column:
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
+    return F.expr(_utc_date_sql(instant))
+
+
+def utc_week_sql(instant: str) -> str:
+    """SQL for the Monday on or before an instant's UTC date."""
+    return f"trunc({_utc_date_sql(instant)}, 'week')"
+
+
+def written_week_sql(time: str) -> str:
+    """SQL for the Monday on or before the date that an ISO text, or a time without zone, shows."""
+    return f"trunc(date(left(string({time}), 10)), 'week')"
 
 
 def as_if_utc(local_time: str) -> Column:

@@ -20,20 +20,22 @@ def publish_profile(rows: DataFrame, output: str, features: Features = CUSTOMER_
     return table
 
 
-def build_training_profile(spark: SparkSession, training: str, output: str) -> DataFrame:
+def build_training_profile(spark: SparkSession, training: str, output: str, map_columns: bool = False) -> DataFrame:
     """Profile the complete rows of a training file."""
-    rows = complete_rows(read_training_rows(spark, training))
+    rows = complete_rows(read_training_rows(spark, training, map_columns, output))
     return publish_profile(materialize(rows.select(*CUSTOMER_FEATURES.names)), output)
 
 
-def update_profile(spark: SparkSession, profile: str, new_rows: str, output: str) -> DataFrame:
+def update_profile(
+    spark: SparkSession, profile: str, new_rows: str, output: str, map_columns: bool = False
+) -> DataFrame:
     """Merge new training rows into a stored profile, and save the result elsewhere.
 
     The stored profile is never changed, so a rerun starts from it again and counts nothing twice.
     """
     if profile.rstrip("/") == output.rstrip("/"):
         raise InputError("The merged profile needs a location of its own")
-    rows = complete_rows(read_training_rows(spark, new_rows))
+    rows = complete_rows(read_training_rows(spark, new_rows, map_columns, output))
     table = materialize(merge_profile(load_profile(spark, profile), rows))
     save_profile(table, output)
     return table

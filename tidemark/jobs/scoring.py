@@ -8,12 +8,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.errors import InputError, ProfileNotFoundError, TooLargeError
-from tidemark.functions.risk import advice
-from tidemark.jobs.monitoring import examine, monitor, store_drift_reports
+from tidemark.errors import InputError, ProfileNotFoundError
+from tidemark.jobs.monitoring import against_profile, examine, monitor, store_drift_reports
 from tidemark.operators import requests as single
 from tidemark.operators import scoring
-from tidemark.operators.encoding import Encoding
+from tidemark.operators.encoding import Encoding, in_training_order
 from tidemark.operators.trees import TreeModel
 from tidemark.runtime import materialize, run_together, small_table, spread_if_narrow
 from tidemark.sources.batches import Batches, read_batches
@@ -24,29 +23,56 @@ from tidemark.sources.sinks import read_result, write_result
 from tidemark.sources.tables import read_parquet
 
 PREDICTIONS = "predictions"
+SHOWN_INPUTS = 10
+
+_ANSWER = {
+    "status": "string",
+    "churn_label": "string",
+    "churn_probability": "double",
+    "risk_level": "string",
+    "model_confidence": "double",
+    "recommendation": "string",
+}
 
 log = logging.getLogger(__name__)
 
 
-def _scorable(spark: SparkSession, data: str, batch_files: str | None, model: TreeModel) -> Batches:
-    batches = read_batches(spark, data, batch_files)
+def _require_rows(batches: Batches, data: str, model: TreeModel) -> None:
     if batches.rows.isEmpty():
         raise InputError(f"There are no rows to score at {data}")
     if missing := Encoding.of_inputs(model.input_names).missing_inputs(batches.rows.columns):
         log.warning("The input lacks these model inputs, which are taken as 0: %s", ", ".join(missing))
-    return batches
 
 
 def _on_all_cores(batches: Batches) -> DataFrame:
     return spread_if_narrow(batches.rows, *({"row_id"} & set(batches.rows.columns)))
 
 
-def score_batches(spark: SparkSession, data: str, model: str, output: str) -> DataFrame:
-    """Score raw or pre-encoded rows and write them, with their predictions, as header CSV."""
-    trees = load_model(spark, model)
-    scored = scoring.score_rows(_on_all_cores(_scorable(spark, data, None, trees)), trees)
+def store_predictions(scored: DataFrame, output: str) -> DataFrame:
+    """Write scored rows as header CSV and return what was written, so that the model runs only once."""
     write_result(scored, output, PREDICTIONS, "csv")
-    return scored
+    return read_result(scored.sparkSession, output, PREDICTIONS, scored.schema, "csv")
+
+
+def score_batches(
+    spark: SparkSession,
+    data: str,
+    model: str,
+    output: str,
+    batch_files: str | None = None,
+    keep_nulls: bool = False,
+    map_columns: bool = False,
+) -> DataFrame:
+    """Score raw or pre-encoded rows and write them, with their predictions, as header CSV.
+
+    A missing number counts as 0. With ``keep_nulls`` it reaches the model as missing instead, and
+    the probability isn't rounded.
+    """
+    trees, batches = load_model(spark, model), read_batches(spark, data, batch_files, map_columns, output)
+    _require_rows(batches, data, trees)
+    rows = _on_all_cores(batches)
+    scored = scoring.label_with_gaps(rows, batches.files, trees) if keep_nulls else scoring.score_rows(rows, trees)
+    return store_predictions(scored, output)
 
 
 def score_batches_with_drift(
@@ -57,43 +83,48 @@ def score_batches_with_drift(
     output: str,
     batch_files: str | None = None,
     check_drift: bool = True,
+    map_columns: bool = False,
 ) -> DataFrame:
     """Score rows and stamp each with its batch's drift verdict, which never withholds a score.
 
-    With the check switched off, or without a usable profile, the stamps are null.
+    With the check switched off, or without a readable profile, the stamps are null.
     """
-    trees = load_model(spark, model)
-    batches = _scorable(spark, data, batch_files, trees)
+    trees, batches = load_model(spark, model), read_batches(spark, data, batch_files, map_columns, output)
+    _require_rows(batches, data, trees)
     scored = scoring.score_rows(_on_all_cores(batches), trees)
     try:
         training = load_profile(spark, profile) if check_drift else None
-    except (ProfileNotFoundError, TooLargeError) as problem:
+    except ProfileNotFoundError as problem:
         log.warning("Scoring without a drift check: %s", problem)
         training = None
     if training is None:
-        stamped = scored.withColumns(dict.fromkeys(("drift_status", "drift_warning"), F.lit(None).cast("string")))
-        write_result(stamped, output, PREDICTIONS, "csv")
-        return stamped
+        unstamped = dict.fromkeys(("drift_status", "drift_warning"), F.lit(None).cast("string"))
+        return store_predictions(scored.withColumns(unstamped), output)
 
     examined = examine(batches, training)
-    stamped = scoring.stamp_with_drift(scored, examined)
-    run_together(
+    stored, _ = run_together(
         spark,
-        lambda: write_result(stamped, output, PREDICTIONS, "csv"),
-        lambda: store_drift_reports(examined, batches, training, History(spark, output)),
+        lambda: store_predictions(scoring.stamp_with_drift(scored, examined.batches), output),
+        lambda: store_drift_reports(examined, History(spark, output)),
     )
-    return stamped
+    return stored
 
 
 def score_and_monitor(
-    spark: SparkSession, data: str, model: str, profile: str, output: str, batch_files: str | None = None
+    spark: SparkSession,
+    data: str,
+    model: str,
+    profile: str,
+    output: str,
+    batch_files: str | None = None,
+    map_columns: bool = False,
 ) -> DataFrame:
     """Monitor each batch, alerting from WARNING up, score it and write its prediction report.
 
     A batch's list of high-risk customers has no bound, so it is a table beside the reports.
     """
     trees, training = load_model(spark, model), load_profile(spark, profile)
-    delivered = read_batches(spark, data, batch_files)
+    delivered = read_batches(spark, data, batch_files, map_columns, output)
     batches = Batches(delivered.rows, delivered.files.withColumn("alert_on", F.lit("warning")))
     inputs = {"current_data_path": data, "training_stats_path": profile, "model_path": model}
 
@@ -106,9 +137,10 @@ def score_and_monitor(
         write_result(stored.where("risk_level = 'HIGH'").select(*known, "probability"), output, "high_risk_customers")
         return materialize(scoring.prediction_report(stored, ["batch_id"]))
 
-    runs, statistics = run_together(
-        spark, lambda: monitor(batches, training, History(spark, output), inputs=inputs), score
-    )
+    def watch() -> DataFrame:
+        return monitor(against_profile(examine(batches, training), training, profile), History(spark, output), inputs)
+
+    runs, statistics = run_together(spark, watch, score)
     reports = (
         runs.select("batch_id", "overall_status", "alert_level")
         .join(statistics, "batch_id", "left")
@@ -130,15 +162,21 @@ def score_requests(spark: SparkSession, requests: str, model: str, output: str)
 
 def score_customer(spark: SparkSession, customer: str, model: str) -> DataFrame:
     """Answer one request, given as a JSON object of raw features or model inputs."""
-    request = small_table(spark, [(customer,)], "body_json string")
-    answer = single.score_requests(request, load_model(spark, model))
-    return answer.withColumn("recommendation", advice("probability")).drop("body_json", "probability")
+    answer = single.answer_request(customer, load_model(spark, model))
+    return spark.range(1).select(*(F.lit(answer.get(name)).cast(kind).alias(name) for name, kind in _ANSWER.items()))
 
 
 def describe_model(spark: SparkSession, model: str) -> DataFrame:
-    """Show a deployed model's type, size, first inputs and metadata."""
-    facts = [(name, json.dumps(value)) for name, value in load_model(spark, model).info().items()]
-    return small_table(spark, facts, "property string, value string")
+    """Show a deployed model's kind, size and first inputs, and its saved metadata as JSON."""
+    trees = load_model(spark, model)
+    names = in_training_order(trees.input_names)
+    shown = names[:SHOWN_INPUTS] + ["..."] * (len(names) > SHOWN_INPUTS)
+    kind = trees.metadata.get("model_type", "boosted_trees")
+    return small_table(
+        spark,
+        [(kind, len(trees.trees), trees.depth, len(names), shown, json.dumps(trees.metadata))],
+        "model_type string, n_trees bigint, max_depth int, n_features bigint, features array<string>, metadata string",
+    )
 
 
 def store_answers(answers: DataFrame, output: str, part: str = "") -> None:

@@ -1,4 +1,4 @@
-"""Jobs for the CSV files that analysts upload."""
+"""Jobs for the CSV files that analysts upload. A file that is replaced by other content is a new upload."""
 
 from __future__ import annotations
 
@@ -7,51 +7,91 @@ from pyspark.sql import functions as F
 
 from tidemark.customers import CUSTOMER_COLUMNS
 from tidemark.functions.times import format_compact
-from tidemark.jobs.monitoring import monitor
+from tidemark.jobs.monitoring import against_profile, examine, monitor
+from tidemark.jobs.scoring import store_predictions
 from tidemark.operators.monitoring import DEFAULT_OPTIONS, AlertOptions
-from tidemark.operators.uploads import customer_records, named_records, with_header
+from tidemark.operators.scoring import score_rows
+from tidemark.operators.uploads import Uploads, customer_records, header_findings, named_records
 from tidemark.runtime import materialize, run_together
+from tidemark.sources import files
 from tidemark.sources.batches import Batches, conform, read_uploads
 from tidemark.sources.history import History
+from tidemark.sources.models import load_model
 from tidemark.sources.profiles import load_profile
-from tidemark.sources.sinks import append_new, read_result
+from tidemark.sources.sinks import append_new, read_result, write_result
 
 RECORD_KEY = ("upload_id", "record_no")
 FINISHED_UPLOADS = "finished_uploads"
+LOADED_UPLOADS = "loaded_uploads"
+QUARANTINE = "quarantined_records"
 _FINISHED_SCHEMA = """
     upload_id bigint, run_name string, overall_status string, samples bigint, high_count bigint,
     medium_count bigint, alert_level string, file_name string, error string"""
 
 
-def ingest_uploads(spark: SparkSession, uploads: str, output: str) -> DataFrame:
+def _quarantined(records: DataFrame) -> DataFrame:
+    return records.where("status = 'QUARANTINED'").select(*RECORD_KEY, "fields", "reason")
+
+
+def ingest_uploads(spark: SparkSession, uploads: str, output: str, map_columns: bool = False) -> DataFrame:
     """Load uploaded files into one typed customer table, quarantining malformed records.
 
-    Records that the tables already hold aren't added again. Returns the records of this run.
+    Uploads that are already loaded are skipped by their id, and the records of the others are
+    returned. Each run writes one numbered ``load`` of the tables and lists its uploads last. After a
+    stop the next run has the same number, and so replaces what was half written.
     """
-    records = materialize(customer_records(read_uploads(spark, uploads)))
-    loaded = records.where("status = 'LOADED'").select(*RECORD_KEY, *CUSTOMER_COLUMNS)
-    quarantined = records.where("status = 'QUARANTINED'").select(*RECORD_KEY, "fields", "reason")
+    load = files.count_matches(spark, f"{output}/{LOADED_UPLOADS}/load=*/_SUCCESS")
+    loaded = read_result(spark, output, LOADED_UPLOADS, "upload_id bigint, load int").where(F.col("load") < load)
+    waiting = read_uploads(spark, uploads, map_columns).without(loaded)
+    records = materialize(customer_records(waiting))
+    customers = records.where("status = 'LOADED'").select(*RECORD_KEY, *CUSTOMER_COLUMNS)
     run_together(
         spark,
-        lambda: append_new(loaded, output, "customers", RECORD_KEY),
-        lambda: append_new(quarantined, output, "quarantined_records", RECORD_KEY),
+        lambda: write_result(customers, output, f"customers/load={load}"),
+        lambda: write_result(_quarantined(records), output, f"{QUARANTINE}/load={load}"),
     )
+    write_result(waiting.files.select("upload_id", "file_name", "uploaded_at"), output, f"{LOADED_UPLOADS}/load={load}")
     return records.drop("fields", "reason")
 
 
+def score_uploads(spark: SparkSession, uploads: str, model: str, output: str, map_columns: bool = False) -> DataFrame:
+    """Score the records of uploaded files and write them, with their predictions, as header CSV.
+
+    Overlong records are quarantined. ``upload_headers`` tells for each file which columns were taken
+    from another spelling, and which features it lacks; the inputs of those are 0.
+    """
+    trees, given, findings = load_model(spark, model), read_uploads(spark, uploads, map_columns), header_findings()
+    counts = (F.size(found).alias(name) for name, found in zip(("n_renamed", "n_missing"), findings.values()))
+    records = materialize(named_records(given, CUSTOMER_COLUMNS, *counts))
+    scored = score_rows(records.where("status = 'LOADED'").drop("status", "fields", "reason"), trees)
+    headers = given.files.withColumns(findings).select("upload_id", "file_name", *findings)
+    stored, *_ = run_together(
+        spark,
+        lambda: store_predictions(scored, output),
+        lambda: write_result(_quarantined(records), output, QUARANTINE),
+        lambda: write_result(headers, output, "upload_headers"),
+    )
+    return stored
+
+
 def monitor_uploads(
-    spark: SparkSession, uploads: str, profile: str, history: str, options: AlertOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    uploads: str,
+    profile: str,
+    history: str,
+    options: AlertOptions = DEFAULT_OPTIONS,
+    map_columns: bool = False,
 ) -> DataFrame:
     """Monitor each uploaded file as one batch; a malformed file fails alone, with its error.
 
     An upload is recorded as finished last of all, and finished uploads are never run again.
     """
-    training, files = load_profile(spark, profile), read_uploads(spark, uploads)
+    training, given = load_profile(spark, profile), read_uploads(spark, uploads, map_columns)
 
     def finished() -> DataFrame:
         return read_result(spark, history, FINISHED_UPLOADS, _FINISHED_SCHEMA)
 
-    waiting = files.join(finished(), "upload_id", "left_anti")
+    waiting = given.without(finished())
     records = materialize(named_records(waiting, [*training.numeric, *training.categories]))
     inspected = materialize(_inspect(waiting, records))
     as_batch = {"upload_id": "batch_id", "run_name": "batch_name", "uploaded_at": "arrived_at"}
@@ -60,7 +100,8 @@ def monitor_uploads(
         conform(inspected.where(F.col("error").isNull()).withColumnsRenamed(as_batch), "batch_files"),
     )
     inputs = {"current_data_path": uploads, "training_stats_path": profile}
-    runs = monitor(batches, training, History(spark, history), options, inputs=inputs)
+    examined = against_profile(examine(batches, training), training, profile)
+    runs = monitor(examined, History(spark, history), inputs, options)
 
     results = inspected.join(runs.drop("run_name"), F.col("upload_id") == F.col("batch_id"), "left").select(
         "upload_id",
@@ -74,17 +115,16 @@ def monitor_uploads(
         "error",
     )
     append_new(results, history, FINISHED_UPLOADS, ["upload_id"])
-    return finished().join(files.select("upload_id"), "upload_id", "semi")
+    return finished().join(given.files.select("upload_id"), "upload_id", "semi")
 
 
-def _inspect(uploads: DataFrame, records: DataFrame) -> DataFrame:
+def _inspect(uploads: Uploads, records: DataFrame) -> DataFrame:
     """Each upload's run name and header, and the ``error`` that keeps it from being monitored."""
     first_fault = F.min_by(F.format_string("record %d has %s", "record_no", "reason"), "record_no")
     faults = records.dropna(subset="reason").groupBy("upload_id").agg(first_fault.alias("fault"))
     stem, clock = F.substring_index("file_name", ".", 1), F.right(format_compact("uploaded_at"), F.lit(6))
     return (
-        with_header(uploads)
-        .drop("file_text")
+        uploads.files.drop("file_text")
         .join(faults, "upload_id", "left")
         .withColumns(
             {

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.customers import Features
-from tidemark.functions import sql
-from tidemark.functions.severity import DEFAULT_THRESHOLDS, Thresholds, bin_psi_term, category_psi_sql, z_score
+from tidemark.functions.severity import DEFAULT_THRESHOLDS, Thresholds, bin_psi_term, z_score
+from tidemark.operators.categories import measure_present, with_absent
 from tidemark.operators.distances import ks_to_normal, training_normal
 from tidemark.operators.grading import grade_features
 from tidemark.operators.histograms import EqualBins, bin_counts, bin_rows
 from tidemark.operators.joins import attach, joinable
-from tidemark.operators.profile import NumericStats, category_proportions
+from tidemark.operators.profile import NumericStats, Profile, category_proportions
 from tidemark.operators.reference_values import ReferenceValues
 from tidemark.operators.reshape import (
     category_counts,
@@ -25,7 +25,7 @@ from tidemark.operators.reshape import (
     two_sided_numbers,
     union_all,
 )
-from tidemark.runtime import materialize, materialize_all, run_together
+from tidemark.runtime import materialize, run_together
 
 PSI_BINS = EqualBins(10, top_bin=True)
 
@@ -81,6 +81,10 @@ class NumericComparison:
             bin_psi_term(*shares).alias("psi_term"),
         ).withColumn("psi", F.sum("psi_term").over(eleven_bins))
 
+    def psi(self) -> DataFrame:
+        """The binned stability index of every group and feature with numbers on both sides."""
+        return self.psi_bins().groupBy(*self._group).agg(F.sum("psi_term").alias("psi"))
+
     def _shared_bins(self, ranges: DataFrame) -> DataFrame:
         sides = ("reference", "current")
         values = two_sided_numbers(self._reference, self._current, self._features)
@@ -108,15 +112,12 @@ class NumericComparison:
     def graded(self, thresholds: Thresholds = DEFAULT_THRESHOLDS, ks_test: bool = True) -> DataFrame:
         """Graded feature rows. Here the KS distance counts too, unless the feature is 0/1."""
 
-        def psi() -> DataFrame:
-            return self.psi_bins().groupBy(*self._group).agg(F.sum("psi_term").alias("psi"))
-
         def ks() -> DataFrame:
             values = sorted_numbers(joinable(self._current, self._keys), self._features, self._keys)
             return ks_to_normal(values, self._normals)
 
         measured = self.mean_shifts()
-        for test in run_together(measured.sparkSession, *((psi, ks) if ks_test else (psi,))):
+        for test in run_together(measured.sparkSession, *((self.psi, ks) if ks_test else (self.psi,))):
             measured = measured.join(test, self._group, "left")
         binary = [f for f, s in self._normals.items() if (s.min_value, s.max_value) == (0, 1)]
         comparable, is_binary = F.col("z_score").isNotNull(), F.col("feature").isin(binary)
@@ -155,42 +156,27 @@ def compare_categories(
 ) -> DataFrame:
     """Graded categorical feature rows for each group of ``current`` against ``reference``.
 
-    Only the categories that a group has are joined. What the absent ones add to a measure is
-    their part of a per-feature total, so no group is ever paired with every reference category.
     The status is NO_DATA if either side has only nulls.
     """
-    group = [*keys, "feature"]
-    shares, counts = materialize_all(
-        category_proportions(category_counts(reference, features)), category_counts(current, features, keys)
-    )
-    if_absent = category_psi_sql("0", "proportion")
-    if_present = category_psi_sql("n / n_rows", "coalesce(proportion, 0)")
-    one_row_per_feature = shares.groupBy("feature").agg(
-        *sql.aliased(n_categories="count(*)", psi_if_all_absent=f"sum({if_absent})")
-    )
-    sums = sql.aliased(
-        n_texts="count(category)",
-        n_common="count(proportion)",
-        n_new="count_if(proportion IS NULL)",
-        max_shift="coalesce(max(abs(n / n_rows - proportion)), 0)",
-        psi_gained=f"sum(if(category IS NULL, 0, {if_present} - coalesce({if_absent}, 0)))",
-        concentration="sum(pow(n / n_rows, 2) / proportion)",
-    )
-    measures = sql.aliased(
-        kind="'categorical'",
-        status="if(n_texts > 0 AND n_categories > 0, 'OK', 'NO_DATA')",
-        has_new="n_new > 0",
-        n_missing="coalesce(n_categories, 0) - n_common",
-        psi="coalesce(psi_if_all_absent, 0) + psi_gained",
-        chi2_statistic="if(n_new = 0, n_rows * greatest(concentration - 1, 0), NULL)",
-        degrees_of_freedom="if(n_new = 0, int(n_categories - 1), NULL)",
-    )
-    measured = (
-        attach(counts, counts.groupBy(*group).agg(F.expr("sum(n) AS n_rows")), group)
-        .join(shares.select("feature", "category", "proportion"), ["feature", "category"], "left")
-        .groupBy(*group, "n_rows")
-        .agg(*sums)
-        .join(F.broadcast(one_row_per_feature), "feature", "left")
-        .select(*group, "n_rows", "n_new", "max_shift", *measures)
+    shares = materialize(category_proportions(category_counts(reference, features)).drop("n", "n_unique"))
+    known = [feature for (feature,) in shares.select("feature").distinct().collect()]
+    counts = attach(category_counts(current, features, keys), shares, ["feature", "category"], "left")
+    described = {
+        "n_rows": F.col("n_counted"),
+        "kind": F.lit("categorical"),
+        "status": F.when((F.col("n_texts") > 0) & F.col("feature").isin(known), "OK").otherwise("NO_DATA"),
+    }
+    return grade_features(with_absent(measure_present(counts, keys).withColumns(described), shares), thresholds)
+
+
+def profile_of_rows(rows: DataFrame, features: Features) -> Profile:
+    """A profile in which each feature has all its own numbers or non-null values, whatever the other columns hold."""
+    shares = category_proportions(category_counts(rows, features.categorical))
+    one_row_per_feature, category_rows, n_samples = run_together(
+        rows.sparkSession,
+        feature_moments(rows, features.numeric).collect,
+        lambda: materialize(shares.selectExpr("feature", "category", "n AS n_rows", "proportion")),
+        rows.count,
     )
-    return grade_features(measured, thresholds)
+    numeric = {row.feature: NumericStats(*row[2:]) for row in one_row_per_feature}
+    return Profile(numeric, {name: {} for name in features.categorical}, n_samples, category_rows)

@@ -1,8 +1,9 @@
 """Drift of many batches against a training profile.
 
-Every severity follows from one fixed-size tally per batch, which takes a single scan and shuffles
-nothing but partial tallies. Details that need more, the distance from the training normal curve
-and the values that the profile lacks, are added only on request.
+Under a profile with few categories every severity follows from one fixed-size tally per batch,
+which takes a single scan and shuffles nothing but partial tallies. Larger profiles, the values that
+a profile lacks and the distance from the training normal curve need the distinct values counted
+instead. Then the categorical and the numeric columns are each scanned once.
 """
 
 from __future__ import annotations
@@ -17,22 +18,29 @@ from tidemark.functions.documents import constant_array
 from tidemark.functions.kolmogorov import ks_p_value
 from tidemark.functions.numbers import numbers
 from tidemark.functions.severity import DEFAULT_THRESHOLDS, PSI_PER_Z, Thresholds, category_psi_sql, z_score
+from tidemark.operators.categories import measure_present, with_absent
 from tidemark.operators.distances import ks_to_normal
 from tidemark.operators.grading import grade_features
 from tidemark.operators.joins import attach, joinable
 from tidemark.operators.profile import Profile
-from tidemark.operators.reshape import category_counts, sorted_numbers, texts, union_all
-from tidemark.operators.windows import first_rows
-from tidemark.runtime import materialize, small_table, spread
+from tidemark.operators.reshape import (
+    aggregate_features,
+    category_counts,
+    number_counts,
+    sorted_numbers,
+    texts,
+    union_all,
+)
+from tidemark.operators.windows import OrderedGroups
+from tidemark.runtime import ROWS_PER_PIECE, materialize, spread
 
 BATCH = ("batch_id",)
-LISTED_NEW_CATEGORIES = 1000
 
-_FEW_CATEGORIES = 200
+_NUMERIC_MEASURES = ("n_values", "new_mean", "new_std", "ks_statistic", "ks_p_value", "binned_psi")
 _MOMENTS = "array<struct<n:bigint,mean:double,std:double>>"
 _PROFILED_FEATURE = """struct<
     feature:string, feature_no:int, kind:string, train_mean:double, train_std:double,
-    is_binary:boolean, train_categories:array<string>, train_shares:array<double>, first_count:int
+    is_binary:boolean, train_shares:array<double>, first_count:int
 >"""
 
 
@@ -50,38 +58,142 @@ def check_batches(
 
     ``batches`` has a row per batch to check, with its ``header_columns``; its other columns are
     passed on. Without it every batch that has rows is checked, and with no ``keys`` all rows are
-    one batch. Severities don't depend on the two options:
+    one batch. Rows with a null key belong to none. Severities don't depend on the two options:
 
     * ``ks_test`` adds ``ks_statistic`` and ``ks_p_value``;
-    * ``new_values`` adds ``n_new`` and ``new_categories``, and gives features with unprofiled
-      values their ``psi``, which is otherwise null.
+    * ``new_values`` adds ``n_new``, and gives features with unprofiled values their ``psi``, which
+      may otherwise be null.
     """
-    header = constant_array(rows.columns, "string")
+    header, rows = constant_array(rows.columns, "string"), _checkable(rows, profile, keys)
+
+    def listed(sizes: DataFrame) -> DataFrame:
+        return sizes.withColumn("header_columns", header) if batches is None else batches.join(sizes, [*keys], "left")
+
+    if profile.is_listed and not ks_test and not new_values:
+        return grade_features(measure(spread(listed(tally(rows, profile, keys)), *keys), profile), thresholds)
+    counts, features, measured = count_categories(rows, profile, keys), list(profile.numeric), None
+    if features and ks_test:
+        measured = _test_numbers(sorted_numbers(rows, features, keys), profile)
+    elif features:
+        measured = aggregate_features(rows.select(*keys, *numbers(rows, features)), features, moments, keys)
+    return grade_counts(listed(_sizes(rows, counts, profile, keys)), counts, measured, profile, keys, thresholds)
+
+
+def check_counted_batches(
+    rows: DataFrame,
+    counts: DataFrame,
+    profile: Profile,
+    batches: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    binned: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`check_batches` with every test, given the stored result of :func:`count_categories`.
+
+    The counts tell whether any batch is oversized, so the rows are probed only if one is. ``binned``
+    may give ``batch_id, feature, psi`` against the training values. That index then replaces the
+    estimated one, and the KS distance counts too.
+    """
+    rows, features = _checkable(rows, profile, BATCH), list(profile.numeric)
+    sizes, measured = _sizes(rows, counts, profile, BATCH), None
+    if features:
+        if (sizes.agg(F.max("n_rows")).first()[0] or 0) > ROWS_PER_PIECE.get(rows.sparkSession):
+            values = sorted_numbers(rows, features, BATCH)
+        else:
+            values = OrderedGroups(number_counts(rows, features, BATCH), [*BATCH, "feature"], ["value"], is_cut=False)
+        measured = _test_numbers(values, profile)
+    if binned is not None:
+        measured = measured.join(binned.withColumnRenamed("psi", "binned_psi"), [*BATCH, "feature"], "left")
+    return grade_counts(batches.join(sizes, [*BATCH], "left"), counts, measured, profile, BATCH, thresholds)
+
+
+def _checkable(rows: DataFrame, profile: Profile, keys: Sequence[str]) -> DataFrame:
+    """The rows that belong to a batch, with a column for every feature."""
     absent = {*profile.numeric, *profile.categories} - set(rows.columns)
-    rows = rows.withColumns({name: F.lit(None).cast("string") for name in sorted(absent)})
-    tallies = (tally if profile.n_categories <= _FEW_CATEGORIES else _tally_many_categories)(rows, profile, keys)
-    if batches is None:
-        tallies = tallies.withColumn("header_columns", header)
-    else:
-        tallies = batches.join(tallies, list(keys), "left")
-
-    measured = measure(spread(tallies, *keys), profile)
-    if new_values:
-        measured = with_new_values(measured, unprofiled_counts(rows, profile, keys), keys)
-    if ks_test:
-        measured = _with_ks_test(measured, rows, profile, keys)
-    return grade_features(measured, thresholds)
-
-
-def _with_ks_test(measured: DataFrame, rows: DataFrame, profile: Profile, keys: Sequence[str]) -> DataFrame:
-    results = ("ks_statistic", "ks_p_value")
-    if not profile.numeric:
-        return measured.withColumns(sql.columns(**dict.fromkeys(results, "double(NULL)")))
-    distances = ks_to_normal(sorted_numbers(joinable(rows, keys), list(profile.numeric), keys), profile.numeric)
-    tests = distances.withColumn("ks_p_value", ks_p_value("ks_statistic", "n_values")).drop("n_values")
-    return measured.join(tests, [*keys, "feature"], "left").withColumns(
-        sql.columns(**{name: f"if(status = 'OK', {name}, NULL)" for name in results})
+    return joinable(rows, keys).withColumns({name: F.lit(None).cast("string") for name in sorted(absent)})
+
+
+def moments(name: str) -> dict[str, str]:
+    """The aggregates of a column of numbers that drift is judged by."""
+    value = sql.quoted(name)
+    return {"n_values": f"count({value})", "new_mean": f"avg({value})", "new_std": f"stddev_pop({value})"}
+
+
+def count_categories(rows: DataFrame, profile: Profile, keys: Sequence[str] = BATCH) -> DataFrame:
+    """``keys, feature, category, n``, and the training ``proportion``, which is null for a new or null category."""
+    if not profile.categories:
+        return rows.select(*keys, *sql.aliased(feature="''", category="''", n="0L", proportion="0D")).limit(0)
+    return with_proportions(category_counts(_checkable(rows, profile, keys), list(profile.categories), keys), profile)
+
+
+def with_proportions(counts: DataFrame, profile: Profile) -> DataFrame:
+    shares, on = profile.category_table(counts.sparkSession).drop("n_rows"), ["feature", "category"]
+    return counts.join(F.broadcast(shares), on, "left") if profile.is_listed else attach(counts, shares, on, "left")
+
+
+def counted_sizes(counts: DataFrame, n_features: int, keys: Sequence[str]) -> DataFrame:
+    """``keys, n_rows``, from counts in which every row appears once per feature."""
+    return counts.groupBy(*keys).agg(F.expr(f"sum(n) div {n_features} AS n_rows"))
+
+
+def _sizes(rows: DataFrame, counts: DataFrame, profile: Profile, keys: Sequence[str]) -> DataFrame:
+    if profile.categories:
+        return counted_sizes(counts, len(profile.categories), keys)
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"))
+
+
+def _test_numbers(values: OrderedGroups, profile: Profile) -> DataFrame:
+    tested = ks_to_normal(values, profile.numeric, with_moments=True)
+    return tested.withColumn("ks_p_value", ks_p_value("ks_statistic", "n_values"))
+
+
+def grade_counts(
+    batches: DataFrame,
+    counts: DataFrame,
+    measured: DataFrame | None,
+    profile: Profile,
+    keys: Sequence[str],
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Grade every feature of ``batches``, which have ``n_rows``, from their counted categories.
+
+    ``measured`` has the :func:`moments` of each batch and numeric feature, and any further tests.
+    """
+    found = union_all([measure_present(counts, keys), *([] if measured is None else [measured])])
+    found = found.withColumns({name: F.expr("double(NULL)") for name in _NUMERIC_MEASURES if name not in found.columns})
+    usable = {name: f"if(status = 'OK', {name}, NULL)" for name in _NUMERIC_MEASURES}
+    numeric = sql.columns(
+        psi=f"coalesce(psi, binned_psi, {sql.literal(PSI_PER_Z)} * z_score)",
+        ks_included="if(n_values > 0, binned_psi IS NOT NULL AND NOT is_binary, NULL)",
+    )
+    features = (
+        spread(batches, *keys)
+        .select("*", F.inline(_profiled_features(profile, with_shares=False)))
+        .join(found, [*keys, "feature"], "left")
+        .withColumns(sql.columns(status=_status(batches, "n_values"), n_rows="coalesce(n_rows, 0)"))
+        .withColumns(sql.columns(**usable))
+        .withColumns(_shifts())
+        .transform(with_absent, profile.category_table(batches.sparkSession))
+        .withColumns(numeric)
     )
+    return grade_features(features.drop("header_columns", "train_shares", "first_count", "binned_psi"), thresholds)
+
+
+def _is_delivered(batches: DataFrame) -> str:
+    return "array_position(header_columns, feature) > 0" if "header_columns" in batches.columns else "true"
+
+
+def _status(batches: DataFrame, n_values: str) -> str:
+    return f"""CASE
+        WHEN NOT {_is_delivered(batches)} THEN 'MISSING'
+        WHEN kind = 'numeric' AND (coalesce({n_values}, 0) = 0 OR train_mean IS NULL) THEN 'NO_DATA'
+        ELSE 'OK' END"""
+
+
+def _shifts() -> dict[str, Column]:
+    return {
+        "mean_shift": F.expr("new_mean - train_mean"),
+        "z_score": z_score(*map(F.expr, ("new_mean", "train_mean", "train_std"))),
+    }
 
 
 def tally(rows: DataFrame, profile: Profile, keys: Sequence[str] = BATCH) -> DataFrame:
@@ -89,49 +201,19 @@ def tally(rows: DataFrame, profile: Profile, keys: Sequence[str] = BATCH) -> Dat
 
     This is one aggregation with a state of fixed size, so it also works on a stream.
     """
-    moments = sql.array(
-        sql.struct(n=f"count({value})", mean=f"avg({value})", std=f"stddev_pop({value})")
-        for value in map(sql.quoted, profile.numeric)
-    )
+    numeric = sql.array(sql.struct(**moments(name)) for name in profile.numeric)
     counts = sql.array(
         f"count_if({sql.quoted(name)} <=> {sql.literal(category)})"
         for name, categories in profile.categories.items()
         for category in categories
     )
     totals = sql.aliased(
-        n_rows="count(*)", moments=f"cast({moments} AS {_MOMENTS})", counts=f"cast({counts} AS array<bigint>)"
+        n_rows="count(*)", moments=f"cast({numeric} AS {_MOMENTS})", counts=f"cast({counts} AS array<bigint>)"
     )
     return rows.select(*keys, *numbers(rows, profile.numeric), *texts(profile.categories)).groupBy(*keys).agg(*totals)
 
 
-def tally_counts(counts: DataFrame, profile: Profile, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The categorical tallies and the unprofiled counts, from ``keys, feature, category, n``."""
-    profiled = [(feature, category) for feature, found in profile.categories.items() for category in found]
-    places = small_table(
-        counts.sparkSession,
-        [(*pair, place) for place, pair in enumerate(profiled)],
-        "feature string, category string, place int",
-    )
-    placed = counts.join(F.broadcast(places), ["feature", "category"], "left")
-    sums = sql.aliased(
-        n_rows=f"sum(n) div {len(profile.categories)}",
-        found="map_from_entries(collect_list(struct(place, n)) FILTER (WHERE place IS NOT NULL))",
-    )
-    filled = f"transform(array(found), m -> transform(sequence(0, {len(profiled) - 1}), i -> coalesce(m[i], 0)))[0]"
-    layout = sql.aliased(moments=f"cast(array() AS {_MOMENTS})", counts=filled)
-    tallies = placed.groupBy(*keys).agg(*sums).select(*keys, "n_rows", *layout)
-    return tallies, placed.where("place IS NULL").drop("place")
-
-
-def _tally_many_categories(rows: DataFrame, profile: Profile, keys: Sequence[str]) -> DataFrame:
-    """:func:`tally` by counting the categories that occur, instead of testing for each in turn."""
-    categorical, _ = tally_counts(category_counts(rows, list(profile.categories), keys), profile, keys)
-    halves = union_all([tally(rows, profile.numeric_only(), keys).drop("counts"), categorical.drop("moments")])
-    parts = (F.first(name, ignorenulls=True).alias(name) for name in ("n_rows", "moments", "counts"))
-    return halves.groupBy(*keys).agg(*parts)
-
-
-def _profiled_features(profile: Profile) -> Column:
+def _profiled_features(profile: Profile, with_shares: bool = True) -> Column:
     """The profile as a literal, in the order of a tally's ``moments`` and ``counts``."""
     features = [
         {
@@ -145,15 +227,8 @@ def _profiled_features(profile: Profile) -> Column:
     ]
     first_count = 1
     for name, categories in profile.categories.items():
-        features.append(
-            {
-                "feature": name,
-                "kind": "categorical",
-                "train_categories": list(categories),
-                "train_shares": [stats.proportion for stats in categories.values()],
-                "first_count": first_count,
-            }
-        )
+        shares = [stats.proportion for stats in categories.values()] if with_shares else None
+        features.append({"feature": name, "kind": "categorical", "train_shares": shares, "first_count": first_count})
         first_count += len(categories)
     numbered = [{**feature, "feature_no": number} for number, feature in enumerate(features)]
     return constant_array(numbered, _PROFILED_FEATURE)
@@ -173,29 +248,24 @@ def measure(tallies: DataFrame, profile: Profile) -> DataFrame:
 
     A feature is MISSING if the tally comes with ``header_columns`` that lack it.
     """
-    delivered = "array_position(header_columns, feature) > 0" if "header_columns" in tallies.columns else "true"
+    delivered = _is_delivered(tallies)
     own = f"if({delivered}, get(moments, feature_no), NULL)"
     counts = f"coalesce(counts, array_repeat(0L, {profile.n_categories}))"
     unpacked = sql.columns(
-        status=f"""CASE
-            WHEN NOT {delivered} THEN 'MISSING'
-            WHEN kind = 'numeric' AND coalesce({own}.n, 0) = 0 THEN 'NO_DATA'
-            ELSE 'OK' END""",
+        status=_status(tallies, f"{own}.n"),
         n_rows="coalesce(n_rows, 0)",
         n_values=f"{own}.n",
         new_mean=f"{own}.mean",
         new_std=f"{own}.std",
         observed=f"if({delivered}, slice({counts}, first_count, array_size(train_shares)), NULL)",
     )
-    compared = sql.columns(
-        mean_shift="new_mean - train_mean",
+    compared = _shifts() | sql.columns(
         ks_included="if(n_values > 0, false, NULL)",
         has_new=f"{_total('observed')} < n_rows",
         n_missing="bigint(array_size(observed) - array_size(array_remove(observed, 0)))",
         shifts=_by_category("if(n > 0, abs(n / n_rows - share), NULL)"),
         profiled_psi=_total(_by_category(category_psi_sql("if(n > 0, n / n_rows, 0)", "share"))),
     )
-    compared["z_score"] = z_score(*map(F.expr, ("new_mean", "train_mean", "train_std")))
     chi_square = _total(_by_category("try_divide(pow(n - share * n_rows, 2), share * n_rows)"))
     tested = sql.columns(
         max_shift="array_max(array_append(shifts, 0D))",
@@ -212,72 +282,23 @@ def measure(tallies: DataFrame, profile: Profile) -> DataFrame:
     )
 
 
-def unprofiled_counts(rows: DataFrame, profile: Profile, keys: Sequence[str] = BATCH) -> DataFrame:
-    """``keys, feature, category, n`` for every value that the profile lacks, null included."""
-    found = []
-    for name, categories in profile.categories.items():
-        value = f"string({sql.quoted(name)})"
-        pair = sql.struct(feature=sql.literal(name), category=value)
-        found.append(f"if({value} IN ({', '.join(map(sql.literal, categories))}), NULL, {pair})")
-    pairs = f"cast({sql.array(found)} AS array<struct<feature: string, category: string>>)"
-    return (
-        rows.selectExpr(*keys, f"explode({pairs}) AS found")
-        .where("found IS NOT NULL")
-        .groupBy(*keys, "found.feature", "found.category")
-        .agg(F.expr("count(*) AS n"))
-    )
+def category_changes(counts: DataFrame, profile: Profile, keys: Sequence[str] = BATCH) -> DataFrame:
+    """Every category of a batch or the profile, as NEW, MISSING or COMMON, with both shares.
 
-
-def with_new_values(measured: DataFrame, unprofiled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Complete measured rows with their unprofiled values.
-
-    Equally frequent values add the same to the stability index, so a feature brings only its
-    distinct frequencies, fewer than the square root of twice its rows. ``new_categories`` lists
-    the first ``LISTED_NEW_CATEGORIES`` values for display; ``n_new`` and ``psi`` cover them all.
+    ``counts`` comes from :func:`count_categories`, or is a history's ``batch_categories``.
     """
-    group = [*keys, "feature"]
-    frequencies = (
-        unprofiled.groupBy(*group, "n")
-        .agg(*sql.aliased(found="count(*)", texts="count(category)"))
-        .groupBy(*group)
-        .agg(*sql.aliased(n_new="sum(found)", frequencies="collect_list(struct(n, texts))"))
-    )
-    listed = (
-        first_rows(unprofiled, group, ["category"], LISTED_NEW_CATEGORIES, "_no")
-        .groupBy(*group)
-        .agg(F.expr("sort_array(collect_list(struct(category, n))).category AS new_categories"))
-    )
-    new_psi = _total(f"transform(frequencies, f -> f.texts * {category_psi_sql('f.n / n_rows', '0')})")
-    completed = sql.columns(
-        n_new="CASE WHEN has_new THEN n_new WHEN NOT has_new THEN 0 END",
-        new_categories="if(has_new, new_categories, NULL)",
-        psi=f"if(has_new, profiled_psi + {new_psi}, psi)",
-    )
-    joined = measured.join(frequencies, group, "left").join(listed, group, "left")
-    return joined.withColumns(completed).drop("frequencies")
-
-
-def category_changes(rows: DataFrame, profile: Profile, keys: Sequence[str] = BATCH) -> DataFrame:
-    """Every category of a batch or the profile, as NEW, MISSING or COMMON, with both shares."""
-    profile = profile.categorical_only()
-    tallies = materialize(tally(rows, profile, keys))
-    cells = F.arrays_zip(
-        F.col("train_categories").alias("category"),
-        F.col("observed").alias("n"),
-        F.col("train_shares").alias("train_share"),
-        F.col("shifts").alias("share_shift"),
-    )
-    profiled = measure(tallies, profile).select(*keys, "feature", "n_rows", F.inline(cells))
-    new = attach(unprofiled_counts(rows, profile, keys), tallies.select(*keys, "n_rows"), keys)
-    n, train_share = F.col("n"), F.col("train_share")
-    kind = F.when(train_share.isNull(), "NEW").when(n == 0, "MISSING").otherwise("COMMON")
-    return profiled.unionByName(new, allowMissingColumns=True).select(
-        *keys,
-        "feature",
+    counts, group = materialize(counts), [*keys, "feature"]
+    sizes = counts.groupBy(*group).agg(F.sum("n").alias("size"))
+    shares = profile.category_table(counts.sparkSession).drop("n_rows")
+    profiled = sizes.join(F.broadcast(shares) if profile.is_listed else shares, "feature")
+    profiled = profiled.join(counts.select(*group, "category", "n"), [*group, "category"], "left").fillna(0, "n")
+    new = attach(counts.where("proportion IS NULL"), sizes, group).select(*profiled.columns)
+    return profiled.union(new).selectExpr(
+        *group,
         "category",
-        kind.alias("change_kind"),
-        n.alias("n_rows"),
-        (n / F.col("n_rows")).alias("batch_share"),
-        F.coalesce(train_share, F.lit(0.0)).alias("train_share"),
-        "share_shift",
+        "CASE WHEN proportion IS NULL THEN 'NEW' WHEN n = 0 THEN 'MISSING' ELSE 'COMMON' END AS change_kind",
+        "n AS n_rows",
+        "n / size AS batch_share",
+        "coalesce(proportion, 0) AS train_share",
+        "if(n > 0, abs(n / size - proportion), NULL) AS share_shift",
     )

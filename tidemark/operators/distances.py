@@ -35,16 +35,24 @@ def training_normal(normals: Mapping[str, NumericStats]) -> tuple[Column, Column
     )
 
 
-def ks_to_normal(values: OrderedGroups, normals: Mapping[str, NumericStats]) -> DataFrame:
-    """``n_values`` and the two-sided ``ks_statistic``; null if training has no spread."""
+def ks_to_normal(values: OrderedGroups, normals: Mapping[str, NumericStats], with_moments: bool = False) -> DataFrame:
+    """``n_values`` and the two-sided ``ks_statistic``; null if training has no spread.
+
+    ``with_moments`` also gives ``new_mean`` and ``new_std``, from the same pass.
+    """
     mean, std = training_normal(normals)
     gap = "greatest(upto / total - expected, expected - (upto - n) / total)"
+    sums = {"upto": running_sum("n"), "total": group_sum("n")}
+    results = {"n_values": "sum(n)", "ks_statistic": f"max({gap})"}
+    if with_moments:
+        sums["mass"] = group_sum(F.expr("n * value"))
+        results |= {"new_mean": "max(mass / total)", "new_std": "sqrt(sum(n * pow(value - mass / total, 2)) / sum(n))"}
     return (
-        values.add(upto=running_sum("n"), total=group_sum("n"))
+        values.add(**sums)
         .rows.withColumn("z", (F.col("value") - mean) / positive(std))
         .withColumn("expected", normal_cdf("z"))
         .groupBy(*values.keys)
-        .agg(*sql.aliased(n_values="sum(n)", ks_statistic=f"max({gap})"))
+        .agg(*sql.aliased(**results))
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,9 +16,6 @@ from tidemark.functions import sql
 from tidemark.functions.documents import constant_array
 from tidemark.functions.numbers import number_sql
 from tidemark.operators.reshape import category_counts
-from tidemark.runtime import collect_bounded
-
-MAX_LEVELS = 10_000
 
 
 @dataclass(frozen=True)
@@ -28,16 +26,12 @@ class Encoding:
     indicators: tuple[tuple[str, str], ...]
 
     @classmethod
-    def learn(
-        cls, rows: DataFrame, features: Features = CUSTOMER_FEATURES, least_rows: int = 1
-    ) -> Encoding:
-        """An indicator for every level but each feature's first in code-point order.
+    def learn(cls, rows: DataFrame, features: Features = CUSTOMER_FEATURES) -> Encoding:
+        """An indicator for every level, however rare, but each feature's first in code-point order.
 
-        A level is a value that at least ``least_rows`` of the rows have.
+        The levels are fetched because they are the model's input names, and saved with it.
         """
-        counts = category_counts(rows, features.categorical).dropna()
-        levels = counts.where(F.col("n") >= least_rows).select("feature", "category")
-        found = sorted(collect_bounded(levels, MAX_LEVELS, "The category vocabulary"))
+        found = sorted(category_counts(rows, features.categorical).drop("n").dropna().collect())
         indicators = [
             (name, level)
             for name in features.categorical
@@ -92,9 +86,34 @@ class Encoding:
         raw = {name for name, pair in zip(self.indicator_names, self.indicators) if pair[0] in columns}
         return [name for name in self.names if name not in raw and name not in columns]
 
-    def array(self, rows: DataFrame) -> Column:
-        """All inputs in order, as one array of doubles."""
-        return F.expr(sql.array(f"double({value})" for value in self.inputs(rows).values()))
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Raw rows with all inputs in order as the vector ``features``, which is sparse where that is smaller."""
+        numbers = {
+            f"_number_{place}": f"coalesce({number_sql(rows, name)}, 0)" for place, name in enumerate(self.numeric)
+        }
+        parts, encoded = list(numbers), rows.withColumns(sql.columns(**numbers))
+        if self.indicators:
+            features = dict.fromkeys(feature for feature, _ in self.indicators)
+            levels = sql.array(f"{sql.literal(f'{name}=')} || string({sql.quoted(name)})" for name in features)
+            vocabulary = [f"{feature}={level}" for feature, level in self.indicators]
+            indexer = CountVectorizerModel.from_vocabulary(vocabulary, "_levels", "_indicators")
+            encoded = indexer.transform(encoded.withColumn("_levels", F.array_compact(F.expr(levels))))
+            parts.append("_indicators")
+        return VectorAssembler(inputCols=parts, outputCol="features").transform(encoded).drop("_levels", *parts)
+
+    def folded_inputs(self, rows: DataFrame, width: int) -> list[str]:
+        """The numbers, null where missing, and at most ``width`` indicators per feature, as SQL over raw rows.
+
+        Where a feature has more levels, every ``width``-th of them sets the same indicator.
+        """
+        levels: dict[str, list[str]] = {}
+        for feature, level in self.indicators:
+            levels.setdefault(feature, []).append(sql.literal(level))
+        return [number_sql(rows, name) for name in self.numeric] + [
+            f"coalesce(string({sql.quoted(feature)}) IN ({', '.join(known[first::width])}), false)"
+            for feature, known in levels.items()
+            for first in range(min(width, len(known)))
+        ]
 
     def active_names(self, array: Column) -> Column:
         """The names of the indicators that are set in an input array."""
@@ -102,6 +121,14 @@ class Encoding:
         return F.filter(names, lambda _, place: F.get(array, place + len(self.numeric)) == 1)
 
 
+def in_training_order(names: Iterable[str], features: Features = CUSTOMER_FEATURES) -> list[str]:
+    """Input names as training lays them out: numeric features, indicators by feature and level, then others."""
+    encoding = Encoding.of_inputs(names, features)
+    indicators = sorted(encoding.indicators, key=lambda pair: (features.categorical.index(pair[0]), pair[1]))
+    known = Encoding(tuple(name for name in features.numeric if name in encoding.numeric), tuple(indicators))
+    return known.names + sorted(set(encoding.numeric) - set(features.numeric))
+
+
 def require_numeric(rows: DataFrame, names: Sequence[str]) -> None:
     """Fail before a fit, and by name, if any of the columns isn't numeric."""
     others = [name for name in names if not isinstance(rows.schema[name].dataType, T.NumericType)]

@@ -26,6 +26,8 @@ from tidemark.operators.encoding import Encoding
 CENTRE_DISTANCE = Limits(0.5, 1.0)
 ERROR_RATIO = Limits(1.25, 1.5)
 ERROR_Z_SCORE = Limits(2.0, 3.0)
+# Components need a dense matrix of inputs by inputs, so a feature's levels share this many indicators.
+INDICATORS_PER_FEATURE = 32
 _NEGLIGIBLE_ERROR = 1e-9
 
 
@@ -54,9 +56,10 @@ class Components:
         """Keep the fewest components that explain ``variance_share`` of the variance."""
         if len(rows.take(2)) < 2:
             raise InputError("Principal components need at least two complete training rows")
-        vectors = rows.select(array_to_vector(encoding.array(rows)).alias("inputs"))
+        inputs = [f"coalesce(double({value}), 0)" for value in encoding.folded_inputs(rows, INDICATORS_PER_FEATURE)]
+        vectors = rows.select(array_to_vector(F.expr(sql.array(inputs))).alias("inputs"))
         scaler = StandardScaler(withMean=True, inputCol="inputs", outputCol="scaled").fit(vectors)
-        fitted = PCA(k=len(encoding.names), inputCol="scaled").fit(scaler.transform(vectors))
+        fitted = PCA(k=len(inputs), inputCol="scaled").fit(scaler.transform(vectors))
         std, shares = scaler.std.toArray(), fitted.explainedVariance.toArray()
         axes = fitted.pc.toArray() * np.divide(1, std, out=np.zeros_like(std), where=std > 0)[:, None]
         kept = int(np.searchsorted(np.cumsum(shares), variance_share)) + 1
@@ -66,10 +69,10 @@ class Components:
 
     def inputs(self, rows: DataFrame) -> list[str]:
         """The model inputs, with the training mean for a missing number so that it shifts nothing."""
-        inputs = self.encoding.inputs(rows, keep_nulls=True)
-        for name, mean in zip(self.encoding.numeric, self.centre.tolist()):
-            inputs[name] = f"coalesce({inputs[name]}, {sql.literal(mean)})"
-        return list(inputs.values())
+        inputs = self.encoding.folded_inputs(rows, INDICATORS_PER_FEATURE)
+        for place, mean in enumerate(self.centre[: len(self.encoding.numeric)].tolist()):
+            inputs[place] = f"coalesce({inputs[place]}, {sql.literal(mean)})"
+        return inputs
 
     def reconstruction_error(self, inputs: Sequence[str]) -> Column:
         return _squared_length(self.to_residuals, self.centre, inputs)

@@ -6,13 +6,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.customers import Features
-from tidemark.functions.documents import constant_array
 from tidemark.operators.quantiles import describe
 from tidemark.operators.reshape import category_counts, feature_moments, per_feature, sorted_numbers, union_all
+from tidemark.runtime import small_table
+
+LISTED_CATEGORIES = 200
 
 
 class NumericStats(NamedTuple):
@@ -47,18 +49,35 @@ PROFILE_COLUMNS = (
 
 @dataclass(frozen=True)
 class Profile:
-    """A loaded profile. It is small enough to become literals in the plans that use it."""
+    """A loaded profile.
+
+    Up to ``LISTED_CATEGORIES`` categories are listed in ``categories`` and can become literals in a
+    plan. More stay in the table ``category_rows`` and are joined; ``categories`` then only names the
+    features. Results are the same either way.
+    """
 
     numeric: Mapping[str, NumericStats]
     categories: Mapping[str, Mapping[str, CategoryStats]]
     n_samples: int = 0
+    category_rows: DataFrame | None = None
 
     @property
     def n_categories(self) -> int:
         return sum(map(len, self.categories.values()))
 
+    @property
+    def is_listed(self) -> bool:
+        return self.category_rows is None and self.n_categories <= LISTED_CATEGORIES
+
+    def category_table(self, spark: SparkSession) -> DataFrame:
+        """``feature, category, n_rows, proportion``."""
+        if self.category_rows is not None:
+            return self.category_rows
+        rows = [(name, level, *stats) for name, found in self.categories.items() for level, stats in found.items()]
+        return small_table(spark, rows, "feature string, category string, n_rows bigint, proportion double")
+
     def numeric_only(self) -> Profile:
-        return replace(self, categories={})
+        return replace(self, categories={}, category_rows=None)
 
     def categorical_only(self) -> Profile:
         return replace(self, numeric={})
@@ -94,14 +113,7 @@ def merge_profile(stored: Profile, new_rows: DataFrame) -> DataFrame:
     if stored.numeric:
         parts.append(_numeric_rows(_pooled_moments(stored, new_rows)))
     if stored.categories:
-        former = [
-            {"feature": feature, "category": category, "n": stats.n_rows}
-            for feature, categories in stored.categories.items()
-            for category, stats in categories.items()
-        ]
-        former_counts = new_rows.sparkSession.range(1, numPartitions=1).select(
-            F.inline(constant_array(former, "struct<feature:string,category:string,n:bigint>"))
-        )
+        former_counts = stored.category_table(new_rows.sparkSession).selectExpr("feature", "category", "n_rows AS n")
         counts = category_counts(new_rows, list(stored.categories)).unionByName(former_counts)
         parts.append(_category_rows(counts.groupBy("feature", "category").agg(F.sum("n").alias("n"))))
     return _assemble(parts, F.lit(stored.n_samples + new_rows.count()))

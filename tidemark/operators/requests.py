@@ -5,7 +5,10 @@ Everything here is row by row, so retries are best dropped afterwards, when rows
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from decimal import ROUND_HALF_UP, Decimal
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +16,8 @@ from pyspark.sql import functions as F
 from tidemark.customers import CATEGORICAL, FEATURE_COLUMNS
 from tidemark.functions import risk, sql
 from tidemark.functions.documents import constant_array, parse_object
-from tidemark.functions.numbers import parse_number_sql
+from tidemark.functions.numbers import parse_number, parse_number_sql
+from tidemark.functions.severity import SEVERITIES
 from tidemark.operators.encoding import Encoding
 from tidemark.operators.trees import TreeModel
 
@@ -36,7 +40,7 @@ DECODED_LEVELS = {
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add ``body``, the values as text, and ``numbers``; both null unless it is a JSON object."""
-    parsed = requests.withColumn("body", parse_object(F.col("body_json"), "map<string,string>"))
+    parsed = requests.withColumn("body", parse_object("body_json", "map<string,string>"))
     return parsed.selectExpr("*", f"transform_values(body, (key, text) -> {parse_number_sql('text')}) AS numbers")
 
 
@@ -71,6 +75,32 @@ def score_requests(requests: DataFrame, model: TreeModel) -> DataFrame:
     )
 
 
+def answer_request(body_json: str | None, model: TreeModel) -> dict[str, Any]:
+    """What :func:`score_requests` gives one request, for a caller who can't wait for a Spark job."""
+    try:
+        body = json.loads(body_json or "", parse_float=str, parse_int=str)
+    except ValueError:
+        body = None
+    if not isinstance(body, dict):
+        return {"status": "REJECTED"}
+    texts = {key: value for key, value in body.items() if isinstance(value, str)}
+    values = {key: parse_number(text) or 0 for key, text in texts.items()}
+    exact = model.probability_of(values | {f"{key}_{text}": 1 for key, text in texts.items() if key in CATEGORICAL})
+    band = sum(exact > limit for limit in risk.RISK_BANDS)
+
+    def reported(value: float) -> float:
+        return float(Decimal(repr(value)).quantize(Decimal(10) ** -risk.REPORTED_DECIMALS, ROUND_HALF_UP))
+
+    return {
+        "status": "SCORED",
+        "churn_label": "Yes" if exact > 0.5 else "No",
+        "churn_probability": reported(exact),
+        "risk_level": SEVERITIES[band],
+        "model_confidence": reported(1 - abs(exact - 0.5)),
+        "recommendation": risk.RECOMMENDATIONS[band],
+    }
+
+
 def align_inputs(requests: DataFrame, input_names: Sequence[str]) -> DataFrame:
     """Pre-encoded requests as arrays in the order of ``input_names``, with what had to be changed."""
     names, keys = constant_array(input_names, "string"), F.map_keys("body")

@@ -9,7 +9,7 @@ from tidemark.functions import risk
 from tidemark.functions.times import utc_date, week_start
 from tidemark.operators.metrics import CONFUSION, METRICS, evaluate
 from tidemark.operators.quantiles import count_where
-from tidemark.operators.windows import position, with_windows
+from tidemark.operators.windows import OrderedGroups, group_min, position, preceding_max, running_sum, with_windows
 from tidemark.runtime import materialize
 
 
@@ -73,6 +73,44 @@ def call_list(log: DataFrame) -> DataFrame:
     )
 
 
+def follow_customers(scores: DataFrame, current: DataFrame) -> DataFrame:
+    """Decide, in the order of ``score_id``, which scores make a customer high risk.
+
+    A score becomes current unless the current one has a later time, and ``turns_high`` if it is high
+    risk and that one wasn't. ``alert_no`` counts the customer's alerts so far. ``current`` is what
+    :func:`current_scores` gave for the earlier scores; its rows are returned too, and scores that
+    come again raise nothing.
+    """
+    rows = scores.unionByName(current.withColumnRenamed("alert_no", "earlier_alerts"), allowMissingColumns=True)
+    high = risk.RISK_BANDS.high
+    turns_high = F.expr(f"""probability > {high}D AND coalesce(score_id > known_id, true)
+        AND (former IS NULL OR scored_at >= former.scored_at AND former.probability <= {high}D)""")
+    followed = (
+        OrderedGroups.of(rows, ["customer_id"], ["score_id"])
+        .add(
+            former=preceding_max(F.struct("scored_at", "score_id", "probability")),
+            known_id=group_min(F.expr("if(earlier_alerts IS NULL, NULL, score_id)")),
+        )
+        .add(alert_no=running_sum(F.coalesce("earlier_alerts", turns_high.cast("bigint"))))
+    )
+    return followed.rows.withColumns({"turns_high": turns_high, "previous_probability": F.col("former.probability")})
+
+
+def current_scores(followed: DataFrame) -> DataFrame:
+    """Each customer's current score, and the number of their latest alert."""
+    latest = F.max(F.struct("scored_at", "score_id", "probability")).alias("latest")
+    customers = followed.groupBy("customer_id").agg(latest, F.max("alert_no").alias("alert_no"))
+    return customers.select("customer_id", "latest.*", "alert_no")
+
+
+def latest_test_scores(log: DataFrame) -> DataFrame:
+    """``model_name, customer_id, probability, label``: each model's latest test score of a customer with an outcome."""
+    usable = log.where(_is_probability() & (F.col("split_name") == "test")).withColumn("label", risk.churn_label())
+    latest = F.max(F.struct("scored_at", "score_id", "probability", "label")).alias("latest")
+    customers = usable.dropna(subset=["customer_id", "label"]).groupBy("model_name", "customer_id").agg(latest)
+    return customers.select("model_name", "customer_id", "latest.probability", "latest.label")
+
+
 def risk_by_tenure(log: DataFrame) -> DataFrame:
     """Live scores condensed to one point per model, tenure and risk band."""
     points = (

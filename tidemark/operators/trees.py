@@ -4,6 +4,7 @@ Written out as ``CASE`` expressions even sixty small trees exceed what the JVM c
 tuned model has hundreds. So inputs are encoded natively and the trees are walked on Arrow batches.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -51,20 +52,24 @@ class TreeModel:
             for node_no, (input_name, node_value) in sorted(tree.items()):
                 yield tree_no, node_no, input_name, node_value
 
-    def info(self) -> dict[str, Any]:
-        """What a person checking a deployment wants to know."""
-        return {
-            "model_type": self.metadata.get("model_type", "boosted_trees"),
-            "n_trees": len(self.trees),
-            "max_depth": max(max(tree) for tree in self.trees).bit_length() - 1,
-            "n_inputs": len(self.input_names),
-            "first_inputs": list(self.input_names[:10]),
-            "metadata": dict(self.metadata),
-        }
+    @property
+    def depth(self) -> int:
+        return max(max(tree) for tree in self.trees).bit_length() - 1
+
+    def probability_of(self, values: Mapping[str, float]) -> float:
+        """The churn probability of one customer, whose other inputs are 0."""
+        log_odds = 0.0
+        for tree in self.trees:
+            node = 1
+            while (name := tree[node][0]) is not None:
+                node = 2 * node + (values.get(name, 0) >= tree[node][1])
+            log_odds += tree[node][1]
+        return 1 / (1 + math.exp(min(-log_odds, 700)))
 
     def probability(self, inputs: Mapping[str, str]) -> Column:
-        """The churn probability, given SQL for each input. A null input is below nothing."""
-        trees, names = list(self.trees), list(self.input_names)
+        """The churn probability, given SQL for each input that the trees test. A null input is below nothing."""
+        trees = list(self.trees)
+        names = sorted({name for tree in trees for name, _ in tree.values()} - {None})
 
         def log_odds(*columns: pa.Array) -> pa.Array:
             values = {name: c.to_numpy(zero_copy_only=False) for name, c in zip(names, columns)}

@@ -1,21 +1,52 @@
-"""Whole CSV files held in a table (``upload_id, file_text``), each with a header of its own.
+"""CSV files that each have a header of their own, from a folder or from a table of ``upload_id, file_text``.
 
 Spark's CSV reader takes one layout for all files and can't number or measure their records, so
-these are split with native string functions. Nothing is shuffled.
+these are split with native string functions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.customers import CUSTOMER_COLUMNS, FEATURE_COLUMNS, NUMERIC
 from tidemark.functions import sql
-from tidemark.functions.delimited import data_records, header_fields, null_if_marker, places_in_header, split_fields
+from tidemark.functions.delimited import (
+    data_records,
+    header_fields,
+    null_if_marker,
+    places_in_header,
+    respelled,
+    split_fields,
+)
 from tidemark.functions.documents import constant_array
 from tidemark.functions.numbers import parse_number_sql
+from tidemark.operators.joins import attach
+
+
+@dataclass(frozen=True)
+class Uploads:
+    """``files`` has ``upload_id, file_name, uploaded_at, header_columns``.
+
+    Their content is either a further column ``file_text``, or ``records`` with ``upload_id, record_no, record``.
+    """
+
+    files: DataFrame
+    records: DataFrame | None = None
+
+    def mapped(self, map_columns: bool) -> Uploads:
+        """Keep each header as ``given_header``, and optionally respell its customer columns."""
+        # A generator keeps a header from being worked out again wherever it is used.
+        files = self.files.withColumn("given_header", F.explode(F.array("header_columns")))
+        given = F.col("given_header")
+        header = F.explode(F.array(respelled(given, CUSTOMER_COLUMNS))) if map_columns else given
+        return replace(self, files=files.withColumn("header_columns", header))
+
+    def without(self, finished: DataFrame) -> Uploads:
+        return replace(self, files=self.files.join(finished.select("upload_id"), "upload_id", "left_anti"))
 
 
 def with_header(uploads: DataFrame) -> DataFrame:
@@ -23,45 +54,59 @@ def with_header(uploads: DataFrame) -> DataFrame:
     return uploads.withColumn("header_columns", header_fields(F.col("file_text")))
 
 
-def _records(uploads: DataFrame, *per_file: Column) -> DataFrame:
+def header_findings() -> dict[str, Column]:
+    """For mapped files: the field that each respelled column was taken from, and the features without a field."""
+    pairs = "filter(arrays_zip(header_columns, given_header), pair -> pair.header_columns != pair.given_header)"
+    return {
+        "renamed_columns": F.expr(f"map_from_entries({pairs})"),
+        "missing_features": F.array_except(constant_array(FEATURE_COLUMNS, "string"), "header_columns"),
+    }
+
+
+def _records(uploads: Uploads, *per_file: Column) -> DataFrame:
     """``upload_id, record_no, fields, n_columns``, plus columns worked out once per file."""
-    files = with_header(uploads).select(
-        "upload_id", "file_text", F.array_size("header_columns").alias("n_columns"), *per_file
-    )
-    return (
-        files.select("*", F.posexplode(data_records(F.col("file_text"))).alias("place", "record"))
-        .withColumns({"record_no": F.col("place").cast("bigint") + 1, "fields": split_fields(F.col("record"))})
-        .drop("file_text", "place", "record")
-    )
+    per_file = (F.array_size("header_columns").alias("n_columns"), *per_file)
+    if uploads.records is None:
+        files = uploads.files.select("upload_id", "file_text", *per_file)
+        records = files.select("*", F.posexplode(data_records(F.col("file_text"))).alias("place", "record"))
+        records = records.withColumn("record_no", F.col("place").cast("bigint") + 1).drop("file_text", "place")
+    else:
+        records = attach(uploads.records, uploads.files.select("upload_id", *per_file), ["upload_id"])
+    return records.withColumn("fields", split_fields(F.col("record"))).drop("record")
 
 
 def _is_too_long() -> Column:
     return F.array_size("fields") > F.col("n_columns")
 
 
-def named_records(uploads: DataFrame, names: Sequence[str] = CUSTOMER_COLUMNS) -> DataFrame:
-    """A row per record with the named columns as text, wherever its file keeps them.
+def picked_records(uploads: Uploads, names: Sequence[str], *per_file: Column) -> DataFrame:
+    """A row per record with the texts of the named columns in ``picked``, wherever its file keeps them.
 
-    A record with more fields than its header is QUARANTINED: it has only its ``fields``.
+    A record with more fields than its header instead has its ``fields`` and a ``reason``.
     """
+    reason = F.format_string("%d fields under a header of %d", F.array_size("fields"), "n_columns")
     picked = F.transform("places", lambda place: null_if_marker(F.get("fields", place)))
-    records = _records(uploads, places_in_header(names).alias("places")).withColumn(
-        "picked", F.when(~_is_too_long(), picked)
+    return (
+        _records(uploads, places_in_header(names).alias("places"), *per_file)
+        .withColumns({"picked": F.when(~_is_too_long(), picked), "reason": F.when(_is_too_long(), reason)})
+        .withColumn("fields", F.when(_is_too_long(), F.col("fields")))
+        .drop("places", "n_columns")
     )
+
+
+def named_records(uploads: Uploads, names: Sequence[str] = CUSTOMER_COLUMNS, *per_file: Column) -> DataFrame:
+    """:func:`picked_records` with a column for each name, and the ``status`` LOADED or QUARANTINED."""
+    records = picked_records(uploads, names, *per_file)
     return records.select(
         "upload_id",
         "record_no",
-        F.when(_is_too_long(), "QUARANTINED").otherwise("LOADED").alias("status"),
+        F.expr("if(reason IS NULL, 'LOADED', 'QUARANTINED') AS status"),
         *sql.aliased(**{name: f"picked[{place}]" for place, name in enumerate(names)}),
-        F.when(_is_too_long(), F.col("fields")).alias("fields"),
-        F.when(
-            _is_too_long(),
-            F.format_string("%d fields under a header of %d", F.array_size("fields"), "n_columns"),
-        ).alias("reason"),
+        *records.drop("upload_id", "record_no", "picked").columns,
     )
 
 
-def customer_records(uploads: DataFrame) -> DataFrame:
+def customer_records(uploads: Uploads) -> DataFrame:
     """:func:`named_records` of the customer columns, with the numeric features as numbers."""
     return named_records(uploads).withColumns(sql.columns(**{name: parse_number_sql(name) for name in NUMERIC}))
 
@@ -107,7 +152,7 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
     padded = F.concat("fields", F.array_repeat(F.lit(""), F.col("n_columns") - F.array_size("fields")))
     value = null_if_marker(F.col("field"))
     observed = (
-        _records(uploads)
+        _records(Uploads(with_header(uploads)))
         .withColumn("fields", F.when(~_is_too_long(), padded))
         .select("upload_id", F.posexplode_outer("fields").alias("place", "field"))
         .groupBy("upload_id", "place")

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions import sql
 from tidemark.operators.monitoring import DEFAULT_OPTIONS, AlertOptions
-from tidemark.runtime import materialize
+from tidemark.runtime import materialize, spread
 
 POSTS_AT_ONCE = 64
 
@@ -66,5 +67,39 @@ def post_alerts(
                 yield batch.append_column("webhook_attempts", attempts).append_column("webhook_error", errors)
 
     outcome = T.StructType.fromDDL("webhook_attempts int, webhook_error string")
-    posted = posts.mapInArrow(deliver, T.StructType([*posts.schema, *outcome]))
+    posted = spread(posts, "alert_id").mapInArrow(deliver, T.StructType([*posts.schema, *outcome]))
     return materialize(posted.drop("body").withColumn("webhook_sent", F.col("webhook_error").isNull()))
+
+
+def replay_posts(posts: DataFrame, replies: DataFrame, options: AlertOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """What :func:`post_alerts` would return if the endpoints answered as ``webhook_replies`` says.
+
+    Of several replies to one attempt the first counts, and without any no connection is made. An
+    answer that takes the whole timeout comes too late, whatever its status.
+    """
+    most_attempts = 1 + max(options.webhook_retries, 0)
+    error = f"""CASE
+        WHEN reply.status_code IS NULL THEN 'no connection'
+        WHEN reply.latency_ms >= {1000 * options.webhook_timeout_seconds} THEN 'timed out'
+        WHEN reply.status_code NOT BETWEEN 200 AND 299
+            THEN concat_ws(': ', 'HTTP status ' || reply.status_code, nullif(reply.reason, '')) END"""
+    outcomes = (
+        replies.where(F.col("attempt_no").between(1, most_attempts))
+        .groupBy("batch_id", "attempt_no")
+        .agg(F.expr("min_by(struct(status_code, reason, latency_ms), reply_id) AS reply"))
+        .withColumn("error", F.expr(error))
+        .groupBy(F.col("batch_id").alias("source_batch_id"))
+        .agg(
+            *sql.aliased(
+                first_success="min(if(error IS NULL, attempt_no, NULL))",
+                last_error=f"max(if(attempt_no = {most_attempts}, error, NULL))",
+            )
+        )
+    )
+    receipt = sql.columns(
+        webhook_attempts=f"coalesce(first_success, {most_attempts})",
+        webhook_error="if(first_success IS NULL, coalesce(last_error, 'no connection'), NULL)",
+        webhook_sent="first_success IS NOT NULL",
+    )
+    answered = posts.join(outcomes, "source_batch_id", "left").withColumns(receipt)
+    return answered.select(*posts.drop("body").columns, *receipt)

@@ -35,6 +35,7 @@ class WindowAggregate:
     function: Callable[[Column | str], Column]
     value: Column | str
     carry_over: Callable[[Column, Column], Column] | None = None
+    last_row: int = Window.currentRow
 
     @property
     def is_running(self) -> bool:
@@ -50,6 +51,11 @@ def running_max(value: Column | str) -> WindowAggregate:
     return WindowAggregate(F.max, value, F.greatest)
 
 
+def preceding_max(value: Column | str) -> WindowAggregate:
+    """The greatest value before the current row; null for a group's first."""
+    return WindowAggregate(F.max, value, F.greatest, last_row=-1)
+
+
 def position() -> WindowAggregate:
     """The row's number in its group, from 1."""
     return running_sum(F.lit(1))
@@ -178,7 +184,7 @@ class OrderedGroups:
         ordered = self.piece
         rows = self._rows.withColumns(
             {
-                name: how.function(how.value).over(_frame(ordered, how, Window.currentRow))
+                name: how.function(how.value).over(_frame(ordered, how, how.last_row))
                 for name, how in aggregates.items()
             }
         )

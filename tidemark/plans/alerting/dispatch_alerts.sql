@@ -8,7 +8,7 @@ WITH RECURSIVE raised AS MATERIALIZED (
     FROM monitor_batches JOIN batch_files USING (batch_id) WHERE alert_triggered
 ), walk (fingerprint, turn, suppressed, last_micros) AS (
     SELECT DISTINCT fingerprint, 0::BIGINT, false, CASE
-        WHEN regexp_full_match(last_sent, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?[+-]\d\d:\d\d')
+        WHEN regexp_full_match(last_sent, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')
         THEN epoch_us(try_cast(last_sent AS TIMESTAMPTZ)) END
     FROM raised LEFT JOIN alert_state USING (fingerprint)
     UNION ALL

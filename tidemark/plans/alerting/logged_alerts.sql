@@ -14,4 +14,4 @@ SELECT line_id, doc, alert_id, alert_level, try_cast(stamp AS TIMESTAMPTZ) AS em
     )) AS fingerprint
 FROM parsed
 WHERE alert_id IS NOT NULL AND alert_level IS NOT NULL AND emitted_at IS NOT NULL
-    AND regexp_full_match(stamp, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?[+-]\d\d:\d\d')
+    AND regexp_full_match(stamp, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')

@@ -1,7 +1,7 @@
 -- uses: logged_alerts
 WITH saved AS (
     SELECT fingerprint, true AS known, CASE
-        WHEN regexp_full_match(last_sent, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?[+-]\d\d:\d\d')
+        WHEN regexp_full_match(last_sent, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')
         THEN try_cast(last_sent AS TIMESTAMPTZ) END AS saved_at
     FROM alert_state
 ), sends AS (

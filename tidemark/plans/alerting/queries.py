@@ -9,6 +9,7 @@ from tidemark.jobs import history as history_jobs
 from tidemark.jobs import monitoring as jobs
 from tidemark.operators import history
 from tidemark.operators.cooldown import apply_cooldown
+from tidemark.operators.monitoring import RECEIPT_FIELDS
 from tidemark.runtime import work_folder
 from tidemark.sources import reports
 from tidemark.sources.alert_log import logged_alerts
@@ -17,6 +18,8 @@ from tidemark.sources.tables import read_table, table_path
 REPLAY_COOLDOWN_MINUTES = 30
 SHORT_NAMES = {"samples_analyzed": "samples", "high_severity": "high_count", "medium_severity": "medium_count"}
 
+_DECISION = ("overall_status", "alert_triggered", "alert_level", "alert_message", "verdict")
+
 
 def _batch_locations(data_dir: str) -> dict[str, str]:
     return {
@@ -34,8 +37,31 @@ def _dispatch(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
 def monitor_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring run: check each batch, apply its alert policy and store its reports."""
     runs = jobs.monitor_batches(spark, history=work_folder(spark, "history"), **_batch_locations(data_dir))
-    decision = ("overall_status", "alert_triggered", "alert_level", "alert_message", "verdict")
-    return runs.select("batch_id", "run_name", *SHORT_NAMES, *decision).withColumnsRenamed(SHORT_NAMES)
+    return runs.select("batch_id", "run_name", *SHORT_NAMES, *_DECISION).withColumnsRenamed(SHORT_NAMES)
+
+
+def monitor_against_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitoring run against the training rows: the binned index and the distribution test count too."""
+    rows, training, batch_files = (table_path(data_dir, name) for name in ("batch_rows", "subscribers", "batch_files"))
+    runs = jobs.monitor_against_training(spark, rows, training, work_folder(spark, "history"), batch_files)
+    counts = ("samples", "reference_samples", "high_count", "medium_count")
+    flagged = F.sort_array("medium_severity_features").alias("flagged_features")
+    return runs.withColumnsRenamed(SHORT_NAMES).select("batch_id", "run_name", *counts, flagged, *_DECISION)
+
+
+def monitor_and_notify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitor, alert and post to stand-in endpoints, and give each run's reference data and delivery."""
+    runs = jobs.monitor_and_notify(
+        spark,
+        reference=table_path(data_dir, "subscribers"),
+        history=work_folder(spark, "history"),
+        saved_state=table_path(data_dir, "alert_state"),
+        replies=table_path(data_dir, "webhook_replies"),
+        **_batch_locations(data_dir),
+    )
+    options = ("alert_on AS alert_policy", "if(cooldown_minutes < 0, 0, cooldown_minutes) AS alert_cooldown_minutes")
+    outcome = ("reference_name", "reference_samples", "alert_id", "delivery", *RECEIPT_FIELDS)
+    return runs.selectExpr("batch_id", "run_name", "overall_status", *options, *outcome)
 
 
 def dispatch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,8 @@ def chi_square_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's new, vanished and shared categories."""
-    return detector.category_changes(read_table(spark, data_dir, "batch_rows"), load_profile(spark, data_dir))
+    rows, profile = read_table(spark, data_dir, "batch_rows"), load_profile(spark, data_dir)
+    return detector.category_changes(detector.count_categories(rows, profile), profile)
 
 
 def _against_training(spark: SparkSession, data_dir: str) -> NumericComparison:

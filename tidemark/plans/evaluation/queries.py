@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import metrics, score_log
+from tidemark.operators import metrics, model_checks, score_log
 from tidemark.operators.histograms import histogram
 from tidemark.sources.tables import read_table
 
@@ -60,6 +60,11 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_log.compare_models(_log(spark, data_dir), BASELINE_MODEL)
 
 
+def paired_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two models on the test customers that they share: is one really better, or is it chance?"""
+    return model_checks.paired_auc_test(score_log.latest_test_scores(_log(spark, data_dir)))
+
+
 def generalisation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's training and test metrics side by side, to spot overfitting."""
     return metrics.generalisation_gap(_judged(spark, data_dir), ["model_name"])

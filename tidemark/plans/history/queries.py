@@ -67,6 +67,11 @@ def top_drifted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.top_drifted_features(_runs(spark, data_dir), _drift_reports(spark, data_dir))
 
 
+def latest_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four features that each monitor's snapshot shows for its latest run or standalone report."""
+    return history.latest_top_features(_runs(spark, data_dir), _drift_reports(spark, data_dir))
+
+
 def feature_drift_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how often and how strongly each feature drifted across all monitors."""
     return history.weekly_feature_drift(_drift_reports(spark, data_dir))

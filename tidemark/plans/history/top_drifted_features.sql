@@ -1,18 +1,6 @@
--- uses: readable_reports, drift_entries, load_run_history
-WITH reports AS (
-    SELECT folder || '/' || file_name AS detailed_report, max(file_id) AS report_id
-    FROM readable_reports WHERE file_name GLOB 'drift_report_*.json' GROUP BY ALL
-), scored AS (
-    SELECT file_id AS report_id, kind, feature, severity, entry_no, round(
-        10 * CASE upper(coalesce(severity, 'LOW'))
-            WHEN 'HIGH' THEN 3 WHEN 'MEDIUM' THEN 2 WHEN 'LOW' THEN 1 ELSE 0 END
-        + 5 * coalesce(psi, 0)
-        + coalesce(if(kind = 'numeric', abs(z_score), 20 * max_proportion_shift), 0), 6
-    ) AS drift_score
-    FROM drift_entries
-)
+-- uses: linked_reports, scored_entries
 SELECT file_id, kind,
     (row_number() OVER (PARTITION BY file_id, kind ORDER BY drift_score DESC, entry_no))::INT AS rank_no,
     feature, severity, drift_score
-FROM load_run_history JOIN reports USING (detailed_report) JOIN scored USING (report_id)
+FROM linked_reports JOIN scored_entries USING (report_id)
 QUALIFY rank_no <= 4

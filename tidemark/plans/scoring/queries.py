@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.jobs import scoring as jobs
-from tidemark.operators import requests, scoring
+from tidemark.operators import model_checks, requests, scoring
 from tidemark.operators.detector import BATCH
 from tidemark.operators.grading import summarize_batches
 from tidemark.operators.joins import attach
 from tidemark.operators.metrics import evaluate
-from tidemark.operators.preparation import with_label
+from tidemark.operators.preparation import clean_rows, with_label
 from tidemark.plans.drift.queries import graded_batches
-from tidemark.runtime import materialize, work_folder
+from tidemark.runtime import materialize, spread_if_narrow, work_folder
 from tidemark.sources.models import load_model
 from tidemark.sources.tables import read_table, table_path
 
@@ -34,6 +34,13 @@ def score_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", "batch_id", "customer_id", *_PREDICTION, "recommendation")
 
 
+def score_keeping_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every row without filling its gaps: absent columns are 0, but missing numbers stay missing."""
+    batch_files = table_path(data_dir, "batch_files")
+    scored = jobs.score_batches(spark, batch_files=batch_files, keep_nulls=True, **_locations(spark, data_dir))
+    return scored.select("row_id", "batch_id", "n_missing", "churn_probability", "churn_prediction", "risk_level")
+
+
 def score_batches_with_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every row and stamp it with its batch's drift verdict."""
     scored = jobs.score_batches_with_drift(spark, **_monitored_locations(spark, data_dir))
@@ -87,3 +94,15 @@ def drift_impact_on_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("mean_p").alias("mean_probability"),
         *("accuracy", "precision_score", "recall_score", "roc_auc"),
     )
+
+
+def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's scores against those of the training rows, which shows drift before any outcome is known."""
+    model, rows = load_model(spark, data_dir), spread_if_narrow(read_table(spark, data_dir, "batch_rows"))
+    training = scoring.score_rows(clean_rows(read_table(spark, data_dir, "subscribers")), model)
+    return model_checks.prediction_drift(training, scoring.score_rows(rows, model), BATCH)
+
+
+def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed model's kind and size, and the first ten of its inputs."""
+    return jobs.describe_model(spark, data_dir).drop("max_depth", "metadata")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.plans.alerting.queries import SHORT_NAMES
 from tidemark.runtime import work_folder
 from tidemark.sources.tables import table_path
-from tidemark.streaming import alerts, drift, history, requests
+from tidemark.streaming import alerts, customers, drift, history, requests
 
 
 def stream_monitor_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +51,10 @@ def stream_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     output = work_folder(spark, "stream")
     history.start_status_trend(spark, table_path(data_dir, "report_files"), output).awaitTermination()
     return history.daily_runs(spark, output).read(history.DAILY_RUNS)
+
+
+def stream_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each time that a customer turns high risk on the live score stream."""
+    output = work_folder(spark, "stream")
+    customers.start_high_risk_alerts(spark, table_path(data_dir, "score_log"), output).awaitTermination()
+    return customers.high_risk_alerts(spark, output)

@@ -66,11 +66,6 @@ def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.compare_classifiers(spark, *_locations(spark, data_dir))
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate all 243 boosted-tree settings by stratified five-fold cross-validation."""
-    return jobs.tune_boosted_trees(spark, *_locations(spark, data_dir))
-
-
 def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, tune and publish the churn model with its profile, and score all training rows."""
     return jobs.train_churn_model(spark, *_locations(spark, data_dir))

@@ -29,3 +29,11 @@ def monitor_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the drift monitor on each file; one bad file doesn't stop the others."""
     files = table_path(data_dir, "csv_uploads")
     return jobs.monitor_uploads(spark, files, data_dir, work_folder(spark, "history")).drop("file_name", "error")
+
+
+def score_mapped_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the files' records, taking customer columns from headers with other capitals or underscores too."""
+    files = table_path(data_dir, "csv_uploads")
+    scored = jobs.score_uploads(spark, files, data_dir, work_folder(spark, "scores"), map_columns=True)
+    predictions = ("predicted_churn", "churn_probability", "risk_level")
+    return scored.select("upload_id", "record_no", "customer_id", *predictions, "n_renamed", "n_missing")

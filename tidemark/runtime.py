@@ -33,10 +33,6 @@ class Setting:
 ROWS_PER_PIECE = Setting("spark.tidemark.rowsPerPiece", 100_000)
 # A table is measured before it is broadcast, and shuffled instead if it is larger than this.
 BROADCAST_BYTES = Setting("spark.tidemark.broadcastBytes", 64 * 2**20)
-# The buckets of a new keyed table. More of them make an upsert rewrite less.
-TABLE_BUCKETS = Setting("spark.tidemark.tableBuckets", 4)
-# The training rows times candidate splits that one task may hold during a settings search.
-CELLS_PER_TASK = Setting("spark.tidemark.cellsPerTask", 2**26)
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -131,9 +127,9 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.table(columns), declared).coalesce(1)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
+def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Run independent Spark actions side by side, by default all at once, and return their results in order."""
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         pending = [pool.submit(inherit(action)) for action in actions]
         return [result.result() for result in pending]

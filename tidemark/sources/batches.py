@@ -1,27 +1,37 @@
-"""Readers of customer rows: batches, training files and uploads, as Parquet or header CSV."""
+"""Readers of customer rows: batches, training files and uploads, as Parquet or header CSV.
+
+With ``map_columns`` a customer column that a file lacks is taken from one that spells its name
+with other underscores or capitals, such as ``MonthlyCharges``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.customers import CUSTOMER_COLUMNS
 from tidemark.errors import InputError
 from tidemark.functions import sql
-from tidemark.functions.delimited import header_fields, null_if_marker, places_in_header
+from tidemark.functions.delimited import respelled
 from tidemark.functions.documents import constant_array
 from tidemark.functions.numbers import parse_number_sql
-from tidemark.operators.joins import attach
 from tidemark.operators.preparation import require_features
+from tidemark.operators.uploads import Uploads, picked_records, with_header
 from tidemark.runtime import collect_bounded, materialize
 from tidemark.sources import files
+from tidemark.sources.csv_files import identified_by_content, read_csv_files
+from tidemark.sources.sinks import append_new
 from tidemark.sources.tables import SCHEMAS, read_parquet
 
 MAX_CSV_COLUMNS = 10_000
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Batches:
@@ -48,71 +58,51 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr(*map(declared, T.StructType.fromDDL(SCHEMAS[table])))
 
 
-def _file_id() -> Column:
-    return F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 1).alias("_file_id")
-
-
-def _inspect_csv_files(reader: DataFrameReader, location: str) -> DataFrame:
-    """Each file's name, time and header, and whether any of its lines ends inside quotes."""
-    lines = reader.text(location).where("value != ''")
-    return (
-        lines.select(_file_id(), "_metadata", "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("_file_id", "_metadata.file_name", F.col("_metadata.file_modification_time").alias("_written_at"))
-        .agg(
-            *sql.aliased(
-                first_line="min_by(value, line) FILTER (WHERE _metadata.file_block_start = 0)",
-                breaks_lines="""bool_or((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1)""",
-            )
-        )
-        .withColumn("header_columns", header_fields(F.col("first_line")))
-    )
-
-
-def _by_position(layout: Sequence[Row]) -> T.StructType:
-    """A text field per position. Spark warns of other headers, so it gets the commonest name there."""
-    commonest = {place: name for place, name, _ in sorted(layout, key=lambda row: row["count"])}
-    names = [commonest[place] for place in range(len(commonest))]
-    if len({name.lower() for name in names}) < len(names):
-        names = [f"field_{place}" for place in range(len(names))]
-    return T.StructType([T.StructField(name, T.StringType()) for name in names])
-
-
-def read_csv_files(spark: SparkSession, location: str) -> Batches:
+def _read_csv_rows(spark: SparkSession, location: str, map_columns: bool, quarantine: str | None) -> Batches:
     """Each header CSV file as one batch of text columns; the files' headers may differ.
 
-    Fields are read by position and matched to names through each file's own header, so no type
-    is guessed. A large file is read by many tasks, unless there are quoted line breaks. A
-    ``row_id`` or ``batch_id`` column in the files takes the place of the generated one.
+    Fields are matched to names through each file's own header, so no type is guessed. An empty file
+    is a batch that lacks every column. A ``row_id`` or ``batch_id`` column in the files takes the
+    place of the generated one.
     """
-    only_csv = {"pathGlobFilter": "*.csv"}
-    headers = materialize(_inspect_csv_files(spark.read.options(**only_csv), location))
-    layout = headers.select(F.posexplode("header_columns")).groupBy("pos", "col").count()
-    found = collect_bounded(layout, MAX_CSV_COLUMNS, f"The list of columns at {location}")
-    if not found:
-        raise InputError(f"The CSV input at {location} is empty")
-    names = list(dict.fromkeys(name for _, name, _ in sorted(found) if name))
-    breaks_lines = not headers.where("breaks_lines").isEmpty()
-    records = spark.read.csv(location, _by_position(found), header=True, escape='"', multiLine=breaks_lines, **only_csv)
-
-    placed = attach(
-        records.select(_file_id(), F.monotonically_increasing_id().alias("_row"), F.array("*").alias("_fields")),
-        headers.select("_file_id", "_written_at", places_in_header(names).alias("_places")),
-        ["_file_id"],
-    )
-    columns = {"row_id": F.col("_row"), "batch_id": F.col("_file_id")}
+    uploads = read_csv_files(spark, location).mapped(map_columns)
+    layout = uploads.files.select(F.posexplode("header_columns")).groupBy("col").agg(F.min("pos").alias("pos"))
+    found = collect_bounded(layout.select("pos", "col"), MAX_CSV_COLUMNS, f"The list of columns at {location}")
+    names = [name for _, name in sorted(found) if name]
+    records = picked_records(uploads, names, F.col("file_name"), F.col("uploaded_at").alias("_written_at"))
+    _set_aside(records.dropna(subset="reason"), location, quarantine)
+
+    columns = {"row_id": F.col("row_id"), "batch_id": F.col("upload_id"), "_written_at": F.col("_written_at")}
     for place, name in enumerate(names):
-        text = null_if_marker(F.expr(f"get(_fields, _places[{place}])"))
+        text = F.col("picked")[place]
         columns[name] = F.coalesce(text.try_cast("bigint"), columns[name]) if name in columns else text
-    rows = placed.select(*(value.alias(name) for name, value in columns.items()), "_written_at")
-    if "batch_id" in names:
-        return _as_batches(rows)
-    described = headers.selectExpr(
-        "_file_id AS batch_id",
+    rows = records.where("reason IS NULL").select(*columns.values()).toDF(*_unambiguous(list(columns)))
+    described = uploads.files.selectExpr(
+        "upload_id AS batch_id",
         "substring_index(file_name, '.', 1) AS batch_name",
-        "_written_at AS arrived_at",
+        "uploaded_at AS arrived_at",
         "header_columns",
     )
-    return Batches(rows.drop("_written_at"), conform(described, "batch_files"))
+    described = conform(described, "batch_files")
+    if "batch_id" in names:
+        described = _as_batches(rows).files.union(described.where(F.size("header_columns") == 0))
+    return Batches(rows.drop("_written_at"), described)
+
+
+def _unambiguous(names: list[str]) -> list[str]:
+    """Spark can't tell ``Tenure`` from ``tenure``, so such names get their place added unless they are lower case."""
+    uses = Counter(map(str.lower, names))
+    return [name if name.islower() or uses[name.lower()] == 1 else f"{name}_{at}" for at, name in enumerate(names)]
+
+
+def _set_aside(overlong: DataFrame, location: str, quarantine: str | None) -> None:
+    """Store the records that have more fields than their header, or fail if there is no place for them."""
+    overlong = materialize(overlong.select("upload_id", "file_name", "record_no", "fields", "reason"))
+    if count := overlong.count():
+        if quarantine is None:
+            raise InputError(f"{count:,} records at {location} have more fields than their header")
+        append_new(overlong, quarantine, "quarantined_records", ["upload_id", "record_no", "fields"])
+        log.warning("%d overlong records at %s are left out; see %s/quarantined_records", count, location, quarantine)
 
 
 def _as_batches(dated_rows: DataFrame) -> Batches:
@@ -124,39 +114,55 @@ def _as_batches(dated_rows: DataFrame) -> Batches:
     return Batches(rows, conform(described, "batch_files"))
 
 
-def _read_parquet_rows(spark: SparkSession, location: str) -> Batches:
+def _read_parquet_rows(spark: SparkSession, location: str, map_columns: bool) -> Batches:
     """Parquet rows of any schema. Without a ``batch_id`` column they are one batch."""
     rows = spark.read.parquet(location).selectExpr("*", "_metadata.file_modification_time AS _written_at")
+    if map_columns:
+        rows = rows.toDF(*spark.range(1).select(respelled(F.lit(rows.columns), CUSTOMER_COLUMNS)).first()[0])
     if "batch_id" not in rows.columns:
         rows = rows.withColumn("batch_id", F.shiftrightunsigned(F.xxhash64(F.lit(location)), 1))
     return _as_batches(rows)
 
 
-def read_batches(spark: SparkSession, location: str, files_location: str | None = None) -> Batches:
-    """Batches from header CSV or Parquet, described by a ``batch_files`` table if there is one."""
-    _require(spark, location)
-    batches = (read_csv_files if files.holds(spark, location, "csv") else _read_parquet_rows)(spark, location)
-    return Batches(batches.rows, read_parquet(spark, files_location, "batch_files")) if files_location else batches
-
+def read_batches(
+    spark: SparkSession,
+    location: str,
+    files_location: str | None = None,
+    map_columns: bool = False,
+    quarantine: str | None = None,
+) -> Batches:
+    """Batches from header CSV or Parquet, described by a ``batch_files`` table if there is one.
 
-def read_training_rows(spark: SparkSession, location: str) -> DataFrame:
+    Overlong CSV records go to ``quarantined_records`` in the folder ``quarantine``.
+    """
+    _require(spark, location)
+    if files.holds(spark, location, "csv"):
+        batches = _read_csv_rows(spark, location, map_columns, quarantine)
+    else:
+        batches = _read_parquet_rows(spark, location, map_columns)
+    if not files_location:
+        return batches
+    described = read_parquet(spark, files_location, "batch_files")
+    if map_columns:
+        described = described.withColumn("header_columns", respelled(F.col("header_columns"), CUSTOMER_COLUMNS))
+    return Batches(batches.rows, described)
+
+
+def read_training_rows(
+    spark: SparkSession, location: str, map_columns: bool = False, quarantine: str | None = None
+) -> DataFrame:
     """The labelled training file, Parquet or header CSV, with the schema of ``subscribers``."""
     _require(spark, location)
-    if not files.holds(spark, location, "csv"):
+    if not map_columns and not files.holds(spark, location, "csv"):
         return read_parquet(spark, location, "subscribers")
-    rows = read_csv_files(spark, location).rows
+    rows = read_batches(spark, location, None, map_columns, quarantine).rows
     require_features(rows)
     return conform(rows, "subscribers")
 
 
-def read_uploads(spark: SparkSession, location: str) -> DataFrame:
-    """A ``csv_uploads`` table, or a folder of CSV files in that layout."""
+def read_uploads(spark: SparkSession, location: str, map_columns: bool = False) -> Uploads:
+    """A ``csv_uploads`` table, or a folder of CSV files, in which a replaced file is a new upload."""
     _require(spark, location)
-    if not files.holds(spark, location, "csv"):
-        return read_parquet(spark, location, "csv_uploads")
-    return files.read_whole_files(spark.read, location, "*.csv").select(
-        F.col("file_id").alias("upload_id"),
-        "file_name",
-        F.col("modified_at").alias("uploaded_at"),
-        "file_text",
-    )
+    if files.holds(spark, location, "csv"):
+        return identified_by_content(read_csv_files(spark, location)).mapped(map_columns)
+    return Uploads(with_header(read_parquet(spark, location, "csv_uploads"))).mapped(map_columns)

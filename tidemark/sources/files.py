@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from contextlib import closing
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,19 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
-def first_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name of one file or folder that the path or glob pattern matches."""
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """The files and folders that a path or glob pattern matches."""
     file_system, path = _resolve(spark, pattern)
-    found = file_system.globStatus(path)
-    return found[0].getPath().getName() if found else None
+    return len(file_system.globStatus(path) or ())
+
+
+def modified_at(spark: SparkSession, location: str) -> datetime:
+    file_system, path = _resolve(spark, location)
+    return datetime.fromtimestamp(file_system.getFileStatus(path).getModificationTime() / 1000, timezone.utc)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    return first_match(spark, location) is not None
+    return count_matches(spark, location) > 0
 
 
 def set_flag(spark: SparkSession, location: str, raised: bool) -> None:

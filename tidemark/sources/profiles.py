@@ -14,16 +14,16 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.customers import CATEGORICAL
 from tidemark.errors import ProfileNotFoundError
 from tidemark.functions.times import format_utc_time
-from tidemark.operators.profile import CategoryStats, NumericStats, Profile
-from tidemark.runtime import collect_bounded, run_together
+from tidemark.operators.profile import LISTED_CATEGORIES, CategoryStats, NumericStats, Profile
+from tidemark.runtime import materialize, run_together
 from tidemark.sources import files
 from tidemark.sources.sinks import write_result
 from tidemark.sources.tables import read_table, table_path
 
 PROFILE = "profile"
-MAX_PROFILE_ROWS = 5000
 ENTRIES_PER_DOCUMENT = 100_000
 
 _NUMERIC_KEYS = [field.removesuffix("_value") for field in NumericStats._fields]
@@ -74,10 +74,9 @@ def save_profile(table: DataFrame, folder: str) -> None:
 
 
 def load_profile(spark: SparkSession, location: str) -> Profile:
-    """Load the profile in a folder, or in the JSON file that the location names.
+    """Load the profile in a folder, or in the JSON file that the location names. It may have any size.
 
-    A profile with more than ``MAX_PROFILE_ROWS`` categories is refused; such features are
-    compared with their reference rows instead, see :mod:`tidemark.operators.comparison`.
+    Where no metadata gives the number of training rows, the counts of the first categorical feature do.
     """
     document = location if location.endswith(".json") else f"{location}/{PROFILE}"
     if files.exists(spark, document):
@@ -87,25 +86,32 @@ def load_profile(spark: SparkSession, location: str) -> Profile:
     else:
         raise ProfileNotFoundError(f"There is no training profile at {location}")
 
-    def fetch(table: DataFrame):
-        return lambda: collect_bounded(table, MAX_PROFILE_ROWS, f"The profile at {location}")
-
-    numeric, categorical, *metadata = run_together(spark, *map(fetch, tables))
-    categories: dict[str, dict[str, CategoryStats]] = {}
-    for feature, category, *stats in sorted(categorical, key=lambda row: row[:2]):
-        categories.setdefault(feature, {})[category] = CategoryStats(*stats)
-    if not numeric and not categories:
+    one_row_per_feature, category_rows, *metadata = tables
+    few = [one_row_per_feature, category_rows.limit(LISTED_CATEGORIES + 1), *(rows.limit(1) for rows in metadata)]
+    numeric, listed, *stated = run_together(spark, *(rows.collect for rows in few))
+    if not numeric and not listed:
         raise ProfileNotFoundError(f"The training profile at {location} is empty or unreadable")
-    sizes = [sum(stats.n_rows or 0 for stats in found.values()) for found in categories.values()]
-    sizes += [n_samples for rows in metadata for (n_samples,) in rows if n_samples]
-    return Profile({row[0]: NumericStats(*row[1:]) for row in numeric}, categories, max(sizes, default=0))
+    categories: dict[str, dict[str, CategoryStats]] = {}
+    if len(listed) <= LISTED_CATEGORIES:
+        for feature, category, *stats in sorted(listed, key=lambda row: row[:2]):
+            categories.setdefault(feature, {})[category] = CategoryStats(*stats)
+        sizes = {name: sum(stats.n_rows or 0 for stats in found.values()) for name, found in categories.items()}
+        category_rows = None
+    else:
+        category_rows = materialize(category_rows)
+        sizes = dict(sorted(category_rows.groupBy("feature").agg(F.sum("n_rows")).collect()))
+        categories = {name: {} for name in sizes}
+    known = [*(row.n_samples for (row,) in stated), *(sizes.get(name) for name in (*CATEGORICAL, *sizes))]
+    n_samples = next(filter(None, known), 0)
+    return Profile({row[0]: NumericStats(*row[1:]) for row in numeric}, categories, n_samples, category_rows)
 
 
 def _document_tables(documents: DataFrame) -> list[DataFrame]:
     numeric = documents.select(F.explode("numeric_features")).select("key", "value.*")
+    paired = "map_zip_with(coalesce(entry.value_counts, map()), entry.proportions, (c, n, p) -> struct(n AS n, p AS p))"
     categorical = (
         documents.select(F.explode("categorical_features").alias("feature", "entry"))
-        .select("*", F.explode("entry.proportions").alias("category", "proportion"))
-        .select("feature", "category", F.try_element_at("entry.value_counts", "category"), "proportion")
+        .selectExpr("feature", f"explode({paired})")
+        .selectExpr("feature", "key AS category", "value.n AS n_rows", "value.p AS proportion")
     )
-    return [numeric, categorical, documents.select("metadata.n_samples")]
+    return [numeric, categorical.dropna(subset="proportion"), documents.select("metadata.n_samples")]

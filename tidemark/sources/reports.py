@@ -44,7 +44,8 @@ _ENTRY = """struct<
     train_mean: double, z_score: double, ks_statistic: double, ks_p_value: double,
     ks_included_in_overall: boolean,
     max_proportion_shift: double, chi2_statistic: double, chi2_p_value: double,
-    new_categories: array<string>, n_new_categories: bigint, missing_categories: array<string>>"""
+    new_categories: array<string>, n_new_categories: bigint,
+    missing_categories: array<string>, n_missing_categories: bigint>"""
 DRIFT_SCHEMA = f"""struct<
     timestamp: string,
     overall_status: string,
@@ -70,7 +71,7 @@ def _is_named(prefix: str) -> Column:
 def _opened(report_files: DataFrame, prefix: str, schema: str) -> DataFrame:
     """The files of one kind with their ``report`` and ``reported_at``, null if unreadable."""
     named = report_files.where(_is_named(prefix))
-    parsed = named.withColumn("report", parse_object(F.col("file_text"), schema))
+    parsed = named.withColumn("report", parse_object("file_text", schema))
     return parsed.withColumn("reported_at", parse_local_time(F.col("report.timestamp")))
 
 

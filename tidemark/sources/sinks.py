@@ -7,27 +7,28 @@ one writer at a time.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.runtime import TABLE_BUCKETS, materialize
+from tidemark.functions.sql import quoted
 from tidemark.sources import files
 
 Schema = T.StructType | str
 
-_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+FORMAT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
 }
+# Nulls are written as nothing and empty texts in quotes. Naming another text as null keeps them apart.
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": "true", "nullValue": "\uffff"}
 
 
 def write_result(
@@ -38,19 +39,23 @@ def write_result(
         writer = rows.hint("rebalance", divide_by).write.partitionBy(divide_by)
     else:
         writer = rows.write
-    options = {**_OPTIONS, **(_CSV_OPTIONS if file_format == "csv" else {})}
+    options = {**FORMAT_OPTIONS, **(_CSV_OPTIONS if file_format == "csv" else {})}
     writer.options(**options).save(f"{folder}/{name}", file_format, "overwrite")
 
 
 def read_result(
-    spark: SparkSession, folder: str, name: str, schema: Schema, file_format: str = "parquet"
+    spark: SparkSession, folder: str, name: str, schema: Schema, file_format: str = "parquet", part: str = ""
 ) -> DataFrame:
-    """A written table with the given columns; without rows if it was never written."""
+    """A written table with the given columns; without rows if it was never written.
+
+    ``part`` is a glob pattern for the partitions to read, and no others are even listed.
+    """
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if not files.exists(spark, f"{folder}/{name}"):
+    table = f"{folder}/{name}"
+    if not files.exists(spark, f"{table}/{part}"):
         return empty_table(spark, schema)
-    reader = spark.read.schema(schema).options(**_OPTIONS)
-    return reader.load(f"{folder}/{name}", file_format).select(*schema.names)
+    options = {**FORMAT_OPTIONS, **(_CSV_READ_OPTIONS if file_format == "csv" else {}), "basePath": table}
+    return spark.read.load(f"{table}/{part}", file_format, schema, **options).select(*map(quoted, schema.names))
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -73,77 +78,4 @@ def append_new(
     """Append the rows whose keys ``folder/name`` doesn't hold yet."""
     stored = read_result(rows.sparkSession, folder, name, rows.select(*keys).schema, file_format)
     fresh = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
-    fresh.write.options(**_OPTIONS).save(f"{folder}/{name}", file_format, "append")
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table whose rows are replaced by key.
-
-    It is divided by a hash of the key, and an upsert rewrites only the buckets it touches. The
-    new content of those buckets is first written to a journal beside the table and flagged as
-    pending. A run that stops while swapping buckets is therefore completed by the next one.
-    """
-
-    spark: SparkSession
-    folder: str
-    name: str
-    keys: Sequence[str]
-    file_format: str = "parquet"
-
-    @property
-    def path(self) -> str:
-        return f"{self.folder}/{self.name}"
-
-    def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
-
-    def read(self, schema: Schema) -> DataFrame:
-        """The stored rows, after completing an interrupted upsert; so this is for the writer's side."""
-        self._apply_journal()
-        return read_result(self.spark, self.folder, self.name, schema, self.file_format)
-
-    def upsert(self, rows: DataFrame, newest_by: Sequence[str] = ()) -> None:
-        """Store the rows in place of all stored rows with the same keys.
-
-        With ``newest_by`` each key instead keeps its one greatest row by those columns, stored
-        or new, which makes the result independent of the order of the upserts.
-        """
-        self._apply_journal()
-        # The partition column's name records the number of buckets that the table was made with.
-        stored = files.first_match(self.spark, f"{self.path}/bucket_of_*")
-        buckets = int(re.findall(r"\d+", stored)[0]) if stored else TABLE_BUCKETS.get(self.spark)
-        bucket = f"bucket_of_{buckets}"
-        rows = rows.withColumn(bucket, F.pmod(F.hash(*self.keys), buckets))
-        if not stored:
-            self._write(self._newest(rows, newest_by), bucket, "append")
-            return
-
-        rows = materialize(rows)
-        touched = [row[0] for row in rows.select(bucket).distinct().collect()]
-        if not touched:
-            return
-        kept = self.read(rows.schema).where(F.col(bucket).isin(touched))
-        if not newest_by:
-            kept = kept.join(rows.select(*self.keys).distinct(), list(self.keys), "left_anti")
-        merged = self._newest(rows.unionByName(kept), newest_by)
-        write_result(merged, self.folder, f"{self.name}.journal")
-        files.set_flag(self.spark, f"{self.path}.pending", True)
-        self._apply_journal()
-
-    def _newest(self, rows: DataFrame, newest_by: Sequence[str]) -> DataFrame:
-        if not newest_by:
-            return rows
-        newest = F.max_by(F.struct(*rows.columns), F.struct(*newest_by))
-        return rows.groupBy(*self.keys).agg(newest.alias("_row")).select("_row.*")
-
-    def _write(self, rows: DataFrame, bucket: str, mode: str) -> None:
-        writer = rows.hint("rebalance", bucket).write.partitionBy(bucket)
-        writer = writer.options(partitionOverwriteMode="dynamic", **_OPTIONS)
-        writer.save(self.path, self.file_format, mode)
-
-    def _apply_journal(self) -> None:
-        if files.is_raised(self.spark, f"{self.path}.pending"):
-            rows = self.spark.read.parquet(f"{self.path}.journal")
-            self._write(rows, rows.columns[-1], "overwrite")
-            files.set_flag(self.spark, f"{self.path}.pending", False)
+    fresh.write.options(**FORMAT_OPTIONS).save(f"{folder}/{name}", file_format, "append")

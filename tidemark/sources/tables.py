@@ -33,6 +33,8 @@ SCHEMAS = {
         q25 double, q50 double, q75 double""",
     "profile_categories": "feature string, category string, n_rows bigint, proportion double",
     "model_nodes": "tree_no bigint, node_no bigint, input_name string, node_value double",
+    "webhook_replies": """
+        reply_id bigint, batch_id bigint, attempt_no int, status_code int, reason string, latency_ms int""",
 }
 
 

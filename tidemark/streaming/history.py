@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.history import status_counts
 from tidemark.sources import files, reports
-from tidemark.sources.sinks import KeyedTable
+from tidemark.sources.keyed import KeyedTable
 from tidemark.sources.tables import stream_parquet
 from tidemark.streaming.runner import CATCH_UP, Pace, start
 
@@ -18,7 +18,7 @@ DAILY_RUNS = """
 
 
 def daily_runs(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, output, "daily_runs", ["run_day"])
+    return KeyedTable(spark, output, "daily_runs", ["run_day"], "run_day")
 
 
 def start_status_trend(
