@@ -33,7 +33,7 @@ DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, tokenizer: LibraryTokenizer, end_id: int, text_bytes_per_file: int = 1 << 30
+    documents: DataFrame, folder: str, tokenizer: LibraryTokenizer, end_id: int, text_bytes_per_file: int = 1 << 28
 ) -> DataFrame:
     """Encode every whole ``text``, end it with ``end_id``, store it, and return the manifest.
 

@@ -12,6 +12,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -20,8 +21,8 @@ from tidemark.llm.arrays import binaries, bytes_of, join_lists, lists, slices, s
 Encoder = Callable[[pa.Array], pa.LargeListArray]
 
 # The text that is encoded at once, and the words and ids that a task remembers.
-SLICE_BYTES = 8 << 20
-MEMORY_BYTES = 48 << 20
+SLICE_BYTES = 4 << 20
+MEMORY_BYTES = 32 << 20
 
 # Every kind of place at which `cut_into_words` cuts.
 _PROBE = "It's  1234 km, isn't it?\n\n  Yes!!\nÉté; x=a*b (c#)\t d.\r\nA-z_y \n \n我们 ́e \"q\": a.b/c\n"
@@ -67,26 +68,36 @@ def cut_into_words(texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
 
 
 class WordMemory:
-    """An encoder that hands only unknown words to another one. It starts afresh when it is full."""
+    """An encoder that hands only unknown words to another one. When full it keeps its more useful half."""
 
     def __init__(self, encode: Encoder) -> None:
         self._encode = encode
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._words = pa.chunked_array([], pa.large_binary())
+        self._ids = pa.chunked_array([], pa.large_list(pa.uint32()))
+        self._uses = np.zeros(0, np.int32)
 
     def __call__(self, texts: pa.Array) -> pa.LargeListArray:
         if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._forget()
+            kept = np.zeros(len(self._uses), bool)
+            kept[np.argsort(-self._uses, kind="stable")[: len(kept) // 2]] = True
+            self._words, self._ids, self._uses = self._words.filter(kept), self._ids.filter(kept), self._uses[kept]
         words, starts = cut_into_words(texts)
-        known = len(self._words)
-        # A dictionary lists values in the order of their first appearance, so the new words come last.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode(self._words.slice(known).cast(pa.large_string()))])
-        return join_lists(self._ids.take(numbered.indices.slice(known)), starts)
+        numbered = words.dictionary_encode()
+        # The remembered words are looked up among the far fewer present ones, whose hash table stays small.
+        places = pc.index_in(self._words, numbered.dictionary)
+        is_present, known = places.is_valid(), places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(numbered.dictionary)), known)
+        new_words = numbered.dictionary.take(unknown)
+        new_ids = self._encode(new_words.cast(pa.large_string()))
+        ids = pa.concat_arrays([*self._ids.filter(is_present).chunks, new_ids])
+        rows = np.empty(len(ids), np.int32)
+        rows[np.append(known, unknown)] = np.arange(len(ids))
+
+        self._uses = np.append(self._uses + is_present.to_numpy(), np.zeros(len(unknown), np.int32))
+        self._words = pa.chunked_array([*self._words.chunks, new_words])
+        self._ids = pa.chunked_array([*self._ids.chunks, new_ids])
+        pa.default_memory_pool().release_unused()
+        return join_lists(ids.take(rows[numbered.indices.to_numpy()]), starts)
 
 
 def as_bytes(ids: pa.LargeListArray) -> pa.BinaryArray:
