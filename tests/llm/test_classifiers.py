@@ -29,8 +29,9 @@ def alphabet() -> Alphabet:
 
 def test_statistics_of_a_known_text(alphabet):
     empty, found = quality.measure(pa.array(["", "Ab ab ab 12.\nAb ab ab 12.\n$"]), alphabet)
-    expected = [math.log(9), 1 / 3, math.log(3), math.log1p(8 / 3), 2 / 12, 4 / 27, 2 / 27, 1 / 27, 5 / 8, 2 / 6, 1 / 3]
-    assert found == pytest.approx(expected) and empty.tolist() == [0, 1, *[0] * 9]
+    sizes, characters = [math.log(9), 1 / 3, math.log(3), math.log1p(8 / 3)], [2 / 12, 4 / 27, 2 / 27, 1 / 27]
+    assert found == pytest.approx([*sizes, *characters, 5 / 8, 4 / 8, 2 / 6, 1 / 3])
+    assert empty.tolist() == [0, 1, *[0] * 10]
 
 
 def test_isotonic_fit_equals_the_minimax_formula():

@@ -31,6 +31,7 @@ STATISTICS = (
     "punctuation_share",
     "symbol_share",
     "top_word_share",
+    "doubled_word_share",
     "repeated_phrase_share",
     "repeated_line_share",
 )
@@ -50,6 +51,8 @@ def measure(texts: pa.Array, alphabet: text.Alphabet) -> np.ndarray:
     vocabulary, uses = text.counted(words)
     top_uses = np.zeros(len(texts), np.int64)
     np.maximum.at(top_uses, vocabulary.owners, uses - 1)
+    owners = words.owners
+    doubled = owners[1:][(words.values[1:] == words.values[:-1]) & (owners[1:] == owners[:-1])]
 
     def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return part / np.maximum(whole, 1)
@@ -66,6 +69,7 @@ def measure(texts: pa.Array, alphabet: text.Alphabet) -> np.ndarray:
             share(kinds[text.CAPITAL], kinds[text.CAPITAL] + kinds[text.LETTER]),
             *(share(kinds[kind], characters.sizes - 1) for kind in (text.DIGIT, text.PUNCTUATION, text.SYMBOL)),
             share(top_uses, words.sizes),
+            share(np.bincount(doubled, minlength=len(texts)), words.sizes),
             repeated(phrases),
             repeated(lines),
         ]
@@ -193,7 +197,7 @@ def _normal_equations(training: DataFrame, features: FourierFeatures, folds: int
 
     sums = collect_sums(training.mapInArrow(lambda batches: summed(products(batches)), VECTOR_SUMS), folds, "Folds")
     size = len(features.phases) + 1
-    return np.array([sums.get(str(fold), np.zeros(size * (size + 1))) for fold in range(folds)]).reshape(folds, size, -1)
+    return np.array([sums.get(str(fold), np.zeros(size * (size + 1))).reshape(size, -1) for fold in range(folds)])
 
 
 def _solve(equations: np.ndarray, penalty: float) -> np.ndarray:
