@@ -38,7 +38,11 @@ def test_isotonic_fit_equals_the_minimax_formula():
     draw = np.random.default_rng(0)
     values, weights = draw.random(25), draw.integers(1, 9, 25)
     expected = [
-        max(min(np.average(values[low:high], weights=weights[low:high]) for high in range(at + 1, 26)) for low in range(at + 1))
+        max(
+            min(
+                np.average(values[low:high], weights=weights[low:high]) for high in range(at + 1, 26)
+            ) for low in range(at + 1)
+        )
         for at in range(25)
     ]
     assert quality.isotonic_fit(values, weights) == pytest.approx(expected)
@@ -52,7 +56,9 @@ def test_summed_equations_give_the_ridge_fit_of_all_rows(spark, alphabet):
     model = quality.fit_quality_model(rows, labels, penalty=0.1)
     statistics = quality.measure(pa.array(texts), alphabet)
     features = model.features(statistics)
-    assert model.weights == pytest.approx(np.linalg.solve(features.T @ features + 0.1 * np.eye(385), features.T @ targets))
+    assert model.weights == pytest.approx(
+        np.linalg.solve(features.T @ features + 0.1 * np.eye(385), features.T @ targets)
+    )
     standard = (statistics - model.features.centre) / model.features.scale
     kernel = np.exp(-((standard[:, None] - standard) ** 2).sum(2) / (2 * 3.0**2))
     assert np.abs(features[:, :-1] @ features[:, :-1].T - kernel).mean() < 0.06
@@ -79,7 +85,9 @@ def test_quality_of_held_out_documents_whose_labels_have_no_effect(spark, tmp_pa
     assert pairwise_auc([label for label, _ in held], [row.score for _, row in held]) > 0.98
     assert np.mean([label == row.predicted for label, row in held]) > 0.97
 
-    turned = F.when(F.col("doc_id").isin([row.doc_id for _, row in held]), 1 - F.col("quality")).otherwise(F.col("quality"))
+    turned = F.when(
+        F.col("doc_id").isin([row.doc_id for _, row in held]), 1 - F.col("quality")
+    ).otherwise(F.col("quality"))
     labels.withColumn("quality", turned).write.parquet(f"{tmp_path}/labels.parquet")
     read_table(spark, folder, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
     for row in queries.quality_scores(spark, str(tmp_path)).collect():
@@ -90,7 +98,9 @@ def test_profiles_equal_trigram_vectors_bound_and_added_one_by_one(alphabet):
     texts = ["", "  The cat, THE cat!\nthe ", "12 ?", "a", "Жук und Ähre"]
 
     def vector(letter: str, turns: int) -> np.ndarray:
-        return np.roll(1 - 2 * np.unpackbits(language.letter_vectors(np.array([ord(letter)]), 128)).astype(int), 8 * turns)
+        return np.roll(
+            1 - 2 * np.unpackbits(language.letter_vectors(np.array([ord(letter)]), 128)).astype(int), 8 * turns
+        )
 
     found = language.bundle(*language.trigram_weights(pa.array(texts), alphabet), 128)
     for text, profile in zip(texts, found):
@@ -105,7 +115,11 @@ def test_languages_of_odd_rows(spark):
     known += [(text, "ab") for text, lang in known if lang == "aa"] + [(None, "aa"), ("123", "dd"), ("qqq www", None)]
     model = language.fit_language_model(spark.createDataFrame(known, "text string, lang string"))
     assert model.languages == ("aa", "ab", "bb", "cc")
-    texts = [*ODD_TEXTS, prose(9, 150_000, SYLLABLES["cc"]), *[prose(9, 6, SYLLABLES[lang]) for lang in ("aa", "bb", "bb")]]
+    texts = [
+        *ODD_TEXTS,
+        prose(9, 150_000, SYLLABLES["cc"]),
+        *[prose(9, 6, SYLLABLES[lang]) for lang in ("aa", "bb", "bb")],
+    ]
     rows = with_clutter(documents(spark, texts, [None] * len(texts)), "lang", "lang_pred", "lang_score")
     found = language.identify_languages(rows, model).collect()
     assert [row.lang_pred for row in found[-4:]] == ["cc", "aa", "bb", "bb"]

@@ -26,17 +26,36 @@ def labels_in(spark, texts) -> list[dict[str, float]]:
 def test_names_are_found_at_every_place(spark, tmp_path):
     draw = random.Random(0)
     parts = ["MIT", "mit", "License", "LICENSE", "apache", "general", "Public", "licenses", "é", "MİT", "x"]
-    soups = ["".join(draw.choice(parts) + draw.choice([" ", "\n", "_", "--", "", " "]) for _ in range(n)) for n in range(150)]
-    texts = [*ODD_TEXTS, *soups, "license mit", "public license", "MIT License " * 3000, prose(0, 150_000) + " MIT license"]
+    soups = [
+        "".join(draw.choice(parts) + draw.choice([" ", "\n", "_", "--", "", " "]) for _ in range(n)) for n in range(150)
+    ]
+    texts = [
+        *ODD_TEXTS,
+        *soups,
+        "license mit",
+        "public license",
+        "MIT License " * 3000,
+        prose(0, 150_000) + " MIT license",
+    ]
     rows = with_clutter(documents(spark, texts), "licenses", "n_words", "score", "col")
     rows.write.parquet(f"{tmp_path}/documents.parquet")
     found = by_id(queries.license_findings(spark, str(tmp_path)))
     for doc_id, text in enumerate(texts):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-        places = [(at, label) for label, name in NAMES.items() for at in range(len(words)) if words[at : at + len(name)] == name]
+        places = [
+            (at, label) for label, name in NAMES.items() for at in range(len(words)) if words[
+                at : at + len(name)
+            ] == name
+        ]
         starts, labels = [at for at, _ in places], sorted({label for _, label in places})
         row = found[doc_id]
-        assert row[1:6] == (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert row[1:6] == (
+            len(words),
+            len(places),
+            min(starts, default=None),
+            max(starts, default=None),
+            ",".join(labels),
+        )
         assert (row.labels, row.score) == (row.base_labels, float(bool(places)))
 
 
@@ -72,7 +91,11 @@ def test_rows_stay_as_they_are_and_nothing_is_shuffled(spark):
     rows = with_clutter(documents(spark, ["MIT License", "MIT License", None], [1, 1, None]))
     index = build_license_index(documents(spark, []))
     scanned = scan_licenses(rows, index)
-    assert [(row.doc_id, row.n_words, len(row.licenses)) for row in scanned.collect()] == [(1, 2, 1), (1, 2, 1), (None, 0, 0)]
+    assert [(row.doc_id, row.n_words, len(row.licenses)) for row in scanned.collect()] == [
+        (1, 2, 1),
+        (1, 2, 1),
+        (None, 0, 0),
+    ]
     plan = physical_plan(scanned)
     assert not re.search("Exchange|EvalPython|Arrow|from_json", plan) and plan.count("regexp_extract_all") == 1
     assert scan_licenses(documents(spark, []), index).collect() == []

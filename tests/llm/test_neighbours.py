@@ -30,7 +30,9 @@ def recall(found, vectors: dict[int, list[float]], query_ids) -> float:
 @pytest.mark.parametrize("spread", [1.0, 0.001])
 def test_a_graph_finds_neighbours_among_scattered_and_tightly_clustered_points(spread):
     draw = np.random.default_rng(0)
-    points = (draw.normal(size=(20, 24))[draw.integers(20, size=2600)] + spread * draw.normal(size=(2600, 24))).astype("f4")
+    points = (
+        draw.normal(size=(20, 24))[draw.integers(20, size=2600)] + spread * draw.normal(size=(2600, 24))
+    ).astype("f4")
     graph = Graph.build(points[100:], degree=8, beam=40)
     assert [layer.shape for layer in graph.layers] == [(2500, 16), (312, 8), (39, 8), (4, 8)]
     found = Graph.from_flat(points[100:], graph.flat(), 8).search(points[:100], beam=40)[:, :10]
@@ -50,14 +52,32 @@ def test_a_stored_index_of_several_shards_with_a_dominant_vector(spark, out):
 
 
 def test_odd_vectors_ties_and_few_candidates(spark):
-    usable = {0: [1.0, 0.0], 1: [0.0, 1.0], 2: [0.0, -1.0], 3: [1.0, 0.0], 4: [1e30, 2.0], 5: [1.0], 6: [3.0], 7: [1.0] * 3}
-    unusable = [(10, None), (11, []), (12, [0.0, -0.0]), (13, [1.0, None]), (14, [float("nan"), 1.0]), (None, [1.0, 1.0])]
+    usable = {
+        0: [1.0, 0.0],
+        1: [0.0, 1.0],
+        2: [0.0, -1.0],
+        3: [1.0, 0.0],
+        4: [1e30, 2.0],
+        5: [1.0],
+        6: [3.0],
+        7: [1.0] * 3,
+    }
+    unusable = [
+        (10, None),
+        (11, []),
+        (12, [0.0, -0.0]),
+        (13, [1.0, None]),
+        (14, [float("nan"), 1.0]),
+        (None, [1.0, 1.0]),
+    ]
     listed = [*usable.items(), (1, usable[1]), (15, [float("-inf"), 1.0]), *unusable]
     rows = with_clutter(spark.createDataFrame(listed, VECTORS), "shard", "block", "dimensions", "rank")
     index = materialize(build_index(rows, shard_size=6))
     expected = [(key, rank, other, gap) for key in usable for rank, (gap, other) in enumerate(nearest(usable, key), 1)]
     assert sorted(search_index(index, rows).collect()) == expected
-    assert search_index(index, rows.limit(0)).collect() == search_index(build_index(rows.limit(0)), rows).collect() == []
+    assert search_index(index, rows.limit(0)).collect() == search_index(
+        build_index(rows.limit(0)), rows
+    ).collect() == []
 
 
 def test_the_query_reaches_its_recall(spark):
@@ -66,4 +86,6 @@ def test_the_query_reaches_its_recall(spark):
     found = queries.nearest_neighbours(spark, folder).collect()
     assert len(found) == len(vectors) // 10 and recall(found, vectors, range(0, len(vectors), 100)) >= 0.95
     for row in found:
-        assert row.score == pytest.approx(np.linalg.norm(np.subtract(vectors[row.query_id], vectors[row.vec_id])), rel=1e-14)
+        assert row.score == pytest.approx(
+            np.linalg.norm(np.subtract(vectors[row.query_id], vectors[row.vec_id])), rel=1e-14
+        )

@@ -52,7 +52,9 @@ def test_each_step_takes_the_largest_dot_product():
     expected, number = {}, 0
     while len(expected) < len(needs):
         left = capacity
-        while fitting := [at for at, need in enumerate(needs) if at not in expected and min(np.subtract(left, need)) >= 0]:
+        while fitting := [
+            at for at, need in enumerate(needs) if at not in expected and min(np.subtract(left, need)) >= 0
+        ]:
             products = {at: sum(Fraction(n * r, c * c) for n, r, c in zip(needs[at], left, capacity)) for at in fitting}
             _, _, best = min((-product, needs[at], at) for at, product in products.items())
             expected[best] = (number, capacity[0] - left[0])
@@ -99,8 +101,16 @@ def test_the_result_does_not_depend_on_partitions(spark):
 
 def test_conversations_are_packed_under_a_limit_on_loss(spark, tokenizer):
     # Made-up chat turns.
-    turns = [(1, "user", "a b c"), (1, "assistant", "d e"), (2, "assistant", "f g"), (2, None, None), (None, "user", "h")]
-    examples = conversation_examples(spark.createDataFrame(turns, "conv_id long, role string, text string"), tokenizer, 1)
+    turns = [
+        (1, "user", "a b c"),
+        (1, "assistant", "d e"),
+        (2, "assistant", "f g"),
+        (2, None, None),
+        (None, "user", "h"),
+    ]
+    examples = conversation_examples(
+        spark.createDataFrame(turns, "conv_id long, role string, text string"), tokenizer, 1
+    )
     assert sorted(examples.collect()) == [(1, 7, 3), (2, 4, 3)]
     for loss_limit, count in [(6, 1), (5, 2)]:
         limits = Limits(16, 4, loss_limit)
@@ -109,7 +119,9 @@ def test_conversations_are_packed_under_a_limit_on_loss(spark, tokenizer):
 
 def test_the_query_packs_tightly_with_right_checksums(spark, library_ids):
     folder = data_folder("sf0.001")
-    ids = {row.doc_id: [*library_ids(VOCABULARY, row.text), 1] for row in read_table(spark, folder, "documents").collect()}
+    ids = {
+        row.doc_id: [*library_ids(VOCABULARY, row.text), 1] for row in read_table(spark, folder, "documents").collect()
+    }
     pieces = queries.packed_pieces(spark, folder).collect()
     for row in pieces:
         assert row.ids_crc32 == zlib.crc32(np.array(ids[row.doc_id][row.start : row.start + row.length], "<u4"))

@@ -41,13 +41,24 @@ def crowded() -> list[int]:
     """Fingerprints around a few centres, a third of them copies of one."""
     draw = random.Random(0)
     centres = [0, 2**64 - 1, draw.getrandbits(64)]
-    near = [draw.choice(centres) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randrange(5))) for _ in range(300)]
+    near = [
+        draw.choice(centres) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randrange(5))) for _ in range(300)
+    ]
     return list(map(signed, near + centres[-1:] * 150))
 
 
 def test_fingerprints_are_the_weighted_majorities(spark):
-    texts = [*ODD_TEXTS, "aa bb cc dd ee ff", prose(0, 20_000), prose(1, 300), edited(prose(1, 300), 0, 1), prose(2, 300)]
-    rows = with_clutter(documents(spark, [*texts, texts[-1], "no id"], [*range(len(texts)), len(texts) - 1, None]), "words", "hash")
+    texts = [
+        *ODD_TEXTS,
+        "aa bb cc dd ee ff",
+        prose(0, 20_000),
+        prose(1, 300),
+        edited(prose(1, 300), 0, 1),
+        prose(2, 300),
+    ]
+    rows = with_clutter(
+        documents(spark, [*texts, texts[-1], "no id"], [*range(len(texts)), len(texts) - 1, None]), "words", "hash"
+    )
     result = fingerprints(rows)
     found = dict(result.collect())
     assert found == {None: plain_fingerprint("no id"), **dict(enumerate(map(plain_fingerprint, texts)))}

@@ -95,5 +95,7 @@ def test_a_cut_off_file_is_refused(kept):
 def test_the_query_gives_the_digests_of_the_library(spark, library_ids):
     folder = data_folder("sf0.001")
     rows = read_table(spark, folder, "documents").select("doc_id", "text").collect()
-    expected = [(doc, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for start, doc, ids in laid_out(rows, library_ids)]
+    expected = [
+        (doc, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for start, doc, ids in laid_out(rows, library_ids)
+    ]
     assert sorted(queries.stored_token_digests(spark, folder).collect()) == expected

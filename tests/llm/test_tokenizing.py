@@ -129,5 +129,7 @@ def test_the_round_trip_query_gives_the_digests_of_tiktoken(spark, ranks):
     expected = []
     for row in read_table(spark, folder, "documents").collect():
         ids = np.array(encode(row.text), "<u4")
-        expected.append((row.doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, row.text.encode()))))
+        expected.append(
+            (row.doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, row.text.encode())))
+        )
     assert sorted(queries.byte_pair_round_trip(spark, folder).collect()) == sorted(expected)

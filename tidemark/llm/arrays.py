@@ -106,6 +106,7 @@ def collect_sums(partial_sums: DataFrame, max_keys: int, what: str) -> dict[str,
         rows = (row for batch in batches for row in zip(batch["key"], batch["vector"]))
         return summed((key.as_py(), vector.values.to_numpy()) for key, vector in rows)
 
-    subtotals = partial_sums.repartition(math.isqrt(parallelism(partial_sums.sparkSession))).mapInArrow(add, VECTOR_SUMS)
+    tasks = math.isqrt(parallelism(partial_sums.sparkSession))
+    subtotals = partial_sums.repartition(tasks).mapInArrow(add, VECTOR_SUMS)
     totals = subtotals.repartition("key").mapInArrow(add, VECTOR_SUMS)
     return {row.key: np.array(row.vector) for row in collect_bounded(totals, max_keys, what)}

@@ -30,14 +30,16 @@ class Feistel:
         rounds = F.sequence(F.lit(ROUNDS - 1), F.lit(0)) if self.inverse else F.sequence(F.lit(0), F.lit(ROUNDS - 1))
         sign = -1 if self.inverse else 1
 
-        def one_round(state: Column, number: Column, bases: Column) -> Column:
-            resting = F.filter(state, lambda _, place: (place + number) % 2 == 1).cast("string")
-            seed = F.sha2(F.concat_ws("|", secret, number, bases.cast("string"), resting, tweak), 256)
-            return let(seed, lambda seed: F.transform(state, lambda digit, place: moved(digit, place, number, seed, bases)))
+        def all_rounds(bases: Column) -> Column:
+            def one_round(state: Column, number: Column) -> Column:
+                resting = F.filter(state, lambda _, place: (place + number) % 2 == 1).cast("string")
+                seed = F.sha2(F.concat_ws("|", secret, number, bases.cast("string"), resting, tweak), 256)
+                return let(seed, lambda held: F.transform(state, lambda digit, at: moved(digit, at, number, held)))
 
-        def moved(digit: Column, place: Column, number: Column, seed: Column, bases: Column) -> Column:
-            step = F.conv(F.substring(F.sha2(F.concat_ws("|", seed, place), 256), 1, 15), 16, 10).cast("long")
-            return F.when((place + number) % 2 == 0, F.pmod(digit + sign * step, bases[place])).otherwise(digit)
+            def moved(digit: Column, place: Column, number: Column, seed: Column) -> Column:
+                step = F.conv(F.substring(F.sha2(F.concat_ws("|", seed, place), 256), 1, 15), 16, 10).cast("long")
+                return F.when((place + number) % 2 == 0, F.pmod(digit + sign * step, bases[place])).otherwise(digit)
 
-        start = digits.cast("array<long>")
-        return let(radices, lambda bases: F.aggregate(rounds, start, lambda state, number: one_round(state, number, bases)))
+            return F.aggregate(rounds, digits.cast("array<long>"), one_round)
+
+        return let(radices, all_rounds)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.runtime import parallelism
+from tidemark.functions.documents import constant_array
 
 # The tasks over which the rows of one key may be spread.
 SALTS = 1024
@@ -66,24 +66,24 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: str, by: str, how: str =
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def range_starts(ids: DataFrame, ranges: int | None = None) -> list[int]:
-    """The first ids of ranges with about equally many of the ``doc_id`` values, ascending.
+def range_starts(texts: DataFrame, bytes_per_range: int) -> list[int]:
+    """The ascending first ids of ranges of ``doc_id`` with equally many rows, and enough ranges for all cores.
 
-    The same ids always give the same ranges. Only their sizes rest on a sample.
+    A range holds about ``bytes_per_range`` of ``text``. Only that size rests on a sample.
     """
-    ranges = ranges or parallelism(ids.sparkSession)
-    ids = ids.select("doc_id")
-    lowest, count = ids.agg(F.min("doc_id"), F.count("doc_id")).first()
+    lowest, count, size = texts.agg(F.min("doc_id"), F.count("doc_id"), F.sum(F.octet_length("text"))).first()
     if not count:
         return []
-    wanted = ranges * SAMPLES_PER_RANGE
-    drawn = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, count // wanted))) == 0).distinct()
-    sample = sorted(drawn.toArrow()["doc_id"].to_pylist())
+    ranges = max(texts.sparkSession.sparkContext.defaultParallelism, size // bytes_per_range + 1)
+    is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, count // (ranges * SAMPLES_PER_RANGE)))) == 0
+    sample = sorted(texts.select("doc_id").where(is_drawn).distinct().toArrow()["doc_id"].to_pylist())
     return sorted({lowest, *(sample[len(sample) * part // ranges] for part in range(1, ranges) if sample)})
 
 
 def range_of(doc_id: Column, starts: Sequence[int]) -> Column:
     """The number of the range that holds an id, found by binary search; -1 below the first."""
-    table = F.expr(f"CAST(array({', '.join(f'{start}L' for start in starts)}) AS array<long>)")
+    table = constant_array(starts, "bigint")
     steps = F.lit([1 << bit for bit in range(len(starts).bit_length(), -1, -1)])
-    return F.aggregate(steps, F.lit(-1), lambda at, step: F.when(F.get(table, at + step) <= doc_id, at + step).otherwise(at))
+    return F.aggregate(
+        steps, F.lit(-1), lambda at, step: F.when(F.get(table, at + step) <= doc_id, at + step).otherwise(at)
+    )

@@ -54,7 +54,8 @@ def trigram_weights(texts: pa.Array, alphabet: text.Alphabet) -> tuple[np.ndarra
     kept = np.flatnonzero(inside | np.append(False, inside[:-1]))
     points = np.where(inside, alphabet.folded.take(characters.values), ord(" "))[kept].astype(np.int64)
     points = np.concatenate([[ord(" ")], points, [ord(" ")]])
-    numbered = pa.array((points[:-2] << 2 * _POINT_BITS) | (points[1:-1] << _POINT_BITS) | points[2:]).dictionary_encode()
+    packed = (points[:-2] << 2 * _POINT_BITS) | (points[1:-1] << _POINT_BITS) | points[2:]
+    numbered = pa.array(packed).dictionary_encode()
     columns, codes = numbered.indices.to_numpy(), numbered.dictionary.to_numpy()
     starts = np.searchsorted(kept, characters.starts)
     counts = np.zeros((len(texts), len(codes)), np.float32)
@@ -101,7 +102,7 @@ def fit_language_model(documents: DataFrame, dimensions: int = 2048) -> Language
                 members = languages.indices.to_numpy() == np.arange(len(languages.dictionary))[:, None]
                 yield from zip(languages.dictionary.to_pylist(), bundle(trigrams, members @ weights, dimensions))
 
-    labelled = documents.select(F.col("lang").cast("string").alias("lang"), text_of().alias("text")).dropna(subset="lang")
+    labelled = documents.select(F.col("lang").cast("string").alias("lang"), text_of().alias("text")).dropna()
     partial_sums = labelled.mapInArrow(lambda batches: summed(profiles(batches)), VECTOR_SUMS)
     sums = collect_sums(partial_sums, MAX_LANGUAGES, "The list of languages")
     languages = tuple(sorted(language for language, total in sums.items() if total.any()))
@@ -128,7 +129,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         alphabet = text.Alphabet()
         for batch in batches:
             found = np.concatenate([cosines(part, alphabet) for _, part in slices(batch, max_rows=_TEXTS_AT_ONCE)])
-            scores = np.minimum(found[:, :-1].max(1, initial=0), 1)
-            yield pa.StructArray.from_arrays([pa.array(names).take(found.argmax(1)), scores], ["lang_pred", "lang_score"])
+            best, scores = pa.array(names).take(found.argmax(1)), np.minimum(found[:, :-1].max(1, initial=0), 1)
+            yield pa.StructArray.from_arrays([best, scores], ["lang_pred", "lang_score"])
 
     return with_fields(documents, identify(text_of()))

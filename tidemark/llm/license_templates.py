@@ -20,7 +20,8 @@ class Template:
 def _gnu_notice(label: str, name: str, version: str) -> Template:
     text = (
         f"is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published "
-        f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version"
+        f"by the Free Software Foundation, either version {version} of the License, "
+        "or (at your option) any later version"
     )
     return Template(label, text, (f"GNU {name}", f"version {version} of"))
 
@@ -39,8 +40,12 @@ NOTICES = (
         ("free of charge", "without restriction"),
     ),
     Template("apache-2.0", "Licensed under the Apache License, Version 2.0", ("Apache License", "2.0")),
-    Template("gpl-2.0", "licensed under the GNU General Public License, version 2", ("GNU General Public", "version 2")),
-    Template("gpl-3.0", "licensed under the GNU General Public License, version 3", ("GNU General Public", "version 3")),
+    Template(
+        "gpl-2.0", "licensed under the GNU General Public License, version 2", ("GNU General Public", "version 2")
+    ),
+    Template(
+        "gpl-3.0", "licensed under the GNU General Public License, version 3", ("GNU General Public", "version 3")
+    ),
     _gnu_notice("gpl-2.0", "General Public License", "2"),
     _gnu_notice("gpl-3.0", "General Public License", "3"),
     _gnu_notice("lgpl-2.1", "Lesser General Public License", "2.1"),
@@ -72,7 +77,9 @@ NOTICES = (
     Template("cc-by-4.0", "Licensed under CC BY 4.0", ("CC BY 4.0",)),
     Template("cc-by-4.0", "Creative Commons Attribution 4.0 International", ("Commons Attribution 4.0",)),
     Template("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0", ("CC BY-SA 4.0",)),
-    Template("cc-by-sa-4.0", "Creative Commons Attribution-ShareAlike 4.0 International", ("Attribution-ShareAlike 4.0",)),
+    Template(
+        "cc-by-sa-4.0", "Creative Commons Attribution-ShareAlike 4.0 International", ("Attribution-ShareAlike 4.0",)
+    ),
     Template("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", ("CC BY-NC 4.0",)),
     Template("cc-by-nc-4.0", "Creative Commons Attribution-NonCommercial 4.0 International", ("NonCommercial 4.0",)),
     Template("all-rights-reserved", "All rights reserved", ("All rights reserved",)),

@@ -118,7 +118,8 @@ def _verify(words: Column, vote: Column, index: LicenseIndex) -> Column:
         passage = F.slice(words, first + 1, start + rule["length"] + rule["slack"] - first)
         score = let(F.concat(F.lit(" "), F.array_join(passage, " "), F.lit(" ")), lambda text: _score(text, rule))
         place = F.greatest(start, F.lit(0)).cast("long")
-        return F.struct(rule["label"].alias("label"), place.alias("start"), score.alias("score"), rule["exact"].alias("exact"))
+        fields = {"label": rule["label"], "start": place, "score": score, "exact": rule["exact"]}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     rules = _constant([_rule(template, index.idf) for template in index.templates], _RULES)
     return let(rules[number.cast("int")], match)

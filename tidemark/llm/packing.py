@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -61,7 +61,8 @@ def document_pieces(documents: DataFrame, tokenizer: LibraryTokenizer, end_id: i
                 columns = [batch["doc_id"].take(first + rows), starts, lengths, lengths, totals[rows], pieces]
                 yield pa.record_batch(columns, ["doc_id", "start", "length", "loss_tokens", "doc_tokens", "token_ids"])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text")).mapInArrow(cut, PIECES)
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
+    return texts.mapInArrow(cut, PIECES)
 
 
 def conversation_examples(

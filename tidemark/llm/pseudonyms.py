@@ -33,7 +33,17 @@ _NORTH_AMERICAN = (
     r"(?:\+1[ .-]?|1-)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[.-][0-9]{4}"
     r"|\+1 ?[2-9][0-9]{2} ?[2-9][0-9]{2}[ -]?[0-9]{4}"
 )
+_INTERNATIONAL = r"\+[1-9][0-9]{0,2}(?:[ .-]?\(?[0-9]{1,14}+\)?){1,6}"
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']? {0,2}[=:] {0,2}[\"']?"
+_SECRET = (
+    r"(?:AKIA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36})(?![0-9A-Za-z])"
+    rf"|{_SECRET_NAME}(?=[A-Za-z_+/-]{{0,255}}[0-9])[0-9A-Za-z_+/-]{{8,}}+"
+)
+_EMAIL = r"[0-9A-Za-z][0-9A-Za-z._%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+_IBAN = r"[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9]{1,3})?)"
+_CARD = r"[2-6](?:[0-9]{12,18}|[0-9]{3}(?:[ -][0-9]{4}){3}|[0-9]{3}[ -][0-9]{6}[ -][0-9]{5})"
+_SOCIAL_SECURITY = r"(?!000|666)[0-8][0-9]{2}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"
+_DATE = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})"
 
 
 @dataclass(frozen=True)
@@ -71,7 +81,9 @@ def _fields(value: Column, cipher: Feistel, tweak: str, *fields: tuple[int, int,
         numbers = [F.substring(digits, -end, width).cast("long") - low for end, (width, low, _) in zip(ends, fields)]
         moved = cipher.permute(F.array(*numbers), F.lit([high - low + 1 for _, low, high in fields]), F.lit(tweak))
         layout = "".join(f"%0{width}d" for width, _, _ in fields)
-        tail = let(moved, lambda new: F.format_string(layout, *(new[at] + low for at, (_, low, _) in enumerate(fields))))
+        tail = let(
+            moved, lambda new: F.format_string(layout, *(new[at] + low for at, (_, low, _) in enumerate(fields)))
+        )
         return F.concat(F.left(digits, F.length(digits) - length), tail)
 
     return _with_digits(value, _digits(let(F.regexp_replace(value, "[^0-9]", ""), permuted)))
@@ -162,7 +174,8 @@ def _social_security(value: Column, cipher: Feistel) -> Column:
 
 
 def _ip_address(value: Column, cipher: Feistel) -> Column:
-    return F.array_join(cipher.permute(F.split(value, r"\."), F.lit([256] * 4), F.lit("ipv4")).cast("array<string>"), ".")
+    octets = cipher.permute(F.split(value, r"\."), F.lit([256] * 4), F.lit("ipv4"))
+    return F.array_join(octets.cast("array<string>"), ".")
 
 
 def _date(value: Column, cipher: Feistel) -> Column:
@@ -174,35 +187,22 @@ def _date(value: Column, cipher: Feistel) -> Column:
         moved = cipher.permute(F.array(F.floor(days / minor), days % minor), F.lit([major, minor]), F.lit("date"))
         day = let(moved, lambda new: F.date_add(F.lit(FIRST_DAY), (new[0] * minor + new[1]).cast("int")))
         layout = F.when(value.contains("."), "$3.$2.$1").when(value.contains("/"), "$2/$3/$1").otherwise("$0")
-        return F.when(days.between(0, major * minor - 1), F.regexp_replace(day.cast("string"), "(....)-(..)-(..)", layout))
+        written = F.regexp_replace(day.cast("string"), "(....)-(..)-(..)", layout)
+        return F.when(days.between(0, major * minor - 1), written)
 
     return let(F.datediff(iso.try_cast("date"), F.lit(FIRST_DAY)), permuted)
 
 
 # Where two kinds match at one place, the earlier one counts.
 KINDS = (
-    Kind("email", r"[0-9A-Za-z][0-9A-Za-z._%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    Kind(
-        "secret",
-        r"(?:AKIA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36})(?![0-9A-Za-z])"
-        rf"|{_SECRET_NAME}(?=[A-Za-z_+/-]{{0,255}}[0-9])[0-9A-Za-z_+/-]{{8,}}+",
-        _secret,
-    ),
-    Kind("iban", rf"[A-Z]{{2}}[0-9]{{2}}(?:[0-9A-Z]{{11,30}}|(?: [0-9A-Z]{{4}}){{2,7}}(?: [0-9]{{1,3}})?){_END}", _iban),
-    Kind("phone", rf"{_START}(?:{_NORTH_AMERICAN}|\+[1-9][0-9]{{0,2}}(?:[ .-]?\(?[0-9]{{1,14}}+\)?){{1,6}}){_END}", _phone),
-    Kind(
-        "card",
-        rf"{_START}[2-6](?:[0-9]{{12,18}}|[0-9]{{3}}(?:[ -][0-9]{{4}}){{3}}|[0-9]{{3}}[ -][0-9]{{6}}[ -][0-9]{{5}}){_END}",
-        _card,
-    ),
-    Kind("ssn", rf"{_START}(?!000|666)[0-8][0-9]{{2}}-(?!00)[0-9]{{2}}-(?!0000)[0-9]{{4}}{_END}", _social_security),
+    Kind("email", _EMAIL, _email),
+    Kind("secret", _SECRET, _secret),
+    Kind("iban", f"{_IBAN}{_END}", _iban),
+    Kind("phone", f"{_START}(?:{_NORTH_AMERICAN}|{_INTERNATIONAL}){_END}", _phone),
+    Kind("card", f"{_START}{_CARD}{_END}", _card),
+    Kind("ssn", f"{_START}{_SOCIAL_SECURITY}{_END}", _social_security),
     Kind("ip_address", rf"{_START}{_OCTET}(?:\.{_OCTET}){{3}}(?![0-9A-Za-z_@]|\.[0-9])", _ip_address),
-    Kind(
-        "date",
-        rf"{_START}(?:[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{2}}\.[0-9]{{2}}\.[0-9]{{4}}|[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}})"
-        rf"(?:{_END}|(?=T[0-9]))",
-        _date,
-    ),
+    Kind("date", f"{_START}{_DATE}(?:{_END}|(?=T[0-9]))", _date),
 )
 
 

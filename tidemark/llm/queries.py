@@ -33,7 +33,8 @@ def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "tokens")
     tokenizer = LibraryTokenizer(spark, tokenizer_file("word_bpe_49k.json"))
     write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, end_id=2)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +85,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, by a model that hasn't seen the labels of one fifth of them."""
     documents, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
     model = fit_quality_model(documents.where(~held_out), read_table(spark, data_dir, "labels").where(~held_out))
-    score = F.col("quality_score")
-    return score_quality(documents, model).select(
-        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= MIN_QUALITY).cast("int").alias("predicted")
-    )
+    scored, score = score_quality(documents, model), F.col("quality_score")
+    predicted = (score >= MIN_QUALITY).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted.alias("predicted"))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ def fit_shingle_weights(texts: DataFrame, width: int = 5, floor_share: float = 0
             hashes.sort()
             # In sorted order, a value that occurs over n times equals the one n places on.
             reach = int(tallied * share / 2)
-            frequent, surplus = np.unique(hashes[reach:][hashes[reach:] == hashes[: -reach or None]], return_counts=True)
+            later = hashes[reach:]
+            frequent, surplus = np.unique(later[later == hashes[: len(later)]], return_counts=True)
             yield _counts(frequent, surplus + reach)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -83,9 +83,9 @@ def near_fingerprints(prints: DataFrame, radius: int = 3, blocks: int = 6, rows_
     # A bucket's pairs form a grid; one side is copied along its rows and the other along its columns.
     own, every = F.pmod(F.xxhash64("fingerprint"), "salts"), F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     left = entries.select("bucket", "mask", "fingerprint", own.alias("row"), every.alias("column"))
-    right = entries.select("bucket", "mask", F.col("fingerprint").alias("other"), every.alias("row"), own.alias("column"))
+    right = entries.select("bucket", "mask", "fingerprint", every.alias("row"), own.alias("column"))
     differing = F.col("fingerprint").bitwiseXOR(F.col("other"))
-    pairs = left.join(right, ["bucket", "mask", "row", "column"])
+    pairs = left.join(right.withColumnRenamed("fingerprint", "other"), ["bucket", "mask", "row", "column"])
     pairs = pairs.where((F.col("fingerprint") < F.col("other")) & (F.bit_count(differing) <= radius))
     agreeing = [f"WHEN (fingerprint ^ other) & {mask}L = 0 THEN {mask}L" for mask in table_masks(radius, blocks)]
     first_meeting = pairs.where(f"mask = CASE {' '.join(agreeing)} END")

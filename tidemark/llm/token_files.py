@@ -45,8 +45,7 @@ def write_token_files(
     if exists(spark, f"{folder}/manifest"):
         raise InputError(f"{folder} already holds token files")
     texts = identified_texts(documents)
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    first_ids = range_starts(texts, max(spark.sparkContext.defaultParallelism, text_bytes // text_bytes_per_file + 1))
+    first_ids = range_starts(texts, text_bytes_per_file)
     uri, id_bytes = qualified(spark, folder), 2 if max(tokenizer.vocabulary_size - 1, end_id) < 2**16 else 4
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
