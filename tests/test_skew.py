@@ -66,7 +66,7 @@ def test_a_hot_group_is_cut_evenly_and_small_groups_stay_whole(spark):
 
 @pytest.mark.parametrize(
     ("query", "scans"),
-    [("numeric_drift", 3), ("box_summaries", 1), ("numeric_drift_with_reference", 1), ("category_share_comparison", 2)],
+    [("numeric_drift", 2), ("box_summaries", 1), ("numeric_drift_with_reference", 1), ("category_share_comparison", 2)],
 )
 def test_all_readers_of_counted_values_share_one_scan(spark, odd_dir, query, scans):
     result = named_queries()[query](session_with(spark, {ROWS_PER_PIECE.key: 20}), odd_dir)
