@@ -99,22 +99,21 @@ def test_the_result_does_not_depend_on_partitions(spark):
     assert sorted(one.collect()) == sorted(other.collect())
 
 
-def test_conversations_are_packed_under_a_limit_on_loss(spark, tokenizer):
+def test_conversations_are_packed_with_their_masks_under_a_limit_on_loss(spark, tokenizer, library_ids):
     # Made-up chat turns.
-    turns = [
-        (1, "user", "a b c"),
-        (1, "assistant", "d e"),
-        (2, "assistant", "f g"),
-        (2, None, None),
-        (None, "user", "h"),
-    ]
-    examples = conversation_examples(
-        spark.createDataFrame(turns, "conv_id long, role string, text string"), tokenizer, 1
-    )
-    assert sorted(examples.collect()) == [(1, 7, 3), (2, 4, 3)]
-    for loss_limit, count in [(6, 1), (5, 2)]:
-        limits = Limits(16, 4, loss_limit)
-        assert len(sequences_of(pack_examples(examples, ["conv_id"], limits).collect(), limits)) == count
+    turns = [(1, 1, "assistant", "d e"), (1, 0, "user", "a b c"), (2, 0, "assistant", "f g"), (2, None, None, None)]
+    turns += [(None, 0, "user", "h"), *[(3, 0, "user", "i")] * 9]
+    rows = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    examples = conversation_examples(rows, tokenizer, 1, Limits(12))
+    sizes = examples.select("conv_id", "length", "loss_tokens", examples.token_ids.isNull())
+    assert sorted(sizes.collect()) == [(1, 7, 3, False), (2, 4, 3, False), (3, 18, 0, True)]
+    tight, roomy = Limits(12, 4, 5), Limits(12, 4, 6)
+    assert len(sequences_of(pack_examples(examples, ["conv_id"], tight).collect(), tight)) == 2
+
+    (sequence,) = assemble_sequences(pack_examples(examples, ["conv_id"], roomy), roomy).collect()
+    expected = [token for text in ("a b c", "d e", "", "f g") for token in (*library_ids(VOCABULARY, text), 1)]
+    assert (sequence.segment_lengths, np.frombuffer(sequence.token_ids, "<u4").tolist()) == ([7, 4], [*expected, 0])
+    assert list(sequence.loss_mask) == [0, 0, 0, 0, 1, 1, 1, 0, 1, 1, 1, 0]
 
 
 def test_the_query_packs_tightly_with_right_checksums(spark, library_ids):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from tests.llm.corpus import edited, prose, with_clutter
+from tests.llm.corpus import ODD_TEXTS, edited, prose, with_clutter
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -39,3 +39,12 @@ def test_empty_tables_give_no_sequences(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.collect() == [] and "sequence_id" in result.columns
+
+
+def test_odd_texts_without_labels_or_languages_pass_all_stages(spark, tmp_path):
+    texts = [*ODD_TEXTS, prose(0, 100_000)]
+    rows = spark.createDataFrame([(key, text, None, None, None) for key, text in enumerate(texts)], DOCUMENTS)
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, None)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    packed = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert packed == set(range(len(texts))) - {texts.index("")}

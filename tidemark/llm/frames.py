@@ -76,7 +76,7 @@ def range_starts(texts: DataFrame, bytes_per_range: int) -> list[int]:
         return []
     ranges = max(texts.sparkSession.sparkContext.defaultParallelism, size // bytes_per_range + 1)
     is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, count // (ranges * SAMPLES_PER_RANGE)))) == 0
-    sample = sorted(texts.select("doc_id").where(is_drawn).distinct().toArrow()["doc_id"].to_pylist())
+    sample = sorted(doc_id for (doc_id,) in texts.select("doc_id").where(is_drawn).distinct().collect())
     return sorted({lowest, *(sample[len(sample) * part // ranges] for part in range(1, ranges) if sample)})
 
 

@@ -13,13 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.errors import InputError
 from tidemark.llm.arrays import groups, lists, spans, starts_of
-from tidemark.llm.frames import text_of
+from tidemark.llm.frames import text_of, with_group_totals
 from tidemark.llm.tokenizing import LibraryTokenizer, as_bytes, encoded_slices
 from tidemark.runtime import materialize, parallelism
 
@@ -66,24 +66,35 @@ def document_pieces(documents: DataFrame, tokenizer: LibraryTokenizer, end_id: i
 
 
 def conversation_examples(
-    turns: DataFrame, tokenizer: LibraryTokenizer, end_id: int, loss_role: str = "assistant"
+    turns: DataFrame, tokenizer: LibraryTokenizer, end_id: int, limits: Limits, loss_role: str = "assistant"
 ) -> DataFrame:
-    """Examples from ``conv_id, role, text`` turns: ``conv_id, length, loss_tokens`` of each conversation.
+    """Examples from ``conv_id, turn, role, text``: ``conv_id, length, loss_tokens, token_ids, loss_mask``.
 
-    Every turn ends with ``end_id``, and only the turns of ``loss_role`` bear a loss. Turns without a
-    conversation are left out.
+    Every turn ends with ``end_id``, and only the turns of ``loss_role`` bear a loss; the mask has a byte
+    per token. Turns with a null number come first, ties are ordered by their ids, and turns without a
+    conversation are left out. A conversation too long for a sequence has only its sizes.
     """
 
-    @F.arrow_udf("long")
-    def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("binary")
+    def encode_turns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = tokenizer.open(end_id)
         for texts in batches:
             for _, ids in encoded_slices(encode, texts):
-                yield ids.value_lengths()
-
-    counted = turns.dropna(subset="conv_id").select("conv_id", "role", count_tokens(text_of()).alias("tokens"))
-    loss = F.when(F.col("role") == loss_role, F.col("tokens")).otherwise(0)
-    return counted.groupBy("conv_id").agg(F.sum("tokens").alias("length"), F.sum(loss).alias("loss_tokens"))
+                yield as_bytes(ids)
+
+    bears_loss = F.col("role").eqNullSafe(loss_role).cast("int").alias("bears_loss")
+    encoded = turns.dropna(subset="conv_id").select("conv_id", "turn", encode_turns(text_of()).alias("ids"), bears_loss)
+    size = F.expr("octet_length(ids) DIV 4")
+    totals = {"length": (F.sum, size), "loss_tokens": (F.sum, size * F.col("bears_loss"))}
+    mask = F.unhex(F.repeat(F.format_string("%02x", "bears_loss"), size.cast("int")))
+    fitting = F.when(F.col("length") <= limits.tokens, F.struct("turn", "ids", mask.alias("mask")))
+    conversations = (
+        with_group_totals(materialize(encoded).withColumn("place", F.hash("turn", "ids")), "conv_id", "place", **totals)
+        .groupBy("conv_id", *totals)
+        .agg(F.nullif(F.sort_array(F.collect_list(fitting)), F.array()).alias("turns"))
+    )
+    contents = {"token_ids": _concatenated("turns.ids"), "loss_mask": _concatenated("turns.mask")}
+    return conversations.withColumns(contents).drop("turns")
 
 
 def pack_examples(examples: DataFrame, keys: Sequence[str], limits: Limits, pool_size: int = 8192) -> DataFrame:
@@ -120,19 +131,25 @@ def pack_examples(examples: DataFrame, keys: Sequence[str], limits: Limits, pool
 
 
 def assemble_sequences(packed: DataFrame, limits: Limits, pad_id: int = 0) -> DataFrame:
-    """``sequence_id, segment_lengths, token_ids`` from packed examples that carry their ``token_ids``.
+    """``sequence_id, segment_lengths, token_ids`` from packed examples, and ``loss_mask`` if they have one.
 
     A sequence is padded to the token limit unless its length is a power of two.
     """
-    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids")))
-    sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id")
-    used = F.col("used")
-    missing = F.when(F.bit_count(used) == 1, 0).otherwise(limits.tokens - used).cast("int")
-    ids = F.aggregate("parts.token_ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
-    padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), missing))
-    return sequences.agg(parts.alias("parts"), F.sum("length").alias("used")).select(
-        "sequence_id", F.col("parts.length").alias("segment_lengths"), F.concat(ids, padding).alias("token_ids")
-    )
+    padding = {"token_ids": pad_id.to_bytes(4, "little"), "loss_mask": b"\0"}
+    contents = [name for name in padding if name in packed.columns]
+    parts = F.sort_array(F.collect_list(F.struct("offset", "length", *contents))).alias("parts")
+    sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(parts, F.sum("length").alias("used"))
+    missing = F.when(F.bit_count("used") == 1, 0).otherwise(limits.tokens - F.col("used")).cast("int")
+
+    def padded(name: str) -> Column:
+        return F.concat(_concatenated(f"parts.{name}"), F.unhex(F.repeat(F.lit(padding[name].hex()), missing)))
+
+    lengths = F.col("parts.length").alias("segment_lengths")
+    return sequences.select("sequence_id", lengths, *(padded(name).alias(name) for name in contents))
+
+
+def _concatenated(parts: str) -> Column:
+    return F.aggregate(parts, F.lit(b""), lambda joined, part: F.concat(joined, part))
 
 
 def fill_sequences(lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
