@@ -33,9 +33,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the languages named in ``lang``.
 
-    A document's own ``lang`` may be null or wrong. If no document names one, no language is known.
+    A document's own ``lang`` may be null or wrong. If no document names one, nothing is dropped.
     """
-    identified = identify_languages(_set_aside(docs), fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs
+    identified = identify_languages(_set_aside(docs), model)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)
     return identified.where(known).select("document.*")
 
