@@ -8,6 +8,7 @@ import math
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from tests import odd_data
@@ -18,6 +19,7 @@ from tidemark.jobs import scoring as jobs
 from tidemark.jobs.profiling import publish_profile
 from tidemark.jobs.uploads import score_uploads
 from tidemark.operators.encoding import Encoding
+from tidemark.operators.model_checks import prediction_drift
 from tidemark.operators.requests import answer_request, score_requests
 from tidemark.operators.scoring import label_rows, score_rows
 from tidemark.operators.trees import TreeModel
@@ -189,3 +191,21 @@ def test_rejected_requests_are_set_aside_with_their_body(spark, odd_dir, out):
     set_aside = spark.read.parquet(f"{out}/rejected_requests").orderBy("request_id").select("request_id", "body_json")
     assert set_aside.collect() == [(request_id, bodies[request_id]) for request_id in rejected]
     assert spark.read.parquet(f"{out}/predictions").count() == len(bodies) - len(rejected)
+
+
+def test_the_drift_of_scores_equals_a_direct_computation(spark):
+    draw = np.random.default_rng(0)
+    reference = draw.beta(2, 5, 900).round(2)
+    batches = [reference, [0.0, 0.3, 0.7, 1.0], [0.25] * 3, *(draw.beta(2, b, 70).round(4) for b in (2, 4, 5))]
+    rows = [(number, float(p)) for number, batch in enumerate(batches) for p in batch]
+    current = small_table(spark, rows, "batch_id int, churn_probability double")
+    found = prediction_drift(current.where("batch_id = 0"), current, ["batch_id"]).orderBy("batch_id").collect()
+    for row, batch in zip(found, map(np.array, batches), strict=True):
+        both = np.append(batch, reference)
+        distance = np.abs((batch <= both[:, None]).mean(1) - (reference <= both[:, None]).mean(1)).max()
+        edges = [*(both.min() + n * (np.ptp(both) / 10) for n in range(10)), both.max()]
+        shares = [np.bincount(np.digitize(side, edges), minlength=12)[1:] / len(side) for side in (batch, reference)]
+        new, old = np.maximum(shares, 1e-10)
+        shifts = batch.mean() - reference.mean(), (batch > 0.7).mean() - (reference > 0.7).mean()
+        assert row[4:8] == pytest.approx((*shifts, distance, (new * np.log(new / old)).sum()), abs=1e-12)
+    assert (found[0].ks_statistic, found[0].psi) == (0, 0)

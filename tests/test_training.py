@@ -139,7 +139,7 @@ def test_support_vector_machine(spark, folder):
 
 
 def test_models_are_compared_on_the_same_rows(spark, training, out):
-    scored = jobs.compare_classifiers(spark, training, out).toPandas()
+    scored = jobs.compare_classifiers(spark, training, out, TreeSettings(3, 0.3, n_trees=20)).toPandas()
     (metrics,) = json_lines(f"{out}/metrics")
     curves = spark.read.parquet(f"{out}/roc_curves").toPandas().sort_values("point_no")
     for name, least in {"logistic": 0.8, "boosted": 0.78, "svm": 0.75}.items():
@@ -208,7 +208,7 @@ def test_the_command_line_searches_any_grid(spark, training, out, capsys):
 
 
 def test_the_published_model_gives_the_returned_probabilities(spark, folder, training, out):
-    scored = jobs.train_churn_model(spark, training, out)
+    scored = jobs.train_churn_model(spark, training, out, tuning.Grid(learning_rate=(0.05,), n_trees=(150,)))
     model, returned = load_model(spark, out), scored.toPandas()
     rescored = label_rows(read_table(spark, folder, "subscribers"), model).join(scored, "row_id", "semi")
     assert_same(rescored.select("row_id", "probability"), scored.select("row_id", "probability"))
@@ -234,4 +234,13 @@ def test_a_retrained_model_keeps_up_with_the_deployed_one(spark, folder, trainin
     assert load_model(spark, out).input_names[:2] == ["senior_citizen", "tenure"]
     learned = delivered.where(f"{known} AND arrived_at < TIMESTAMP'{queries.RETRAINING_CUTOFF}'")
     levels = sorted({row.contract for row in learned.select("contract").distinct().collect()} - {None})
-    assert {f"contract_{level}" for level in [*levels[1:], "Three year"]} <= set(load_model(spark, out).input_names)
+    assert {f"contract_{level}" for level in levels[1:]} <= set(load_model(spark, out).input_names)
+
+
+def test_a_category_of_one_recent_row_becomes_an_input(spark, tmp_path, out):
+    tables = odd_data.tables()
+    tables["batch_rows"][0]["contract"] = "Three year"
+    folder = odd_data.write_folder(tmp_path, tables)
+    training, rows, files = (table_path(folder, name) for name in ("subscribers", "batch_rows", "batch_files"))
+    jobs.retrain(spark, training, rows, folder, out, queries.RETRAINING_CUTOFF, files, TreeSettings(2, n_trees=2))
+    assert "contract_Three year" in load_model(spark, out).input_names

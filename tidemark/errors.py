@@ -18,4 +18,4 @@ class InputError(TidemarkError):
 
 
 class TooLargeError(TidemarkError):
-    """A table that has to be small, such as a profile or a vocabulary, exceeds its bound."""
+    """A table that has to be small, such as a model's nodes or a list of columns, exceeds its bound."""

@@ -164,5 +164,5 @@ def read_uploads(spark: SparkSession, location: str, map_columns: bool = False)
     """A ``csv_uploads`` table, or a folder of CSV files, in which a replaced file is a new upload."""
     _require(spark, location)
     if files.holds(spark, location, "csv"):
-        return identified_by_content(read_csv_files(spark, location)).mapped(map_columns)
+        return identified_by_content(read_csv_files(spark, location, in_subfolders=True)).mapped(map_columns)
     return Uploads(with_header(read_parquet(spark, location, "csv_uploads"))).mapped(map_columns)

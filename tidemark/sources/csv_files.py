@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import sql
@@ -18,13 +18,14 @@ from tidemark.sources import files
 _WITHOUT_RETURN = r"regexp_replace({}, '\r\\z', '')"
 
 
-def read_csv_files(spark: SparkSession, location: str) -> Uploads:
+def read_csv_files(spark: SparkSession, location: str, in_subfolders: bool = False) -> Uploads:
     """The ``*.csv`` files at a location, empty ones included, with the hash of their path as ``upload_id``.
 
     Records also get a ``row_id``. They are copied to the shared folder once, so a file that is replaced
     later doesn't change a running job. Only files with quoted line breaks are shuffled.
     """
-    scan = _reader(spark).text(location, lineSep="\n")
+    wanted = {"pathGlobFilter": "*.csv", "recursiveFileLookup": in_subfolders}
+    scan = spark.read.text(location, lineSep="\n", **wanted)
     lines = scan.select(_path_id("_metadata.file_path"), F.col("_metadata.file_block_start").alias("block"), "value")
     records = lines.withColumn("record", F.expr(_WITHOUT_RETURN.format("value"))).where("record != ''")
     records = records.select("upload_id", "block", F.monotonically_increasing_id().alias("place"), "record")
@@ -42,7 +43,7 @@ def read_csv_files(spark: SparkSession, location: str) -> Uploads:
         "upload_id", "before + (place - first) AS record_no", "record", "row_id"
     )
     headers = numbered.where("record_no = 0").select("upload_id", split_fields(F.col("record")).alias("header_columns"))
-    listed = _listing(spark, location).join(headers, "upload_id", "left")
+    listed = _listing(spark.read.load(location, "binaryFile", **wanted)).join(headers, "upload_id", "left")
     listed = listed.withColumn("header_columns", F.coalesce("header_columns", F.array()))
     return Uploads(materialize(listed), numbered.where("record_no > 0"))
 
@@ -56,18 +57,13 @@ def identified_by_content(uploads: Uploads) -> Uploads:
     return Uploads(*(rows.withColumn("upload_id", F.col("content")).drop("content") for rows in (listed, records)))
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-
-
 def _path_id(uri: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.regexp_replace(uri, ":/+", ":/")), 1).alias("upload_id")
 
 
-def _listing(spark: SparkSession, location: str) -> DataFrame:
+def _listing(scan: DataFrame) -> DataFrame:
     """``upload_id, file_name, uploaded_at``. Scans skip files without a byte, so those are asked about one by one."""
-    scan = _reader(spark).format("binaryFile").load(location)
-    name, time = F.substring_index("path", "/", -1), F.col("modificationTime")
+    spark, name, time = scan.sparkSession, F.substring_index("path", "/", -1), F.col("modificationTime")
     known = scan.select(_path_id("_metadata.file_path"), name.alias("file_name"), time.alias("uploaded_at"))
     every = small_table(spark, [(uri,) for uri in scan.inputFiles()], "uri string").select(_path_id("uri"), "uri")
     empty = [
