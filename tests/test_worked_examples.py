@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from datetime import date, datetime, timedelta, timezone
+from statistics import NormalDist
 
 import pytest
 
@@ -22,7 +23,7 @@ COMPLETE = dict.fromkeys(FEATURE_COLUMNS, "1") | {"senior_citizen": 0, "monthly_
 
 @pytest.fixture
 def check(spark, tmp_path):
-    """Write the tables; the result then compares a query's rows, in any order, with the expected ones."""
+    """Write the tables; the result then compares a query's rows, sorted, with the expected ones."""
 
     def with_tables(**tables):
         folder = odd_data.write_folder(tmp_path, tables)
@@ -406,3 +407,123 @@ def test_a_run_is_rejected_or_followed_to_its_delivery(check):
         *("batch_id", "alert_cooldown_minutes", "reference_name", "reference_samples"),
         *("delivery", "webhook_sent", "webhook_attempts", "webhook_error"),
     )
+
+
+def test_snapshots_previews_and_bins_against_the_training_rows(check):
+    training = [
+        {"row_id": n, "tenure": t, "contract": c} for n, (t, c) in enumerate([(0, "b"), (10, "B"), (None, None)])
+    ]
+    expect = check(
+        batch_rows=batch(1, tenure=[5, 5, 10, "x"], contract=[None, None, "a", "b"]) + batch(2, tenure=[" 3"] * 9),
+        batch_files=[delivery(1, reference_batch_id=3), delivery(2, reference_batch_id=1), delivery(3)],
+        subscribers=training,
+    )
+    spread = math.sqrt(25 / 3)
+    expect(
+        "feature_snapshots",
+        [
+            (1, "contract", "categorical", "training", *[None] * 4, "B", "nan", 1 / 3, 0.5),
+            (1, "tenure", "numeric", "training", 5.0, math.sqrt(50), 20 / 3, spread, *[None] * 4),
+            (2, "contract", "categorical", "batch", *[None] * 4, "nan", "nan", 0.5, 1.0),
+            (2, "tenure", "numeric", "batch", 20 / 3, spread, 3.0, 0.0, *[None] * 4),
+        ],
+        where="feature IN ('tenure', 'contract')",
+    )
+    previews = [(2, n + 1, "tenure", 200 + n, " 3", old) for n, old in enumerate([0.0, 10.0, *[None] * 6])]
+    expect("batch_previews", previews, where="batch_id = 2 AND feature = 'tenure'")
+    terms = [(1, 1, 0, 1e-10 * math.log(2e-10)), (6, 0, 2, 2 / 3 * math.log(2e10 / 3)), (11, 1, 1, math.log(2 / 3) / 3)]
+    filled = "batch_id = 1 AND train_count + batch_count > 0"
+    expect("binned_psi", terms, "bin_no", "train_count", "batch_count", "psi_term", where=filled)
+
+
+def test_distances_from_the_training_curves(check):
+    quartile = NormalDist().inv_cdf(0.75)
+    averages = (2 - quartile / 2, 1.5, "HIGH")
+    check(
+        batch_rows=batch(1, tenure=[-1, 1], total_charges=[13, 13], monthly_charges=[1, None]),
+        profile_numeric=[
+            (name, *curve, *[0.0] * 5) for name, *curve in [("tenure", 0.0, 1.0), ("total_charges", 10.0, 2.0)]
+        ],
+        profile_categories=[],
+    )(
+        "distribution_drift_analysis",
+        [
+            (1, "tenure", 1 - quartile, "MED", 0.0, 1.0, (1 - quartile) / 3, 0.0, 0.0, *averages),
+            (1, "total_charges", 3.0, "HIGH", 3.0, 0.0, 1.0, 1.0, 1.0, *averages),
+        ],
+    )
+
+
+def test_cooldowns_are_replayed_and_alerts_reconciled(check):
+    def at(minute: int, status: str, **alerting) -> tuple:
+        return "a", "x", run(1, status) | {"timestamp": f"2025-03-01T08:{minute:02}:00", "alerting": alerting}
+
+    runs = [at(0, "CRITICAL", alert_id="A"), at(29, "CRITICAL", alert_id="B"), at(30, "CRITICAL", alert_id="C")]
+    runs += [at(1, "WARNING", alert_id="D", enabled=False), at(2, "WARNING"), at(3, "OK")]
+    logged = [("B", 0.5), ("A", 0), ("B", 0.5), ("D", 0.25)]
+    lines = [{"alert_id": name, "level": "CRITICAL", "emitted_at": hours(hour).isoformat()} for name, hour in logged]
+    expect = check(report_files=report_files(*runs), alert_lines=list(enumerate(map(json.dumps, lines))))
+    counts = [("critical", 0, 3, 3, 0), ("critical", 30, 3, 2, 1), ("warning", 0, 5, 5, 0), ("warning", 30, 5, 3, 2)]
+    expect("alert_policy_comparison", [("a", policy, minutes, 6, *rest) for policy, minutes, *rest in counts])
+    decisions = [(0, False, None), (1, False, None), (2, True, 0), (3, True, 1)]
+    expect("alert_cooldown_replay", decisions, "line_id", "would_suppress", "blocked_by")
+    expect("stream_alert_cooldown", list(enumerate(["SENT", *["SUPPRESSED"] * 3])), "line_id", "outcome")
+    expect("stream_run_history", [(date(2025, 3, 1), 6, 3, 2, 1, 0, 0)])
+    expect(
+        "reconcile_alerts",
+        [
+            ("A", 1, 1, 0, 1, "MATCHED"),
+            ("B", 1, 2, 1, 0, "REPEATED"),
+            ("C", 1, 0, 2, None, "NOT_LOGGED"),
+            ("D", 0, 1, None, 3, "NO_REPORT"),
+        ],
+    )
+
+
+def test_labels_numbers_and_indicators_are_counted(check):
+    labels = [("No", 1), ("No", 2), ("No", 3), ("Yes", 6), ("Yes", None), ("yes", 8), (None, 9)]
+    expect = check(
+        subscribers=[COMPLETE | {"row_id": n, "churn": churn, "tenure": t} for n, (churn, t) in enumerate(labels)],
+        batch_rows=batch(
+            1,
+            tenure=[" 42 ", "1.2e2", None, " ", "64,90"],
+            senior_citizen=[1, 0, 0, 0, "NaN"],
+            internet_service=["Fiber optic", "fiber optic", None, "DSL", "No"],
+            churn=["Yes", "No", "No", "no", None],
+        ),
+    )
+    expect("class_balance", [("No", 3, 50.0, 3, 1.0), ("Yes", 2, 100 / 3, 1, 3.0), ("yes", 1, 100 / 6, 1, None)])
+    expect("clean_training_rows", [(0, 1, 0), (1, 2, 0), (2, 3, 0), (3, 6, 1)], "row_id", "tenure", "label")
+    profile = ("tenure", "", "numeric", 5, 4.0, math.sqrt(8.5), 1.0, 8.0, 2.0, 3.0, 6.0, None, None, None)
+    expect("build_training_profile", [profile], where="feature = 'tenure'")
+    expect("key_drift_indicators", [(1, 5, 25.0, 81.0, 20.0, 1, 2)])
+    expect("batch_numeric_quality", [(1, "tenure", 5, 1, 1, 2, 1, 81.0, 39.0, 42.0, 120.0)], where="feature = 'tenure'")
+
+
+def test_uploads_are_validated_typed_and_loaded(check):
+    texts = ['tenure,note,b,c\r\n1,"x,\ny",2,3\r\n\r\n30d,NA,4\r\n5,6,7,8,9', "tenure\n", "tenure\n1\n", None]
+    expect = check(csv_uploads=[(n, "f.csv", SUNDAY, text) for n, text in enumerate(texts)])
+    shapes = [(4, 3, 1, 1, ["b", "c", "note"], "MALFORMED"), (1, 0, 0, 0, [], "EMPTY"), (1, 1, 0, 0, [], "INCOMPLETE")]
+    shown = ("n_columns", "n_records", "short_records", "long_records", "extra_columns", "verdict")
+    expect("validate_csv_uploads", sorted([*shapes, (0, 0, 0, 0, [], "EMPTY")]), *shown)
+    types = [
+        ("tenure", 0, "text", True),
+        ("note", 1, "text", False),
+        ("b", 0, "integer", False),
+        ("c", 1, "float", False),
+    ]
+    expect("infer_upload_column_types", [(0, n, *found) for n, found in enumerate(types, 1)], where="upload_id = 0")
+    records = [(0, 1, "LOADED", 1.0), (0, 2, "LOADED", None), (0, 3, "QUARANTINED", None), (2, 1, "LOADED", 1.0)]
+    expect("ingest_csv_uploads", records, "upload_id", "record_no", "status", "tenure")
+
+
+def test_encoded_requests_are_aligned_and_decoded(check):
+    encoded = {"tenure": "-2.9", "contract_One year": 1, "contract_Two year": "1", "gender_Male": 2}
+    bodies = [encoded, {"tenure": "soon"}, {}, {"gender": "Male"}]
+    expect = check(
+        score_requests=[(n, SUNDAY, json.dumps(body)) for n, body in enumerate(bodies)] * 2, model_nodes=STUMP
+    )
+    aligned = [(0, [-2.9], [], [], list(encoded)[1:]), (1, [0.0], [], ["tenure"], []), (2, [0.0], ["tenure"], [], [])]
+    expect("align_request_inputs", aligned)
+    decoded = [(0, "Female", -2, "Two year"), *((n, "Female", 0, "Month-to-month") for n in (1, 2))]
+    expect("decode_encoded_requests", decoded, "request_id", "gender", "tenure", "contract")
