@@ -22,8 +22,8 @@ from tidemark.llm.arrays import slices
 
 # The most shingles that are ever broadcast. Documents of book length raise the floor to keep this bound.
 MAX_CANDIDATES = 1 << 23
-# The shingles that a task tallies at a time.
-_TALLY = 1 << 23
+_PORTION_BYTES = 32 << 20
+_TEXT_BYTES_PER_TASK = 128 << 20
 _COUNTS = "shingle long, documents long"
 
 
@@ -56,15 +56,20 @@ class ShingleWeights:
 def fit_shingle_weights(texts: DataFrame, width: int = 5, floor_share: float = 0.001) -> ShingleWeights:
     """Count the common shingles of a ``text`` column without nulls, in two passes that shuffle few others.
 
-    In the first pass, tasks report the shingles found in over half the floor's share of the documents
-    they tallied. What they leave out adds up to at most half the floor, so every common shingle is
-    among those reported for more than the other half. The second pass counts these candidates exactly.
+    In the first pass a task tallies its documents in portions, and leaves out the shingles in at most
+    half the floor's share of a portion. A further quarter of the floor is divided among the tasks'
+    last portions, which may be too small to leave out anything. So every common shingle is reported
+    for more than the remaining quarter. The second pass counts these candidates exactly.
     """
     texts = texts.select("text")
     documents, size = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    # A word and what ends it take two bytes, so this is at least twice the shingles per document.
-    share = min(1.0, max(floor_share, (size / max(documents, 1) + 1) / MAX_CANDIDATES))
+    # A word and what ends it take two bytes.
+    most_shingles = (size / max(documents, 1) + 1) / 2
+    share = min(1.0, max(floor_share, 4 * most_shingles / MAX_CANDIDATES))
     floor = max(1.0, share * documents)
+    # Small partitions are read together, so that each task's part of that quarter is worth having.
+    tasks = max(2, int(floor / 8), size // _TEXT_BYTES_PER_TASK)
+    allowance = int(floor / 4 / tasks)
 
     def shingles_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         alphabet = text.Alphabet()
@@ -73,36 +78,35 @@ def fit_shingle_weights(texts: DataFrame, width: int = 5, floor_share: float = 0
                 yield len(part), bags_of(part, alphabet, width)[0].values
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tallied, hashes in _tallies(shingles_in(batches)):
-            hashes.sort()
-            # In sorted order, a value that occurs over n times equals the one n places on.
-            reach = int(tallied * share / 2)
-            later = hashes[reach:]
-            frequent, surplus = np.unique(later[later == hashes[: len(later)]], return_counts=True)
-            yield _counts(frequent, surplus + reach)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallied, portion = 0, bytearray()
+        for count, hashes in shingles_in(batches):
+            tallied += count
+            portion += hashes.data
+            if len(portion) >= _PORTION_BYTES:
+                yield _frequent(portion, int(tallied * share / 2))
+                tallied, portion = 0, bytearray()
+        yield _frequent(portion, int(tallied * share / 2) + allowance)
+
+    def count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(candidates.value), np.int64)
         for _, hashes in shingles_in(batches):
             np.add.at(counts, _look_up(candidates.value, hashes)[1], 1)
         yield _counts(candidates.value[counts > 0], counts[counts > 0])
 
     context = texts.sparkSession.sparkContext
-    candidates = context.broadcast(_above(texts.mapInArrow(report, _COUNTS), max(1.0, floor / 2))[0])
-    return ShingleWeights(width, documents, floor, context.broadcast(_above(texts.mapInArrow(count, _COUNTS), floor)))
-
-
-def _tallies(parts: Iterator[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
-    """Gather ``(documents, shingles)`` parts into portions of about ``_TALLY`` shingles."""
-    documents, size, held = 0, 0, []
-    for count, hashes in parts:
-        documents, size = documents + count, size + len(hashes)
-        held.append(hashes)
-        if size >= _TALLY:
-            yield documents, np.concatenate(held)
-            documents, size, held = 0, 0, []
-    if held:
-        yield documents, np.concatenate(held)
+    reported = texts.coalesce(tasks).mapInArrow(report, _COUNTS)
+    candidates = context.broadcast(_above(reported, max(1.0, floor / 4))[0])
+    common = context.broadcast(_above(texts.mapInArrow(count_candidates, _COUNTS), floor))
+    return ShingleWeights(width, documents, floor, common)
+
+
+def _frequent(portion: bytearray, limit: int) -> pa.RecordBatch:
+    """The hashes that occur over ``limit`` times. In sorted order they equal the one that many places on."""
+    hashes = np.frombuffer(portion, np.uint64)
+    hashes.sort()
+    later = hashes[limit:]
+    frequent, surplus = np.unique(later[later == hashes[: len(later)]], return_counts=True)
+    return _counts(frequent, surplus + limit)
 
 
 def _counts(hashes: np.ndarray, documents: np.ndarray) -> pa.RecordBatch:
