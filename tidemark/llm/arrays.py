@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -11,10 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidemark.runtime import collect_bounded, parallelism
+from tidemark.runtime import collect_bounded
 
-VECTOR_SUMS = "key string, vector array<double>"
+VECTOR_SUMS = "key string, start long, vector array<double>"
+# Vectors are summed in stretches of this many numbers, and each stretch at first in this many tasks.
+_STRETCH = 2048
+_SUBTOTALS = 4
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -68,6 +71,7 @@ def slices(texts: pa.Array, max_bytes: int = 1 << 18, max_rows: int = 4096) -> I
 
     A text longer than ``max_bytes`` is a slice of its own and is never cut.
     """
+    pa.default_memory_pool().release_unused()
     starts = starts_of(pc.binary_length(texts).to_numpy())
     first = 0
     while first < len(texts):
@@ -91,22 +95,31 @@ def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, I
 
 
 def summed(vectors: Iterable[tuple[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Add up a stream of keyed vectors into one row per key, with the schema ``VECTOR_SUMS``."""
-    totals: dict[str, np.ndarray] = {}
-    for key, vector in vectors:
-        totals[key] = totals.get(key, 0) + vector.astype(np.float64).ravel()
-    for key, total in totals.items():
-        yield pa.record_batch({"key": [key], "vector": pa.array([total], pa.list_(pa.float64()))})
+    """Add up a stream of keyed vectors. The sums come in stretches, with the schema ``VECTOR_SUMS``."""
+    return _added(
+        (key, start, vector.ravel()[start : start + _STRETCH])
+        for key, vector in vectors
+        for start in range(0, vector.size, _STRETCH)
+    )
 
 
-def collect_sums(partial_sums: DataFrame, max_keys: int, what: str) -> dict[str, np.ndarray]:
-    """Add up what :func:`summed` gave for each partition, in two steps, and fetch one vector per key."""
+def _added(stretches: Iterable[tuple[str, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    totals: dict[tuple[str, int], np.ndarray] = {}
+    for key, start, stretch in stretches:
+        totals[key, start] = totals.get((key, start), 0) + stretch.astype(np.float64)
+    if totals:
+        keys, starts = zip(*totals)
+        yield pa.record_batch({"key": keys, "start": starts, "vector": list(totals.values())})
+
+
+def collect_sums(partial_sums: DataFrame, max_keys: int, size: int, what: str) -> dict[str, np.ndarray]:
+    """Add up what :func:`summed` gave for each partition, and fetch one vector of ``size`` numbers per key."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["key"], batch["vector"]))
-        return summed((key.as_py(), vector.values.to_numpy()) for key, vector in rows)
+        columns = ((column.to_numpy(zero_copy_only=False) for column in batch.columns) for batch in batches)
+        return _added(row for batch in columns for row in zip(*batch))
 
-    tasks = math.isqrt(parallelism(partial_sums.sparkSession))
-    subtotals = partial_sums.repartition(tasks).mapInArrow(add, VECTOR_SUMS)
-    totals = subtotals.repartition("key").mapInArrow(add, VECTOR_SUMS)
-    return {row.key: np.array(row.vector) for row in collect_bounded(totals, max_keys, what)}
+    subtotals = partial_sums.repartition("key", "start", F.pmod(F.hash("vector"), F.lit(_SUBTOTALS)))
+    totals = subtotals.mapInArrow(add, VECTOR_SUMS).repartition("key", "start").mapInArrow(add, VECTOR_SUMS)
+    stretches = sorted(collect_bounded(totals, max_keys * -(-size // _STRETCH), what))
+    return {key: np.concatenate([row.vector for row in rows]) for key, rows in groupby(stretches, itemgetter(0))}

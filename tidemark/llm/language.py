@@ -104,7 +104,7 @@ def fit_language_model(documents: DataFrame, dimensions: int = 2048) -> Language
 
     labelled = documents.select(F.col("lang").cast("string").alias("lang"), text_of().alias("text")).dropna()
     partial_sums = labelled.mapInArrow(lambda batches: summed(profiles(batches)), VECTOR_SUMS)
-    sums = collect_sums(partial_sums, MAX_LANGUAGES, "The list of languages")
+    sums = collect_sums(partial_sums, MAX_LANGUAGES, dimensions, "The table of prototypes")
     languages = tuple(sorted(language for language, total in sums.items() if total.any()))
     prototypes = np.array([sums[language] / np.linalg.norm(sums[language]) for language in languages])
     return LanguageModel(languages, prototypes.reshape(-1, dimensions))

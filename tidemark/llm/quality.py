@@ -195,8 +195,9 @@ def _normal_equations(training: DataFrame, features: FourierFeatures, folds: int
                 own = rows[batch["fold"].to_numpy() == fold]
                 yield str(fold), own[:, :-1].T @ own
 
-    sums = collect_sums(training.mapInArrow(lambda batches: summed(products(batches)), VECTOR_SUMS), folds, "Folds")
     size = len(features.phases) + 1
+    partial_sums = training.mapInArrow(lambda batches: summed(products(batches)), VECTOR_SUMS)
+    sums = collect_sums(partial_sums, folds, size * (size + 1), "The table of normal equations")
     return np.array([sums.get(str(fold), np.zeros(size * (size + 1))).reshape(size, -1) for fold in range(folds)])
 
 
