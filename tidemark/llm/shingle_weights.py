@@ -1,128 +1,123 @@
 """TF-IDF weights of word shingles, with document frequencies counted exactly over the whole corpus.
 
-A shingle weighs ``(1 + ln tf) * (1 + ln(N / max(df, floor)))``. The floor is a share of the corpus.
-Below it all shingles are equally rare, so that one changed word can't outweigh the passage around
-it. It also bounds the table of frequencies whatever the number of documents: no more than
-``shingles per document / share`` shingles can lie above it.
+A shingle weighs ``(1 + ln tf) * (1 + ln(N / df))``, however rare it is. The frequencies are never
+collected or broadcast, but joined to the texts in packed rows:
+
+1. Texts are dealt into portions of bounded size, and each portion tallies its distinct shingles.
+2. The tallies are cut into shards by hash. A shard adds them up and answers each with its totals.
+   Even a shingle that all documents hold has only one entry per portion there.
+3. A portion lines up its answers, and gives every text the frequencies of its own shingles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import text
-from tidemark.llm.arrays import slices
-
-# The most shingles that are ever broadcast. Documents of book length raise the floor to keep this bound.
-MAX_CANDIDATES = 1 << 23
-_PORTION_BYTES = 32 << 20
-_TEXT_BYTES_PER_TASK = 128 << 20
-_COUNTS = "shingle long, documents long"
-
+from tidemark.llm.arrays import binaries, bytes_of, slices, starts_of
+from tidemark.runtime import parallelism, spread
 
-def bags_of(texts: pa.Array, alphabet: text.Alphabet, width: int) -> tuple[text.Runs, np.ndarray]:
-    """Each text's distinct shingles of ``width`` words, and how often it holds them."""
-    return text.counted(text.shingles_of(alphabet.words(text.characters_of(texts)), width))
+_PORTION_BYTES = 4 << 20
+_PORTION_DOCUMENTS = 50_000
+# Many more shards than tasks load the tasks evenly.
+_LEAST_SHARDS = 1024
+_TALLIES = "portion long, shard long, shingles binary, documents binary"
+_TOTALS = "portion long, shard long, documents binary"
 
 
 @dataclass(frozen=True)
 class ShingleWeights:
-    """``common`` holds the ascending hashes of the shingles above the floor, and their frequencies."""
+    """The weighting of shingles of ``width`` words in a corpus of so many ``documents``."""
 
     width: int
     documents: int
-    floor: float
-    common: Broadcast
-
-    def weigh(self, texts: pa.Array, alphabet: text.Alphabet) -> tuple[text.Runs, np.ndarray]:
-        """Each text's distinct shingles, and their weights."""
-        shingles, uses = bags_of(texts, alphabet, self.width)
-        hashes, frequencies = self.common.value
-        rows, places = _look_up(hashes, shingles.values)
-        weights = np.full(len(uses), 1 + np.log(max(self.documents, 1) / self.floor))
-        weights[rows] = 1 + np.log(self.documents / frequencies[places])
-        repeated = np.flatnonzero(uses > 1)
-        weights[repeated] *= 1 + np.log(uses[repeated])
-        return shingles, weights
-
-
-def fit_shingle_weights(texts: DataFrame, width: int = 5, floor_share: float = 0.001) -> ShingleWeights:
-    """Count the common shingles of a ``text`` column without nulls, in two passes that shuffle few others.
-
-    In the first pass a task tallies its documents in portions, and leaves out the shingles in at most
-    half the floor's share of a portion. A further quarter of the floor is divided among the tasks'
-    last portions, which may be too small to leave out anything. So every common shingle is reported
-    for more than the remaining quarter. The second pass counts these candidates exactly.
-    """
-    texts = texts.select("text")
+    portions: int
+
+    def weigh(self, texts: pa.Array, frequencies: pa.Array) -> tuple[text.Runs, np.ndarray]:
+        """Each text's distinct shingles and their weights, from the ``frequencies`` of :meth:`map_weighed`."""
+        shingles, uses = self._bags(texts)
+        return shingles, self._weights(uses, _unpacked(frequencies, self._count_type)[0])
+
+    def map_weighed(
+        self, texts: DataFrame, describe: Callable[[pa.Table, text.Runs, np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
+        """What ``describe(rows, shingles, weights)`` makes of the corpus, in small slices.
+
+        The rows have a further column, ``frequencies``, with which a text can be weighed again anywhere.
+        """
+        shards = max(_LEAST_SHARDS, self.portions)
+
+        def tally(key: tuple, rows: pa.Table) -> pa.Table:
+            held = np.concatenate([self._bags(part)[0].values for _, part in slices(rows["text"].combine_chunks())])
+            hashes, counts = np.unique(held, return_counts=True)
+            firsts = np.arange(shards, dtype=np.uint64) * np.uint64(2**64 // shards)
+            starts = np.append(hashes.searchsorted(firsts), len(hashes))
+            places = {"portion": np.full(shards, key[0].as_py()), "shard": np.arange(shards)}
+            found = {"shingles": _packed(hashes, starts), "documents": _packed(counts.astype(self._count_type), starts)}
+            return pa.table(places | found).filter(np.diff(starts) > 0)
+
+        def add_up(tallies: pa.Table) -> pa.Table:
+            hashes, starts = _unpacked(tallies["shingles"].combine_chunks(), np.dtype(np.uint64))
+            counts, _ = _unpacked(tallies["documents"].combine_chunks(), self._count_type)
+            places = np.unique(hashes, return_inverse=True)[1]
+            totals = np.bincount(places, counts).astype(self._count_type)
+            return tallies.select(["portion", "shard"]).append_column("documents", _packed(totals[places], starts))
+
+        def hand_out(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            bags = [(first, *self._bags(part)) for first, part in slices(rows["text"].combine_chunks())]
+            held = [shingles.values for _, shingles, _ in bags]
+            # Shards are ranges of hashes, so in their order the totals match the portion's ascending shingles.
+            totals, _ = _unpacked(answers.sort_by("shard")["documents"].combine_chunks(), self._count_type)
+            totals = totals[np.unique(np.concatenate(held), return_inverse=True)[1]]
+            described = []
+            for (first, shingles, uses), own in zip(bags, np.split(totals, starts_of(list(map(len, held)))[1:-1])):
+                part = rows.slice(first, len(shingles.sizes)).drop_columns("portion")
+                part = part.append_column("frequencies", _packed(own, shingles.starts))
+                described.append(describe(part, shingles, self._weights(uses, own)))
+            return pa.concat_tables(described)
+
+        portion = F.pmod(F.xxhash64(*texts.columns), F.lit(self.portions))
+        portions = spread(texts.withColumn("portion", portion), "portion").groupBy("portion")
+        answers = spread(portions.applyInArrow(tally, _TALLIES), "shard").groupBy("shard").applyInArrow(add_up, _TOTALS)
+        return portions.cogroup(spread(answers, "portion").groupBy("portion")).applyInArrow(hand_out, schema)
+
+    @property
+    def _count_type(self) -> np.dtype:
+        return np.min_scalar_type(self.documents)
+
+    def _bags(self, texts: pa.Array) -> tuple[text.Runs, np.ndarray]:
+        """Each text's distinct shingles, and how often it holds them."""
+        return text.counted(text.shingles_of(_alphabet().words(text.characters_of(texts)), self.width))
+
+    def _weights(self, uses: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        return (1 + np.log(uses)) * (1 + np.log(self.documents / frequencies.astype(np.float64)))
+
+
+def fit_shingle_weights(texts: DataFrame, width: int = 5) -> ShingleWeights:
+    """Measure a corpus that has a ``text`` column without nulls."""
     documents, size = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    # A word and what ends it take two bytes.
-    most_shingles = (size / max(documents, 1) + 1) / 2
-    share = min(1.0, max(floor_share, 4 * most_shingles / MAX_CANDIDATES))
-    floor = max(1.0, share * documents)
-    # Small partitions are read together, so that each task's part of that quarter is worth having.
-    tasks = max(2, int(floor / 8), size // _TEXT_BYTES_PER_TASK)
-    allowance = int(floor / 4 / tasks)
-
-    def shingles_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        alphabet = text.Alphabet()
-        for batch in batches:
-            for _, part in slices(batch["text"]):
-                yield len(part), bags_of(part, alphabet, width)[0].values
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallied, portion = 0, bytearray()
-        for count, hashes in shingles_in(batches):
-            tallied += count
-            portion += hashes.data
-            if len(portion) >= _PORTION_BYTES:
-                yield _frequent(portion, int(tallied * share / 2))
-                tallied, portion = 0, bytearray()
-        yield _frequent(portion, int(tallied * share / 2) + allowance)
-
-    def count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(candidates.value), np.int64)
-        for _, hashes in shingles_in(batches):
-            np.add.at(counts, _look_up(candidates.value, hashes)[1], 1)
-        yield _counts(candidates.value[counts > 0], counts[counts > 0])
-
-    context = texts.sparkSession.sparkContext
-    reported = texts.coalesce(tasks).mapInArrow(report, _COUNTS)
-    candidates = context.broadcast(_above(reported, max(1.0, floor / 4))[0])
-    common = context.broadcast(_above(texts.mapInArrow(count_candidates, _COUNTS), floor))
-    return ShingleWeights(width, documents, floor, common)
-
-
-def _frequent(portion: bytearray, limit: int) -> pa.RecordBatch:
-    """The hashes that occur over ``limit`` times. In sorted order they equal the one that many places on."""
-    hashes = np.frombuffer(portion, np.uint64)
-    hashes.sort()
-    later = hashes[limit:]
-    frequent, surplus = np.unique(later[later == hashes[: len(later)]], return_counts=True)
-    return _counts(frequent, surplus + limit)
-
-
-def _counts(hashes: np.ndarray, documents: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"shingle": hashes.view(np.int64), "documents": documents})
-
-
-def _above(counts: DataFrame, limit: float) -> tuple[np.ndarray, np.ndarray]:
-    totals = counts.groupBy("shingle").agg(F.sum("documents").alias("documents"))
-    table = totals.where(F.col("documents") > limit).toArrow()
-    hashes = table["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], table["documents"].to_numpy()[order]
-
-
-def _look_up(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which values an ascending table holds, and where."""
-    places = np.minimum(table.searchsorted(values), len(table) - 1)
-    rows = np.flatnonzero(table[places] == values) if len(table) else places[:0]
-    return rows, places[rows]
+    by_size = min(documents, max(size // _PORTION_BYTES, documents // _PORTION_DOCUMENTS) + 1)
+    return ShingleWeights(width, documents, max(by_size, 2 * parallelism(texts.sparkSession)))
+
+
+@cache
+def _alphabet() -> text.Alphabet:
+    return text.Alphabet()
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Each run of numbers as one binary value."""
+    return binaries(values.view(np.uint8), starts * values.itemsize).cast(pa.binary())
+
+
+def _unpacked(runs: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`_packed`."""
+    data, starts = bytes_of(runs)
+    return data.view(kind), starts // kind.itemsize

@@ -86,6 +86,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """:func:`materialize`, after which Spark frees the rows' shuffles without waiting for a garbage collection."""
+    stored = materialize(rows)
+    computed = rows._jdf.queryExecution().toRdd()
+    # Spark follows only the dependencies that it has already listed.
+    computed.toDebugString()
+    computed.cleanShuffleDependencies(True)
+    return stored
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """:func:`materialize` for independent tables, side by side."""
     return run_together(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
