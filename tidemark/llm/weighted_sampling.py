@@ -1,19 +1,19 @@
 """Band keys from improved consistent weighted sampling (Ioffe, 2010).
 
 Two weighted sets draw the same sample with a probability equal to their weighted Jaccard
-similarity. Sampling is done bin-wise (Li, Li and Zhang, 2019): one draw hashes the shingles into as
-many bins as there are bands and samples from each bin, so a shingle costs one evaluation per row of
-a band and not one per sample. The samples within a band come from independent draws.
+similarity. Every sample is drawn independently from all shingles of a text, so that this holds for
+texts of any length.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from tidemark.llm.arrays import mix
+from tidemark.llm.arrays import mix, spans
 from tidemark.llm.text import Runs
 
-_EMPTY = np.uint64(2**64 - 1)
+# The rank below which shingles are looked at first. It affects the work, and never the samples.
+_REACH = 4.0
 
 
 def band_keys(shingles: Runs, weights: np.ndarray, bands: int, rows: int) -> np.ndarray:
@@ -25,38 +25,53 @@ def band_keys(shingles: Runs, weights: np.ndarray, bands: int, rows: int) -> np.
     return keys.view(np.int64)
 
 
-def draw_samples(shingles: Runs, weights: np.ndarray, bins: int, draw: int) -> np.ndarray:
-    """For each text and bin, a hash of the sampled shingle and of the step that its weight reaches."""
-    seeds = mix(np.array([2 * draw + 1, 2 * draw + 2], np.uint64))
-    first, second = (mix(shingles.values + seed).astype("<u8", copy=False).view("<u2").reshape(-1, 4) for seed in seeds)
-
-    def uniform(bits: np.ndarray) -> np.ndarray:
-        return (bits.astype(np.float32) + np.float32(0.5)) * np.float32(2**-16)
-
-    # Ioffe's r and c are Gamma(2, 1), and beta is uniform; all depend on the shingle alone.
-    r = -np.log(uniform(first[:, 0]) * uniform(first[:, 1]))
-    c = -np.log(uniform(first[:, 2]) * uniform(first[:, 3]))
-    beta = uniform(second[:, 0])
-    steps = np.floor(np.log(weights.astype(np.float32)) / r + beta)
-    ranks = c * np.exp(-r * (steps - beta + 1))
-
-    # Positive floats order like their bits, so one minimum finds the lowest rank and its entry.
-    lowest = np.full((len(shingles.sizes), bins), _EMPTY)
-    entries = (ranks.view(np.uint32).astype(np.uint64) << np.uint64(32)) | np.arange(len(ranks), dtype=np.uint64)
-    np.minimum.at(lowest.ravel(), shingles.owners * bins + (second[:, 1].astype(np.int64) * bins >> 16), entries)
-    lowest = _densified(lowest, draw)
-    chosen = np.where(lowest == _EMPTY, 0, lowest & np.uint64(0xFFFFFFFF))
-    samples = shingles.values[chosen] + mix(steps[chosen].astype(np.int64).view(np.uint64))
-    return np.where(lowest == _EMPTY, 0, samples)
-
-
-def _densified(lowest: np.ndarray, draw: int) -> np.ndarray:
-    """An empty bin borrows from the first filled one in a random order of its own, the same for all texts."""
-    bins = lowest.shape[1]
-    lots = mix(np.arange(bins * bins, dtype=np.uint64) + np.uint64(draw * bins * bins + 1)).reshape(bins, bins)
-    np.fill_diagonal(lots, 0)
-    order = np.argsort(lots, 1)
-    gappy = np.flatnonzero((lowest == _EMPTY).any(1))
-    lenders = order[np.arange(bins), (lowest[gappy] != _EMPTY)[:, order].argmax(2)]
-    lowest[gappy] = lowest[gappy[:, None], lenders]
-    return lowest
+def draw_samples(shingles: Runs, weights: np.ndarray, count: int, draw: int) -> np.ndarray:
+    """For each text ``count`` samples: hashes of the sampled shingle and of the step that its weight reaches.
+
+    The sample is the shingle of the lowest rank, which is exponential with mean 1 when scaled by the text's
+    total weight. A cheap lower bound shows which ranks may be within reach. Where none of those is, all are computed.
+    """
+    owners, sizes = shingles.owners, shingles.sizes
+    totals = np.bincount(owners, weights, len(sizes)).astype(np.float32)
+    low, high = shingles.values.astype(np.uint32), (shingles.values >> np.uint64(32)).astype(np.uint32)
+    log_weights = np.log(weights.astype(np.float32))
+    seeds = mix(np.arange(8 * count, dtype=np.uint64) + np.uint64(8 * count * draw + 1))
+    seeds = (seeds.astype(np.uint32) | np.uint32(1)).reshape(4, 2, count)
+    samples, lowest = np.zeros((count, len(sizes)), np.uint64), np.full((count, len(sizes)), np.inf)
+
+    def sample(numbers: np.ndarray, entries: np.ndarray) -> None:
+        texts, halves = owners[entries], (low[entries], high[entries])
+        first, second, third, beta = (_uniform(*halves, *seed.take(numbers, 1)) for seed in seeds)
+        # Ioffe's r and c are independent and Gamma(2, 1): an exponential's share of c is uniform whatever c is.
+        part = -np.log(1 - first)
+        c = part - np.log(third)
+        r = -np.log(part / c * second)
+        steps = np.floor(log_weights[entries] / r + beta)
+        ranks = c * np.exp(-r * (steps - beta + 1)) * totals[texts]
+
+        cells = numbers * len(sizes) + texts
+        starts = np.flatnonzero(np.diff(cells, prepend=-1))
+        lowest.put(cells[starts], np.minimum.reduceat(ranks, starts))
+        best = np.flatnonzero(ranks == lowest.take(cells))
+        best = best[best.searchsorted(starts)]
+        samples.put(cells[best], shingles.values[entries[best]] + mix(steps[best].astype(np.int64).view(np.uint64)))
+
+    # A rank is at least c * exp(-r) * total / weight, and c * exp(-r) is at least first * second.
+    reach = (_REACH * weights / totals[owners]).astype(np.float32)
+    bounds = (_uniform(low, high, *one) * _uniform(low, high, *other) for one, other in zip(seeds[0].T, seeds[1].T))
+    hopeful = [np.flatnonzero(bound <= reach) for bound in bounds]
+    sample(np.repeat(np.arange(count), list(map(len, hopeful))), np.concatenate(hopeful))
+    # The margin allows for rounding.
+    numbers, texts = np.nonzero((lowest > 0.99 * _REACH) & (sizes > 0))
+    sample(np.repeat(numbers, sizes[texts]), spans(shingles.starts[texts], sizes[texts]))
+    return samples.T
+
+
+def _uniform(low: np.ndarray, high: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Numbers strictly between 0 and 1 from the halves of hashes and two odd seeds."""
+    bits = low * one
+    bits ^= high
+    bits *= other
+    bits >>= np.uint32(8)
+    bits |= np.uint32(1)
+    return bits.view(np.int32).astype(np.float32) * np.float32(2**-24)
