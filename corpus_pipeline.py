@@ -13,7 +13,7 @@ from tidemark.llm.language import UNDETERMINED, fit_language_model, identify_lan
 from tidemark.llm.near_duplicates import drop_near_duplicates
 from tidemark.llm.pseudonyms import pseudonymize
 from tidemark.llm.quality import fit_quality_model, score_quality
-from tidemark.llm.queries import MIN_QUALITY, packing_plan, pseudonym_key
+from tidemark.llm.queries import MIN_QUALITY, pack_documents, pseudonym_key
 from tidemark.runtime import work_folder
 from tidemark.sources.tables import read_table
 
@@ -58,8 +58,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of 2,048 tokens. A null or empty text is its end id alone."""
-    return packing_plan(docs)
+    """Place every piece of every row in a sequence of 2,048 tokens. A null or empty text is its end id alone.
+
+    The pieces hold their ``token_ids``, which :func:`tidemark.llm.packing.assemble_sequences` joins and pads.
+    """
+    return pack_documents(docs)
 
 
 STAGES = [

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, edited, prose, with_clutter
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clutter
+from tidemark.llm.packing import Limits, assemble_sequences
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -34,6 +39,20 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert "@example.com" in personal.text and "kim@" not in personal.text
 
 
+def test_the_stored_result_holds_every_token_of_its_sequences(spark, out, library_ids):
+    texts = [None, prose(0, 3000), prose(1, 40), prose(2, 300)]
+    corpus_pipeline.pack_sequences(spark, documents(spark, texts), "").write.parquet(out)
+    stored = spark.read.parquet(out)
+    assembled = assemble_sequences(stored, Limits()).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.token_ids, "<u4") for row in assembled}
+    found = [[] for _ in texts]
+    for piece in stored.orderBy("start").collect():
+        ids = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+        found[piece.doc_id] += ids.tolist()
+    assert found == [[*library_ids("byte_bpe_50k.json", text), 1] for text in texts]
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")

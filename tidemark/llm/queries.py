@@ -39,7 +39,7 @@ def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2,048 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    return pack_documents(read_table(spark, data_dir, "documents")).drop("token_ids")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,14 +109,13 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """The documents' pieces with their sequences and offsets, and a checksum in place of their ids."""
+def pack_documents(documents: DataFrame) -> DataFrame:
+    """The documents' pieces with their sequences and offsets, their ``token_ids`` and a checksum of those."""
     limits = Limits(tokens=2048)
     tokenizer = LibraryTokenizer(documents.sparkSession, tokenizer_file("byte_bpe_50k.json"))
     pieces = document_pieces(documents, tokenizer, end_id=1, limits=limits)
-    digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    packed = pack_examples(digests, ["doc_id", "start"], limits)
-    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    packed = pack_examples(pieces, ["doc_id", "start"], limits).withColumn("ids_crc32", F.crc32("token_ids"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "token_ids")
 
 
 def pseudonym_key(spark: SparkSession) -> str:
