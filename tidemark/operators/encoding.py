@@ -101,20 +101,6 @@ class Encoding:
             parts.append("_indicators")
         return VectorAssembler(inputCols=parts, outputCol="features").transform(encoded).drop("_levels", *parts)
 
-    def folded_inputs(self, rows: DataFrame, width: int) -> list[str]:
-        """The numbers, null where missing, and at most ``width`` indicators per feature, as SQL over raw rows.
-
-        Where a feature has more levels, every ``width``-th of them sets the same indicator.
-        """
-        levels: dict[str, list[str]] = {}
-        for feature, level in self.indicators:
-            levels.setdefault(feature, []).append(sql.literal(level))
-        return [number_sql(rows, name) for name in self.numeric] + [
-            f"coalesce(string({sql.quoted(feature)}) IN ({', '.join(known[first::width])}), false)"
-            for feature, known in levels.items()
-            for first in range(min(width, len(known)))
-        ]
-
     def active_names(self, array: Column) -> Column:
         """The names of the indicators that are set in an input array."""
         names = constant_array(self.indicator_names, "string")

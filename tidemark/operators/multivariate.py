@@ -5,13 +5,13 @@ their own distribution but no longer fit together. The first moves a batch's cen
 components. The second leaves its rows farther from the space that the components span.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA, StandardScaler
-from pyspark.ml.functions import array_to_vector
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tidemark.errors import InputError
 from tidemark.functions import sql
 from tidemark.functions.distributions import chi_square_tail
+from tidemark.functions.numbers import number_sql
 from tidemark.functions.severity import DEFAULT_THRESHOLDS, Limits, named
 from tidemark.operators.encoding import Encoding
 
@@ -26,60 +27,197 @@ from tidemark.operators.encoding import Encoding
 CENTRE_DISTANCE = Limits(0.5, 1.0)
 ERROR_RATIO = Limits(1.25, 1.5)
 ERROR_Z_SCORE = Limits(2.0, 3.0)
-# Components need a dense matrix of inputs by inputs, so a feature's levels share this many indicators.
-INDICATORS_PER_FEATURE = 32
 _NEGLIGIBLE_ERROR = 1e-9
+# The products that a task holds at a time.
+_PRODUCTS = 1 << 20
+_SPARSE_INPUTS = "array<struct<place: long, value: double>>"
 
 
-def _squared_length(matrix: np.ndarray, centre: np.ndarray, inputs: Sequence[str]) -> Column:
-    """``|(inputs - centre) @ matrix|^2`` of every row."""
+def _places_by_feature(encoding: Encoding) -> dict[str, dict[str, int]]:
+    """Where each level's indicator stands among the inputs."""
+    places: dict[str, dict[str, int]] = {}
+    for place, (feature, level) in enumerate(encoding.indicators, len(encoding.numeric)):
+        places.setdefault(feature, {})[level] = place
+    return places
 
-    def squared_length(*columns: pa.Array) -> pa.Array:
-        values = np.array([column.to_numpy(zero_copy_only=False) for column in columns], float)
-        return pa.array(np.square((values.T - centre) @ matrix).sum(axis=1))
 
-    return F.arrow_udf(squared_length, T.DoubleType())(*map(F.expr, inputs))
+def _sparse_inputs(rows: DataFrame, encoding: Encoding, means: np.ndarray, missing: np.ndarray) -> Column:
+    """One ``place, value`` per feature: a number less its mean, or the indicator that a category sets, if any."""
+    features, numeric = _places_by_feature(encoding), len(encoding.numeric)
+    known = [(pa.array(list(places)), np.array(list(places.values()))) for places in features.values()]
+
+    def encode(*columns: pa.Array) -> pa.Array:
+        size, width = len(columns[0]), len(columns)
+        places, values = np.tile(np.arange(width), (size, 1)), np.empty((size, width))
+        for at in range(numeric):
+            values[:, at] = columns[at].fill_null(float(missing[at])).to_numpy() - means[at]
+        for at, (levels, own) in enumerate(known, numeric):
+            found = pc.index_in(columns[at], levels).fill_null(-1).to_numpy()
+            places[:, at], values[:, at] = own[found], found >= 0
+        entries = pa.StructArray.from_arrays([places.ravel(), values.ravel()], ["place", "value"])
+        return pa.ListArray.from_arrays(np.arange(size + 1) * width, entries)
+
+    numbers = [f"double({number_sql(rows, name)})" for name in encoding.numeric]
+    categories = [f"string({sql.quoted(name)})" for name in features]
+    return F.arrow_udf(encode, _SPARSE_INPUTS)(*map(F.expr, numbers + categories))
+
+
+def _entries(inputs: pa.Array) -> list[np.ndarray]:
+    """The places and the values of all rows."""
+    return [field.to_numpy() for field in inputs.flatten().flatten()]
+
+
+def _product_sums(inputs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every two places that occur in one row, once, and the sum of the products of their values."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            places, values = (field.reshape(len(batch), -1).T for field in _entries(batch.column(0)))
+            cells, sums = [], []
+            for one, other in combinations_with_replacement(range(len(places)), 2):
+                found, numbers = np.unique(places[one] * size + places[other], return_inverse=True)
+                cells.append(found)
+                sums.append(np.bincount(numbers, values[one] * values[other]))
+            yield pa.record_batch({"cell": np.concatenate(cells), "total": np.concatenate(sums)})
+
+    totals = inputs.mapInArrow(add, "cell long, total double").groupBy("cell").sum("total").toArrow()
+    cells, sums = (column.to_numpy() for column in totals.columns)
+    return *np.divmod(cells, size), sums
+
+
+@dataclass(frozen=True)
+class _SquaredLength:
+    """``signs @ (x @ matrix - offset)^2 + diagonal @ x^2`` of sparse inputs ``x``."""
+
+    matrix: np.ndarray
+    offset: np.ndarray
+    signs: np.ndarray
+    diagonal: np.ndarray
+
+    def __call__(self, inputs: Column | str) -> Column:
+        def squared_length(rows: pa.Array) -> pa.Array:
+            sizes, lengths = rows.value_lengths().to_numpy(), np.zeros(len(rows))
+            step = max(1, _PRODUCTS // max(1, int(sizes.max(initial=0)) * len(self.signs)))
+            for first in range(0, len(rows), step):
+                part = slice(first, first + step)
+                places, values = _entries(rows[part])
+                filled = np.flatnonzero(sizes[part])
+                starts = (np.cumsum(sizes[part]) - sizes[part])[filled]
+                along = np.add.reduceat(self.matrix[places] * values[:, None], starts) - self.offset
+                alone = np.add.reduceat(self.diagonal[places] * values**2, starts)
+                lengths[first + filled] = along**2 @ self.signs + alone
+            return pa.array(np.maximum(lengths, 0), mask=sizes == 0)
+
+        return F.arrow_udf(squared_length, T.DoubleType())(inputs)
+
+
+@dataclass(frozen=True)
+class _Peers:
+    """Equally frequent levels of one feature.
+
+    They correlate with other inputs only along ``basis``. Every direction among them that is orthogonal to it
+    is therefore a principal component, and all these have the same ``variance``.
+    """
+
+    places: np.ndarray
+    basis: np.ndarray
+    variance: float
+
+    @property
+    def tied_components(self) -> int:
+        return len(self.places) - self.basis.shape[1]
+
+
+def _decompose(
+    correlations: np.ndarray, others: np.ndarray, wide: np.ndarray, shares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, list[_Peers]]:
+    """The variances and axes of all principal components, with those tied among peers left implicit.
+
+    ``wide`` are the indicators of one feature, whose correlations with each other follow from their ``shares``
+    of the rows. ``correlations`` are those of all inputs with the ``others``.
+    """
+    peers, crossed, diagonal, exclusion = [], [np.empty((0, len(others)))], [], []
+    for share in np.unique(shares[wide]):
+        places, variance = wide[shares[wide] == share], 1 / (1 - share) if 0 < share < 1 else 0.0
+        basis, along = np.linalg.qr(np.column_stack([np.ones(len(places)), correlations[places]]))
+        peers.append(_Peers(places, basis, variance))
+        crossed.append(along[:, 1:])
+        diagonal.extend([variance] * len(along))
+        exclusion.extend(along[:, 0] * np.sqrt(share * variance))
+    cross, within = np.vstack(crossed), np.diag(diagonal) - np.outer(exclusion, exclusion)
+    variances, vectors = np.linalg.eigh(np.block([[correlations[others], cross.T], [cross, within]]))
+    axes, first = np.empty((len(correlations), len(vectors))), len(others)
+    axes[others] = vectors[:first]
+    for group in peers:
+        axes[group.places] = group.basis @ vectors[first : first + group.basis.shape[1]]
+        first += group.basis.shape[1]
+    return np.maximum(variances, 0), axes, [group for group in peers if group.tied_components]
 
 
 @dataclass(frozen=True)
 class Components:
-    """The leading principal components of the standardised training inputs."""
+    """The leading principal components of the standardised training inputs, with an indicator for every level.
+
+    ``squared_distance`` is from the training centre, in training deviations along each component.
+    """
 
     encoding: Encoding
-    centre: np.ndarray
-    to_scores: np.ndarray
-    to_residuals: np.ndarray
+    means: np.ndarray
+    count: int
     explained_variance: float
+    squared_distance: _SquaredLength
+    reconstruction_error: _SquaredLength
 
     @classmethod
     def fit(cls, rows: DataFrame, encoding: Encoding, variance_share: float = 0.9) -> "Components":
-        """Keep the fewest components that explain ``variance_share`` of the variance."""
-        if len(rows.take(2)) < 2:
+        """Keep the fewest components that explain ``variance_share`` of the variance.
+
+        Components that are tied among equally frequent levels have no order, and are kept or left together.
+        """
+        numbers = [F.expr(f"coalesce(double({number_sql(rows, name)}), 0)") for name in encoding.numeric]
+        n, *moments = rows.agg(F.count("*"), *map(F.avg, numbers), *map(F.stddev_samp, numbers)).first()
+        if n < 2:
             raise InputError("Principal components need at least two complete training rows")
-        inputs = [f"coalesce(double({value}), 0)" for value in encoding.folded_inputs(rows, INDICATORS_PER_FEATURE)]
-        vectors = rows.select(array_to_vector(F.expr(sql.array(inputs))).alias("inputs"))
-        scaler = StandardScaler(withMean=True, inputCol="inputs", outputCol="scaled").fit(vectors)
-        fitted = PCA(k=len(inputs), inputCol="scaled").fit(scaler.transform(vectors))
-        std, shares = scaler.std.toArray(), fitted.explainedVariance.toArray()
-        axes = fitted.pc.toArray() * np.divide(1, std, out=np.zeros_like(std), where=std > 0)[:, None]
-        kept = int(np.searchsorted(np.cumsum(shares), variance_share)) + 1
-        spreads = np.sqrt(shares[:kept] * np.count_nonzero(std))
-        explained = float(shares[:kept].sum())
-        return cls(encoding, scaler.mean.toArray(), axes[:, :kept] / spreads, axes[:, kept:], explained)
-
-    def inputs(self, rows: DataFrame) -> list[str]:
-        """The model inputs, with the training mean for a missing number so that it shifts nothing."""
-        inputs = self.encoding.folded_inputs(rows, INDICATORS_PER_FEATURE)
-        for place, mean in enumerate(self.centre[: len(self.encoding.numeric)].tolist()):
-            inputs[place] = f"coalesce({inputs[place]}, {sql.literal(mean)})"
-        return inputs
+        size, numeric = len(encoding.names), len(numbers)
+        means = np.array(moments[:numeric])
+        one, other, sums = _product_sums(rows.select(_sparse_inputs(rows, encoding, means, np.zeros(numeric))), size)
+        shares = np.bincount(one, sums * ((one == other) & (one >= numeric)), size) / n
+        std = np.append(moments[numeric:], np.sqrt(shares * (1 - shares) * n / (n - 1))[numeric:])
+        scales = np.divide(1, std, out=np.zeros_like(std), where=std > 0)
+
+        wide = np.array(list(max(_places_by_feature(encoding).values(), key=len, default={}).values()), int)
+        others = np.setdiff1d(np.arange(size), wide)
+        products = np.zeros((size, len(others)))
+        for row, column in ((one, other), (other, one)):
+            held = np.isin(column, others)
+            products[row[held], others.searchsorted(column[held])] = sums[held]
+        correlations = (products - n * np.outer(shares, shares[others])) * np.outer(scales, scales[others]) / (n - 1)
+        variances, axes, peers = _decompose(correlations, others, wide, shares)
 
-    def reconstruction_error(self, inputs: Sequence[str]) -> Column:
-        return _squared_length(self.to_residuals, self.centre, inputs)
+        each = np.append(variances, [group.variance for group in peers])
+        counts = np.array([1] * len(variances) + [group.tied_components for group in peers])
+        order, explained = np.argsort(-each), each * counts / max(1, np.count_nonzero(std))
+        kept = np.isin(np.arange(len(each)), order[: np.searchsorted(np.cumsum(explained[order]), variance_share) + 1])
 
-    def squared_distance(self, inputs: Sequence[str]) -> Column:
-        """From the training centre, in training deviations along each component."""
-        return _squared_length(self.to_scores, self.centre, inputs)
+        def squared_length(weights: np.ndarray) -> _SquaredLength:
+            """The weighted sum of the squared scores. Among peers that is all of the length but the basis's part."""
+            chosen = np.flatnonzero(weights[: len(variances)])
+            parts, diagonal = [axes[:, chosen] * np.sqrt(weights[chosen])], np.zeros(size)
+            for group, weight in zip(peers, weights[len(variances) :]):
+                if weight:
+                    parts.append(np.zeros((size, group.basis.shape[1])))
+                    parts[-1][group.places], diagonal[group.places] = group.basis * np.sqrt(weight), weight
+            matrix = np.hstack(parts) * scales[:, None]
+            added = np.arange(matrix.shape[1]) < len(chosen)
+            return _SquaredLength(matrix, shares @ matrix * added, np.where(added, 1.0, -1.0), diagonal * scales**2)
+
+        distance = squared_length(np.divide(kept, each, out=np.zeros_like(each), where=each > 0))
+        error = squared_length((~kept).astype(float))
+        return cls(encoding, means, int(counts[kept].sum()), float(explained[kept].sum()), distance, error)
+
+    def inputs(self, rows: DataFrame) -> Column:
+        """The model inputs, with the training mean for a missing number so that it shifts nothing."""
+        return _sparse_inputs(rows, self.encoding, self.means, self.means)
 
 
 def multivariate_drift(training: DataFrame, rows: DataFrame, encoding: Encoding, keys: Sequence[str]) -> DataFrame:
@@ -91,20 +229,25 @@ def multivariate_drift(training: DataFrame, rows: DataFrame, encoding: Encoding,
         .first()
     )
 
-    encoded = {f"input_{number}": value for number, value in enumerate(components.inputs(rows))}
-    inputs = list(encoded)
+    # A row's error is summed like one more input, at place -1, which also counts the rows.
+    extra = F.struct(F.lit(-1).cast("long").alias("place"), components.reconstruction_error("_inputs").alias("value"))
+    centre = F.expr("transform(sums, entry -> struct(entry.place AS place, entry.value / n_rows AS value))")
     groups = (
-        rows.withColumns(sql.columns(**encoded))
-        .withColumn("error", components.reconstruction_error(inputs))
+        rows.select(*keys, components.inputs(rows).alias("_inputs"))
+        .select(*keys, F.inline_outer(F.array_append("_inputs", extra)).alias("_place", "_value"))
+        .groupBy(*keys, "_place")
+        .agg(*sql.aliased(_count="count(*)", _sum="sum(_value)"))
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("n_rows"),
-            F.avg("error").alias("error"),
-            *sql.aliased(**{name: f"avg(double({name}))" for name in inputs}),
+            *sql.aliased(
+                n_rows="coalesce(min_by(_count, _place), 0)",
+                error="min_by(_sum / _count, _place)",
+                sums="sort_array(collect_list(if(_place < 0, NULL, struct(_place AS place, _sum AS value))))",
+            )
         )
-        .withColumn("squared_distance", components.squared_distance(inputs))
+        .withColumn("squared_distance", components.squared_distance(centre))
     )
-    n_components, error = components.to_scores.shape[1], F.col("error")
+    n_components, error = components.count, F.col("error")
     measured = groups.select(
         *keys,
         "n_rows",
