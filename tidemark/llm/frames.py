@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.documents import constant_array
+from tidemark.runtime import parallelism
 
 # The tasks over which the rows of one key may be spread.
 SALTS = 1024
@@ -26,6 +27,16 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return rows.where(F.col("doc_id").isNotNull())
 
 
+def corpus_size(texts: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the bytes of their ``text``."""
+    return tuple(texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first())
+
+
+def tasks_for(spark: SparkSession, size: int, per_task: int) -> int:
+    """Enough tasks for all cores, and so many that none has to take, or to redo, more than its share of bytes."""
+    return max(parallelism(spark), -(-size // per_task))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

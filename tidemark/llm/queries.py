@@ -7,7 +7,10 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.documents import constant_array
 from tidemark.llm.bpe import BytePairVocabulary, decode_ids, encode_texts, read_ranks
+from tidemark.llm.collocations import frequent_phrases, score_collocations, top_collocations
+from tidemark.llm.frames import text_of
 from tidemark.llm.language import fit_language_model, identify_languages
 from tidemark.llm.licenses import build_license_index, scan_licenses
 from tidemark.llm.near_duplicates import near_duplicate_classes
@@ -15,8 +18,10 @@ from tidemark.llm.neighbours import build_index, search_index
 from tidemark.llm.packing import Limits, document_pieces, pack_examples
 from tidemark.llm.pseudonyms import pseudonymize
 from tidemark.llm.quality import fit_quality_model, score_quality
+from tidemark.llm.token_counts import PieceModel, count_tokens
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.tokenizing import LibraryTokenizer, tokenizer_file
+from tidemark.llm.whitening import fit_whitening, identity_error, is_finite_vector, whiten
 from tidemark.runtime import materialize, work_folder
 from tidemark.sources.tables import read_table
 
@@ -26,6 +31,42 @@ MIN_QUALITY = 0.3
 PSEUDONYM_SETTING = "spark.tidemark.pseudonymSecret"
 # Made up and public: pseudonyms under this key protect nothing.
 TRIAL_KEY = "trial key"
+# A text with more tokens than this doesn't fit a model's context.
+CONTEXT_TOKENS = 4096
+COLLOCATIONS_PER_LANGUAGE = 2000
+
+# What `ranked_collocations` returns, in plain DuckDB SQL without regard for scale.
+RANKED_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^ \t]+') AS words
+    FROM documents, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS cut(piece)
+), counts AS MATERIALIZED (
+    SELECT lang, size, array_to_string(words[first : first + size - 1], ' ') AS phrase, count(*) AS f
+    FROM pieces, range(1, 6) AS sizes(size), unnest(range(1, len(words) - size + 2)) AS places(first)
+    GROUP BY ALL
+), totals AS (
+    SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang
+), candidates AS (
+    FROM counts WHERE size > 1 AND f >= 100
+), scored AS (
+    SELECT whole.lang, whole.phrase, whole.f AS a, head.f AS l, tail.f AS r, n,
+        (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, split(phrase, ' ') AS words, unnest(range(1, size)) AS k FROM candidates) AS whole
+    JOIN totals ON totals.lang = whole.lang
+    JOIN counts AS head ON head.lang = whole.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts AS tail ON tail.lang = whole.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored
+WHERE NOT EXISTS (
+    FROM candidates AS longer
+    WHERE longer.lang = scored.lang AND longer.f >= scored.a AND longer.phrase != scored.phrase
+        AND contains(' ' || longer.phrase || ' ', ' ' || scored.phrase || ' '))
+QUALIFY rank <= 2000
+"""
 
 
 def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +150,64 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's size in bytes and in tokens of a SentencePiece model, and whether it overflows the context."""
+    model = PieceModel(spark, tokenizer_file("piece_bpe_32k.model"))
+    return count_tokens(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        F.octet_length(text_of()).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
+
+
+def ranked_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words, among those that it has 100 times.
+
+    A phrase occurs ``a`` times and the parts of its weakest cut ``l`` and ``r`` times, among ``n`` words.
+    """
+    scored = score_collocations(frequent_phrases(read_table(spark, data_dir, "documents")))
+    return top_collocations(scored, COLLOCATIONS_PER_LANGUAGE).selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "occurrences AS a",
+        "`left` AS l",
+        "`right` AS r",
+        "lang_words AS n",
+        "score",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along each of the first 32 principal components, scaled to unit variance.
+
+    Entries are first stored as whole numbers, in steps of 1/64 around a million; a vector with an
+    entry too large for that takes no part. ``deviation`` is n² times a vector's squared distance from
+    the mean, exactly, or null where that exceeds 64 bits. ``identity_error`` tells how white the result is.
+    """
+    steps = "64 * double(entry)"
+    levels = F.expr(f"transform(embedding, entry -> if(abs({steps}) < 9e18, floor({steps}) + 1000000, NULL))")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", levels.alias("embedding"))
+    model = fit_whitening(vectors, components=32)
+    fitted = vectors.where(is_finite_vector(F.col("embedding")) & (F.size("embedding") == len(model.mean)))
+    entries = fitted.select(F.posexplode("embedding")).groupBy("pos")
+    sums = constant_array([total for _, total in sorted(entries.agg(F.try_sum("col")).collect())], "bigint")
+    n = F.lit(model.n).cast("long")
+    gaps = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    described = whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")
+    return described.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(constant_array(model.explained.tolist(), "double"), "place").alias("explained"),
+        F.lit(identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
 def pack_documents(documents: DataFrame) -> DataFrame:
     """The documents' pieces with their sequences and offsets, their ``token_ids`` and a checksum of those."""
     limits = Limits(tokens=2048)
