@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,13 @@ from tidemark.jobs.monitoring import against_profile, examine, monitor, store_dr
 from tidemark.operators import requests as single
 from tidemark.operators import scoring
 from tidemark.operators.encoding import Encoding, in_training_order
-from tidemark.operators.trees import TreeModel
+from tidemark.operators.pipelines import MarginModel
+from tidemark.operators.tree_dumps import ImportedTrees
+from tidemark.operators.trees import Trees
 from tidemark.runtime import materialize, run_together, small_table, spread_if_narrow
 from tidemark.sources.batches import Batches, read_batches
 from tidemark.sources.history import History
-from tidemark.sources.models import load_model
+from tidemark.sources.models import load_any_model, load_model, read_dump, save_model
 from tidemark.sources.profiles import load_profile
 from tidemark.sources.sinks import read_result, write_result
 from tidemark.sources.tables import read_parquet
@@ -37,7 +40,7 @@ _ANSWER = {
 log = logging.getLogger(__name__)
 
 
-def _require_rows(batches: Batches, data: str, model: TreeModel) -> None:
+def _require_rows(batches: Batches, data: str, model: Trees | MarginModel) -> None:
     if batches.rows.isEmpty():
         raise InputError(f"There are no rows to score at {data}")
     if missing := Encoding.of_inputs(model.input_names).missing_inputs(batches.rows.columns):
@@ -65,16 +68,30 @@ def score_batches(
 ) -> DataFrame:
     """Score raw or pre-encoded rows and write them, with their predictions, as header CSV.
 
-    A missing number counts as 0. With ``keep_nulls`` it reaches the model as missing instead, and
-    the probability isn't rounded.
+    The model may be of any kind, and a missing number counts as 0. With ``keep_nulls``, which takes
+    trees, it reaches the model as missing instead, and the probability isn't rounded.
     """
-    trees, batches = load_model(spark, model), read_batches(spark, data, batch_files, map_columns, output)
-    _require_rows(batches, data, trees)
+    loaded = load_model(spark, model) if keep_nulls else load_any_model(spark, model)
+    batches = read_batches(spark, data, batch_files, map_columns, output)
+    _require_rows(batches, data, loaded)
     rows = _on_all_cores(batches)
-    scored = scoring.label_with_gaps(rows, batches.files, trees) if keep_nulls else scoring.score_rows(rows, trees)
+    scored = scoring.label_with_gaps(rows, batches.files, loaded) if keep_nulls else scoring.score_rows(rows, loaded)
     return store_predictions(scored, output)
 
 
+def score_margins(spark: SparkSession, data: str, model: str, output: str, map_columns: bool = False) -> DataFrame:
+    """Score raw rows with a published logistic or support-vector model, and write its unrounded decisions."""
+    loaded, batches = load_any_model(spark, model), read_batches(spark, data, None, map_columns, output)
+    if not isinstance(loaded, MarginModel):
+        raise InputError(f"The model at {model} is made of trees, for which there is the command score")
+    _require_rows(batches, data, loaded)
+    known = [name for name in ("row_id", "batch_id", "customer_id") if name in batches.rows.columns]
+    decisions = ("margin", "probability AS churn_probability", "prediction AS predicted_churn")
+    scored = loaded.score(_on_all_cores(batches)).selectExpr(*known, *decisions)
+    write_result(scored, output, PREDICTIONS)
+    return read_result(spark, output, PREDICTIONS, scored.schema)
+
+
 def score_batches_with_drift(
     spark: SparkSession,
     data: str,
@@ -89,9 +106,9 @@ def score_batches_with_drift(
 
     With the check switched off, or without a readable profile, the stamps are null.
     """
-    trees, batches = load_model(spark, model), read_batches(spark, data, batch_files, map_columns, output)
-    _require_rows(batches, data, trees)
-    scored = scoring.score_rows(_on_all_cores(batches), trees)
+    loaded, batches = load_any_model(spark, model), read_batches(spark, data, batch_files, map_columns, output)
+    _require_rows(batches, data, loaded)
+    scored = scoring.score_rows(_on_all_cores(batches), loaded)
     try:
         training = load_profile(spark, profile) if check_drift else None
     except ProfileNotFoundError as problem:
@@ -123,13 +140,13 @@ def score_and_monitor(
 
     A batch's list of high-risk customers has no bound, so it is a table beside the reports.
     """
-    trees, training = load_model(spark, model), load_profile(spark, profile)
+    loaded, training = load_any_model(spark, model), load_profile(spark, profile)
     delivered = read_batches(spark, data, batch_files, map_columns, output)
     batches = Batches(delivered.rows, delivered.files.withColumn("alert_on", F.lit("warning")))
     inputs = {"current_data_path": data, "training_stats_path": profile, "model_path": model}
 
     def score() -> DataFrame:
-        labelled = scoring.label_rows(batches.rows, trees)
+        labelled = scoring.label_rows(batches.rows, loaded)
         known = [name for name in ("batch_id", "row_id", "customer_id") if name in labelled.columns]
         predictions = labelled.select(*known, "probability", "churn_prediction", "risk_level")
         write_result(predictions, output, PREDICTIONS)
@@ -166,15 +183,28 @@ def score_customer(spark: SparkSession, customer: str, model: str) -> DataFrame:
     return spark.range(1).select(*(F.lit(answer.get(name)).cast(kind).alias(name) for name, kind in _ANSWER.items()))
 
 
+def import_model(
+    spark: SparkSession, dump: str, model: str, inputs: Sequence[str] = (), base_score: float = 0.5
+) -> DataFrame:
+    """Publish boosted trees that were trained elsewhere, from their JSON dump and their ordered input names.
+
+    The folder ``model`` then serves all scoring jobs. Only with ``keep_nulls`` do missing numbers take
+    the ways that the dump gives them.
+    """
+    save_model(spark, ImportedTrees.of_dump(read_dump(spark, dump), inputs, base_score), model)
+    return describe_model(spark, model)
+
+
 def describe_model(spark: SparkSession, model: str) -> DataFrame:
     """Show a deployed model's kind, size and first inputs, and its saved metadata as JSON."""
-    trees = load_model(spark, model)
-    names = in_training_order(trees.input_names)
+    loaded = load_any_model(spark, model)
+    names = in_training_order(loaded.input_names)
     shown = names[:SHOWN_INPUTS] + ["..."] * (len(names) > SHOWN_INPUTS)
-    kind = trees.metadata.get("model_type", "boosted_trees")
+    kind = loaded.metadata.get("model_type", "boosted_trees")
+    size = (0, None) if isinstance(loaded, MarginModel) else (len(loaded.trees), loaded.depth)
     return small_table(
         spark,
-        [(kind, len(trees.trees), trees.depth, len(names), shown, json.dumps(trees.metadata))],
+        [(kind, *size, len(names), shown, json.dumps(loaded.metadata))],
         "model_type string, n_trees bigint, max_depth int, n_features bigint, features array<string>, metadata string",
     )
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,16 +15,20 @@ from tidemark.customers import CUSTOMER_FEATURES, Features
 from tidemark.errors import InputError
 from tidemark.functions import sql
 from tidemark.functions.documents import constant_array
-from tidemark.functions.numbers import number_sql
+from tidemark.functions.numbers import number_sql, parse_number_sql
 from tidemark.operators.reshape import category_counts
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """A model's inputs: the numeric features, then one indicator per ``(feature, level)``."""
+    """A model's inputs: the numeric features, then one indicator per ``(feature, level)``.
+
+    A learned encoding also knows the ``first_levels``, which need no indicator.
+    """
 
     numeric: tuple[str, ...]
     indicators: tuple[tuple[str, str], ...]
+    first_levels: tuple[tuple[str, str], ...] = field(default=(), compare=False)
 
     @classmethod
     def learn(cls, rows: DataFrame, features: Features = CUSTOMER_FEATURES) -> Encoding:
@@ -31,13 +36,12 @@ class Encoding:
 
         The levels are fetched because they are the model's input names, and saved with it.
         """
+        if not features.categorical:
+            return cls(features.numeric, ())
         found = sorted(category_counts(rows, features.categorical).drop("n").dropna().collect())
-        indicators = [
-            (name, level)
-            for name in features.categorical
-            for level in [category for feature, category in found if feature == name][1:]
-        ]
-        return cls(features.numeric, tuple(indicators))
+        levels = [[tuple(pair) for pair in found if pair.feature == name] for name in features.categorical]
+        indicators = tuple(pair for own in levels for pair in own[1:])
+        return cls(features.numeric, indicators, tuple(own[0] for own in levels if own))
 
     @classmethod
     def of_inputs(cls, names: Iterable[str], features: Features = CUSTOMER_FEATURES) -> Encoding:
@@ -60,6 +64,11 @@ class Encoding:
     def names(self) -> list[str]:
         return [*self.numeric, *self.indicator_names]
 
+    @property
+    def columns(self) -> list[str]:
+        """The raw columns that the inputs are made of."""
+        return [*self.numeric, *dict.fromkeys(feature for feature, _ in self.indicators)]
+
     def inputs(self, rows: DataFrame, keep_nulls: bool = False) -> dict[str, str]:
         """Each input as SQL over raw or pre-encoded rows; other columns are ignored.
 
@@ -86,20 +95,30 @@ class Encoding:
         raw = {name for name, pair in zip(self.indicator_names, self.indicators) if pair[0] in columns}
         return [name for name in self.names if name not in raw and name not in columns]
 
-    def with_vector(self, rows: DataFrame) -> DataFrame:
-        """Raw rows with all inputs in order as the vector ``features``, which is sparse where that is smaller."""
-        numbers = {
-            f"_number_{place}": f"coalesce({number_sql(rows, name)}, 0)" for place, name in enumerate(self.numeric)
-        }
-        parts, encoded = list(numbers), rows.withColumns(sql.columns(**numbers))
-        if self.indicators:
-            features = dict.fromkeys(feature for feature, _ in self.indicators)
-            levels = sql.array(f"{sql.literal(f'{name}=')} || string({sql.quoted(name)})" for name in features)
+    def stages(self, rows: DataFrame | None = None) -> list[Transformer]:
+        """Pipeline stages that add all inputs in order as the vector ``features``, sparse where that is smaller.
+
+        They suit the column types of the given rows or, without any, raw columns of every type.
+        """
+        columns = {}
+        for place, name in enumerate(self.numeric):
+            number = parse_number_sql(f"string({sql.quoted(name)})") if rows is None else number_sql(rows, name)
+            columns[f"_number_{place}"] = f"coalesce({number}, 0)"
+        parts, indexers = list(columns), []
+        if categorical := self.columns[len(self.numeric) :]:
+            levels = sql.array(f"{sql.literal(f'{name}=')} || string({sql.quoted(name)})" for name in categorical)
             vocabulary = [f"{feature}={level}" for feature, level in self.indicators]
-            indexer = CountVectorizerModel.from_vocabulary(vocabulary, "_levels", "_indicators")
-            encoded = indexer.transform(encoded.withColumn("_levels", F.array_compact(F.expr(levels))))
+            columns["_levels"] = f"array_compact({levels})"
+            indexers.append(CountVectorizerModel.from_vocabulary(vocabulary, "_levels", "_indicators"))
             parts.append("_indicators")
-        return VectorAssembler(inputCols=parts, outputCol="features").transform(encoded).drop("_levels", *parts)
+        added = ", ".join(f"{value} AS {name}" for name, value in columns.items())
+        reader = SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
+        return [reader, *indexers, VectorAssembler(inputCols=parts, outputCol="features")]
+
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Raw rows with the vector ``features`` of :meth:`stages`."""
+        stages = self.stages(rows)
+        return PipelineModel(stages).transform(rows).drop("_levels", *stages[-1].getInputCols())
 
     def active_names(self, array: Column) -> Column:
         """The names of the indicators that are set in an input array."""

@@ -6,7 +6,7 @@ tuned model has hundreds. So inputs are encoded natively and the trees are walke
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tidemark.errors import ModelNotFoundError
 from tidemark.functions.risk import logistic
+from tidemark.operators.tree_dumps import ImportedTrees
 
 # Node number -> (input name, threshold), or (None, log-odds) at a leaf. The root is node 1; from
 # node n a row goes to 2n if its input is below the threshold, else to 2n + 1.
@@ -56,6 +57,10 @@ class TreeModel:
     def depth(self) -> int:
         return max(max(tree) for tree in self.trees).bit_length() - 1
 
+    def first(self, n_trees: int) -> "TreeModel":
+        """The model as it was after so many trees."""
+        return replace(self, trees=self.trees[:n_trees])
+
     def probability_of(self, values: Mapping[str, float]) -> float:
         """The churn probability of one customer, whose other inputs are 0."""
         log_odds = 0.0
@@ -69,7 +74,7 @@ class TreeModel:
     def probability(self, inputs: Mapping[str, str]) -> Column:
         """The churn probability, given SQL for each input that the trees test. A null input is below nothing."""
         trees = list(self.trees)
-        names = sorted({name for tree in trees for name, _ in tree.values()} - {None})
+        names = _tested_inputs(trees)
 
         def log_odds(*columns: pa.Array) -> pa.Array:
             values = {name: c.to_numpy(zero_copy_only=False) for name, c in zip(names, columns)}
@@ -79,6 +84,28 @@ class TreeModel:
         return logistic(F.arrow_udf(log_odds, T.DoubleType())(*columns))
 
 
+# Either kind of trees gives a probability for inputs, as a column or for one customer.
+Trees = TreeModel | ImportedTrees
+
+
+def log_odds_of_each(models: Sequence[TreeModel], inputs: Mapping[str, str]) -> Column:
+    """An array with every model's log-odds, for which the inputs are computed and handed over once."""
+    ensembles = [list(model.trees) for model in models]
+    names = _tested_inputs(tree for trees in ensembles for tree in trees)
+
+    def log_odds(*columns: pa.Array) -> pa.Array:
+        values, n_rows = {name: c.to_numpy(zero_copy_only=False) for name, c in zip(names, columns)}, len(columns[0])
+        sums = np.column_stack([_sum_of_leaves(trees, values, n_rows) for trees in ensembles])
+        return pa.ListArray.from_arrays(np.arange(n_rows + 1) * len(ensembles), sums.ravel())
+
+    columns = [F.expr(inputs[name]) for name in names] or [F.lit(0)]
+    return F.arrow_udf(log_odds, T.ArrayType(T.DoubleType()))(*columns)
+
+
+def _tested_inputs(trees: Iterable[Tree]) -> list[str]:
+    return sorted({name for tree in trees for name, _ in tree.values()} - {None})
+
+
 def _sum_of_leaves(trees: Sequence[Tree], values: Mapping[str, np.ndarray], n_rows: int) -> np.ndarray:
     """Finds each row's leaf by arithmetic on narrow integers, which unlike branching vectorises."""
     tests = {test for tree in trees for test in tree.values() if test[0] is not None}

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs import training as jobs
+from tidemark.jobs.scoring import score_margins
 from tidemark.operators import sampling
+from tidemark.operators.pipelines import PIPELINE_KINDS
 from tidemark.operators.preparation import clean_rows
-from tidemark.runtime import materialize, work_folder
+from tidemark.operators.reshape import stack_datasets
+from tidemark.runtime import materialize, run_together, work_folder
 from tidemark.sources.tables import read_table, table_path
 
 RETRAINING_CUTOFF = "2025-06-01T00:00:00+00:00"
@@ -71,6 +76,24 @@ def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_churn_model(spark, *_locations(spark, data_dir))
 
 
+def search_grid_by_halving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all 243 tree settings by dropping weak candidates rung by rung, then refit and publish the winner."""
+    return jobs.tune_by_halving(spark, *_locations(spark, data_dir))
+
+
+def publish_and_score_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a logistic and a kernel support-vector model, reload them, and score all incoming rows with each."""
+
+    def scores(kind: str) -> DataFrame:
+        training, folder = _locations(spark, data_dir)
+        jobs.publish_model(spark, training, f"{folder}/model", kind)
+        return score_margins(spark, table_path(data_dir, "batch_rows"), f"{folder}/model", folder)
+
+    scored = run_together(spark, *(partial(scores, kind) for kind in PIPELINE_KINDS))
+    both = stack_datasets(dict(zip(PIPELINE_KINDS, scored)), "model_name")
+    return both.select("model_name", "row_id", "batch_id", "margin", "churn_probability", "predicted_churn")
+
+
 def retrain_with_recent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain with the batches before June 2025 and compare with the deployed model on later ones."""
     training, output = _locations(spark, data_dir)

@@ -1,42 +1,93 @@
-"""Saving and loading tree models: a ``model_nodes`` table, optionally with ``model_metadata``."""
+"""Saving and loading models.
+
+A model's folder holds its ``model_metadata``, whose ``model_type`` tells which of three forms the
+model has: a table of trees, a table of imported trees, or an MLlib pipeline. The metadata are written
+last. A table of trees may also stand alone.
+"""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Row, SparkSession
 
-from tidemark.errors import ModelNotFoundError
-from tidemark.operators.trees import TreeModel
-from tidemark.runtime import collect_bounded, run_together, small_table
+from tidemark.errors import InputError, ModelNotFoundError, TooLargeError
+from tidemark.operators.pipelines import PIPELINE_KINDS, MarginModel
+from tidemark.operators.tree_dumps import IMPORTED_TREES, ImportedTrees, LinkedNode
+from tidemark.operators.trees import TreeModel, Trees
+from tidemark.runtime import collect_bounded, small_table
 from tidemark.sources import files
 from tidemark.sources.sinks import read_document, write_document, write_result
-from tidemark.sources.tables import SCHEMAS, read_table, table_path
+from tidemark.sources.tables import SCHEMAS
 
-NODES = "model_nodes"
+NODES = "model_nodes.parquet"
+LINKED_NODES = "model_linked_nodes.parquet"
+PIPELINE = "model_pipeline"
 METADATA = "model_metadata"
 MAX_MODEL_NODES = 1_000_000
+MAX_DUMP_BYTES = 256 * MAX_MODEL_NODES
+
+_LINKED_NODE = f"{SCHEMAS['model_nodes']}, if_below bigint, otherwise bigint, if_missing bigint"
 
 
-def save_model(spark: SparkSession, model: TreeModel, folder: str) -> None:
-    """Write the trees, the ordered input names and the metadata."""
-    nodes = small_table(spark, list(model.nodes()), SCHEMAS[NODES])
+def save_model(spark: SparkSession, model: Trees | MarginModel, folder: str) -> None:
+    """Write the model, its ordered input names and its metadata, in place of the folder's former model."""
+    if isinstance(model, MarginModel):
+        model.pipeline.write().overwrite().save(f"{folder}/{PIPELINE}")
+    elif isinstance(model, ImportedTrees):
+        nodes = [(number, place, *node) for number, tree in enumerate(model.trees) for place, node in enumerate(tree)]
+        write_result(small_table(spark, nodes, _LINKED_NODE), folder, LINKED_NODES)
+    else:
+        write_result(small_table(spark, list(model.nodes()), SCHEMAS["model_nodes"]), folder, NODES)
     described = {**model.metadata, "n_inputs": len(model.input_names), "inputs": list(model.input_names)}
-    run_together(
-        spark,
-        lambda: write_result(nodes, folder, f"{NODES}.parquet"),
-        lambda: write_document(spark, described, folder, METADATA),
-    )
+    write_document(spark, described, folder, METADATA)
 
 
-def load_model(spark: SparkSession, folder: str) -> TreeModel:
+def load_any_model(spark: SparkSession, folder: str) -> Trees | MarginModel:
     """The model in a folder. Without metadata its inputs are those the trees test, in code-point order."""
-    if not files.exists(spark, table_path(folder, NODES)):
-        raise ModelNotFoundError(f"There is no model at {folder}")
-    nodes = collect_bounded(read_table(spark, folder, NODES), MAX_MODEL_NODES, f"The model at {folder}")
-    model = TreeModel.of_nodes(nodes)
     if not files.exists(spark, f"{folder}/{METADATA}"):
-        return model
+        return TreeModel.of_nodes(_nodes(spark, folder, NODES, SCHEMAS["model_nodes"]))
     metadata = read_document(spark, folder, METADATA)
-    input_names, _ = metadata.pop("inputs"), metadata.pop("n_inputs")
-    return replace(model, input_names=input_names, metadata=metadata)
+    input_names, _, kind = metadata.pop("inputs"), metadata.pop("n_inputs"), metadata.get("model_type")
+    if kind in PIPELINE_KINDS:
+        return MarginModel(PipelineModel.load(_part(spark, folder, PIPELINE)), input_names, metadata)
+    if kind == IMPORTED_TREES:
+        by_tree = groupby(sorted(_nodes(spark, folder, LINKED_NODES, _LINKED_NODE)), itemgetter(0))
+        return ImportedTrees([[LinkedNode(*row[2:]) for row in rows] for _, rows in by_tree], input_names, metadata)
+    trees = TreeModel.of_nodes(_nodes(spark, folder, NODES, SCHEMAS["model_nodes"]))
+    return replace(trees, input_names=input_names, metadata=metadata)
+
+
+def load_model(spark: SparkSession, folder: str) -> Trees:
+    """:func:`load_any_model` for the jobs that need trees, trained here or imported."""
+    model = load_any_model(spark, folder)
+    if isinstance(model, MarginModel):
+        raise InputError(f"This job needs trees, but the model at {folder} is of type {model.metadata['model_type']}")
+    return model
+
+
+def read_dump(spark: SparkSession, location: str) -> str:
+    """The text of the one file at a location. A model has to fit every task, so its size is checked first."""
+    if not files.exists(spark, location):
+        raise ModelNotFoundError(f"There is no model dump at {location}")
+    scan = spark.read.load(location, "binaryFile")
+    sizes = scan.select("length").take(2)
+    if len(sizes) != 1:
+        raise InputError(f"A model dump is one file that isn't empty, unlike {location}")
+    if sizes[0].length > MAX_DUMP_BYTES:
+        raise TooLargeError(f"The model dump at {location} has more than {MAX_DUMP_BYTES:,} bytes")
+    return scan.first().content.decode("utf-8-sig", errors="replace")
+
+
+def _part(spark: SparkSession, folder: str, name: str) -> str:
+    if not files.exists(spark, location := f"{folder.rstrip('/')}/{name}"):
+        raise ModelNotFoundError(f"There is no model at {folder}")
+    return location
+
+
+def _nodes(spark: SparkSession, folder: str, name: str, schema: str) -> list[Row]:
+    table = spark.read.schema(schema).parquet(_part(spark, folder, name))
+    return collect_bounded(table, MAX_MODEL_NODES, f"The model at {folder}")

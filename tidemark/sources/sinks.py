@@ -62,7 +62,7 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select(F.inline(F.lit(None).cast(T.ArrayType(schema)))).where("false")
 
 
-def write_document(spark: SparkSession, content: Mapping[str, Any], folder: str, name: str) -> None:
+def write_document(spark: SparkSession, content: Mapping[str, Any] | Sequence[Any], folder: str, name: str) -> None:
     """Write one small JSON document, such as a job's counters or a model's metadata."""
     line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(content)))
     write_result(line, folder, name, "text")
