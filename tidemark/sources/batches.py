@@ -161,8 +161,11 @@ def read_training_rows(
 
 
 def read_uploads(spark: SparkSession, location: str, map_columns: bool = False) -> Uploads:
-    """A ``csv_uploads`` table, or a folder of CSV files, in which a replaced file is a new upload."""
+    """A ``csv_uploads`` table, or CSV files in a folder and its subfolders. A replaced file is a new upload."""
     _require(spark, location)
-    if files.holds(spark, location, "csv"):
+    found = files.format_below(spark, location, "csv", "parquet")
+    if found is None:
+        raise InputError(f"There is no CSV or Parquet file at {location}")
+    if found == "csv":
         return identified_by_content(read_csv_files(spark, location, in_subfolders=True)).mapped(map_columns)
     return Uploads(with_header(read_parquet(spark, location, "csv_uploads"))).mapped(map_columns)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from tidemark.functions.delimited import ends_inside_quotes, split_fields
 from tidemark.operators.joins import attach
 from tidemark.operators.uploads import Uploads
 from tidemark.operators.windows import OrderedGroups, running_max, running_sum
-from tidemark.runtime import materialize, small_table
+from tidemark.runtime import materialize
 from tidemark.sources import files
 
 _WITHOUT_RETURN = r"regexp_replace({}, '\r\\z', '')"
@@ -62,15 +60,8 @@ def _path_id(uri: str) -> Column:
 
 
 def _listing(scan: DataFrame) -> DataFrame:
-    """``upload_id, file_name, uploaded_at``. Scans skip files without a byte, so those are asked about one by one."""
-    spark, name, time = scan.sparkSession, F.substring_index("path", "/", -1), F.col("modificationTime")
-    known = scan.select(_path_id("_metadata.file_path"), name.alias("file_name"), time.alias("uploaded_at"))
-    every = small_table(spark, [(uri,) for uri in scan.inputFiles()], "uri string").select(_path_id("uri"), "uri")
-    empty = [
-        (upload_id, unquote(uri.rpartition("/")[2]), files.modified_at(spark, unquote(uri)))
-        for upload_id, uri in every.join(known, "upload_id", "left_anti").collect()
-    ]
-    return known.union(small_table(spark, empty, "upload_id bigint, file_name string, uploaded_at timestamp"))
+    name, time = F.substring_index("path", "/", -1), F.col("modified_at")
+    return files.listing(scan).select(_path_id("uri"), name.alias("file_name"), time.alias("uploaded_at"))
 
 
 def _joined_lines(lines: DataFrame) -> DataFrame:

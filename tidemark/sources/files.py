@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from contextlib import closing
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tidemark.runtime import small_table
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -37,6 +41,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return count_matches(spark, location) > 0
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isDirectory()
+
+
 def set_flag(spark: SparkSession, location: str, raised: bool) -> None:
     """Write a flag file, which holds one byte while it is raised and is empty otherwise."""
     file_system, path = _resolve(spark, location)
@@ -55,33 +64,83 @@ def holds(spark: SparkSession, location: str, extension: str) -> bool:
     return location.endswith(f".{extension}") or exists(spark, f"{location}/*.{extension}")
 
 
+def format_below(spark: SparkSession, location: str, *extensions: str) -> str | None:
+    """The first of the extensions that the location holds, or else that of any such file in its subfolders."""
+
+    def found() -> Iterator[str]:
+        yield from (extension for extension in extensions if holds(spark, location, extension))
+        file_system, pattern = _resolve(spark, location)
+        for match in file_system.globStatus(pattern) or ():
+            below = file_system.listFiles(match.getPath(), True)
+            while below.hasNext():
+                yield below.next().getPath().getName().rpartition(".")[2]
+
+    return next((extension for extension in found() if extension in extensions), None)
+
+
+def literally(uri: str) -> str:
+    """The location at which Spark's readers find the file with this URI and no other, whatever its name."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
+
+
 def as_pattern(location: str) -> str:
     """The location as a glob pattern. A file stream takes a single file only in this form."""
     folder, slash, name = location.rstrip("/").rpartition("/")
     return location if re.search(r"[*?\[{,]", name) else f"{folder}{slash}{{{name}}}"
 
 
-def stream_reader(spark: SparkSession, files_per_trigger: int | None = None) -> DataStreamReader:
+def stream_reader(
+    spark: SparkSession, files_per_trigger: int | None = None, bytes_per_trigger: int | None = None
+) -> DataStreamReader:
     """A reader of arriving files, for which those restored with an old time count like any others."""
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader
+    if files_per_trigger:
+        return reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.option("maxBytesPerTrigger", bytes_per_trigger) if bytes_per_trigger else reader
+
 
+def listing(scan: DataFrame) -> DataFrame:
+    """``uri, path, modified_at, n_bytes`` of all files of a ``binaryFile`` scan, none of which is opened.
 
-def read_whole_files(reader: DataFrameReader | DataStreamReader, location: str, names: str) -> DataFrame:
+    Scans skip files without a byte, so those are asked about one by one.
+    """
+    spark, place = scan.sparkSession, F.regexp_replace("uri", ":/+", ":/").alias("place")
+    known = scan.select("_metadata.file_path", "path", "modificationTime", "length")
+    known = known.toDF("uri", "path", "modified_at", "n_bytes")
+    every = small_table(spark, [(uri,) for uri in scan.inputFiles()], "uri string").select("uri", place)
+    empty = [
+        (uri, _resolve(spark, unquote(uri))[1].toString(), modified_at(spark, unquote(uri)), 0)
+        for _, uri in every.join(known.select(place), "place", "left_anti").collect()
+    ]
+    return known.union(small_table(spark, empty, "uri string, path string, modified_at timestamp, n_bytes bigint"))
+
+
+def list_whole_files(spark: SparkSession, location: str, names: str) -> DataFrame:
+    """What :func:`read_whole_files` finds, and the empty files too, with ``uri`` and ``n_bytes`` instead of a text."""
+    return listing(_scan(spark.read, location, names)).select(*_identity(), "modified_at", "n_bytes", "uri")
+
+
+def read_whole_files(reader: DataFrameReader | DataStreamReader, location: str | list[str], names: str) -> DataFrame:
     """``file_id, folder, file_name, modified_at, file_text`` of the matching files below a folder.
 
     The id is the hash of the path, so a file keeps it from one run to the next.
     """
-    files = (
+    text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
+    return _scan(reader, location, names).select(*_identity(), F.col("modificationTime").alias("modified_at"), text)
+
+
+def _scan(reader: DataFrameReader | DataStreamReader, location: str | list[str], names: str) -> DataFrame:
+    return (
         reader.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .options(pathGlobFilter=names, recursiveFileLookup=True)
         .load(location)
     )
-    return files.select(
+
+
+def _identity() -> list[Column]:
+    return [
         F.shiftrightunsigned(F.xxhash64("path"), 1).alias("file_id"),
         F.regexp_replace("path", r"\Afile:|/[^/]*\z", "").alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-    )
+    ]

@@ -54,7 +54,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, location: str, name: str, files_per_trigger: int | None = None
+    spark: SparkSession,
+    location: str,
+    name: str,
+    files_per_trigger: int | None = None,
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """The Parquet files that arrive at a location, as a stream with the named table's schema."""
-    return files.stream_reader(spark, files_per_trigger).schema(SCHEMAS[name]).parquet(files.as_pattern(location))
+    reader = files.stream_reader(spark, files_per_trigger, bytes_per_trigger)
+    return reader.schema(SCHEMAS[name]).parquet(files.as_pattern(location))
+
+
+def reread_parquet(spark: SparkSession, location: str, uris: list[str], name: str) -> DataFrame:
+    """Some of the files that :func:`stream_parquet` has delivered from a location."""
+    options = {"basePath": location} if files.is_folder(spark, location) else {}
+    return spark.read.schema(SCHEMAS[name]).options(**options).parquet(*map(files.literally, uris))
