@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from tidemark.runtime import materialize, small_table
 from tidemark.sources import files
+from tidemark.sources.key_filters import PERIOD, KeyFilters, period_pattern
 from tidemark.sources.sinks import FORMAT_OPTIONS, Schema, read_result, write_result
 
-PERIOD = "period"
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -24,8 +23,8 @@ class KeyedTable:
     first goes to a journal beside the table and is flagged as pending, so a run that stops while
     swapping periods is completed by the next one.
 
-    A key is looked for in its own period, unless ``keys_move`` from one period to another. Then all
-    keys are scanned, for which a JSON table keeps a Parquet copy of them.
+    A key is looked for in its own period, unless ``keys_move`` from one period to another. Then Bloom
+    filters tell which other periods may hold it, and a JSON table keeps a Parquet copy of its keys.
     """
 
     spark: SparkSession
@@ -46,17 +45,24 @@ class KeyedTable:
     def read(self, schema: Schema, periods: Sequence[date] | None = None) -> DataFrame:
         """The rows of all or some periods. It first completes an interrupted upsert, so it is for the writer's side."""
         self._apply_journal()
-        part = "" if periods is None else f"{PERIOD}={{{','.join(map(str, periods))}}}"
-        return read_result(self.spark, self.folder, self.name, schema, self.file_format, part)
+        return read_result(self.spark, self.folder, self.name, schema, self.file_format, period_pattern(periods))
 
     def periods_of(self, rows: DataFrame) -> list[date]:
         """The periods that rows belong to; none if the table doesn't exist yet."""
         return _distinct(self._dated(rows).select(PERIOD)) if self.exists() else []
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be new."""
+        self._apply_journal()
+        self._write(self._dated(rows), "append")
+
     def insert(self, rows: DataFrame) -> None:
         """Append the rows whose keys the table doesn't hold yet."""
-        rows = self._dated(rows)
-        self._write(self._without(rows, self._stored_keys(rows)) if self.exists() else rows, "append")
+        self.append(self.unknown(rows))
+
+    def unknown(self, rows: DataFrame) -> DataFrame:
+        """The rows whose keys the table doesn't hold now."""
+        return self._without(rows, self._stored_keys(self._dated(rows))) if self.exists() else rows
 
     def upsert(self, rows: DataFrame, newest_by: Sequence[str] = (), replacing: DataFrame | None = None) -> None:
         """Store the rows in place of all stored rows with the same keys.
@@ -117,7 +123,9 @@ class KeyedTable:
         """``_key, period`` of the stored rows that could share a key with these."""
         schema = rows.select(*self.keys, PERIOD).schema
         if self.keys_move:
-            stored = read_result(self.spark, self.folder, self._copies(rows)[0][0], schema)
+            name = self._copies(rows)[0][0]
+            periods = KeyFilters(self.spark, self.folder, name, schema).periods_to_search(rows)
+            stored = read_result(self.spark, self.folder, name, schema, part=period_pattern(periods))
         else:
             stored = self.read(schema, self.periods_of(rows))
         return self._keyed(stored).select("_key", PERIOD).distinct()
