@@ -9,6 +9,7 @@ import csv
 import hashlib
 import io
 import json
+import os
 import random
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -69,6 +70,14 @@ def write_folder(folder: Path, content: dict[str, list]) -> str:
     return str(folder)
 
 
+def deliver(inbox: Path, table: str, rows: list) -> None:
+    """Add a file to a stream's folder, written a second after the one before."""
+    inbox.mkdir(exist_ok=True)
+    number = len(list(inbox.iterdir()))
+    pq.write_table(as_table(table, rows), inbox / f"{number}.parquet")
+    os.utime(inbox / f"{number}.parquet", (1e9 + number, 1e9 + number))
+
+
 def csv_text(rows: list[dict], columns=CUSTOMER_COLUMNS, **dialect) -> str:
     text = io.StringIO()
     csv.writer(text, **dialect).writerows([columns, *([row.get(name) for name in columns] for row in rows)])

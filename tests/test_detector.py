@@ -125,7 +125,7 @@ def batch_of(spark, known):
 
 @pytest.mark.parametrize(("known", "counts"), [(DRIFTED, (3, 15, 10, 8)), (BASELINE, (0, 7, 3, 4))])
 def test_known_batches(spark, known, counts):
-    features = check_batches(batch_of(spark, known), PROFILE, keys=(), ks_test=True, new_values=True)
+    features = check_batches(batch_of(spark, known), PROFILE, keys=(), ks_test=True)
     rows = features.collect()
     assert len(rows) == len(known)
     for row in rows:
@@ -162,7 +162,7 @@ def test_any_column_names_and_types_can_be_checked(spark):
     categories = {"it's `odd`": {"false": half, "true": half}, "code": {"0": half, "1": half}}
     profile = Profile({"a.b": NumericStats(49.5, 29.0, 0, 99)}, categories)
     for part in (profile.numeric_only(), profile.categorical_only()):
-        features = check_batches(rows, part, keys=(), ks_test=True, new_values=True).collect()
+        features = check_batches(rows, part, keys=(), ks_test=True).collect()
         assert features and {(row.severity, round(row.psi, 9)) for row in features} == {("LOW", 0)}
 
 
@@ -188,11 +188,21 @@ def test_a_feature_may_have_thousands_of_categories(spark):
     rows = spark.range(12_000).selectExpr(
         "id", "id div 6000 AS batch_id", "'zip ' || id % if(id < 6000, 3000, 1500) AS zip", "'a' AS kind"
     )
-    found = check_batches(rows, profile, new_values=True).orderBy("batch_id", "feature_no").collect()
+    found = check_batches(rows, profile).orderBy("batch_id", "feature_no").collect()
     assert [row.severity for row in found] == ["LOW", "LOW", "LOW", "LOW", "HIGH", "LOW"]
     assert (found[4].n_missing, found[4].psi, found[4].chi2_statistic) == pytest.approx((1500, math.log(2), 6000), 1e-4)
 
 
+def test_an_unrelated_wide_feature_changes_no_result(spark, odd_dir):
+    rows = read_table(spark, odd_dir, "batch_rows")
+    levels = {f"C{n:03}": CategoryStats(1, 1 / 300) for n in range(300)}
+    wide = Profile(PROFILE.numeric, {**PROFILE.categories, "customer_id": levels})
+    features = check_batches(rows, PROFILE).toArrow()
+    assert_same(check_batches(rows, wide).where("feature != 'customer_id'"), features)
+    with_new = [row for row in features.to_pylist() if row["has_new"]]
+    assert with_new and all(row["psi"] is not None for row in with_new)
+
+
 def test_reference_rows_and_their_profile_grade_categories_alike(spark, odd_dir):
     rows, features = read_table(spark, odd_dir, "batch_rows"), ["gender", "contract"]
     reference = small_table(
@@ -205,7 +215,7 @@ def test_reference_rows_and_their_profile_grade_categories_alike(spark, odd_dir)
     results = ("batch_id", "feature", *measures, "severity")
     assert_same(
         compare_categories(reference, rows, features, BATCH).select(*results),
-        check_batches(rows, profile, new_values=True).select(*results),
+        check_batches(rows, profile).select(*results),
     )
 
 

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import os
 import random
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_data
+from tests.odd_data import deliver
 from tests.support import assert_same, session_with, specified, written_files
 from tidemark.plans.alerting.queries import SHORT_NAMES
+from tidemark.operators.detector import check_batches
 from tidemark.sources import profiles
-from tidemark.sources.tables import table_path
-from tidemark.streaming import alerts, customers, drift, history, requests, runner
+from tidemark.sources.tables import read_table, table_path
+from tidemark.streaming import alerts, customers, drift, history, keyed_state, requests, runner, verdicts
 
 ONE_BY_ONE = runner.Pace(files_per_trigger=1)
 
@@ -25,13 +24,6 @@ def session(spark):
     return session_with(spark, {"spark.sql.shuffle.partitions": 2})
 
 
-def deliver(inbox: Path, table: str, rows: list) -> None:
-    inbox.mkdir(exist_ok=True)
-    number = len(list(inbox.iterdir()))
-    pq.write_table(odd_data.as_table(table, rows), inbox / f"{number}.parquet")
-    os.utime(inbox / f"{number}.parquet", (1e9 + number, 1e9 + number))
-
-
 @pytest.fixture
 def interrupted(tmp_path, monkeypatch):
     """Feed a stream in three files, stopping it after the second is stored but not committed."""
@@ -73,6 +65,20 @@ def test_batch_monitor(session, odd_dir, out, interrupted, monkeypatch, listed_c
     assert_same(raised, runs.where("alert_level != 'NONE'").select("batch_id", "alert_level"))
 
 
+def test_a_restart_under_a_new_profile_equals_the_batch_job(session, odd_dir, tmp_path, out):
+    tables, files = odd_data.tables(), table_path(odd_dir, "batch_files")
+    renamed = [(name, level.replace("Two", "2"), *stats) for name, level, *stats in tables["profile_categories"]]
+    former = {"profile_numeric": tables["profile_numeric"][1:], "profile_categories": renamed[2:-1]}
+    rows = [row for row in tables["batch_rows"] if row["batch_id"] != 2]
+    for part, profile in ((rows[::2], odd_data.write_folder(tmp_path / "former", former)), (rows[1::2], odd_dir)):
+        deliver(tmp_path / "inbox", "batch_rows", part)
+        drift.start_batch_monitor(session, str(tmp_path / "inbox"), files, profile, out).awaitTermination()
+    delivered, known = session.read.parquet(str(tmp_path / "inbox")), read_table(session, odd_dir, "batch_files")
+    expected = check_batches(delivered, profiles.load_profile(session, odd_dir), known).where("n_rows > 0")
+    found = session.read.parquet(f"{out}/features").drop("period")
+    assert_same(found, expected.select(*found.columns))
+
+
 def test_later_rows_clear_an_early_alert(session, odd_dir, tmp_path, out):
     rows = [row for row in odd_data.tables()["batch_rows"] if row["batch_id"] == 1]
     for part in (rows[:1], rows[1:]):
@@ -105,17 +111,29 @@ def test_a_late_row_rewrites_only_its_own_day(session, odd_dir, tmp_path, out, s
     assert {path.parent.name for path, _ in written[0] - written[1]} == {f"period={rows[0]['recorded_at'].date()}"}
 
 
-@pytest.mark.parametrize("deliveries_per_snapshot", [1, 20])
-def test_high_risk_alerts(session, odd_dir, out, interrupted, monkeypatch, deliveries_per_snapshot):
-    monkeypatch.setattr(customers, "DELIVERIES_PER_SNAPSHOT", deliveries_per_snapshot)
+def test_daily_verdicts(session, odd_dir, out, interrupted):
+    files = table_path(odd_dir, "batch_files")
+
+    def start(inbox):
+        return verdicts.start_daily_verdicts(session, inbox, files, odd_dir, out)
+
+    interrupted(verdicts, "batch_rows", start)
+    found = verdicts.daily_verdicts(session, out).read(verdicts.VERDICTS)
+    assert_same(found, specified(odd_dir, "stream_daily_verdicts"))
+    unplaced = [row for row in odd_data.tables()["batch_rows"] if row["batch_id"] == 99 or not row["recorded_at"]]
+    expected = [(row["row_id"], "unknown batch" if row["batch_id"] == 99 else "no recorded_at") for row in unplaced]
+    assert sorted(verdicts.rows_set_aside(session, out).select("row_id", "reason").collect()) == expected
+
+
+def test_high_risk_alerts(session, odd_dir, out, interrupted):
     interrupted(
-        customers, "score_log", lambda inbox: customers.start_high_risk_alerts(session, inbox, out), shuffled=False
+        keyed_state, "score_log", lambda inbox: customers.start_high_risk_alerts(session, inbox, out), shuffled=False
     )
     assert_same(customers.high_risk_alerts(session, out), specified(odd_dir, "stream_high_risk_alerts"))
 
 
 def test_cooldown(session, odd_dir, out, interrupted):
-    interrupted(alerts, "alert_lines", lambda inbox: alerts.start_cooldown(session, inbox, out), shuffled=False)
+    interrupted(keyed_state, "alert_lines", lambda inbox: alerts.start_cooldown(session, inbox, out), shuffled=False)
     assert_same(alerts.decisions(session, out), specified(odd_dir, "stream_alert_cooldown"))
 
 

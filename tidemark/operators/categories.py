@@ -15,11 +15,12 @@ from tidemark.functions import sql
 from tidemark.functions.severity import category_psi_sql
 
 
-def measure_present(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def measure_present(counts: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """Per group and feature, what its own categories add to each measure.
 
     ``counts`` has ``keys, feature, category, n`` and the training ``proportion``, null for a new
     category. Categories with equal count and proportion add the same, so each such pair is kept once.
+    The columns ``carried`` have one value per group and feature, which is passed on.
     """
 
     def total(term: str) -> str:
@@ -27,8 +28,11 @@ def measure_present(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     group, expected = [*keys, "feature"], "(c.proportion * n_counted)"
     if_present = category_psi_sql("c.n / n_counted", "coalesce(c.proportion, 0)")
-    cells = counts.groupBy(*group, "n", "proportion").agg(*sql.aliased(alike="count(*)", texts="count(category)"))
+    passed_on = {name: f"max({name})" for name in carried}
+    alike = sql.aliased(alike="count(*)", texts="count(category)", **passed_on)
+    cells = counts.groupBy(*group, "n", "proportion").agg(*alike)
     sums = sql.aliased(
+        **passed_on,
         n_counted="sum(n * alike)",
         n_texts="sum(texts)",
         n_new="sum(if(proportion IS NULL, alike, 0))",

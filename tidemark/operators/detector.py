@@ -1,9 +1,8 @@
 """Drift of many batches against a training profile.
 
-Under a profile with few categories every severity follows from one fixed-size tally per batch,
-which takes a single scan and shuffles nothing but partial tallies. Larger profiles, the values that
-a profile lacks and the distance from the training normal curve need the distinct values counted
-instead. Then the categorical and the numeric columns are each scanned once.
+Every test follows from counts: of each batch's categories, whether the profile knows them or not, and of
+its numbers. Verdicts take a single scan and shuffle nothing but partial counts. The distance from the
+training normal curve also needs the distinct numbers; then each kind of column is scanned by itself.
 """
 
 from __future__ import annotations
@@ -13,35 +12,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.customers import Features
 from tidemark.functions import sql
 from tidemark.functions.documents import constant_array
 from tidemark.functions.kolmogorov import ks_p_value
-from tidemark.functions.numbers import numbers
-from tidemark.functions.severity import DEFAULT_THRESHOLDS, PSI_PER_Z, Thresholds, category_psi_sql, z_score
+from tidemark.functions.numbers import number_sql, numbers
+from tidemark.functions.severity import DEFAULT_THRESHOLDS, PSI_PER_Z, Thresholds, z_score
 from tidemark.operators.categories import measure_present, with_absent
 from tidemark.operators.distances import ks_to_normal
 from tidemark.operators.grading import grade_features
 from tidemark.operators.joins import attach, joinable
 from tidemark.operators.profile import Profile
-from tidemark.operators.reshape import (
-    aggregate_features,
-    category_counts,
-    number_counts,
-    sorted_numbers,
-    texts,
-    union_all,
-)
+from tidemark.operators.reshape import aggregate_features, category_counts, number_counts, sorted_numbers, union_all
 from tidemark.operators.windows import OrderedGroups
 from tidemark.runtime import ROWS_PER_PIECE, materialize, spread
 
 BATCH = ("batch_id",)
 
 _NUMERIC_MEASURES = ("n_values", "new_mean", "new_std", "ks_statistic", "ks_p_value", "binned_psi")
-_MOMENTS = "array<struct<n:bigint,mean:double,std:double>>"
 _PROFILED_FEATURE = """struct<
-    feature:string, feature_no:int, kind:string, train_mean:double, train_std:double,
-    is_binary:boolean, train_shares:array<double>, first_count:int
->"""
+    feature:string, feature_no:int, kind:string, train_mean:double, train_std:double, is_binary:boolean>"""
 
 
 def check_batches(
@@ -52,31 +42,25 @@ def check_batches(
     keys: Sequence[str] = BATCH,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     ks_test: bool = False,
-    new_values: bool = False,
 ) -> DataFrame:
     """One graded row per batch and profiled feature.
 
     ``batches`` has a row per batch to check, with its ``header_columns``; its other columns are
     passed on. Without it every batch that has rows is checked, and with no ``keys`` all rows are
-    one batch. Rows with a null key belong to none. Severities don't depend on the two options:
-
-    * ``ks_test`` adds ``ks_statistic`` and ``ks_p_value``;
-    * ``new_values`` adds ``n_new``, and gives features with unprofiled values their ``psi``, which
-      may otherwise be null.
+    one batch. Rows with a null key belong to none. ``ks_test`` fills in ``ks_statistic`` and
+    ``ks_p_value``, on which no feature's severity depends.
     """
     header, rows = constant_array(rows.columns, "string"), _checkable(rows, profile, keys)
-
-    def listed(sizes: DataFrame) -> DataFrame:
-        return sizes.withColumn("header_columns", header) if batches is None else batches.join(sizes, [*keys], "left")
-
-    if profile.is_listed and not ks_test and not new_values:
-        return grade_features(measure(spread(listed(tally(rows, profile, keys)), *keys), profile), thresholds)
-    counts, features, measured = count_categories(rows, profile, keys), list(profile.numeric), None
-    if features and ks_test:
-        measured = _test_numbers(sorted_numbers(rows, features, keys), profile)
-    elif features:
-        measured = aggregate_features(rows.select(*keys, *numbers(rows, features)), features, moments, keys)
-    return grade_counts(listed(_sizes(rows, counts, profile, keys)), counts, measured, profile, keys, thresholds)
+    if batches is None:
+        batches = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), header.alias("header_columns"))
+    if not (ks_test and profile.numeric):
+        counts = count_values(rows, Features(tuple(profile.numeric), tuple(profile.categories)), keys)
+        return grade_values(counts, profile, keys, batches, thresholds)
+    counts = count_categories(rows, profile, keys)
+    measured = _test_numbers(sorted_numbers(rows, list(profile.numeric), keys), profile)
+    if "n_rows" not in batches.columns:
+        batches = batches.join(_sizes(rows, counts, profile, keys), [*keys], "left")
+    return grade_counts(batches, counts, measured, profile, keys, thresholds)
 
 
 def check_counted_batches(
@@ -130,14 +114,10 @@ def with_proportions(counts: DataFrame, profile: Profile) -> DataFrame:
     return counts.join(F.broadcast(shares), on, "left") if profile.is_listed else attach(counts, shares, on, "left")
 
 
-def counted_sizes(counts: DataFrame, n_features: int, keys: Sequence[str]) -> DataFrame:
-    """``keys, n_rows``, from counts in which every row appears once per feature."""
-    return counts.groupBy(*keys).agg(F.expr(f"sum(n) div {n_features} AS n_rows"))
-
-
 def _sizes(rows: DataFrame, counts: DataFrame, profile: Profile, keys: Sequence[str]) -> DataFrame:
+    """``keys, n_rows``. In the counts every row appears once per feature."""
     if profile.categories:
-        return counted_sizes(counts, len(profile.categories), keys)
+        return counts.groupBy(*keys).agg(F.expr(f"sum(n) div {len(profile.categories)} AS n_rows"))
     return rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"))
 
 
@@ -154,38 +134,38 @@ def grade_counts(
     keys: Sequence[str],
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Grade every feature of ``batches``, which have ``n_rows``, from their counted categories.
+    """Grade every feature of ``batches`` from their counted categories.
 
-    ``measured`` has the :func:`moments` of each batch and numeric feature, and any further tests.
+    The :func:`moments` of the numeric features stand among the counts, or with any further tests in
+    ``measured``. In that case the batches need their ``n_rows``.
     """
-    found = union_all([measure_present(counts, keys), *([] if measured is None else [measured])])
+    carried = [name for name in _NUMERIC_MEASURES if name in counts.columns]
+    n_rows = "n_rows" if "n_rows" in batches.columns else "n_counted"
+    found = union_all([measure_present(counts, keys, carried), *([] if measured is None else [measured])])
     found = found.withColumns({name: F.expr("double(NULL)") for name in _NUMERIC_MEASURES if name not in found.columns})
-    usable = {name: f"if(status = 'OK', {name}, NULL)" for name in _NUMERIC_MEASURES}
+    usable = {name: f"if(status = 'OK' AND kind = 'numeric', {name}, NULL)" for name in _NUMERIC_MEASURES}
     numeric = sql.columns(
         psi=f"coalesce(psi, binned_psi, {sql.literal(PSI_PER_Z)} * z_score)",
         ks_included="if(n_values > 0, binned_psi IS NOT NULL AND NOT is_binary, NULL)",
     )
     features = (
         spread(batches, *keys)
-        .select("*", F.inline(_profiled_features(profile, with_shares=False)))
+        .select("*", F.inline(_profiled_features(profile)))
         .join(found, [*keys, "feature"], "left")
-        .withColumns(sql.columns(status=_status(batches, "n_values"), n_rows="coalesce(n_rows, 0)"))
+        .withColumns(sql.columns(status=_status(batches), n_rows=f"coalesce({n_rows}, 0)"))
         .withColumns(sql.columns(**usable))
         .withColumns(_shifts())
         .transform(with_absent, profile.category_table(batches.sparkSession))
         .withColumns(numeric)
     )
-    return grade_features(features.drop("header_columns", "train_shares", "first_count", "binned_psi"), thresholds)
-
-
-def _is_delivered(batches: DataFrame) -> str:
-    return "array_position(header_columns, feature) > 0" if "header_columns" in batches.columns else "true"
+    return grade_features(features.drop("header_columns", "binned_psi"), thresholds)
 
 
-def _status(batches: DataFrame, n_values: str) -> str:
+def _status(batches: DataFrame) -> str:
+    is_delivered = "array_position(header_columns, feature) > 0" if "header_columns" in batches.columns else "true"
     return f"""CASE
-        WHEN NOT {_is_delivered(batches)} THEN 'MISSING'
-        WHEN kind = 'numeric' AND (coalesce({n_values}, 0) = 0 OR train_mean IS NULL) THEN 'NO_DATA'
+        WHEN NOT {is_delivered} THEN 'MISSING'
+        WHEN kind = 'numeric' AND (coalesce(n_values, 0) = 0 OR train_mean IS NULL) THEN 'NO_DATA'
         ELSE 'OK' END"""
 
 
@@ -196,25 +176,8 @@ def _shifts() -> dict[str, Column]:
     }
 
 
-def tally(rows: DataFrame, profile: Profile, keys: Sequence[str] = BATCH) -> DataFrame:
-    """Per batch: ``n_rows``, each numeric feature's moments and each profiled category's count.
-
-    This is one aggregation with a state of fixed size, so it also works on a stream.
-    """
-    numeric = sql.array(sql.struct(**moments(name)) for name in profile.numeric)
-    counts = sql.array(
-        f"count_if({sql.quoted(name)} <=> {sql.literal(category)})"
-        for name, categories in profile.categories.items()
-        for category in categories
-    )
-    totals = sql.aliased(
-        n_rows="count(*)", moments=f"cast({numeric} AS {_MOMENTS})", counts=f"cast({counts} AS array<bigint>)"
-    )
-    return rows.select(*keys, *numbers(rows, profile.numeric), *texts(profile.categories)).groupBy(*keys).agg(*totals)
-
-
-def _profiled_features(profile: Profile, with_shares: bool = True) -> Column:
-    """The profile as a literal, in the order of a tally's ``moments`` and ``counts``."""
+def _profiled_features(profile: Profile) -> Column:
+    """The profile's features as a literal, numbered with the numeric ones first."""
     features = [
         {
             "feature": name,
@@ -225,61 +188,33 @@ def _profiled_features(profile: Profile, with_shares: bool = True) -> Column:
         }
         for name, stats in profile.numeric.items()
     ]
-    first_count = 1
-    for name, categories in profile.categories.items():
-        shares = [stats.proportion for stats in categories.values()] if with_shares else None
-        features.append({"feature": name, "kind": "categorical", "train_shares": shares, "first_count": first_count})
-        first_count += len(categories)
+    features += [{"feature": name, "kind": "categorical"} for name in profile.categories]
     numbered = [{**feature, "feature_no": number} for number, feature in enumerate(features)]
     return constant_array(numbered, _PROFILED_FEATURE)
 
 
-def _total(terms: str) -> str:
-    return f"aggregate({terms}, 0D, (so_far, term) -> so_far + term)"
-
-
-def _by_category(term: str) -> str:
-    """A term for each profiled category, from its count ``n`` and its training ``share``."""
-    return f"zip_with(observed, train_shares, (n, share) -> {term})"
+def count_values(rows: DataFrame, features: Features, keys: Sequence[str]) -> DataFrame:
+    """``keys, feature, category, n`` for each category, and one such row with its :func:`moments` per numeric feature.
 
+    This is a single aggregation, so it also works on a stream. Nothing in it depends on a profile.
+    """
+    cells = [sql.struct(feature=sql.literal(f), category="NULL", value=number_sql(rows, f)) for f in features.numeric]
+    cells += [sql.struct(feature=sql.literal(f), category=sql.quoted(f), value="NULL") for f in features.categorical]
+    typed = (f"cast({cell} AS struct<feature: string, category: string, value: double>)" for cell in cells)
+    values = rows.selectExpr(*keys, f"inline({sql.array(typed)})")
+    return values.groupBy(*keys, "feature", "category").agg(*sql.aliased(n="count(*)", **moments("value")))
 
-def measure(tallies: DataFrame, profile: Profile) -> DataFrame:
-    """Expand tallies to a row of measures per feature. Only rows of status OK have measures.
 
-    A feature is MISSING if the tally comes with ``header_columns`` that lack it.
-    """
-    delivered = _is_delivered(tallies)
-    own = f"if({delivered}, get(moments, feature_no), NULL)"
-    counts = f"coalesce(counts, array_repeat(0L, {profile.n_categories}))"
-    unpacked = sql.columns(
-        status=_status(tallies, f"{own}.n"),
-        n_rows="coalesce(n_rows, 0)",
-        n_values=f"{own}.n",
-        new_mean=f"{own}.mean",
-        new_std=f"{own}.std",
-        observed=f"if({delivered}, slice({counts}, first_count, array_size(train_shares)), NULL)",
-    )
-    compared = _shifts() | sql.columns(
-        ks_included="if(n_values > 0, false, NULL)",
-        has_new=f"{_total('observed')} < n_rows",
-        n_missing="bigint(array_size(observed) - array_size(array_remove(observed, 0)))",
-        shifts=_by_category("if(n > 0, abs(n / n_rows - share), NULL)"),
-        profiled_psi=_total(_by_category(category_psi_sql("if(n > 0, n / n_rows, 0)", "share"))),
-    )
-    chi_square = _total(_by_category("try_divide(pow(n - share * n_rows, 2), share * n_rows)"))
-    tested = sql.columns(
-        max_shift="array_max(array_append(shifts, 0D))",
-        psi=f"if(NOT has_new, profiled_psi, {sql.literal(PSI_PER_Z)} * z_score)",
-        chi2_statistic=f"if(NOT has_new, {chi_square}, NULL)",
-        degrees_of_freedom="if(NOT has_new, array_size(observed) - 1, NULL)",
-    )
-    return (
-        tallies.select("*", F.inline(_profiled_features(profile)))
-        .withColumns(unpacked)
-        .drop("header_columns", "moments", "counts", "first_count")
-        .withColumns(compared)
-        .withColumns(tested)
-    )
+def grade_values(
+    counts: DataFrame,
+    profile: Profile,
+    keys: Sequence[str],
+    batches: DataFrame | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """:func:`check_batches` from the result of :func:`count_values`, which is read twice without ``batches``."""
+    listed = counts.select(*keys).distinct() if batches is None else batches
+    return grade_counts(listed, with_proportions(counts, profile), None, profile, keys, thresholds)
 
 
 def category_changes(counts: DataFrame, profile: Profile, keys: Sequence[str] = BATCH) -> DataFrame:

@@ -14,6 +14,8 @@ from tidemark.runtime import BROADCAST_BYTES, ROWS_PER_PIECE, materialize
 
 MAX_SALTED_GROUPS = 10_000
 MAX_SALTS = 10_000
+# The groups of a stream can't be counted beforehand, so each is spread over this many tasks.
+STREAM_SALTS = 32
 
 
 def joinable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,6 +35,10 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     facts = materialize(facts)
     if _size_in_bytes(facts) <= BROADCAST_BYTES.get(rows.sparkSession):
         return rows.join(F.broadcast(facts), list(keys), how)
+    if rows.isStreaming:
+        spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*map(column, rows.columns)), F.lit(STREAM_SALTS)))
+        copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+        return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
     return _salted_join(rows, facts, keys, how)
 
 

@@ -51,9 +51,9 @@ PROFILE_COLUMNS = (
 class Profile:
     """A loaded profile.
 
-    Up to ``LISTED_CATEGORIES`` categories are listed in ``categories`` and can become literals in a
-    plan. More stay in the table ``category_rows`` and are joined; ``categories`` then only names the
-    features. Results are the same either way.
+    Up to ``LISTED_CATEGORIES`` categories are listed in ``categories``, and are broadcast without being
+    measured. More stay in the table ``category_rows``; ``categories`` then only names the features. The
+    same tests run either way.
     """
 
     numeric: Mapping[str, NumericStats]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,20 +75,26 @@ def call_list(log: DataFrame) -> DataFrame:
     )
 
 
-def follow_customers(scores: DataFrame, current: DataFrame) -> DataFrame:
+def live_customer_scores(log: DataFrame) -> DataFrame:
+    """The valid live scores that name their customer and time, repeats included."""
+    live = log.where(_is_probability() & (F.col("split_name") == "live"))
+    return live.select("score_id", "customer_id", "scored_at", "probability").dropna()
+
+
+def follow_customers(scores: DataFrame, current: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
     """Decide, in the order of ``score_id``, which scores make a customer high risk.
 
     A score becomes current unless the current one has a later time, and ``turns_high`` if it is high
-    risk and that one wasn't. ``alert_no`` counts the customer's alerts so far. ``current`` is what
-    :func:`current_scores` gave for the earlier scores; its rows are returned too, and scores that
-    come again raise nothing.
+    risk and that one wasn't. ``alert_no`` counts the customer's alerts so far. ``current`` has
+    that number and the current score from before each group of ``keys``; its rows are returned too,
+    and scores that come again raise nothing.
     """
     rows = scores.unionByName(current.withColumnRenamed("alert_no", "earlier_alerts"), allowMissingColumns=True)
     high = risk.RISK_BANDS.high
     turns_high = F.expr(f"""probability > {high}D AND coalesce(score_id > known_id, true)
         AND (former IS NULL OR scored_at >= former.scored_at AND former.probability <= {high}D)""")
     followed = (
-        OrderedGroups.of(rows, ["customer_id"], ["score_id"])
+        OrderedGroups.of(rows, keys, ["score_id"])
         .add(
             former=preceding_max(F.struct("scored_at", "score_id", "probability")),
             known_id=group_min(F.expr("if(earlier_alerts IS NULL, NULL, score_id)")),
@@ -96,13 +104,6 @@ def follow_customers(scores: DataFrame, current: DataFrame) -> DataFrame:
     return followed.rows.withColumns({"turns_high": turns_high, "previous_probability": F.col("former.probability")})
 
 
-def current_scores(followed: DataFrame) -> DataFrame:
-    """Each customer's current score, and the number of their latest alert."""
-    latest = F.max(F.struct("scored_at", "score_id", "probability")).alias("latest")
-    customers = followed.groupBy("customer_id").agg(latest, F.max("alert_no").alias("alert_no"))
-    return customers.select("customer_id", "latest.*", "alert_no")
-
-
 def latest_test_scores(log: DataFrame) -> DataFrame:
     """``model_name, customer_id, probability, label``: each model's latest test score of a customer with an outcome."""
     usable = log.where(_is_probability() & (F.col("split_name") == "test")).withColumn("label", risk.churn_label())

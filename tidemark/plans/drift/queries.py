@@ -32,11 +32,13 @@ ORDER_LINE_CUTOFF = "1998-01-01"
 EVENT_REFERENCE_DAYS = 7
 
 
-def graded_batches(spark: SparkSession, data_dir: str, profile: Profile | None = None, **details: bool) -> DataFrame:
+def graded_batches(
+    spark: SparkSession, data_dir: str, profile: Profile | None = None, ks_test: bool = False
+) -> DataFrame:
     """The feature rows of every delivered batch, by default against the folder's whole profile."""
     rows = read_table(spark, data_dir, "batch_rows")
     profile = (profile or load_profile(spark, data_dir)).in_order_of(rows.columns)
-    return check_batches(rows, profile, read_table(spark, data_dir, "batch_files"), **details)
+    return check_batches(rows, profile, read_table(spark, data_dir, "batch_files"), ks_test=ks_test)
 
 
 def detect_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +71,7 @@ def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = load_profile(spark, data_dir).categorical_only()
     measures = ("n_new", "n_missing", "max_shift", "psi")
     grades = ("proportion_severity", "psi_severity", "chi2_severity", "severity")
-    features = graded_batches(spark, data_dir, profile, new_values=True)
+    features = graded_batches(spark, data_dir, profile)
     return features.select("batch_id", "feature", "status", *measures, *grades)
 
 
@@ -122,7 +124,7 @@ def binned_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_batch_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's drift results beside those of its baseline batch."""
-    paired = grading.compare_with_baseline(graded_batches(spark, data_dir, new_values=True))
+    paired = grading.compare_with_baseline(graded_batches(spark, data_dir))
     grades = ("baseline_severity", "batch_severity", "severity_change")
     measures = ("z_score", "mean_shift", "max_shift", "n_new")
     return paired.select("batch_id", "feature", "reference_batch_id", "kind", *grades, *measures)
@@ -138,7 +140,7 @@ def drifted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     tests = ("z", "psi", "proportion", "chi2")
     findings = (F.when(F.col(f"{test}_severity") == F.col("severity"), test) for test in tests)
     decided_by = F.array_compact(F.array(*findings)).alias("decided_by")
-    features = graded_batches(spark, data_dir, new_values=True).select(
+    features = graded_batches(spark, data_dir).select(
         "batch_id", "feature", "kind", "status", "severity", "level", decided_by
     )
     return grading.drifted_features(materialize(features)).drop("level")

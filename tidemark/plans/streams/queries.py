@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.plans.alerting.queries import SHORT_NAMES
 from tidemark.runtime import work_folder
 from tidemark.sources.tables import table_path
-from tidemark.streaming import alerts, customers, drift, history, requests
+from tidemark.streaming import alerts, customers, drift, history, requests, verdicts
 
 
 def stream_monitor_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,14 @@ def stream_daily_categorical_drift(spark: SparkSession, data_dir: str) -> DataFr
     return drift.daily_categorical(spark, output).read(drift.DAILY_CATEGORICAL)
 
 
+def stream_daily_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's verdict for each day as it stood when the day closed, and as late rows have corrected it."""
+    output = work_folder(spark, "stream")
+    rows, batch_files = (table_path(data_dir, name) for name in ("batch_rows", "batch_files"))
+    verdicts.start_daily_verdicts(spark, rows, batch_files, data_dir, output).awaitTermination()
+    return verdicts.daily_verdicts(spark, output).read(verdicts.VERDICTS)
+
+
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cooldown decisions on the live alert stream."""
     output = work_folder(spark, "stream")

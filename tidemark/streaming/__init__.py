@@ -1,6 +1,6 @@
 """Continuous versions of the monitoring, alerting and scoring jobs.
 
 Each ``start_*`` function returns a running query that keeps its progress and its tables in one
-output folder. Started again with the same folder it resumes, losing and doubling nothing. No
-watermark is set, because a row counts however late it comes.
+output folder. Started again with the same folder it resumes, losing and doubling nothing. A row
+counts however late it comes.
 """

@@ -2,54 +2,72 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.alerts import suppression_reason
+from tidemark.functions.times import MICROS_PER_MINUTE
 from tidemark.operators.cooldown import apply_cooldown
-from tidemark.operators.joins import attach
-from tidemark.operators.monitoring import merge_state
 from tidemark.sources.alert_log import logged_alerts
 from tidemark.sources.sinks import read_result, write_result
-from tidemark.sources.tables import stream_parquet
-from tidemark.streaming.runner import CATCH_UP, Pace, start
+from tidemark.streaming.keyed_state import SLICE, Rule, latest_so_far, start_walk, stream_in_deliveries
+from tidemark.streaming.runner import CATCH_UP, Pace
 
 DECISIONS = """
     line_id bigint, fingerprint string, emitted_at timestamp, outcome string,
     suppression_reason string"""
-_STATE = "fingerprint string, last_sent timestamp"
 
 
 def decisions(spark: SparkSession, output: str) -> DataFrame:
     return read_result(spark, output, "decisions", DECISIONS)
 
 
+def cooldown_rule(cooldown_minutes: int) -> Rule:
+    """A fingerprint's state is its last sent time."""
+    pause = max(cooldown_minutes * MICROS_PER_MINUTE, 1)
+
+    def could_be_sent(alerts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """An alert that is no later than an earlier one is suppressed whatever the state."""
+        return np.flatnonzero(latest_so_far(alerts["emitted_at"], keys)[1])
+
+    def last_sent(state: tuple | None, alerts: np.ndarray) -> tuple:
+        times = alerts["emitted_at"]
+        (last,) = state or times[:1]
+        while (following := times.searchsorted(last + pause)) < len(times):
+            last = times[following]
+        return (int(last),)
+
+    event, state = np.dtype([("emitted_at", "i8")]), np.dtype([("sent_at", "i8")])
+    return Rule("fingerprint", "line_id", event, state, could_be_sent, last_sent)
+
+
 def start_cooldown(
-    spark: SparkSession, alert_lines: str, output: str, cooldown_minutes: int = 30, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    alert_lines: str,
+    output: str,
+    cooldown_minutes: int = 30,
+    forget_after_seconds: int = 0,
+    pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Decide alerts in the order of their lines, never revising; late ones are suppressed.
 
-    A few fingerprints dominate, and keyed stream state would give each of them to one task. So
-    deliveries go through the batch operator, and the last sent times pass from one to the next
-    in two alternating tables. A repeated delivery thus still finds the state that it began with.
+    Last sent times are kept for good, or until their fingerprint has been silent for
+    ``forget_after_seconds``. Whether a stream forgets can't be changed once it has begun.
     """
 
-    def store(alerts: DataFrame, delivery: int) -> None:
-        state = read_result(spark, output, f"last_sent_{(delivery + 1) % 2}", _STATE)
-        known = attach(alerts, state, ["fingerprint"], "left")
-        minutes, suppressed = F.lit(cooldown_minutes), F.col("suppressed")
-        decided = apply_cooldown(
-            known.withColumn("cooldown_minutes", minutes), ["fingerprint"], "line_id", in_id_order=True
-        ).select(
-            *alerts.columns,
+    def decide(alerts: DataFrame, entries: DataFrame, delivery: int) -> None:
+        keys, minutes, suppressed = ["fingerprint", SLICE], F.lit(cooldown_minutes), F.col("suppressed")
+        timing = {"last_sent": F.timestamp_micros("sent_at"), "cooldown_minutes": minutes}
+        known = alerts.join(entries, keys, "left").withColumns(timing)
+        decided = apply_cooldown(known, keys, "line_id", in_id_order=True).select(
+            *alerts.drop(SLICE).columns,
             F.when(suppressed, "SUPPRESSED").otherwise("SENT").alias("outcome"),
             suppression_reason(suppressed, minutes).alias("suppression_reason"),
         )
-        part = f"decisions/delivery={delivery}"
-        write_result(decided, output, part)
-        sends = read_result(spark, output, part, DECISIONS).where("outcome = 'SENT'")
-        write_result(merge_state(state, sends).drop("merge_action"), output, f"last_sent_{delivery % 2}")
+        write_result(decided, output, f"decisions/delivery={delivery}")
 
-    lines = stream_parquet(spark, alert_lines, "alert_lines", pace.files_per_trigger)
-    return start(logged_alerts(lines).select("line_id", "fingerprint", "emitted_at"), store, output, pace)
+    logged = logged_alerts(stream_in_deliveries(spark, alert_lines, "alert_lines", pace))
+    alerts = logged.select("line_id", "fingerprint", "emitted_at")
+    return start_walk(alerts, cooldown_rule(cooldown_minutes), decide, output, pace, forget_after_seconds)

@@ -2,54 +2,71 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.score_log import current_scores, follow_customers, valid_scores
-from tidemark.runtime import materialize, run_together
+from tidemark.functions.risk import RISK_BANDS
+from tidemark.operators.score_log import follow_customers, live_customer_scores
 from tidemark.sources.sinks import read_result, write_result
-from tidemark.sources.tables import stream_parquet
-from tidemark.streaming.runner import CATCH_UP, Pace, start
+from tidemark.streaming.keyed_state import SLICE, Rule, latest_so_far, start_walk, stream_in_deliveries
+from tidemark.streaming.runner import CATCH_UP, Pace
 
 ALERTS = """
     score_id bigint, customer_id string, scored_at timestamp, probability double,
     previous_probability double, alert_no bigint"""
-DELIVERIES_PER_SNAPSHOT = 20
 
-_STATE = "customer_id string, scored_at timestamp, score_id bigint, probability double, alert_no bigint"
+
+def _could_change(scores: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Of the scores that aren't overtaken, those with a new time or another band, and each customer's last."""
+    is_latest, is_later = latest_so_far(scores["scored_at"], keys)
+    places = np.flatnonzero(is_latest)
+    changes_band = np.diff(scores["probability"][places] > RISK_BANDS.high, prepend=False)
+    return places[is_later[places] | changes_band | (np.diff(keys[places], append=-1) != 0)]
+
+
+def _current_score(state: tuple | None, scores: np.ndarray) -> tuple:
+    was_high, alert_no = False, 0
+    if state:
+        score_id, scored_at, probability, alert_no = state
+        was_high = probability > RISK_BANDS.high
+        scores = scores[(scores["score_id"] > score_id) & (scores["scored_at"] >= scored_at)]
+    if not len(scores):
+        return state
+    is_high = scores["probability"] > RISK_BANDS.high
+    return *scores[-1].item(), alert_no + int((is_high & np.diff(is_high, prepend=was_high)).sum())
+
+
+# A customer's state is their current score and the number of their latest alert.
+CURRENT_SCORE = Rule(
+    "customer_id",
+    "score_id",
+    np.dtype([("score_id", "i8"), ("scored_at", "i8"), ("probability", "f8")]),
+    np.dtype([("score_id", "i8"), ("scored_at", "i8"), ("probability", "f8"), ("alert_no", "i8")]),
+    _could_change,
+    _current_score,
+)
 
 
 def high_risk_alerts(spark: SparkSession, output: str) -> DataFrame:
     return read_result(spark, output, "high_risk_alerts", ALERTS)
 
 
-def start_high_risk_alerts(spark: SparkSession, scores: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def start_high_risk_alerts(
+    spark: SparkSession, scores: str, output: str, forget_after_seconds: int = 0, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Log an alert whenever a customer's current live score turns high risk. Scores arrive in the order of their ids.
 
-    Some customers are scored very often, and keyed stream state would give each of them to one task.
-    So deliveries go through the batch operator. Each writes the current scores of its own customers,
-    and every twentieth those of all. Two such series take turns, so a repeated delivery still finds
-    the state that it began with.
+    Customers are remembered for good, or until they haven't been scored for ``forget_after_seconds``.
+    Whether a stream forgets can't be changed once it has begun.
     """
 
-    def slot(delivery: int) -> str:
-        return str(delivery % (2 * DELIVERIES_PER_SNAPSHOT))
-
-    def store(arrived: DataFrame, delivery: int) -> None:
-        snapshot = max(delivery - 1, 0) // DELIVERIES_PER_SNAPSHOT * DELIVERIES_PER_SNAPSHOT
-        slots = ",".join(map(slot, range(snapshot, delivery)))
-        state = read_result(spark, output, "current_scores", _STATE, part=f"slot={{{slots}}}")
-        identified = arrived.dropna(subset="customer_id")
-        fresh = materialize(valid_scores(identified, "customer_id", "scored_at", split="live"))
-        known = current_scores(state.join(fresh.select("customer_id").distinct(), "customer_id"))
-        followed = materialize(follow_customers(fresh, known))
-        alerts = followed.where("turns_high").select(*state.columns, "previous_probability")
-        changed = followed.select(*state.columns)
-        kept = current_scores(changed if delivery % DELIVERIES_PER_SNAPSHOT else changed.union(state))
-        run_together(
-            spark,
-            lambda: write_result(alerts, output, f"high_risk_alerts/delivery={delivery}"),
-            lambda: write_result(kept, output, f"current_scores/slot={slot(delivery)}"),
-        )
-
-    return start(stream_parquet(spark, scores, "score_log", pace.files_per_trigger), store, output, pace)
+    def decide(fresh: DataFrame, entries: DataFrame, delivery: int) -> None:
+        current = entries.withColumn("scored_at", F.timestamp_micros("scored_at"))
+        alerts = follow_customers(fresh, current, ["customer_id", SLICE]).where("turns_high")
+        logged = alerts.select(*current.drop(SLICE).columns, "previous_probability")
+        write_result(logged, output, f"high_risk_alerts/delivery={delivery}")
+
+    live = live_customer_scores(stream_in_deliveries(spark, scores, "score_log", pace))
+    return start_walk(live, CURRENT_SCORE, decide, output, pace, forget_after_seconds)
