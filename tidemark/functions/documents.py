@@ -28,6 +28,17 @@ def parse_object(name: str, data_type: str) -> Column:
     return F.expr(f"explode(array(coalesce({_whole(text, data_type)}, {converted})))")
 
 
+def parse_variant(name: str) -> Column:
+    """The JSON object in the named text column as a VARIANT, with all its keys; null unless it is one whole object.
+
+    Spark ignores whatever follows a complete value, so the text is parsed in a list that its hash seals.
+    """
+    text = sql.quoted(name)
+    opened = f"try_parse_json('[' || {text} || ',' || xxhash64({text}) || ']')"
+    is_whole = rf"try_variant_get(read, '$[1]', 'bigint') = xxhash64({text}) AND {text} RLIKE r'\A\s*+[{{]'"
+    return F.expr(f"transform(array({opened}), read -> if({is_whole}, variant_get(read, '$[0]'), NULL))[0]")
+
+
 def _whole(text: str, data_type: str) -> str:
     """SQL for the value in a text that holds exactly one, with all fields of their declared types.
 

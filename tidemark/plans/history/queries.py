@@ -37,6 +37,17 @@ def upsert_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.upsert_run_history(spark, files, work_folder(spark, "runs"), BACKLOG_INSTALMENTS)
 
 
+def refresh_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All current report files, each monitor's newest 100 of either kind loaded, after arriving in instalments."""
+    files = table_path(data_dir, "report_files")
+    return jobs.refresh_report_history(spark, files, work_folder(spark, "history"), instalments=BACKLOG_INSTALMENTS)
+
+
+def report_schema_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key and JSON type of the reports by kind and version, which shows how their format has changed."""
+    return jobs.inventory_reports(spark, table_path(data_dir, "report_files"), work_folder(spark, "reports"))
+
+
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status and counters of each monitor's latest run, or else of its latest standalone report."""
     return history.overview(_runs(spark, data_dir), _drift_reports(spark, data_dir))

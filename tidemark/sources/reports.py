@@ -1,7 +1,8 @@
 """Reading the report files of monitors: combined run reports and per-feature drift reports.
 
 Each kind has one declared schema that covers all its versions; keys that a file lacks are null.
-A file counts only if it is a whole JSON object with an ISO ``timestamp``.
+A file counts as a report only if it is a whole JSON object with an ISO ``timestamp``. Where unknown
+keys matter too, files are read as VARIANT values instead.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.alerts import NO_ALERT
-from tidemark.functions.documents import parse_object
+from tidemark.functions.documents import parse_object, parse_variant
 from tidemark.functions.sql import literal
 from tidemark.functions.times import parse_local_time
 from tidemark.sources import files
@@ -19,6 +20,8 @@ from tidemark.sources.tables import read_parquet
 
 RUN_PREFIX = "combined_monitoring_report_"
 DRIFT_PREFIX = "drift_report_"
+# The keys of these sections are names of features or categories.
+DATA_SECTIONS = ("numeric_features", "categorical_features", "proportion_shifts")
 
 SUMMARY_COUNTERS = (
     "total_features",
@@ -52,22 +55,41 @@ DRIFT_SCHEMA = f"""struct<
     summary: {_SUMMARY},
     numeric_features: map<string, {_ENTRY}>,
     categorical_features: map<string, {_ENTRY}>>"""
+_VERDICT = "overall_status: string, summary: struct<high_severity: bigint, medium_severity: bigint>"
+_HEADLINE_SCHEMA = f"struct<timestamp: string, {_VERDICT}, custom_detector: struct<{_VERDICT}>>"
 
 
-def read_report_files(spark: SparkSession, location: str) -> DataFrame:
-    """Rows of ``report_files`` from such a table, a monitor's history, or folders of JSON files."""
+def read_report_table(spark: SparkSession, location: str) -> DataFrame | None:
+    """Rows of ``report_files`` from such a table or a monitor's history; ``None`` if the location is neither."""
     if files.holds(spark, location, "parquet"):
         return read_parquet(spark, location, "report_files")
     history = History(spark, location)
-    if history.drift_reports.exists():
-        return history.report_files()
-    return files.read_whole_files(spark.read, location, "*.json")
+    return history.report_files() if history.drift_reports.exists() else None
+
+
+def read_report_files(spark: SparkSession, location: str) -> DataFrame:
+    """Rows of ``report_files`` from such a table, a monitor's history, or folders of JSON files."""
+    table = read_report_table(spark, location)
+    return files.read_whole_files(spark.read, location, "*.json") if table is None else table
+
+
+def read_all_files(spark: SparkSession, location: str) -> DataFrame:
+    """:func:`read_report_files` with the files that have no byte, at the price of listing folders twice."""
+    if (table := read_report_table(spark, location)) is not None:
+        return table
+    empty = files.list_whole_files(spark, location, "*.json").where("n_bytes = 0").drop("n_bytes", "uri")
+    return read_report_files(spark, location).unionByName(empty.withColumn("file_text", F.lit("")))
 
 
 def _is_named(prefix: str) -> Column:
     return F.col("file_name").startswith(prefix) & F.col("file_name").endswith(".json")
 
 
+def report_kind() -> Column:
+    """``drift`` or ``combined``, by the ``file_name``; null for other files."""
+    return F.when(_is_named(DRIFT_PREFIX), "drift").when(_is_named(RUN_PREFIX), "combined")
+
+
 def _opened(report_files: DataFrame, prefix: str, schema: str) -> DataFrame:
     """The files of one kind with their ``report`` and ``reported_at``, null if unreadable."""
     named = report_files.where(_is_named(prefix))
@@ -128,3 +150,36 @@ def unreadable_files(report_files: DataFrame, prefix: str) -> DataFrame:
     return opened.where(F.col("reported_at").isNull()).select(
         "file_id", "folder", "file_name", "modified_at", reason.alias("reason")
     )
+
+
+def with_headlines(opened: DataFrame) -> DataFrame:
+    """Files of a known ``kind`` with ``is_readable`` and, if they are, their time, status and severe features.
+
+    Here a whole JSON object is readable whatever its timestamp.
+    """
+
+    def verdict(path: str, default: str | int) -> Column:
+        found = f"if(kind = 'drift', report.{path}, report.custom_detector.{path})"
+        return F.expr(f"if(report IS NULL, NULL, coalesce({found}, {literal(default)}))")
+
+    headline = {
+        "is_readable": F.col("report").isNotNull(),
+        "reported_at": parse_local_time(F.col("report.timestamp")),
+        "overall_status": verdict("overall_status", "UNKNOWN"),
+        **{name: verdict(f"summary.{name}", 0) for name in ("high_severity", "medium_severity")},
+    }
+    return opened.withColumn("report", parse_object("file_text", _HEADLINE_SCHEMA)).withColumns(headline).drop("report")
+
+
+def whole_reports(report_files: DataFrame) -> DataFrame:
+    """The files of both kinds with their ``kind``, and as text the VARIANT ``document``, null if unreadable."""
+    named = report_files.withColumn("kind", report_kind()).dropna(subset="kind")
+    return named.withColumn("document", parse_variant("file_text")).drop("file_text")
+
+
+def report_version() -> Column:
+    """``newer`` if the ``document`` has the key that its kind gained last, even as null; else ``older``."""
+    entries = "map_values(try_variant_get(document, '$.numeric_features', 'map<string, variant>'))"
+    of_drift = f"exists({entries}, entry -> try_variant_get(entry, '$.ks_included_in_overall') IS NOT NULL)"
+    of_run = "try_variant_get(document, '$.run_metadata.alert_cooldown_minutes') IS NOT NULL"
+    return F.expr(f"if(if(kind = 'drift', {of_drift}, {of_run}), 'newer', 'older')")
