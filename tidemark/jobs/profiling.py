@@ -1,17 +1,31 @@
-"""Jobs that make and update the training profile."""
+"""Jobs that make and update the training profile, and that profile spans of incoming batches."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.customers import CUSTOMER_FEATURES, Features
 from tidemark.errors import InputError
+from tidemark.functions.times import utc_date, utc_week_sql
 from tidemark.operators.preparation import complete_rows
 from tidemark.operators.profile import build_profile, merge_profile
+from tidemark.operators.summaries import (
+    SUMMARY,
+    describe_summaries,
+    merge_summaries,
+    rolling_profiles,
+    summarize_numbers,
+)
 from tidemark.runtime import materialize
-from tidemark.sources.batches import read_training_rows
+from tidemark.sources.batches import read_batches, read_training_rows
+from tidemark.sources.keyed import KeyedTable
 from tidemark.sources.profiles import load_profile, save_profile
 
+_BATCH_SUMMARY = f"batch_id bigint, feed string, arrived_at timestamp, {SUMMARY}"
+
 
 def publish_profile(rows: DataFrame, output: str, features: Features = CUSTOMER_FEATURES) -> DataFrame:
     """Profile any rows, save the profile in the folder ``output`` and return it as a table."""
@@ -39,3 +53,57 @@ def update_profile(
     table = materialize(merge_profile(load_profile(spark, profile), rows))
     save_profile(table, output)
     return table
+
+
+def _summary_table(spark: SparkSession, folder: str) -> KeyedTable:
+    week = utc_week_sql("arrived_at")
+    return KeyedTable(spark, folder, "batch_summaries", ["batch_id", "feature"], week, keys_move=True)
+
+
+def _stored_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    table = _summary_table(spark, folder)
+    if not table.exists():
+        raise InputError(f"There are no summaries of batches at {folder}")
+    return table.read(_BATCH_SUMMARY)
+
+
+def summarize_new_batches(
+    spark: SparkSession,
+    data: str,
+    summaries: str,
+    batch_files: str | None = None,
+    features: Features = CUSTOMER_FEATURES,
+    map_columns: bool = False,
+) -> DataFrame:
+    """Store a small summary of each new batch and numeric feature, and return all stored summaries.
+
+    A batch is summarised once, when it is first seen. So stored summaries never change, and a rerun
+    counts nothing twice.
+    """
+    table, batches = _summary_table(spark, summaries), read_batches(spark, data, batch_files, map_columns, summaries)
+    feature = F.explode(F.lit(list(features.numeric))).alias("feature")
+    wanted = materialize(table.unknown(batches.files.select("batch_id", "feed", "arrived_at", feature)))
+    table.append(summarize_numbers(batches.rows, wanted, features.numeric))
+    return table.read(_BATCH_SUMMARY)
+
+
+def profile_span(
+    spark: SparkSession,
+    summaries: str,
+    first_day: str | None = None,
+    last_day: str | None = None,
+    feed: str | None = None,
+) -> DataFrame:
+    """Profile the batches that arrived from one UTC day to another, of one feed or all, from their summaries alone."""
+    chosen = _stored_summaries(spark, summaries)
+    try:
+        first, last = date.fromisoformat(first_day or str(date.min)), date.fromisoformat(last_day or str(date.max))
+    except ValueError as problem:
+        raise InputError(f"Days are written like 2025-06-30: {problem}") from problem
+    chosen = chosen.where(utc_date("arrived_at").between(str(first), str(last)))
+    return describe_summaries(merge_summaries(chosen if feed is None else chosen.where(F.col("feed") == feed)))
+
+
+def profile_weeks(spark: SparkSession, summaries: str, weeks: int = 4) -> DataFrame:
+    """Profile the last weeks before each week's end, per feed and overall, from the batches' summaries alone."""
+    return rolling_profiles(_stored_summaries(spark, summaries), weeks)

@@ -27,6 +27,14 @@ def incremental_profile_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.update_profile(spark, data_dir, new_rows, work_folder(spark, "profile")).drop(*QUARTILES, "n_unique")
 
 
+def rolling_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-week numeric profiles with quartiles, per feed and overall, from a small stored summary of every batch."""
+    rows, batch_files = (table_path(data_dir, name) for name in ("batch_rows", "batch_files"))
+    summaries = work_folder(spark, "summaries")
+    jobs.summarize_new_batches(spark, rows, summaries, batch_files)
+    return jobs.profile_weeks(spark, summaries, weeks=4)
+
+
 def explore_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, missing values, distinct values and numeric summary of each training column."""
     return exploration.explore_columns(read_table(spark, data_dir, "subscribers").drop("row_id"))
