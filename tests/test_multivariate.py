@@ -44,4 +44,12 @@ def test_the_measures_equal_those_of_dense_principal_components(spark, counts):
     assert (found.n_rows, found.n_components) == (300, kept)
     assert found.explained_variance == pytest.approx(variances[:kept].sum() / variances.sum())
     assert found.centre_distance**2 == pytest.approx((scores.mean(0)[:kept] ** 2 / variances[:kept]).sum())
-    assert found.reconstruction_error == pytest.approx((scores[:, kept:] ** 2).sum(1).mean())
+    unseen = np.mean([(int(level[1:]) >= len(counts)) + (plan == "c") for _, level, plan in batch])
+    assert found.reconstruction_error == pytest.approx((scores[:, kept:] ** 2).sum(1).mean() + 4 * unseen)
+
+
+@pytest.mark.parametrize(("level", "severity"), [("Month-to-month", "LOW"), ("Three year", "HIGH"), (None, "HIGH")])
+def test_an_unseen_category_is_not_taken_for_the_first_level(spark, level, severity):
+    training = [(float(key % 7), f"z{key % 5}", ("Month-to-month", "One year")[key % 2]) for key in range(700)]
+    batch = [(tenure, place, level if plan == "Month-to-month" else plan) for tenure, place, plan in training]
+    assert drift_of(spark, training, batch)[1].severity == severity

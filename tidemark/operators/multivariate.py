@@ -2,7 +2,8 @@
 
 Tests of single features miss two things: many small shifts that add up, and features that keep
 their own distribution but no longer fit together. The first moves a batch's centre along the
-components. The second leaves its rows farther from the space that the components span.
+components. The second leaves its rows farther from the space that the components span, and so does a
+category that training never saw.
 """
 
 from collections.abc import Iterator, Sequence
@@ -27,6 +28,8 @@ from tidemark.operators.encoding import Encoding
 CENTRE_DISTANCE = Limits(0.5, 1.0)
 ERROR_RATIO = Limits(1.25, 1.5)
 ERROR_Z_SCORE = Limits(2.0, 3.0)
+# What a null or unseen category adds to its row's error: the least squared step of any standardised indicator.
+UNSEEN_ERROR = 4.0
 _NEGLIGIBLE_ERROR = 1e-9
 # The products that a task holds at a time.
 _PRODUCTS = 1 << 20
@@ -62,6 +65,15 @@ def _sparse_inputs(rows: DataFrame, encoding: Encoding, means: np.ndarray, missi
     return F.arrow_udf(encode, _SPARSE_INPUTS)(*map(F.expr, numbers + categories))
 
 
+def _unseen_values(encoding: Encoding) -> Column:
+    """How many of a row's categories are null or unknown to training, and so lie outside all its components."""
+    levels = {feature: [sql.literal(level)] for feature, level in encoding.first_levels}
+    for feature, level in encoding.indicators:
+        levels.get(feature, []).append(sql.literal(level))
+    is_unseen = (f"if(string({sql.quoted(name)}) IN ({', '.join(known)}), 0, 1)" for name, known in levels.items())
+    return F.expr(" + ".join(is_unseen) or "0")
+
+
 def _entries(inputs: pa.Array) -> list[np.ndarray]:
     """The places and the values of all rows."""
     return [field.to_numpy() for field in inputs.flatten().flatten()]
@@ -222,18 +234,19 @@ class Components:
 
 def multivariate_drift(training: DataFrame, rows: DataFrame, encoding: Encoding, keys: Sequence[str]) -> DataFrame:
     """Per group: the distance of its centre (Hotelling's test) and its reconstruction error."""
-    components = Components.fit(training, encoding)
+    components, unseen = Components.fit(training, encoding), UNSEEN_ERROR * _unseen_values(encoding)
     usual_error, error_spread = (
-        training.select(components.reconstruction_error(components.inputs(training)).alias("error"))
+        training.select((components.reconstruction_error(components.inputs(training)) + unseen).alias("error"))
         .agg(F.avg("error") + _NEGLIGIBLE_ERROR, F.stddev_samp("error") + _NEGLIGIBLE_ERROR)
         .first()
     )
 
     # A row's error is summed like one more input, at place -1, which also counts the rows.
-    extra = F.struct(F.lit(-1).cast("long").alias("place"), components.reconstruction_error("_inputs").alias("value"))
+    own_error = components.reconstruction_error("_inputs") + F.col("_unseen")
+    extra = F.struct(F.lit(-1).cast("long").alias("place"), own_error.alias("value"))
     centre = F.expr("transform(sums, entry -> struct(entry.place AS place, entry.value / n_rows AS value))")
     groups = (
-        rows.select(*keys, components.inputs(rows).alias("_inputs"))
+        rows.select(*keys, components.inputs(rows).alias("_inputs"), unseen.alias("_unseen"))
         .select(*keys, F.inline_outer(F.array_append("_inputs", extra)).alias("_place", "_value"))
         .groupBy(*keys, "_place")
         .agg(*sql.aliased(_count="count(*)", _sum="sum(_value)"))
