@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.errors import InputError, TidemarkError
 from tidemark.jobs import history, monitoring, profiling, scoring, training, uploads
 from tidemark.operators.classifiers import MarginSettings, TreeSettings
+from tidemark.operators.halving import Halving
+from tidemark.operators.kernel import KernelSettings
 from tidemark.operators.monitoring import AlertOptions
 from tidemark.operators.tuning import Grid
 from tidemark.plans.catalog import named_queries
@@ -25,6 +27,7 @@ from tidemark.streaming import customers as customer_streams
 from tidemark.streaming import drift as drift_streams
 from tidemark.streaming import history as history_streams
 from tidemark.streaming import requests as request_streams
+from tidemark.streaming import verdicts as verdict_streams
 from tidemark.streaming.runner import Pace
 
 
@@ -43,6 +46,9 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
 COMMANDS: dict[str, Callable[..., Any]] = {
     "build-profile": profiling.build_training_profile,
     "update-profile": profiling.update_profile,
+    "summarize-batches": profiling.summarize_new_batches,
+    "profile-span": profiling.profile_span,
+    "profile-weeks": profiling.profile_weeks,
     "detect-drift": monitoring.detect_drift,
     "compare-with-reference": monitoring.compare_with_reference,
     "monitor": monitoring.monitor_batches,
@@ -55,24 +61,31 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "monitor-uploads": uploads.monitor_uploads,
     "score-uploads": uploads.score_uploads,
     "score": scoring.score_batches,
+    "score-margins": scoring.score_margins,
     "score-with-drift": scoring.score_batches_with_drift,
     "score-and-monitor": scoring.score_and_monitor,
     "score-requests": scoring.score_requests,
     "score-customer": scoring.score_customer,
+    "import-model": scoring.import_model,
     "describe-model": scoring.describe_model,
     "train": training.train_churn_model,
     "train-classifier": training.train_classifier,
     "compare-classifiers": training.compare_classifiers,
     "tune": training.tune_boosted_trees,
+    "tune-by-halving": training.tune_by_halving,
+    "publish-model": training.publish_model,
     "retrain": training.retrain,
     "load-runs": history.load_run_history,
     "load-drift-reports": history.load_drift_reports,
     "load-alert-log": history.load_alert_log,
     "upsert-runs": history.upsert_run_history,
+    "refresh-history": history.refresh_report_history,
+    "inventory-reports": history.inventory_reports,
     "refresh-dashboard": history.refresh_dashboard,
     "stream-monitor": drift_streams.start_batch_monitor,
     "stream-numeric-drift": drift_streams.start_daily_numeric_drift,
     "stream-categorical-drift": drift_streams.start_daily_categorical_drift,
+    "stream-daily-verdicts": verdict_streams.start_daily_verdicts,
     "stream-cooldown": alert_streams.start_cooldown,
     "stream-scoring": request_streams.start_scoring,
     "stream-high-risk": customer_streams.start_high_risk_alerts,
@@ -81,8 +94,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
 }
 
 _REQUIRED = inspect.Parameter.empty
-_PLAIN_TYPES = ("str", "str | None", "int", "bool")
-_OPTION_GROUPS = (AlertOptions, Pace, TreeSettings, MarginSettings, Grid)
+_PLAIN_TYPES = ("str", "str | None", "Sequence[str]", "int", "float", "bool")
+_OPTION_GROUPS = (AlertOptions, Pace, TreeSettings, MarginSettings, KernelSettings, Grid, Halving)
 
 
 def _parameters(job: Callable[..., Any]) -> Iterator[tuple[str, Any]]:
@@ -100,7 +113,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: Any) -> Non
     elif isinstance(default, bool):
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):
-        parser.add_argument(flag, type=type(default[0]), nargs="+", default=default, help="default: %(default)s")
+        kind = type(default[0]) if default else str
+        parser.add_argument(flag, type=kind, nargs="+", default=default, help="default: %(default)s")
     elif default is _REQUIRED or default is None:
         parser.add_argument(flag, required=default is _REQUIRED)
     else:
