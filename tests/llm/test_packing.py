@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import accumulate
 
@@ -13,7 +13,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clutter
 from tests.support import data_folder
-from tidemark.llm import queries
+from tidemark.llm import packing, queries
 from tidemark.llm.packing import (
     Limits,
     assemble_sequences,
@@ -27,6 +27,7 @@ from tidemark.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 EXAMPLES = "id long, length long, loss_tokens long"
+TURNS = "conv_id long, turn int, role string, text string"
 
 
 @pytest.fixture(scope="module")
@@ -102,11 +103,9 @@ def test_the_result_does_not_depend_on_partitions(spark):
 def test_conversations_are_packed_with_their_masks_under_a_limit_on_loss(spark, tokenizer, library_ids):
     # Made-up chat turns.
     turns = [(1, 1, "assistant", "d e"), (1, 0, "user", "a b c"), (2, 0, "assistant", "f g"), (2, None, None, None)]
-    turns += [(None, 0, "user", "h"), *[(3, 0, "user", "i")] * 9]
-    rows = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    rows = spark.createDataFrame(turns, TURNS)
     examples = conversation_examples(rows, tokenizer, 1, Limits(12))
-    sizes = examples.select("conv_id", "length", "loss_tokens", examples.token_ids.isNull())
-    assert sorted(sizes.collect()) == [(1, 7, 3, False), (2, 4, 3, False), (3, 18, 0, True)]
+    assert sorted(examples.select("conv_id", "length", "loss_tokens").collect()) == [(1, 7, 3), (2, 4, 3)]
     tight, roomy = Limits(12, 4, 5), Limits(12, 4, 6)
     assert len(sequences_of(pack_examples(examples, ["conv_id"], tight).collect(), tight)) == 2
 
@@ -116,6 +115,39 @@ def test_conversations_are_packed_with_their_masks_under_a_limit_on_loss(spark,
     assert list(sequence.loss_mask) == [0, 0, 0, 0, 1, 1, 1, 0, 1, 1, 1, 0]
 
 
+def test_long_conversations_are_cut_after_turns_and_lose_no_token(strained, tokenizer, library_ids, monkeypatch):
+    monkeypatch.setattr(packing, "SEQUENCES_PER_STRETCH", 20)
+    # Made-up chat turns. Those of the first conversation have 4, 4, 3, 8 and 13 tokens.
+    roles, limits = ("user", "assistant"), Limits(10, 4, 6)
+    turns = [(1, n, roles[n % 2], " ".join("a" * words)) for n, words in enumerate((3, 3, 2, 7, 12))]
+    turns += [*((2, n, roles[n % 2], prose(n, n % 9)) for n in range(300)), *[(None, None, None, None)] * 30]
+    rows = with_clutter(strained.createDataFrame(turns[::-1], TURNS), "ids", "start", "end")
+    examples = conversation_examples(rows, tokenizer, 1, limits).orderBy("start").collect()
+    first = [row[1:4] for row in examples if row.conv_id == 1]
+    assert first == [(0, 8, 4), (8, 9, 6), (17, 2, 2), (19, 10, 0), (29, 3, 0)]
+    expected, rebuilt = defaultdict(list), defaultdict(list)
+    for conv_id, _, role, text in turns:
+        expected[conv_id] += [(token, role == "assistant") for token in (*library_ids(VOCABULARY, text), 1)]
+    for row in examples:
+        assert row.start == len(rebuilt[row.conv_id]) and row.length <= 10 and sum(row.loss_mask) <= 6
+        rebuilt[row.conv_id] += zip(np.frombuffer(row.token_ids, "<u4").tolist(), row.loss_mask)
+    assert rebuilt == expected
+    nothing = conversation_examples(rows.limit(0), tokenizer, 1, limits)
+    assert assemble_sequences(pack_examples(nothing, ["conv_id"], limits), limits).collect() == []
+
+
+def test_the_conversation_query_holds_every_token_once_with_its_mask(spark, library_ids):
+    folder, limits, missing = data_folder("sf0.01"), queries.CHAT_LIMITS, Counter()
+    for turn in read_table(spark, folder, "conversations").collect():
+        missing.update((token, turn.role == "assistant") for token in (*library_ids(VOCABULARY, turn.text), 1))
+    for row in queries.packed_conversations(spark, folder).collect():
+        used = sum(row.segment_lengths)
+        assert used <= limits.tokens and len(row.segment_lengths) <= limits.segments
+        assert sum(row.loss_mask[:used]) == sum(row.loss_mask) <= limits.loss_tokens
+        missing.subtract(zip(np.frombuffer(row.token_ids, "<u4")[:used].tolist(), row.loss_mask))
+    assert set(missing.values()) == {0}
+
+
 def test_the_query_packs_tightly_with_right_checksums(spark, library_ids):
     folder = data_folder("sf0.001")
     ids = {

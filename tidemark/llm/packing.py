@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.errors import InputError
 from tidemark.llm.arrays import groups, lists, spans, starts_of
-from tidemark.llm.frames import text_of, with_group_totals
+from tidemark.llm.frames import text_of
 from tidemark.llm.tokenizing import LibraryTokenizer, as_bytes, encoded_slices
+from tidemark.operators.windows import running_sum, with_windows
 from tidemark.runtime import materialize, parallelism
 
 PIECES = "doc_id long, start long, length long, loss_tokens long, doc_tokens long, token_ids binary"
+EXCHANGES = "conv_id long, start long, length long, loss_tokens long, token_ids binary, loss_mask binary"
+# A very long conversation is cut by many tasks, each taking the turns of about so many sequences.
+SEQUENCES_PER_STRETCH = 256
 
 
 @dataclass(frozen=True)
@@ -44,6 +50,7 @@ def document_pieces(documents: DataFrame, tokenizer: LibraryTokenizer, end_id: i
 
     ``start`` counts the document's ids before a piece, and every token bears a loss. A null or empty
     text is one piece with the end id alone. Every row counts, also one with a null or repeated id.
+    Other columns are ignored, and an empty table has no pieces.
     """
     size = min(limits.tokens, limits.loss_tokens)
 
@@ -68,11 +75,15 @@ def document_pieces(documents: DataFrame, tokenizer: LibraryTokenizer, end_id: i
 def conversation_examples(
     turns: DataFrame, tokenizer: LibraryTokenizer, end_id: int, limits: Limits, loss_role: str = "assistant"
 ) -> DataFrame:
-    """Examples from ``conv_id, turn, role, text``: ``conv_id, length, loss_tokens, token_ids, loss_mask``.
+    """Examples from ``conv_id, turn, role, text``: ``conv_id, start, length, loss_tokens, token_ids, loss_mask``.
 
     Every turn ends with ``end_id``, and only the turns of ``loss_role`` bear a loss; the mask has a byte
-    per token. Turns with a null number come first, ties are ordered by their ids, and turns without a
-    conversation are left out. A conversation too long for a sequence has only its sizes.
+    per token. A conversation that exceeds a limit is cut at the ends of turns, and inside a turn only
+    if that alone is too long. So every token lies in one example, after ``start`` of its conversation.
+
+    Turns with a null number come first, ties are ordered by a hash of their content, and repeated
+    turns count each time. A null text is empty, and the turns without a ``conv_id`` are one
+    conversation. Other columns are ignored, and an empty table has no examples.
     """
 
     @F.arrow_udf("binary")
@@ -82,19 +93,37 @@ def conversation_examples(
             for _, ids in encoded_slices(encode, texts):
                 yield as_bytes(ids)
 
-    bears_loss = F.col("role").eqNullSafe(loss_role).cast("int").alias("bears_loss")
-    encoded = turns.dropna(subset="conv_id").select("conv_id", "turn", encode_turns(text_of()).alias("ids"), bears_loss)
-    size = F.expr("octet_length(ids) DIV 4")
-    totals = {"length": (F.sum, size), "loss_tokens": (F.sum, size * F.col("bears_loss"))}
-    mask = F.unhex(F.repeat(F.format_string("%02x", "bears_loss"), size.cast("int")))
-    fitting = F.when(F.col("length") <= limits.tokens, F.struct("turn", "ids", mask.alias("mask")))
-    conversations = (
-        with_group_totals(materialize(encoded).withColumn("place", F.hash("turn", "ids")), "conv_id", "place", **totals)
-        .groupBy("conv_id", *totals)
-        .agg(F.nullif(F.sort_array(F.collect_list(fitting)), F.array()).alias("turns"))
-    )
-    contents = {"token_ids": _concatenated("turns.ids"), "loss_mask": _concatenated("turns.mask")}
-    return conversations.withColumns(contents).drop("turns")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        stretches = groupby(rows, itemgetter(0, 1))
+        examples = ((key[0], *found) for key, own in stretches for found in cut_turns((t[2:] for t in own), limits))
+        for some in batched(examples, 1024):
+            conv_ids, *columns = zip(*some)
+            yield pa.record_batch([pa.array(conv_ids, pa.int64()), *map(pa.array, columns)], EXCHANGES.split()[::2])
+
+    bears_loss, size = F.col("role").eqNullSafe(loss_role).alias("bears_loss"), F.expr("octet_length(ids) DIV 4")
+    encoded = turns.select(F.col("conv_id").cast("long"), "turn", encode_turns(text_of()).alias("ids"), bears_loss)
+    ties = {"content": F.xxhash64("ids", "bears_loss"), "copy": F.monotonically_increasing_id()}
+    placed = with_windows(materialize(encoded.withColumns(ties)), ["conv_id"], ["turn", *ties], end=running_sum(size))
+    stretch = f"start DIV {SEQUENCES_PER_STRETCH * limits.tokens} AS stretch"
+    rows = placed.withColumn("start", F.col("end") - size).selectExpr("conv_id", stretch, "start", "ids", "bears_loss")
+    return rows.repartition("conv_id", "stretch").sortWithinPartitions("conv_id", "start").mapInArrow(cut, EXCHANGES)
+
+
+def cut_turns(turns: Iterable[tuple[int, bytes, bool]], limits: Limits) -> Iterator[tuple[int, int, int, bytes, bytes]]:
+    """Consecutive turns of ``start, ids, bears_loss`` as ``start, length, loss_tokens, token_ids, loss_mask``."""
+    begin, ids, mask = 0, b"", b""
+    for start, turn, bears_loss in turns:
+        most = min(limits.tokens, limits.loss_tokens) if bears_loss else limits.tokens
+        for first in range(0, len(turn) // 4, most):
+            part = turn[4 * first : 4 * (first + most)]
+            marks = bytes([bears_loss]) * (len(part) // 4)
+            if len(mask + marks) > limits.tokens or (mask + marks).count(1) > limits.loss_tokens:
+                yield begin, len(mask), mask.count(1), ids, mask
+                ids, mask = b"", b""
+            begin, ids, mask = start + first - len(mask), ids + part, mask + marks
+    if mask:
+        yield begin, len(mask), mask.count(1), ids, mask
 
 
 def pack_examples(examples: DataFrame, keys: Sequence[str], limits: Limits, pool_size: int = 8192) -> DataFrame:
@@ -133,7 +162,8 @@ def pack_examples(examples: DataFrame, keys: Sequence[str], limits: Limits, pool
 def assemble_sequences(packed: DataFrame, limits: Limits, pad_id: int = 0) -> DataFrame:
     """``sequence_id, segment_lengths, token_ids`` from packed examples, and ``loss_mask`` if they have one.
 
-    A sequence is padded to the token limit unless its length is a power of two.
+    A sequence is padded to the token limit unless its length is a power of two. Examples without a
+    sequence are left out, other columns are ignored, and an empty table has no sequences.
     """
     padding = {"token_ids": pad_id.to_bytes(4, "little"), "loss_mask": b"\0"}
     contents = [name for name in padding if name in packed.columns]

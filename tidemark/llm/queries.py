@@ -15,7 +15,7 @@ from tidemark.llm.language import fit_language_model, identify_languages
 from tidemark.llm.licenses import build_license_index, scan_licenses
 from tidemark.llm.near_duplicates import near_duplicate_classes
 from tidemark.llm.neighbours import build_index, search_index
-from tidemark.llm.packing import Limits, document_pieces, pack_examples
+from tidemark.llm.packing import Limits, assemble_sequences, conversation_examples, document_pieces, pack_examples
 from tidemark.llm.pseudonyms import pseudonymize
 from tidemark.llm.quality import fit_quality_model, score_quality
 from tidemark.llm.token_counts import PieceModel, count_tokens
@@ -34,6 +34,8 @@ TRIAL_KEY = "trial key"
 # A text with more tokens than this doesn't fit a model's context.
 CONTEXT_TOKENS = 4096
 COLLOCATIONS_PER_LANGUAGE = 2000
+# What one sequence of instruction data may hold.
+CHAT_LIMITS = Limits(tokens=2048, segments=8, loss_tokens=1536)
 
 # What `ranked_collocations` returns, in plain DuckDB SQL without regard for scale.
 RANKED_COLLOCATIONS_SQL = r"""
@@ -83,6 +85,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents")).drop("token_ids")
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as padded sequences with loss masks, under limits on tokens, segments and assistant tokens."""
+    tokenizer = LibraryTokenizer(spark, tokenizer_file("byte_bpe_50k.json"))
+    examples = conversation_examples(read_table(spark, data_dir, "conversations"), tokenizer, 1, CHAT_LIMITS)
+    return assemble_sequences(pack_examples(examples, ["conv_id", "start"], CHAT_LIMITS), CHAT_LIMITS)
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where it names the MIT, Apache or General Public License, and all licences it gives notice of."""
     documents = read_table(spark, data_dir, "documents")
