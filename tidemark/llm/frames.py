@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,9 @@ from tidemark.runtime import parallelism
 SALTS = 1024
 # The ids that are sampled for each range of `range_starts`.
 SAMPLES_PER_RANGE = 64
+# Beyond these, ranges grow and their samples thin out, so the application holds a few megabytes at any size.
+MAX_RANGES = 1 << 18
+MAX_SAMPLED_IDS = 1 << 22
 
 
 def text_of(name: str = "text") -> Column:
@@ -33,8 +37,9 @@ def corpus_size(texts: DataFrame) -> tuple[int, int]:
 
 
 def tasks_for(spark: SparkSession, size: int, per_task: int) -> int:
-    """Enough tasks for all cores, and so many that none has to take, or to redo, more than its share of bytes."""
-    return max(parallelism(spark), -(-size // per_task))
+    """Whole waves of tasks for all cores, so many that none has to take, or to redo, more than its share of bytes."""
+    cores = parallelism(spark)
+    return cores * max(1, -(-size // (cores * per_task)))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -85,10 +90,12 @@ def range_starts(texts: DataFrame, bytes_per_range: int) -> list[int]:
     lowest, count, size = texts.agg(F.min("doc_id"), F.count("doc_id"), F.sum(F.octet_length("text"))).first()
     if not count:
         return []
-    ranges = max(texts.sparkSession.sparkContext.defaultParallelism, size // bytes_per_range + 1)
-    is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, count // (ranges * SAMPLES_PER_RANGE)))) == 0
-    sample = sorted(doc_id for (doc_id,) in texts.select("doc_id").where(is_drawn).distinct().collect())
-    return sorted({lowest, *(sample[len(sample) * part // ranges] for part in range(1, ranges) if sample)})
+    ranges = min(max(texts.sparkSession.sparkContext.defaultParallelism, size // bytes_per_range + 1), MAX_RANGES)
+    one_in = -(-count // min(ranges * SAMPLES_PER_RANGE, MAX_SAMPLED_IDS))
+    drawn = texts.select("doc_id").where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).distinct()
+    sample = np.sort(drawn.toArrow()["doc_id"].to_numpy())
+    cuts = sample[len(sample) * np.arange(1, ranges) // ranges] if len(sample) else sample
+    return np.union1d(cuts, [lowest]).tolist()
 
 
 def range_of(doc_id: Column, starts: Sequence[int]) -> Column:
