@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,11 @@ def edited(text: str, seed: int, changes: int) -> str:
     return " ".join(words)
 
 
+def plain_words(text: str | None) -> list[str]:
+    """Runs of letters and digits in lower case, with every Han character as a word of its own."""
+    return regex.findall(r"[\p{L}\p{M}\p{Nd}]+", regex.sub(r"\p{Han}", r" \g<0> ", (text or "").lower()))
+
+
 def documents(spark: SparkSession, texts: Sequence[str | None], ids: Sequence[int | None] | None = None) -> DataFrame:
     return spark.createDataFrame(list(zip(ids or range(len(texts)), texts)), "doc_id long, text string")
 

@@ -7,12 +7,11 @@ import re
 from itertools import combinations
 
 import pytest
-import regex
 import xxhash
 
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clutter
+from tests.llm.corpus import ODD_TEXTS, documents, edited, plain_words, prose, with_clutter
 from tests.support import physical_plan
-from tidemark.llm.simhash import WORD, count_near_documents, fingerprints, near_fingerprints
+from tidemark.llm.simhash import count_near_documents, fingerprints, near_fingerprints
 
 PRINTS = "doc_id long, fingerprint long"
 
@@ -26,7 +25,7 @@ def distance(one: int, other: int) -> int:
 
 
 def plain_fingerprint(text: str | None) -> int:
-    words, votes = regex.findall(WORD, (text or "").lower()), [0] * 64
+    words, votes = plain_words(text), [0] * 64
     for start in range(max(1, len(words) - 4)):
         term = 42
         for word in words[start : start + 5]:

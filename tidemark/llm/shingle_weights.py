@@ -4,9 +4,11 @@ A shingle weighs ``(1 + ln tf) * (1 + ln(N / df))``, however rare it is. The fre
 collected or broadcast, but joined to the texts in packed rows:
 
 1. Texts are dealt into portions of bounded size, and each portion tallies its distinct shingles.
-2. The tallies are cut into shards by hash. A shard adds them up and answers each with its totals.
-   Even a shingle that all documents hold has only one entry per portion there.
-3. A portion lines up its answers, and gives every text the frequencies of its own shingles.
+2. Each tally is cut into shards by hash, and a node adds up one shard of a fixed number of portions.
+   With more portions than that, the nodes cut their sums finer and a further level adds those up.
+3. The totals are handed back down, each node answering those that it heard from. At any size a node
+   holds about one portion's shingles, and even one that all documents share is few entries there.
+4. A portion lines up its answers, and gives every text the frequencies of its own shingles.
 """
 
 from __future__ import annotations
@@ -17,19 +19,21 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidemark.llm import text
 from tidemark.llm.arrays import binaries, bytes_of, slices, starts_of
-from tidemark.runtime import parallelism, spread
+from tidemark.llm.frames import corpus_size, tasks_for
+from tidemark.runtime import parallelism
 
 _PORTION_BYTES = 4 << 20
 _PORTION_DOCUMENTS = 50_000
-# Many more shards than tasks load the tasks evenly.
-_LEAST_SHARDS = 1024
-_TALLIES = "portion long, shard long, shingles binary, documents binary"
-_TOTALS = "portion long, shard long, documents binary"
+_PORTIONS_PER_TASK = 32
+# A node hears from, and speaks to, at most two to this power others. Two levels serve a million portions.
+_FAN_BITS = 10
+_TALLIES = "source long, shard long, shingles binary, documents binary"
+_TOTALS = "source long, shard long, documents binary"
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,7 @@ class ShingleWeights:
     width: int
     documents: int
     portions: int
+    tasks: int
 
     def weigh(self, texts: pa.Array, frequencies: pa.Array) -> tuple[text.Runs, np.ndarray]:
         """Each text's distinct shingles and their weights, from the ``frequencies`` of :meth:`map_weighed`."""
@@ -52,23 +57,10 @@ class ShingleWeights:
 
         The rows have a further column, ``frequencies``, with which a text can be weighed again anywhere.
         """
-        shards = max(_LEAST_SHARDS, self.portions)
 
         def tally(key: tuple, rows: pa.Table) -> pa.Table:
             held = np.concatenate([self._bags(part)[0].values for _, part in slices(rows["text"].combine_chunks())])
-            hashes, counts = np.unique(held, return_counts=True)
-            firsts = np.arange(shards, dtype=np.uint64) * np.uint64(2**64 // shards)
-            starts = np.append(hashes.searchsorted(firsts), len(hashes))
-            places = {"portion": np.full(shards, key[0].as_py()), "shard": np.arange(shards)}
-            found = {"shingles": _packed(hashes, starts), "documents": _packed(counts.astype(self._count_type), starts)}
-            return pa.table(places | found).filter(np.diff(starts) > 0)
-
-        def add_up(tallies: pa.Table) -> pa.Table:
-            hashes, starts = _unpacked(tallies["shingles"].combine_chunks(), np.dtype(np.uint64))
-            counts, _ = _unpacked(tallies["documents"].combine_chunks(), self._count_type)
-            places = np.unique(hashes, return_inverse=True)[1]
-            totals = np.bincount(places, counts).astype(self._count_type)
-            return tallies.select(["portion", "shard"]).append_column("documents", _packed(totals[places], starts))
+            return self._sharded(key[0], *np.unique(held, return_counts=True), _FAN_BITS)
 
         def hand_out(rows: pa.Table, answers: pa.Table) -> pa.Table:
             bags = [(first, *self._bags(part)) for first, part in slices(rows["text"].combine_chunks())]
@@ -84,9 +76,47 @@ class ShingleWeights:
             return pa.concat_tables(described)
 
         portion = F.pmod(F.xxhash64(*texts.columns), F.lit(self.portions))
-        portions = spread(texts.withColumn("portion", portion), "portion").groupBy("portion")
-        answers = spread(portions.applyInArrow(tally, _TALLIES), "shard").groupBy("shard").applyInArrow(add_up, _TOTALS)
-        return portions.cogroup(spread(answers, "portion").groupBy("portion")).applyInArrow(hand_out, schema)
+        portions = self._grouped(texts.withColumn("portion", portion), "portion")
+        answers = self._totals(portions.applyInArrow(tally, _TALLIES), self.portions, _FAN_BITS)
+        return portions.cogroup(self._grouped(answers, "source")).applyInArrow(hand_out, schema)
+
+    def _totals(self, tallies: DataFrame, sources: int, bits: int) -> DataFrame:
+        """Answer each tally with the corpus's totals. A shard is named by so many leading bits of its hashes."""
+        groups = -(-sources >> _FAN_BITS)
+        finer = min(_FAN_BITS, (groups - 1).bit_length())
+
+        def added(node: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+            hashes, starts = _unpacked(node["shingles"].combine_chunks(), np.dtype(np.uint64))
+            counts, _ = _unpacked(node["documents"].combine_chunks(), self._count_type)
+            distinct, places = np.unique(hashes, return_inverse=True)
+            return distinct, np.bincount(places, counts).astype(self._count_type), places, starts
+
+        def pass_up(node: pa.Table) -> pa.Table:
+            return self._sharded(node["group"][0], *added(node)[:2], bits + finer)
+
+        def hand_down(node: pa.Table, above: pa.Table | None) -> pa.Table:
+            _, totals, places, starts = added(node)
+            if above is not None:
+                totals, _ = _unpacked(above.sort_by("part")["documents"].combine_chunks(), self._count_type)
+            return node.select(["source", "shard"]).append_column("documents", _packed(totals[places], starts))
+
+        nodes = self._grouped(tallies.withColumn("group", F.shiftright("source", _FAN_BITS)), "group", "shard")
+        if groups == 1:
+            return nodes.applyInArrow(lambda node: hand_down(node, None), _TOTALS)
+        upper = self._totals(nodes.applyInArrow(pass_up, _TALLIES), groups, bits + finer)
+        upper = upper.selectExpr("source", f"shard >> {finer} AS below", "shard AS part", "documents")
+        return nodes.cogroup(self._grouped(upper, "source", "below")).applyInArrow(hand_down, _TOTALS)
+
+    def _sharded(self, source: pa.Scalar, hashes: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
+        """Ascending hashes and their counts, as one row for each shard that has any."""
+        shards = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+        starts = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(hashes))
+        named = {"source": pa.repeat(source, len(starts) - 1), "shard": shards[starts[:-1]]}
+        found = {"shingles": _packed(hashes, starts), "documents": _packed(counts.astype(self._count_type), starts)}
+        return pa.table(named | found)
+
+    def _grouped(self, rows: DataFrame, *keys: str) -> GroupedData:
+        return rows.repartition(self.tasks, *keys).groupBy(*keys)
 
     @property
     def _count_type(self) -> np.dtype:
@@ -94,7 +124,7 @@ class ShingleWeights:
 
     def _bags(self, texts: pa.Array) -> tuple[text.Runs, np.ndarray]:
         """Each text's distinct shingles, and how often it holds them."""
-        return text.counted(text.shingles_of(_alphabet().words(text.characters_of(texts)), self.width))
+        return text.counted(text.shingles_of(_alphabet().terms(text.characters_of(texts)), self.width))
 
     def _weights(self, uses: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
         return (1 + np.log(uses)) * (1 + np.log(self.documents / frequencies.astype(np.float64)))
@@ -102,9 +132,10 @@ class ShingleWeights:
 
 def fit_shingle_weights(texts: DataFrame, width: int = 5) -> ShingleWeights:
     """Measure a corpus that has a ``text`` column without nulls."""
-    documents, size = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    documents, size = corpus_size(texts)
     by_size = min(documents, max(size // _PORTION_BYTES, documents // _PORTION_DOCUMENTS) + 1)
-    return ShingleWeights(width, documents, max(by_size, 2 * parallelism(texts.sparkSession)))
+    portions = max(by_size, 2 * parallelism(texts.sparkSession))
+    return ShingleWeights(width, documents, portions, tasks_for(texts.sparkSession, portions, _PORTIONS_PER_TASK))
 
 
 @cache

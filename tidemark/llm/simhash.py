@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 from tidemark.errors import InputError
 from tidemark.functions.sql import column
 from tidemark.llm.frames import salted_join, text_of, with_group_totals
+from tidemark.llm.text import UNSPACED
 from tidemark.runtime import materialize
 
 BITS = 64
-WORD = r"[\p{L}\p{M}\p{Nd}]+"
+_ALONE = "".join(f"{chr(first)}-{chr(last)}" for first, last in UNSPACED)
+_IN_WORDS = r"\p{L}\p{M}\p{Nd}"
+# In scripts that are written without spaces every character is a word. ASCII comes first, as it is tested fastest.
+WORD = rf"[a-z0-9[[{_IN_WORDS}]&&[^{_ALONE}]]]+|[{_IN_WORDS}]"
 
 
 def fingerprints(documents: DataFrame, keys: Sequence[str] = ("doc_id",), shingle_words: int = 5) -> DataFrame:
@@ -32,7 +36,7 @@ def fingerprints(documents: DataFrame, keys: Sequence[str] = ("doc_id",), shingl
     a null text or one without words the fingerprint 0.
 
     Rows with equal keys, null ones too, vote together and give one row; a repeated row changes
-    nothing. Other columns are ignored. Votes are added up before the shuffle.
+    nothing. Other columns are ignored, and an empty table stays empty. Votes are added up before the shuffle.
     """
     names = [f"key_{place}" for place in range(len(keys))]
     words = F.regexp_extract_all(F.lower(text_of()), F.lit(WORD), 0).alias("words")

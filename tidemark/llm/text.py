@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,6 +17,16 @@ from tidemark.llm.arrays import mix, spans, starts_of
 LETTER, CAPITAL, MARK, DIGIT, SPACE, NEWLINE, PUNCTUATION, SYMBOL = KINDS = range(8)
 # What ordinary prose is punctuated with.
 PROSE_PUNCTUATION = ".,;:?'\"()-–—‘’“”«»¿…、。，"
+# The code points of scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and Han.
+UNSPACED = (
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0x20000, 0x323AF),
+)
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -55,17 +66,26 @@ class Alphabet:
         self.kinds[[point for point in others if unicodedata.category(chr(point))[0] == "M"]] = MARK
         capitals = np.flatnonzero(self.kinds == CAPITAL)
         self.folded[capitals] = [ord(chr(point).lower()[0]) for point in capitals.tolist()]
+        self.unspaced = np.zeros(len(letters), bool)
+        for first, last in UNSPACED:
+            self.unspaced[first : last + 1] = True
         self._powers = self._inverse_powers = np.empty(0, np.uint64)
 
     def words(self, characters: Runs) -> Runs:
         """A hash of each word, which is a run of letters, marks and digits, without regard to case."""
         return self._hashed(characters, self.kinds.take(characters.values) <= DIGIT)
 
+    def terms(self, characters: Runs) -> Runs:
+        """:meth:`words`, but in scripts that are written without spaces every character is a word."""
+        inside, alone = self.kinds.take(characters.values) <= DIGIT, self.unspaced.take(characters.values)
+        cuts = np.flatnonzero(inside[1:] & inside[:-1] & (alone[1:] | alone[:-1])) + 1
+        return self._hashed(characters, inside, cuts)
+
     def lines(self, characters: Runs) -> Runs:
         """A hash of each line that isn't empty, without regard to case."""
         return self._hashed(characters, characters.values != ord("\n"))
 
-    def _hashed(self, characters: Runs, inside: np.ndarray) -> Runs:
+    def _hashed(self, characters: Runs, inside: np.ndarray, cuts: Sequence[int] = ()) -> Runs:
         """Polynomial hashes of the runs of marked characters, as differences of one running sum."""
         size = len(inside)
         if len(self._powers) < size:
@@ -75,6 +95,8 @@ class Alphabet:
         np.multiply(self.folded.take(characters.values), self._powers[:size], out=sums[1:])
         np.cumsum(sums, out=sums)
         edges = np.flatnonzero(np.diff(inside, prepend=False))
+        if len(cuts):
+            edges = np.sort(np.concatenate([edges, cuts, cuts]))
         begins, ends = edges[::2], edges[1::2]
         hashes = mix((sums[ends] - sums[begins]) * self._inverse_powers[begins])
         return Runs(hashes, np.searchsorted(begins, characters.starts))
