@@ -2,7 +2,8 @@
 
 Vectors are dealt into shards of bounded size by a hash of their id, so that neither a cluster nor
 the copies of one vector crowd a shard. A shard is one row of flat arrays, and the index a table that
-can be stored as Parquet. Blocks of queries visit every shard, and the shards' answers are merged.
+can be stored as Parquet. For a search each task loads its shards once, blocks of all queries stream
+past them, and the shards' answers are merged.
 
 Rows have an integer ``vec_id`` and an ``embedding``. Those without an id take no part, nor do
 vectors that are null, empty or zero or hold a null or non-finite number. A vector is compared only
@@ -11,15 +12,16 @@ with those of its own length. Other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.errors import InputError
-from tidemark.llm.arrays import spans, starts_of
+from tidemark.llm.arrays import groups, spans, starts_of
+from tidemark.llm.frames import tasks_for
 from tidemark.llm.hnsw import Graph
 from tidemark.runtime import parallelism
 
@@ -27,6 +29,8 @@ from tidemark.runtime import parallelism
 INDEX = """
     dimensions int, shard int, degree int, vec_ids array<long>, node_starts array<long>,
     vectors array<double>, neighbours array<int>"""
+# The vectors that one task of a search holds. Queries are copied once per task.
+TASK_BYTES = 256 << 20
 
 
 def build_index(vectors: DataFrame, shard_size: int = 10_000, degree: int = 16, beam: int = 80) -> DataFrame:
@@ -36,7 +40,8 @@ def build_index(vectors: DataFrame, shard_size: int = 10_000, degree: int = 16,
     """
     if not 2 <= degree <= beam:
         raise InputError("The degree must be at least 2 and at most the beam")
-    rows, shards = _dealt(vectors, "shard", shard_size)
+    shards = max(1, -(-vectors.count() // shard_size))
+    rows = _usable(vectors).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
 
     def build(key: tuple, shard: pa.Table) -> pa.Table:
         ids, matrix = _arrays(shard)
@@ -68,51 +73,58 @@ def search_index(
     neighbours. Distances are computed in double precision from the original vectors, and ties go to
     the smaller id. With ``skip_own`` the row with the query's own id is no candidate.
     """
-    rows, blocks = _dealt(queries, "block", block_size)
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    keys, tasks = ("dimensions", "shard", "block"), _tasks(rows, shards * blocks)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = _search_shard(shard, block, k, beam, skip_own) if len(shard) and len(block) else []
-        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()})
-        return pa.table(list(map(np.concatenate, zip(*found))), schema=schema) if found else schema.empty_table()
-
-    graphs = index.withColumn("block", _each_below(blocks)).repartition(tasks, *keys).groupBy(*keys)
-    visits = rows.withColumn("shard", _each_below(shards)).repartition(tasks, *keys).groupBy(*keys)
-    found = graphs.cogroup(visits).applyInArrow(search, "query_id long, vec_id long, distance double")
+    shards, numbers = index.agg(F.max("shard") + 1, F.sum(F.size("vectors"))).first()
+    tasks = min(shards or 1, tasks_for(index.sparkSession, 8 * (numbers or 0), TASK_BYTES))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in groups(batches, "dimensions"):
+            loaded = []
+            for part in parts:
+                graphs = len(part) - part["shard"].null_count
+                loaded += [_LoadedShard(part.slice(row, 1)) for row in range(graphs)]
+                for first in range(graphs, len(part), block_size):
+                    block = _arrays(pa.table(part.slice(first, block_size)))
+                    yield from (shard.search(*block, k, beam, skip_own) for shard in loaded)
+
+    visits = _usable(queries).withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    both = index.withColumn("task", F.col("shard") % tasks).unionByName(visits, allowMissingColumns=True)
+    graphs_first = both.repartitionById(tasks, "task").sortWithinPartitions("dimensions", F.asc_nulls_last("shard"))
+    found = graphs_first.mapInArrow(search, "query_id long, vec_id long, distance double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int, skip_own: bool) -> list[tuple]:
-    ids, starts, flat, neighbours = (
-        shard[name][0].values.to_numpy() for name in ("vec_ids", "node_starts", "vectors", "neighbours")
-    )
-    query_ids, queries = _arrays(block)
-    vectors = flat.reshape(-1, queries.shape[1])
-    navigable = _navigable(vectors)
-    graph = Graph.from_flat(navigable(vectors), neighbours, shard["degree"][0].as_py())
-    found = []
-    for query_id, query, nodes in zip(query_ids, queries, graph.search(navigable(queries), max(beam, k + 1))):
-        nodes = nodes[nodes >= 0]
-        # No more of a node's ids can be among the best, even with the query's own left out.
-        copies = np.minimum(starts[nodes + 1] - starts[nodes], k + 1)
-        candidates = ids[spans(starts[nodes], copies)]
-        distances = np.repeat(np.linalg.norm(vectors[nodes] - query, axis=1), copies)
-        order = np.lexsort((candidates, distances))
-        best = (order[candidates[order] != query_id] if skip_own else order)[:k]
-        found.append((np.full(len(best), query_id), candidates[best], distances[best]))
-    return found
-
-
-def _dealt(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-    """The distinct usable rows with the number of their part under ``name``, and how many parts there are."""
+class _LoadedShard:
+    """A row of the index, ready for any number of searches."""
+
+    def __init__(self, row: pa.RecordBatch) -> None:
+        self.ids, self.starts, flat, neighbours = (
+            row[name][0].values.to_numpy() for name in ("vec_ids", "node_starts", "vectors", "neighbours")
+        )
+        self.vectors = flat.reshape(-1, row["dimensions"][0].as_py())
+        self.navigable = _navigable(self.vectors)
+        self.graph = Graph.from_flat(self.navigable(self.vectors), neighbours, row["degree"][0].as_py())
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, beam: int, skip_own: bool) -> pa.RecordBatch:
+        found, reached = [], self.graph.search(self.navigable(queries), max(beam, k + 1))
+        for query_id, query, nodes in zip(query_ids, queries, reached):
+            nodes = nodes[nodes >= 0]
+            # No more of a node's ids can be among the best, even with the query's own left out.
+            copies = np.minimum(self.starts[nodes + 1] - self.starts[nodes], k + 1)
+            candidates = self.ids[spans(self.starts[nodes], copies)]
+            distances = np.repeat(np.linalg.norm(self.vectors[nodes] - query, axis=1), copies)
+            order = np.lexsort((candidates, distances))
+            best = (order[candidates[order] != query_id] if skip_own else order)[:k]
+            found.append((np.full(len(best), query_id), candidates[best], distances[best]))
+        return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "distance"])
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    """The distinct rows that take part, with their ``dimensions``."""
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
-    parts = max(1, -(-vectors.count() // size))
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-    return rows.distinct().withColumns({"dimensions": F.size("embedding"), name: part}), parts
+    return rows.distinct().withColumn("dimensions", F.size("embedding"))
 
 
 def _tasks(rows: DataFrame, groups: int) -> int:
@@ -120,10 +132,6 @@ def _tasks(rows: DataFrame, groups: int) -> int:
     return min(4 * groups, 16 * parallelism(rows.sparkSession))
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
 def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
