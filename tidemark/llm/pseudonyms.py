@@ -18,41 +18,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.errors import InputError
+from tidemark.llm import personal_formats as formats
 from tidemark.llm.feistel import Feistel
 from tidemark.llm.frames import let, with_fields
 
 # The days from 1900 to 2100 number exactly 142 times 517.
 FIRST_DAY = date(1900, 1, 1)
 DAY_RADICES = (142, 517)
-
-# A number stands alone: it is no part of a word or of a longer dotted or hyphenated number.
-_START = r"(?<![0-9][.\-/])"
-_END = r"(?![0-9A-Za-z_@]|[.\-/][0-9])"
-_OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-_NORTH_AMERICAN = (
-    r"(?:\+1[ .-]?|1-)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[.-][0-9]{4}"
-    r"|\+1 ?[2-9][0-9]{2} ?[2-9][0-9]{2}[ -]?[0-9]{4}"
-)
-_INTERNATIONAL = r"\+[1-9][0-9]{0,2}(?:[ .-]?\(?[0-9]{1,14}+\)?){1,6}"
-_SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']? {0,2}[=:] {0,2}[\"']?"
-_SECRET = (
-    r"(?:AKIA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36})(?![0-9A-Za-z])"
-    rf"|{_SECRET_NAME}(?=[A-Za-z_+/-]{{0,255}}[0-9])[0-9A-Za-z_+/-]{{8,}}+"
+# The first and last characters of the ranges within which a mailbox's are permuted: digits, and the letters of
+# Latin, Greek, Cyrillic, Hebrew, Arabic, Devanagari, kana, Han and Hangul. Capitals follow their lower case.
+MAILBOX_RANGES = (
+    *("09", "az", "àö", "øþ", "αρ", "σω", "ая", "ѐџ"),
+    *("\u05d0\u05ea", "\u0621\u063a", "\u0641\u064a", "\u0905\u0939"),
+    *("\u3041\u3096", "\u30a1\u30fa", "\u4e00\u9fff", "\uac00\ud7a3"),
 )
-_EMAIL = r"[0-9A-Za-z][0-9A-Za-z._%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-_IBAN = r"[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9]{1,3})?)"
-_CARD = r"[2-6](?:[0-9]{12,18}|[0-9]{3}(?:[ -][0-9]{4}){3}|[0-9]{3}[ -][0-9]{6}[ -][0-9]{5})"
-_SOCIAL_SECURITY = r"(?!000|666)[0-8][0-9]{2}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"
-_DATE = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})"
+# A day lands in its own part of the month again after two or three steps, and fails to in this many once in 10^27.
+_MOST_STEPS = 128
 
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of value: the pattern that finds it, and its pseudonym, which is null if the value isn't valid."""
+    """A kind of value: the pattern that finds it, and its pseudonym, which is null if the value isn't valid.
+
+    Where a match may hold values among other text, ``parts`` cuts it so that each value is a part.
+    """
 
     name: str
     pattern: str
     pseudonym: Callable[[Column, Feistel], Column]
+    parts: Callable[[Column], Column] = F.array
 
 
 def _digits(value: Column) -> Column:
@@ -90,7 +84,7 @@ def _fields(value: Column, cipher: Feistel, tweak: str, *fields: tuple[int, int,
 
 
 def _characters(value: Column, cipher: Feistel, tweak: Column, ranges: Sequence[str]) -> Column:
-    """Permute ASCII letters and digits, each within its range and in its case. Other characters stay."""
+    """Permute the characters of the ranges, each within its range and in its case. Other characters stay."""
 
     def describe(character: Column) -> Column:
         code, shape = F.ascii(character), F.struct(F.ascii(character).alias("first"), F.lit(1).alias("radix"))
@@ -102,7 +96,8 @@ def _characters(value: Column, cipher: Feistel, tweak: Column, ranges: Sequence[
     def permuted(shapes: Column) -> Column:
         digits = F.zip_with(F.split(value, ""), shapes, lambda character, shape: F.ascii(character) - shape["first"])
         moved = cipher.permute(digits, shapes["radix"], tweak)
-        return F.array_join(F.zip_with(moved, shapes, lambda digit, shape: F.char(digit + shape["first"])), "")
+        codes = F.zip_with(moved, shapes, lambda digit, shape: F.lpad(F.hex(digit + shape["first"]), 8, "0"))
+        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
     return let(F.transform(F.split(value, ""), describe), permuted)
 
@@ -110,36 +105,70 @@ def _characters(value: Column, cipher: Feistel, tweak: Column, ranges: Sequence[
 def _email(value: Column, cipher: Feistel) -> Column:
     """The domain stays, and the mailbox is permuted without regard to case."""
     mailbox, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    return F.concat(_characters(mailbox, cipher, F.lower(domain), ["09", "az"]), F.lit("@"), domain)
+    return F.concat(_characters(mailbox, cipher, F.lower(domain), MAILBOX_RANGES), F.lit("@"), domain)
 
 
 def _secret(value: Column, cipher: Feistel) -> Column:
-    """The name or the issuer's prefix stays, and a hexadecimal secret stays hexadecimal."""
+    """The name or the issuer's prefix stays, as does closing punctuation, and a hexadecimal secret stays one.
+
+    What follows a name is a secret only if it has a digit or, before a letter, a symbol.
+    """
 
     def permuted(prefix: Column) -> Column:
         rest = F.substr(value, F.length(prefix) + 1)
-        return F.concat(prefix, _characters(rest, cipher, F.lit("secret"), ["09", "af", "gz"]))
+        core = F.regexp_extract(rest, r"\A.*[0-9A-Za-z]", 0)
+        moved = _characters(core, cipher, F.lit("secret"), ["09", "af", "gz"])
+        is_secret = core.rlike("[0-9]|[!@#$%^&*][A-Za-z]") | ~prefix.rlike("[=:]")
+        return F.when(is_secret, F.concat(prefix, moved, F.substr(rest, F.length(core) + 1)))
+
+    return let(F.regexp_extract(value, rf"\A(?:AKIA|gh[opsu]_|{formats.SECRET_NAME})", 0), permuted)
 
-    return let(F.regexp_extract(value, rf"\A(?:AKIA|gh[opsu]_|{_SECRET_NAME})", 0), permuted)
+
+def _luhn_digit(body: Column) -> Column:
+    doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
+    terms = F.transform(F.reverse(body), lambda digit, at: F.when(at % 2 == 0, doubled[digit]).otherwise(digit))
+    return F.pmod(-F.aggregate(terms, F.lit(0).cast("long"), lambda total, term: total + term), F.lit(10))
+
+
+def _is_card(digits: Column) -> Column:
+    size = F.size(digits)
+    is_checked = digits[0].between(2, 6) & (_luhn_digit(F.slice(digits, 1, size - 1)) == digits[size - 1])
+    return F.when(size.between(13, 19), is_checked).otherwise(False)
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
     """The first digit, which names the network, stays, and the Luhn digit is computed anew."""
 
-    def check_digit(body: Column) -> Column:
-        doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-        terms = F.transform(F.reverse(body), lambda digit, at: F.when(at % 2 == 0, doubled[digit]).otherwise(digit))
-        return F.pmod(-F.aggregate(terms, F.lit(0).cast("long"), lambda total, term: total + term), F.lit(10))
-
     def permuted(digits: Column) -> Column:
-        size = F.size(digits)
-        body = F.concat(F.slice(digits, 1, 1), _decimal(F.slice(digits, 2, size - 2), cipher, F.lit("card")))
-        whole = let(body, lambda held: F.array_append(held, check_digit(held)))
-        return F.when(check_digit(F.slice(digits, 1, size - 1)) == digits[size - 1], _with_digits(value, whole))
+        body = F.concat(F.slice(digits, 1, 1), _decimal(F.slice(digits, 2, F.size(digits) - 2), cipher, F.lit("card")))
+        whole = let(body, lambda held: F.array_append(held, _luhn_digit(held)))
+        return F.when(_is_card(digits), _with_digits(value, whole))
 
     return let(_digits(value), permuted)
 
 
+def _around_cards(run: Column) -> Column:
+    """Cut a run of groups around every four that are a card, from the left. A year begins none there."""
+    step, width = len("0000 "), len("0000 0000 0000 0000")
+
+    def parts(data: Column) -> Column:
+        def text(start: Column, end: Column) -> Column:
+            return F.substr(data, start + 1, end - start).cast("string")
+
+        def with_card(cuts: Column, start: Column) -> Column:
+            span = text(start, start + width)
+            is_next = (start >= F.element_at(cuts, -1)) & ~span.startswith("20") & let(_digits(span), _is_card)
+            return F.when(is_next, F.concat(cuts, F.array(start, start + width))).otherwise(cuts)
+
+        def between(cuts: Column) -> Column:
+            return F.transform(cuts, lambda cut, at: text(cut, F.coalesce(F.get(cuts, at + 1), F.length(data))))
+
+        starts = F.sequence(F.lit(0), F.length(data) - width, F.lit(step))
+        return let(F.aggregate(starts, F.array(F.lit(0)), with_card), between)
+
+    return F.when(F.length(run) > width, let(run.cast("binary"), parts)).otherwise(F.array(run))
+
+
 def _iban(value: Column, cipher: Feistel) -> Column:
     """Country and letters stay, and the two check digits are computed anew."""
 
@@ -164,7 +193,8 @@ def _phone(value: Column, cipher: Feistel) -> Column:
         moved = F.concat(head, _decimal(F.slice(digits, 4, 12), cipher, head.cast("string")))
         return F.when(F.size(digits).between(8, 15), _with_digits(value, moved))
 
-    return F.when(value.rlike(rf"\A(?:{_NORTH_AMERICAN})\z"), national).otherwise(let(_digits(value), international))
+    is_national = value.rlike(rf"\A(?:{formats.NORTH_AMERICAN})\z")
+    return F.when(is_national, national).otherwise(let(_digits(value), international))
 
 
 def _social_security(value: Column, cipher: Feistel) -> Column:
@@ -179,14 +209,31 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
 
 
 def _date(value: Column, cipher: Feistel) -> Column:
-    """Real days of 1900 to 2100, written ``2024-03-31``, ``31.03.2024`` or ``03/31/2024``."""
+    """Real days of 1900 to 2100, written ``2024-03-31``, ``31.03.2024``, ``03/31/2024`` or ``31/03/2024``.
+
+    With slashes the month comes first wherever it can. So that a pseudonym reads the same way, a day is
+    permuted until it again lies on its own side of a month's twelfth, which is a permutation too.
+    """
     major, minor = DAY_RADICES
-    iso = F.regexp_replace(F.regexp_replace(value, r"(..)\.(..)\.(....)", "$3-$2-$1"), "(..)/(..)/(....)", "$3-$1-$2")
+    is_day_first = value.rlike(r"\A(?:1[3-9]|[23][0-9])/")
+    iso = F.regexp_replace(
+        F.regexp_replace(value, r"(..)\.(..)\.(....)", "$3-$2-$1"),
+        "(..)/(..)/(....)",
+        F.when(is_day_first, "$3-$2-$1").otherwise("$3-$1-$2"),
+    )
+    layout = F.when(value.contains("."), "$3.$2.$1").when(is_day_first, "$3/$2/$1")
+    layout = layout.when(value.contains("/"), "$2/$3/$1").otherwise("$0")
+
+    def is_early(days: Column) -> Column:
+        return F.dayofmonth(F.date_add(F.lit(FIRST_DAY), days)) <= 12
 
     def permuted(days: Column) -> Column:
-        moved = cipher.permute(F.array(F.floor(days / minor), days % minor), F.lit([major, minor]), F.lit("date"))
-        day = let(moved, lambda new: F.date_add(F.lit(FIRST_DAY), (new[0] * minor + new[1]).cast("int")))
-        layout = F.when(value.contains("."), "$3.$2.$1").when(value.contains("/"), "$2/$3/$1").otherwise("$0")
+        def walk(at: Column, step: Column) -> Column:
+            moved = cipher.permute(F.array(F.floor(at / minor), at % minor), F.lit([major, minor]), F.lit("date"))
+            following = let(moved, lambda new: (new[0] * minor + new[1]).cast("int"))
+            return F.when((step > 0) & (is_early(at) == is_early(days)), at).otherwise(following)
+
+        day = F.date_add(F.lit(FIRST_DAY), F.aggregate(F.sequence(F.lit(0), F.lit(_MOST_STEPS)), days, walk))
         written = F.regexp_replace(day.cast("string"), "(....)-(..)-(..)", layout)
         return F.when(days.between(0, major * minor - 1), written)
 
@@ -195,14 +242,14 @@ def _date(value: Column, cipher: Feistel) -> Column:
 
 # Where two kinds match at one place, the earlier one counts.
 KINDS = (
-    Kind("email", _EMAIL, _email),
-    Kind("secret", _SECRET, _secret),
-    Kind("iban", f"{_IBAN}{_END}", _iban),
-    Kind("phone", f"{_START}(?:{_NORTH_AMERICAN}|{_INTERNATIONAL}){_END}", _phone),
-    Kind("card", f"{_START}{_CARD}{_END}", _card),
-    Kind("ssn", f"{_START}{_SOCIAL_SECURITY}{_END}", _social_security),
-    Kind("ip_address", rf"{_START}{_OCTET}(?:\.{_OCTET}){{3}}(?![0-9A-Za-z_@]|\.[0-9])", _ip_address),
-    Kind("date", f"{_START}{_DATE}(?:{_END}|(?=T[0-9]))", _date),
+    Kind("email", formats.EMAIL, _email),
+    Kind("secret", formats.SECRET, _secret),
+    Kind("iban", formats.IBAN, _iban),
+    Kind("phone", formats.PHONE, _phone),
+    Kind("card", formats.CARDS, _card, _around_cards),
+    Kind("ssn", formats.SOCIAL_SECURITY, _social_security),
+    Kind("ip_address", formats.IP_ADDRESS, _ip_address),
+    Kind("date", formats.DATE, _date),
 )
 
 
@@ -210,26 +257,38 @@ def pseudonymize(documents: DataFrame, key: str, kinds: Sequence[Kind] = KINDS,
     """Replace the personal data in every whole ``text``, and add ``pii_kinds``: the kind of each value, in order.
 
     Values that fail the checks of their kind stay, as does all other text. A null text stays null
-    and, like an empty one, has no kinds. Each row is treated by itself, so repeated rows stay and
-    nothing is shuffled. With ``inverse``, pseudonyms made under the same key are turned back.
+    and, like an empty one, has no kinds. Each row is treated by itself, so repeated rows stay, an empty
+    table stays empty and nothing is shuffled. A column named ``pii_kinds`` is replaced.
+
+    With ``inverse``, pseudonyms made under the same key are turned back. That can fail only within a
+    longer run of digits, where a pseudonym and its neighbours may form another valid value by chance.
     """
     if not key:
         raise InputError("Pseudonyms need a key")
     cipher, text = Feistel(key, inverse), F.col("text").cast("string")
-    pattern = rf"(?<![0-9A-Za-z])(?=[0-9A-Za-z(+])(?:{'|'.join(kind.pattern for kind in kinds)})"
+    pattern = rf"{formats.VALUE_START}(?:{'|'.join(kind.pattern for kind in kinds)})"
 
-    def treat(value: Column) -> Column:
-        found = None
+    def treat_as(kind: Kind, match: Column) -> Column:
+        def described(part: Column) -> Column:
+            pseudonym = kind.pseudonym(part, cipher).alias("pseudonym")
+            return F.struct(F.lit(kind.name).alias("kind"), part.alias("value"), pseudonym)
+
+        return F.transform(kind.parts(match), described)
+
+    def treat(match: Column) -> Column:
+        parts = treat_as(Kind("", "", lambda *_: F.lit(None).cast("string")), match)
         for kind in reversed(kinds):
-            own = F.struct(F.lit(kind.name).alias("kind"), kind.pseudonym(value, cipher).alias("pseudonym"))
-            found = F.when(value.rlike(rf"\A(?:{kind.pattern})\z"), own).otherwise(found)
-        return F.struct(value.alias("value"), found.alias("found"))
+            parts = F.when(match.rlike(rf"\A(?:{kind.pattern})\z"), treat_as(kind, match)).otherwise(parts)
+        return parts
+
+    def written(parts: Column) -> Column:
+        return F.array_join(F.transform(parts, lambda part: F.coalesce(part["pseudonym"], part["value"])), "")
 
     def rewrite(treated: Column) -> Column:
-        values = F.transform(treated, lambda one: F.coalesce(one["found"]["pseudonym"], one["value"]))
-        rewritten = F.when(F.size(treated) > 0, _interleaved(F.split(text, pattern), values)).otherwise(text)
-        replaced = F.filter(treated["found"], lambda found: found["pseudonym"].isNotNull())
-        return F.struct(rewritten.alias("text"), replaced["kind"].alias("pii_kinds"))
+        rewritten = _interleaved(F.split(text, pattern), F.transform(treated, written))
+        replaced = F.filter(F.flatten(treated), lambda part: part["pseudonym"].isNotNull())
+        new_text = F.when(F.size(treated) > 0, rewritten).otherwise(text)
+        return F.struct(new_text.alias("text"), replaced["kind"].alias("pii_kinds"))
 
     matches = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
     return with_fields(documents, let(F.transform(matches, treat), rewrite))
