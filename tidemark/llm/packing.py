@@ -21,16 +21,19 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.errors import InputError
 from tidemark.llm.arrays import groups, lists, spans, starts_of
-from tidemark.llm.frames import text_of
+from tidemark.llm.frames import corpus_size, tasks_for, text_of
 from tidemark.llm.tokenizing import LibraryTokenizer, as_bytes, encoded_slices
 from tidemark.operators.windows import running_sum, with_windows
-from tidemark.runtime import materialize, parallelism
+from tidemark.runtime import materialize
 
 PIECES = "doc_id long, start long, length long, loss_tokens long, doc_tokens long, token_ids binary"
 EXCHANGES = "conv_id long, start long, length long, loss_tokens long, token_ids binary, loss_mask binary"
 # A very long conversation is cut by many tasks, each taking the turns of about so many sequences.
 SEQUENCES_PER_STRETCH = 256
 
+_BYTES_PER_TOKEN = 4
+_TASK_BYTES = 256 << 20
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -72,6 +75,12 @@ def document_pieces(documents: DataFrame, tokenizer: LibraryTokenizer, end_id: i
     return texts.mapInArrow(cut, PIECES)
 
 
+def expected_pieces(documents: DataFrame, limits: Limits) -> int:
+    """About how many :func:`document_pieces` there will be, judging by the texts' bytes."""
+    rows, size = corpus_size(documents)
+    return rows + size // (_BYTES_PER_TOKEN * min(limits.tokens, limits.loss_tokens))
+
+
 def conversation_examples(
     turns: DataFrame, tokenizer: LibraryTokenizer, end_id: int, limits: Limits, loss_role: str = "assistant"
 ) -> DataFrame:
@@ -126,19 +135,25 @@ def cut_turns(turns: Iterable[tuple[int, bytes, bool]], limits: Limits) -> Itera
         yield begin, len(mask), mask.count(1), ids, mask
 
 
-def pack_examples(examples: DataFrame, keys: Sequence[str], limits: Limits, pool_size: int = 8192) -> DataFrame:
+def pack_examples(
+    examples: DataFrame, keys: Sequence[str], limits: Limits, pool_size: int = 8192, expected: int | None = None
+) -> DataFrame:
     """Add ``sequence_id`` and the token ``offset`` there to examples with ``length`` and ``loss_tokens``.
 
     Examples are dealt by a hash of ``keys`` into pools of about ``pool_size``, which are packed side
     by side. Offsets run from 0 without gaps. Of equally good examples the shortest with the lowest keys
-    is taken, so the result doesn't depend on how the input is partitioned.
+    is taken, so the result doesn't depend on how the input is partitioned. Unless their rough number is
+    ``expected``, the examples are first stored and counted.
 
     Every row is returned, and repeated rows are placed separately. Null or negative sizes count as 0.
-    An example that alone exceeds a limit gets a null sequence and offset.
+    An example that alone exceeds a limit gets a null sequence and offset. Columns with those two
+    names are replaced, and an empty table stays empty.
     """
-    kept = examples.drop("sequence_id", "offset")
-    rows = materialize(kept.select(F.struct("*").alias("example")))
-    pools = max(1, -(-rows.count() // pool_size))
+    rows = examples.drop("sequence_id", "offset").select(F.struct("*").alias("example"))
+    if expected is None:
+        rows = materialize(rows)
+        expected = rows.count()
+    pools = max(1, -(-expected // pool_size))
     key, sizes = [F.col("example")[name] for name in keys], ("length", "loss_tokens")
     needs = [F.greatest(F.col("example")[name].cast("long"), F.lit(0)).alias(name) for name in sizes]
     pooled = rows.select("example", *needs, F.pmod(F.xxhash64(*key), F.lit(pools)).alias("pool"))
@@ -153,7 +168,7 @@ def pack_examples(examples: DataFrame, keys: Sequence[str], limits: Limits, pool
                 first_id += int(numbers.max()) + 1
 
     schema = StructType([*rows.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    tasks = min(pools, parallelism(examples.sparkSession))
+    tasks = min(pools, tasks_for(examples.sparkSession, 4 * limits.tokens * expected, _TASK_BYTES))
     ordered = pooled.repartitionById(tasks, F.pmod("pool", F.lit(tasks)).cast("int"))
     packed = ordered.sortWithinPartitions("pool", *key, *sizes).mapInArrow(pack, schema)
     return packed.select("example.*", "sequence_id", "offset")

@@ -15,7 +15,14 @@ from tidemark.llm.language import fit_language_model, identify_languages
 from tidemark.llm.licenses import build_license_index, scan_licenses
 from tidemark.llm.near_duplicates import near_duplicate_classes
 from tidemark.llm.neighbours import build_index, search_index
-from tidemark.llm.packing import Limits, assemble_sequences, conversation_examples, document_pieces, pack_examples
+from tidemark.llm.packing import (
+    Limits,
+    assemble_sequences,
+    conversation_examples,
+    document_pieces,
+    expected_pieces,
+    pack_examples,
+)
 from tidemark.llm.pseudonyms import pseudonymize
 from tidemark.llm.quality import fit_quality_model, score_quality
 from tidemark.llm.token_counts import PieceModel, count_tokens
@@ -222,8 +229,9 @@ def pack_documents(documents: DataFrame) -> DataFrame:
     limits = Limits(tokens=2048)
     tokenizer = LibraryTokenizer(documents.sparkSession, tokenizer_file("byte_bpe_50k.json"))
     pieces = document_pieces(documents, tokenizer, end_id=1, limits=limits)
-    packed = pack_examples(pieces, ["doc_id", "start"], limits).withColumn("ids_crc32", F.crc32("token_ids"))
-    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "token_ids")
+    packed = pack_examples(pieces, ["doc_id", "start"], limits, expected=expected_pieces(documents, limits))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
 
 
 def pseudonym_key(spark: SparkSession) -> str:
