@@ -26,13 +26,16 @@ def joinable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys) or "true")
 
 
-def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", stored: bool = False
+) -> DataFrame:
     """An inner or left join with ``facts``, which has one row per key.
 
-    The facts are measured. Up to ``broadcastBytes`` they are broadcast and the rows don't move;
-    beyond that both sides are shuffled, with the largest groups spread over many tasks.
+    The facts are computed once, unless they are already ``stored``, and measured. Up to
+    ``broadcastBytes`` they are broadcast and the rows don't move; beyond that both sides are shuffled,
+    with the largest groups spread over many tasks.
     """
-    facts = materialize(facts)
+    facts = facts if stored else materialize(facts)
     if _size_in_bytes(facts) <= BROADCAST_BYTES.get(rows.sparkSession):
         return rows.join(F.broadcast(facts), list(keys), how)
     if rows.isStreaming:

@@ -72,7 +72,7 @@ def start_daily_verdicts(
 
     def corrections(uris: list[str], open_days: DataFrame, delivery: int) -> DataFrame:
         rows = _placed(reread_parquet(spark, data, uris, "batch_rows"), arrivals, closing_hours)
-        rows = attach(rows, open_days.withColumn("is_open", F.lit(True)), FEED_DAY, "left")
+        rows = attach(rows, open_days.withColumn("is_open", F.lit(True)), FEED_DAY, "left", stored=True)
         left = materialize(rows.where("(fits_window AND is_open) IS NOT TRUE").drop("fits_window", "is_open"))
         unplaced = left.dropna(subset="reason").drop("event_day", "is_late")
         write_result(unplaced, output, f"rows_set_aside/delivery={delivery}")
@@ -108,7 +108,7 @@ def _placed(scan: DataFrame, arrivals: DataFrame, closing_hours: int) -> DataFra
         fits_window=f"NOT ({is_late}) AND recorded_at <= arrived_at",
         reason="CASE WHEN feed IS NULL THEN 'unknown batch' WHEN recorded_at IS NULL THEN 'no recorded_at' END",
     )
-    known = attach(scan.selectExpr("*", "_metadata.file_path AS file"), arrivals, BATCH, "left")
+    known = attach(scan.selectExpr("*", "_metadata.file_path AS file"), arrivals, BATCH, "left", stored=True)
     return known.withColumn("event_day", utc_date("recorded_at")).withColumns(placing)
 
 
