@@ -527,3 +527,60 @@ def test_encoded_requests_are_aligned_and_decoded(check):
     expect("align_request_inputs", aligned)
     decoded = [(0, "Female", -2, "Two year"), *((n, "Female", 0, "Month-to-month") for n in (1, 2))]
     expect("decode_encoded_requests", decoded, "request_id", "gender", "tenure", "contract")
+
+
+def test_a_first_look_at_the_training_file(check):
+    values = {"tenure": [1, 2, 4, None], "monthly_charges": [math.nan, 3, 3, math.inf], "gender": ["a", "a ", "", None]}
+    rows = [dict(zip(values, row), row_id=n) for n, row in enumerate(zip(*values.values()))]
+    described = [
+        ("gender", "string", 4, 1, 3, *[None] * 7),
+        ("monthly_charges", "double", 4, 2, 1, 3, 0, 3, 3, 3, 3, 3),
+        ("tenure", "int", 4, 1, 3, 7 / 3, math.sqrt(7 / 3), 1, 4, 1.5, 2, 3),
+    ]
+    check(subscribers=rows)("explore_training_data", described, where="n_missing < 4")
+
+
+def test_what_a_wrong_encoding_costs(check):
+    by_contract = [(0, 1, "contract_Two year", 0.5), *STUMP[1:]]
+    rows = batch(1, contract=["Two year", "Two year"]) + batch(2, contract=["One year", "Two year"])
+    alone = [(1, "batch", 2, 0.8, 2, 2), (1, "none", 2, 0.8, 2, 2), (1, "training", 2, 0.2, 0, 0)]
+    mixed = [(2, "batch", 2, 0.5, 1, 0), (2, "none", 2, 0.8, 2, 1), (2, "training", 2, 0.5, 1, 0)]
+    check(model_nodes=by_contract, batch_rows=rows)("encoding_skew_impact", alone + mixed)
+
+
+def test_a_drifted_batch_beside_its_baseline(check):
+    expect = check(
+        model_nodes=STUMP,
+        profile_numeric=[("tenure", 10.0, 10.0, 0.0, 72.0, 5.0, 10.0, 15.0)],
+        profile_categories=[("gender", "F", 5, 0.5), ("gender", "M", 5, 0.5)],
+        batch_files=[delivery(1), delivery(2, reference_batch_id=1)],
+        batch_rows=batch(1, tenure=[5, 15, 5, 15], gender="FMFM", churn=["Yes", "No", "No", "No"])
+        + batch(2, tenure=[40] * 4, gender="FFFM", churn=["Yes", "No", None, "yes"]),
+    )
+    gender = (2, "gender", 1, "categorical", "LOW", "MEDIUM", 1, None, None, 0.25, 0)
+    expect("baseline_batch_comparison", [gender, (2, "tenure", 1, "numeric", "LOW", "HIGH", 2, 3, 30, None, None)])
+    psi = 0.75 * math.log(1.5) + 0.25 * math.log(0.5)
+    expect("categorical_drift", [(0, 0, "LOW"), (0.25, psi, "MEDIUM")], "max_shift", "psi", "severity")
+    expect("chi_square_fit", [(1, 0), (2, 1)], "batch_id", "chi2_statistic")
+    judged = [("CRITICAL", 1, 2, 0.5, 0.2, 0.5, 0, 0, 0.5), ("OK", 1, 4, 0.25, 0.5, 0.75, 0.5, 1, 2.5 / 3)]
+    expect("drift_impact_on_accuracy", judged)
+
+
+def test_drift_of_order_lines_and_events(check):
+    # Two values that were equally common give way to one of them.
+    narrowed = math.log(2) + 1e-10 * math.log(2e-10)
+    years = [(0, "A", 1997), (10, "R", 1997), (10, "A", 1998), (10, "A", 1998)]
+    days = [(1, "a", 0), (7, "b", 10), (8, "a", 15), (8, "a", 15)]
+    expect = check(
+        lineitem=[(1, quantity, 1, 1, 1, flag, "O", datetime(year, 1, 1)) for quantity, flag, year in years],
+        events=[(1, datetime(2024, 1, day), kind, value) for day, kind, value in days],
+    )
+    moved = [("l_quantity", "numeric", 5 / math.sqrt(50)), ("l_returnflag", "categorical", 0.5)]
+    expect("lineitem_period_drift", [(*feature, narrowed, "HIGH") for feature in moved], where="psi_severity != 'LOW'")
+    expect("events_daily_drift", [(date(2024, 1, 8), 2, math.sqrt(2), 0, 0.5, narrowed, "MEDIUM", "HIGH")])
+
+
+def test_a_name_keeps_its_latest_run(check):
+    named = [("a", f"r{n}", content | {"batch_id": "x"}) for n, content in enumerate((run(2), run(2, "OK"), run(1)))]
+    expect = check(report_files=report_files(*named, ("a", "nameless", run(3))))
+    expect("upsert_run_history", [("a", "x", 1, datetime(2025, 3, 2, 8), "OK", "NONE")])
