@@ -196,6 +196,7 @@ def encode_texts(documents: DataFrame, vocabulary: BytePairVocabulary) -> DataFr
 
     A null or empty text has no ids, and there are no special tokens. Of equal pairs the leftmost is
     merged first. Each row is encoded by itself, so repeated rows stay and nothing is shuffled.
+    An added column replaces one of the same name, and an empty table stays empty.
     """
 
     @F.arrow_udf("binary")
@@ -213,6 +214,7 @@ def decode_ids(rows: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
 
     They are bytes because a part of a text's ids may end within a character. An id that the
     vocabulary lacks fails the job.
+    An added column replaces one of the same name, and an empty table stays empty.
     """
 
     @F.arrow_udf("binary")

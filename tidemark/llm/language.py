@@ -115,6 +115,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the whole ``text`` is looked at. One that is null or has no letter is ``und`` with a score of 0,
     as is every text under a model without languages. A tie goes to the first language in order.
+    An added column replaces one of the same name, and an empty table stays empty.
     """
     names = [*model.languages, UNDETERMINED]
     prototypes = documents.sparkSession.sparkContext.broadcast(model.prototypes)

@@ -82,6 +82,7 @@ def scan_licenses(documents: DataFrame, index: LicenseIndex, min_score: float =
     IDF-weighted share found there, and whether it is an ``exact`` name. Matches of different templates
     may overlap, and come in the templates' order where they start together. A null or empty text has
     no words and no matches. Each row is scanned by itself, so repeated rows stay and nothing is shuffled.
+    An added column replaces one of the same name, and an empty table stays empty.
     """
 
     def scan(words: Column) -> Column:

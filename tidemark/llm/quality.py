@@ -147,6 +147,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``quality_score``: the probability, from the whole ``text`` alone, that its label is 1.
 
     Null and empty texts are scored like any other, as texts without words. Equal texts score alike.
+    An added column replaces one of the same name, and an empty table stays empty.
     """
 
     @F.arrow_udf("double")
