@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data
-folder. All but the last return the columns of ``docs``.
+folder. All but the last return the columns of ``docs``, whatever their names, and every stage makes
+an empty table of an empty one.
 """
 
 from __future__ import annotations
