@@ -4,16 +4,17 @@ A filter is a table of 4 KB bitmaps, and a key sets its bits in just one of them
 keys gets more bitmaps, so its filter is built and probed by many tasks, and errs equally seldom at
 any size: for about one key in a million.
 
-Writers know nothing of the filters. Each filter is stamped with the names of the files it was made
-from, and one that is absent, incomplete or out of date is made anew when it is next needed. So no
-stop and no rewrite can hide a stored key.
+A filter is made after its period has been written, and is stamped with the names of that period's
+files. One that is absent, incomplete or out of date is made anew when it is next needed. So no stop
+and no rewrite can hide a stored key.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -28,7 +29,7 @@ from tidemark.sources.sinks import read_result
 PERIOD = "period"
 
 # With fewer periods, or with more keys to look for, reading all stored keys is the cheaper way.
-LEAST_PERIODS = 8
+LEAST_PERIODS = 12
 MOST_PROBED_KEYS = 100_000
 KEYS_PER_BITMAP = 1024
 
@@ -70,7 +71,18 @@ class KeyFilters:
             sizes |= self._build(stale)
         return [*own, *self._hits(wanted, sizes)]
 
-    def _keys(self, periods: Iterable[date] | None = None) -> DataFrame:
+    @contextmanager
+    def following_a_write(self) -> Iterator[None]:
+        """Afterwards make the filters of the periods that have changed, but for the newest, which is still filling."""
+        before = self._stamps()
+        yield
+        after = sorted(self._stamps().items())
+        changed = {period: stamp for period, stamp in after[:-1] if before.get(period) != stamp}
+        if changed and len(after) >= LEAST_PERIODS:
+            self._build(changed)
+
+    def keys(self, periods: Iterable[date] | None = None) -> DataFrame:
+        """The stored keys of these periods, or of all."""
         return read_result(self.spark, self.folder, self.name, self.schema, part=period_pattern(periods))
 
     def _filters(self, periods: Iterable[date]) -> DataFrame:
@@ -84,7 +96,7 @@ class KeyFilters:
     def _stamps(self) -> dict[date, str]:
         """A digest of each period's file names. Spark never gives two writes the same."""
         digests = defaultdict(hashlib.sha256)
-        for uri in sorted(self._keys().inputFiles()):
+        for uri in sorted(self.keys().inputFiles()):
             _, partition, file_name = uri.rsplit("/", 2)
             digests[date.fromisoformat(partition.removeprefix(f"{PERIOD}="))].update(file_name.encode())
         return {period: digest.hexdigest() for period, digest in digests.items()}
@@ -97,7 +109,7 @@ class KeyFilters:
 
     def _build(self, stamps: Mapping[date, str]) -> dict[date, int]:
         """Make these periods' filters. Their sizes are powers of two, so that few different ones have to be probed."""
-        keys = materialize(self._hashed(self._keys(stamps)))
+        keys = materialize(self._hashed(self.keys(stamps)))
         counts = dict(keys.groupBy(PERIOD).count().collect())
         sizes = {period: 1 << ((count - 1) // KEYS_PER_BITMAP).bit_length() for period, count in counts.items()}
         described = [(period, stamps[period], counts[period], sizes[period]) for period in counts]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
@@ -115,19 +116,21 @@ class KeyedTable:
         return [table]
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        for name, content, file_format in self._copies(rows):
-            writer = content.hint("rebalance", PERIOD).write.partitionBy(PERIOD)
-            writer.save(f"{self.folder}/{name}", file_format, mode, partitionOverwriteMode="dynamic", **FORMAT_OPTIONS)
+        with self._filters(rows).following_a_write() if self.keys_move else nullcontext():
+            for name, content, file_format in self._copies(rows):
+                writer = content.hint("rebalance", PERIOD).write.partitionBy(PERIOD).options(**FORMAT_OPTIONS)
+                writer.save(f"{self.folder}/{name}", file_format, mode, partitionOverwriteMode="dynamic")
+
+    def _filters(self, rows: DataFrame) -> KeyFilters:
+        return KeyFilters(self.spark, self.folder, self._copies(rows)[0][0], rows.select(*self.keys, PERIOD).schema)
 
     def _stored_keys(self, rows: DataFrame) -> DataFrame:
         """``_key, period`` of the stored rows that could share a key with these."""
-        schema = rows.select(*self.keys, PERIOD).schema
         if self.keys_move:
-            name = self._copies(rows)[0][0]
-            periods = KeyFilters(self.spark, self.folder, name, schema).periods_to_search(rows)
-            stored = read_result(self.spark, self.folder, name, schema, part=period_pattern(periods))
+            filters = self._filters(rows)
+            stored = filters.keys(filters.periods_to_search(rows))
         else:
-            stored = self.read(schema, self.periods_of(rows))
+            stored = self.read(rows.select(*self.keys, PERIOD).schema, self.periods_of(rows))
         return self._keyed(stored).select("_key", PERIOD).distinct()
 
     def _dated(self, rows: DataFrame) -> DataFrame:
