@@ -16,14 +16,14 @@ from tidemark.customers import Features
 from tidemark.functions import sql
 from tidemark.functions.documents import constant_array
 from tidemark.functions.kolmogorov import ks_p_value
-from tidemark.functions.numbers import number_sql, numbers
+from tidemark.functions.numbers import number_sql
 from tidemark.functions.severity import DEFAULT_THRESHOLDS, PSI_PER_Z, Thresholds, z_score
 from tidemark.operators.categories import measure_present, with_absent
 from tidemark.operators.distances import ks_to_normal
 from tidemark.operators.grading import grade_features
 from tidemark.operators.joins import attach, joinable
 from tidemark.operators.profile import Profile
-from tidemark.operators.reshape import aggregate_features, category_counts, number_counts, sorted_numbers, union_all
+from tidemark.operators.reshape import category_counts, number_counts, sorted_numbers, union_all
 from tidemark.operators.windows import OrderedGroups
 from tidemark.runtime import ROWS_PER_PIECE, materialize, spread
 
