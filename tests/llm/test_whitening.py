@@ -53,7 +53,8 @@ def test_single_vectors_blocks_and_combined_spectra_give_one_scatter():
     def spectrum(*blocks: np.ndarray) -> Spectrum:
         return reduce(Spectrum.with_vectors, blocks, Spectrum.empty(6))
 
-    for found in (spectrum(*vectors[:, None]), spectrum(vectors), spectrum(vectors[:3]).combined(spectrum(vectors[3:]))):
+    in_two_parts = spectrum(vectors[:3]).combined(spectrum(vectors[3:]))
+    for found in (spectrum(*vectors[:, None]), spectrum(vectors), in_two_parts):
         assert found.n == 200 and found.mean == pytest.approx(vectors.mean(axis=0), abs=1e-8)
         assert (found.vectors * found.values) @ found.vectors.T == pytest.approx(centred.T @ centred, abs=1e-5)
 
