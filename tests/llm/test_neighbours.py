@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import with_clutter
 from tests.support import data_folder
+from tidemark.errors import InputError, TooLargeError
 from tidemark.llm import queries
 from tidemark.llm.hnsw import Graph
 from tidemark.llm.neighbours import build_index, search_index
@@ -51,7 +52,37 @@ def test_a_stored_index_of_several_shards_with_a_dominant_vector(spark, out):
     assert [row.vec_id for row in sorted(found) if row.query_id == 0] == list(range(3, 33, 3))
 
 
-def test_odd_vectors_ties_and_few_candidates(spark):
+def test_a_routed_search_visits_only_the_nearest_regions(spark, out):
+    draw = np.random.default_rng(2)
+    points = 4 * draw.normal(size=(12, 16))[draw.integers(12, size=1500)] + draw.normal(size=(1500, 16))
+    vectors = {key: points[key if key % 3 else 0].tolist() for key in range(1500)}
+    rows = spark.createDataFrame(list(vectors.items()), VECTORS)
+    build_index(rows, shard_size=200, regions=12).write.parquet(out)
+    index, asking = spark.read.parquet(out), rows.where("vec_id % 50 = 0")
+    shards = index.collect()
+    assert sorted(key for shard in shards for key in shard.vec_ids) == list(vectors)
+    assert max(len(shard.vec_ids) for shard in shards) < 250
+
+    found = search_index(index, asking, block_size=8, probes=3).collect()
+    assert recall(found, vectors, range(0, 1500, 50)) > 0.95
+    assert [row.vec_id for row in sorted(found) if row.query_id == 0] == list(range(3, 33, 3))
+
+    region_of = {key: shard.region for shard in shards for key in shard.vec_ids}
+    nearby = search_index(index, asking, k=1500, probes=1).collect()
+    own_region = {(one, other) for one in range(0, 1500, 50) for other in vectors if region_of[one] == region_of[other]}
+    assert sorted((row.query_id, row.vec_id) for row in nearby) == sorted((a, b) for a, b in own_region if a != b)
+
+
+def test_impossible_routing_is_refused(spark):
+    rows = spark.createDataFrame([(1, [1.0] * 64)], VECTORS)
+    with pytest.raises(TooLargeError, match="too large a sample"):
+        build_index(rows, regions=10**6)
+    with pytest.raises(InputError, match="at least one region"):
+        search_index(build_index(rows), rows, probes=0)
+
+
+@pytest.mark.parametrize(("regions", "probes"), [(1, None), (3, 3)])
+def test_odd_vectors_ties_and_few_candidates(spark, regions, probes):
     usable = {
         0: [1.0, 0.0],
         1: [0.0, 1.0],
@@ -72,12 +103,11 @@ def test_odd_vectors_ties_and_few_candidates(spark):
     ]
     listed = [*usable.items(), (1, usable[1]), (15, [float("-inf"), 1.0]), *unusable]
     rows = with_clutter(spark.createDataFrame(listed, VECTORS), "shard", "block", "dimensions", "rank")
-    index = materialize(build_index(rows, shard_size=6))
+    index = materialize(build_index(rows, shard_size=6, regions=regions))
     expected = [(key, rank, other, gap) for key in usable for rank, (gap, other) in enumerate(nearest(usable, key), 1)]
-    assert sorted(search_index(index, rows).collect()) == expected
-    assert search_index(index, rows.limit(0)).collect() == search_index(
-        build_index(rows.limit(0)), rows
-    ).collect() == []
+    assert sorted(search_index(index, rows, probes=probes).collect()) == expected
+    assert search_index(index, rows.limit(0), probes=probes).collect() == []
+    assert search_index(build_index(rows.limit(0), regions=regions), rows, probes=probes).collect() == []
 
 
 def test_the_query_reaches_its_recall(spark):

@@ -5,6 +5,9 @@ the copies of one vector crowd a shard. A shard is one row of flat arrays, and t
 can be stored as Parquet. For a search each task loads its shards once, blocks of all queries stream
 past them, and the shards' answers are merged.
 
+That costs queries times shards. An index can instead be built by regions of the space, each with as
+many shards as its vectors need, and a query then visits only the regions with the nearest centres.
+
 Rows have an integer ``vec_id`` and an ``embedding``. Those without an id take no part, nor do
 vectors that are null, empty or zero or hold a null or non-finite number. A vector is compared only
 with those of its own length. Other columns are ignored.
@@ -16,32 +19,44 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.errors import InputError
+from tidemark.functions.documents import constant_array
 from tidemark.llm.arrays import groups, spans, starts_of
-from tidemark.llm.frames import tasks_for
+from tidemark.llm.frames import salted_join, tasks_for
 from tidemark.llm.hnsw import Graph
+from tidemark.llm.regions import ELSEWHERE, fit_centres, nearest_regions
 from tidemark.runtime import parallelism
 
 # Equal vectors share a node; `node_starts` tells where the ascending ids of each begin in `vec_ids`.
 INDEX = """
-    dimensions int, shard int, degree int, vec_ids array<long>, node_starts array<long>,
-    vectors array<double>, neighbours array<int>"""
+    dimensions int, shard int, degree int, region int, centre array<double>, vec_ids array<long>,
+    node_starts array<long>, vectors array<double>, neighbours array<int>"""
 # The vectors that one task of a search holds. Queries are copied once per task.
 TASK_BYTES = 256 << 20
 
 
-def build_index(vectors: DataFrame, shard_size: int = 10_000, degree: int = 16, beam: int = 80) -> DataFrame:
+def build_index(
+    vectors: DataFrame, shard_size: int = 10_000, degree: int = 16, beam: int = 80, regions: int = 1
+) -> DataFrame:
     """One row with a graph for every ``shard_size`` vectors or so, and none for an empty table.
 
     A new node is linked to ``degree`` of the ``beam`` nearest nodes found. Repeated rows count once.
+    With several ``regions``, a shard holds vectors of only one, and names its ``centre``.
     """
     if not 2 <= degree <= beam:
         raise InputError("The degree must be at least 2 and at most the beam")
-    shards = max(1, -(-vectors.count() // shard_size))
-    rows = _usable(vectors).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+    spark, rows = vectors.sparkSession, _usable(vectors)
+    centres = fit_centres(rows, regions) if regions > 1 else {}
+    rows = rows.withColumn("region", nearest_regions(spark, centres, 1)[0])
+    sizes = dict(rows.groupBy("region").count().collect()) if centres else {ELSEWHERE: vectors.count()}
+    shards = [max(1, -(-sizes.get(region, 0) // shard_size)) for region in (ELSEWHERE, *centres)]
+    place, shared = F.col("region") - ELSEWHERE, spark.sparkContext.broadcast(centres)
+    first, count = (F.get(constant_array(values, "int"), place) for values in (starts_of(shards).tolist(), shards))
+    rows = rows.withColumn("shard", (first + F.pmod(F.xxhash64("vec_id"), count)).cast("int"))
 
     def build(key: tuple, shard: pa.Table) -> pa.Table:
         ids, matrix = _arrays(shard)
@@ -49,10 +64,12 @@ def build_index(vectors: DataFrame, shard_size: int = 10_000, degree: int = 16,
         shuffled = np.random.default_rng(key[1].as_py()).permutation(len(distinct))
         distinct, nodes = distinct[shuffled], np.argsort(shuffled)[nodes.ravel()]
         graph = Graph.build(_navigable(distinct)(distinct), degree, beam)
-        numbers = {"dimensions": key[0].as_py(), "shard": key[1].as_py(), "degree": degree}
+        region = shard["region"][0].as_py()
+        numbers = {"dimensions": key[0].as_py(), "shard": key[1].as_py(), "degree": degree, "region": region}
         return pa.table(
             {name: pa.array([value], pa.int32()) for name, value in numbers.items()}
             | {
+                "centre": pa.array([shared.value.get(region)], pa.list_(pa.float64())),
                 "vec_ids": [ids[np.lexsort((ids, nodes))]],
                 "node_starts": [starts_of(np.bincount(nodes))],
                 "vectors": [distinct.ravel()],
@@ -60,19 +77,30 @@ def build_index(vectors: DataFrame, shard_size: int = 10_000, degree: int = 16,
             }
         )
 
-    by_shard = rows.repartition(_tasks(rows, shards), "dimensions", "shard").groupBy("dimensions", "shard")
+    by_shard = rows.repartition(_tasks(rows, sum(shards)), "dimensions", "shard").groupBy("dimensions", "shard")
     return by_shard.applyInArrow(build, INDEX)
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 160, block_size: int = 10_000, skip_own: bool = True
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    beam: int = 160,
+    block_size: int = 10_000,
+    skip_own: bool = True,
+    probes: int | None = None,
 ) -> DataFrame:
     """``query_id, rank, vec_id, distance``: the ``k`` nearest vectors found for each query, or all if fewer.
 
     The index is read twice, so it should be a stored table. A wider ``beam`` finds more of the true
     neighbours. Distances are computed in double precision from the original vectors, and ties go to
     the smaller id. With ``skip_own`` the row with the query's own id is no candidate.
+
+    A query visits every shard or, given ``probes``, all shards of that many nearest regions. It then
+    misses the neighbours in other regions, so measure the recall on your data before you lower this.
     """
+    if probes is not None and probes < 1:
+        raise InputError("A query must probe at least one region")
     shards, numbers = index.agg(F.max("shard") + 1, F.sum(F.size("vectors"))).first()
     tasks = min(shards or 1, tasks_for(index.sparkSession, 8 * (numbers or 0), TASK_BYTES))
 
@@ -83,17 +111,32 @@ def search_index(
                 graphs = len(part) - part["shard"].null_count
                 loaded += [_LoadedShard(part.slice(row, 1)) for row in range(graphs)]
                 for first in range(graphs, len(part), block_size):
-                    block = _arrays(pa.table(part.slice(first, block_size)))
-                    yield from (shard.search(*block, k, beam, skip_own) for shard in loaded)
-
-    visits = _usable(queries).withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-    both = index.withColumn("task", F.col("shard") % tasks).unionByName(visits, allowMissingColumns=True)
-    graphs_first = both.repartitionById(tasks, "task").sortWithinPartitions("dimensions", F.asc_nulls_last("shard"))
+                    block = pa.table(part.slice(first, block_size)).select(["vec_id", "embedding", "region"])
+                    for shard in loaded:
+                        asking = block.filter(pc.equal(block["region"], shard.region)) if probes else block
+                        if len(asking):
+                            yield shard.search(*_arrays(asking), k, beam, skip_own)
+
+    placed = index.withColumn("task", F.col("shard") % tasks)
+    if probes:
+        visits = _routed(_usable(queries), placed, probes)
+    else:
+        visits = _usable(queries).withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    both = placed.unionByName(visits, allowMissingColumns=True).repartitionById(tasks, "task")
+    graphs_first = both.sortWithinPartitions("dimensions", F.asc_nulls_last("shard"), "region")
     found = graphs_first.mapInArrow(search, "query_id long, vec_id long, distance double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
 
 
+def _routed(queries: DataFrame, placed: DataFrame, probes: int) -> DataFrame:
+    """Each query once for every ``task`` that holds shards of a ``region`` that it probes."""
+    regions = placed.select("region", "centre").dropna().dropDuplicates(["region"]).toArrow().sort_by("region")
+    centres = dict(zip(regions["region"].to_pylist(), regions["centre"].to_numpy()))
+    asking = queries.withColumn("region", F.explode(nearest_regions(queries.sparkSession, centres, probes)))
+    return salted_join(asking, placed.select("region", "task").distinct(), "region", "vec_id")
+
+
 class _LoadedShard:
     """A row of the index, ready for any number of searches."""
 
@@ -101,6 +144,7 @@ class _LoadedShard:
         self.ids, self.starts, flat, neighbours = (
             row[name][0].values.to_numpy() for name in ("vec_ids", "node_starts", "vectors", "neighbours")
         )
+        self.region = row["region"][0]
         self.vectors = flat.reshape(-1, row["dimensions"][0].as_py())
         self.navigable = _navigable(self.vectors)
         self.graph = Graph.from_flat(self.navigable(self.vectors), neighbours, row["degree"][0].as_py())
