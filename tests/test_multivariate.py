@@ -5,15 +5,21 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tests.support import data_folder, session_with
 from tidemark.customers import Features
+from tidemark.errors import InputError, TooLargeError
 from tidemark.operators.encoding import Encoding
 from tidemark.operators.multivariate import multivariate_drift
+from tidemark.operators.subspace import MATRIX_BYTES
+from tidemark.plans.drift.queries import leading_component_drift
+from tidemark.sources.tables import read_table
 
 
-def drift_of(spark, training: list[tuple], batch: list[tuple]):
+def drift_of(spark, training: list[tuple], batch: list[tuple], leading: int | None = None):
     known, rows = (spark.createDataFrame(part, "tenure double, zip string, plan string") for part in (training, batch))
     encoding = Encoding.learn(known, Features(("tenure",), ("zip", "plan")))
-    (found,) = multivariate_drift(known, rows.selectExpr("*", "1 AS batch_id"), encoding, ["batch_id"]).collect()
+    rows = rows.selectExpr("*", "1 AS batch_id")
+    (found,) = multivariate_drift(known, rows, encoding, ["batch_id"], leading).collect()
     return encoding, found
 
 
@@ -53,3 +59,51 @@ def test_an_unseen_category_is_not_taken_for_the_first_level(spark, level, sever
     training = [(float(key % 7), f"z{key % 5}", ("Month-to-month", "One year")[key % 2]) for key in range(700)]
     batch = [(tenure, place, level if plan == "Month-to-month" else plan) for tenure, place, plan in training]
     assert drift_of(spark, training, batch)[1].severity == severity
+
+
+def test_leading_components_of_several_wide_features_equal_the_dense_ones(spark):
+    draw, names = np.random.default_rng(1), tuple("abcdefghijkl")
+    # Every feature takes one of the ten levels of the row's kind, so three components stand out.
+    training, batch = (
+        (10 * draw.choice(4, (n, 1), p=shares) + draw.integers(10, size=(n, 12))).astype(str)
+        for n, shares in ((3000, [0.4, 0.3, 0.2, 0.1]), (300, [0.05, 0.15, 0.3, 0.5]))
+    )
+    known, rows = (spark.createDataFrame(part.tolist(), list(names)) for part in (training, batch))
+    encoding = Encoding.learn(known, Features((), names))
+    (found,) = multivariate_drift(known, rows.selectExpr("*", "1 AS batch_id"), encoding, ["batch_id"], 3).collect()
+
+    old, new = (
+        np.array([part[:, names.index(name)] == level for name, level in encoding.indicators], float).T
+        for part in (training, batch)
+    )
+    variances, axes = (part[..., ::-1] for part in np.linalg.eigh(np.corrcoef(old.T)))
+    scores = (new - old.mean(0)) / old.std(0, ddof=1) @ axes
+    assert (found.n_components, found.shift_severity) == (3, "HIGH")
+    assert found.explained_variance == pytest.approx(variances[:3].sum() / variances.sum(), rel=1e-6)
+    assert found.centre_distance**2 == pytest.approx((scores.mean(0)[:3] ** 2 / variances[:3]).sum(), rel=1e-4)
+    assert found.reconstruction_error == pytest.approx((scores[:, 3:] ** 2).sum(1).mean(), rel=1e-4)
+
+
+def test_leading_components_without_variance_are_left_out(spark):
+    _, found = drift_of(spark, [(1.0, "z", "a"), (3.0, "z", "a"), (5.0, "z", "a")], [(7.0, "z", "b")], leading=4)
+    # Tenure alone varies, with mean 3 and deviation 2, and the plan is unseen.
+    measures = (found.n_components, found.explained_variance, found.centre_distance, found.reconstruction_error)
+    assert measures == pytest.approx((1, 1, 2, 4))
+
+
+def test_only_leading_components_fit_where_a_square_matrix_would_not(spark):
+    tight = session_with(spark, {MATRIX_BYTES.key: 200_000})
+    training = [(float(key % 7), f"z{key % 199}", f"p{key % 211}") for key in range(1000)]
+    for leading, error in ((None, TooLargeError), (100, TooLargeError), (0, InputError)):
+        with pytest.raises(error, match="components"):
+            drift_of(tight, training, training, leading)
+    _, found = drift_of(tight, training, training, leading=4)
+    assert (found.n_components, found.centre_distance, found.error_ratio) == pytest.approx((4, 0, 1), abs=1e-6)
+
+
+def test_the_query_on_leading_components_covers_every_row(spark):
+    folder = data_folder("sf0.001")
+    found = leading_component_drift(spark, folder).collect()
+    sizes = read_table(spark, folder, "batch_rows").groupBy("batch_id").count().collect()
+    assert {row.batch_id: row.n_rows for row in found} == dict(sizes)
+    assert {row.n_components for row in found} == {5} and {"LOW", "HIGH"} <= {row.severity for row in found}

@@ -23,6 +23,8 @@ from tidemark.functions.distributions import chi_square_tail
 from tidemark.functions.numbers import number_sql
 from tidemark.functions.severity import DEFAULT_THRESHOLDS, Limits, named
 from tidemark.operators.encoding import Encoding
+from tidemark.operators.subspace import entries, leading_components, require_room
+from tidemark.runtime import materialize
 
 # A finding has to be both large and unlikely by chance; it gets the lower of its two grades.
 CENTRE_DISTANCE = Limits(0.5, 1.0)
@@ -34,6 +36,7 @@ _NEGLIGIBLE_ERROR = 1e-9
 # The products that a task holds at a time.
 _PRODUCTS = 1 << 20
 _SPARSE_INPUTS = "array<struct<place: long, value: double>>"
+_USE_LEADING = "ask for a number of leading components instead"
 
 
 def _places_by_feature(encoding: Encoding) -> dict[str, dict[str, int]]:
@@ -57,8 +60,8 @@ def _sparse_inputs(rows: DataFrame, encoding: Encoding, means: np.ndarray, missi
         for at, (levels, own) in enumerate(known, numeric):
             found = pc.index_in(columns[at], levels).fill_null(-1).to_numpy()
             places[:, at], values[:, at] = own[found], found >= 0
-        entries = pa.StructArray.from_arrays([places.ravel(), values.ravel()], ["place", "value"])
-        return pa.ListArray.from_arrays(np.arange(size + 1) * width, entries)
+        pairs = pa.StructArray.from_arrays([places.ravel(), values.ravel()], ["place", "value"])
+        return pa.ListArray.from_arrays(np.arange(size + 1) * width, pairs)
 
     numbers = [f"double({number_sql(rows, name)})" for name in encoding.numeric]
     categories = [f"string({sql.quoted(name)})" for name in features]
@@ -74,9 +77,19 @@ def _unseen_values(encoding: Encoding) -> Column:
     return F.expr(" + ".join(is_unseen) or "0")
 
 
-def _entries(inputs: pa.Array) -> list[np.ndarray]:
-    """The places and the values of all rows."""
-    return [field.to_numpy() for field in inputs.flatten().flatten()]
+def _moments(rows: DataFrame, encoding: Encoding) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of rows, and the means and standard deviations of the numeric features."""
+    numbers = [F.expr(f"coalesce(double({number_sql(rows, name)}), 0)") for name in encoding.numeric]
+    n, *moments = rows.agg(F.count("*"), *map(F.avg, numbers), *map(F.stddev_samp, numbers)).first()
+    if n < 2:
+        raise InputError("Principal components need at least two complete training rows")
+    return n, np.array(moments[: len(numbers)]), np.array(moments[len(numbers) :])
+
+
+def _scales(n: int, deviations: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """What standardises each input, or 0 for a constant one. The numbers, with their ``deviations``, come first."""
+    std = np.append(deviations, np.sqrt(shares * (1 - shares) * n / (n - 1))[len(deviations) :])
+    return np.divide(1, std, out=np.zeros_like(std), where=std > 0)
 
 
 def _product_sums(inputs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,7 +97,7 @@ def _product_sums(inputs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray,
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            places, values = (field.reshape(len(batch), -1).T for field in _entries(batch.column(0)))
+            places, values = (field.reshape(len(batch), -1).T for field in entries(batch.column(0)))
             cells, sums = [], []
             for one, other in combinations_with_replacement(range(len(places)), 2):
                 found, numbers = np.unique(places[one] * size + places[other], return_inverse=True)
@@ -112,7 +125,7 @@ class _SquaredLength:
             step = max(1, _PRODUCTS // max(1, int(sizes.max(initial=0)) * len(self.signs)))
             for first in range(0, len(rows), step):
                 part = slice(first, first + step)
-                places, values = _entries(rows[part])
+                places, values = entries(rows[part])
                 filled = np.flatnonzero(sizes[part])
                 starts = (np.cumsum(sizes[part]) - sizes[part])[filled]
                 along = np.add.reduceat(self.matrix[places] * values[:, None], starts) - self.offset
@@ -185,20 +198,21 @@ class Components:
         """Keep the fewest components that explain ``variance_share`` of the variance.
 
         Components that are tied among equally frequent levels have no order, and are kept or left together.
+        One feature may have very many levels. With two such features the work is cubic in their levels, and
+        beyond ``matrixBytes`` it is refused; :meth:`fit_leading` is for those.
         """
-        numbers = [F.expr(f"coalesce(double({number_sql(rows, name)}), 0)") for name in encoding.numeric]
-        n, *moments = rows.agg(F.count("*"), *map(F.avg, numbers), *map(F.stddev_samp, numbers)).first()
-        if n < 2:
-            raise InputError("Principal components need at least two complete training rows")
-        size, numeric = len(encoding.names), len(numbers)
-        means = np.array(moments[:numeric])
+        size, numeric = len(encoding.names), len(encoding.numeric)
+        wide = np.array(list(max(_places_by_feature(encoding).values(), key=len, default={}).values()), int)
+        others = np.setdiff1d(np.arange(size), wide)
+        require_room(rows.sparkSession, size, len(others), _USE_LEADING)
+
+        n, means, deviations = _moments(rows, encoding)
         one, other, sums = _product_sums(rows.select(_sparse_inputs(rows, encoding, means, np.zeros(numeric))), size)
         shares = np.bincount(one, sums * ((one == other) & (one >= numeric)), size) / n
-        std = np.append(moments[numeric:], np.sqrt(shares * (1 - shares) * n / (n - 1))[numeric:])
-        scales = np.divide(1, std, out=np.zeros_like(std), where=std > 0)
+        scales = _scales(n, deviations, shares)
+        explicit = np.minimum(np.unique(shares[wide], return_counts=True)[1], len(others) + 1)
+        require_room(rows.sparkSession, size, len(others) + int(explicit.sum()), _USE_LEADING)
 
-        wide = np.array(list(max(_places_by_feature(encoding).values(), key=len, default={}).values()), int)
-        others = np.setdiff1d(np.arange(size), wide)
         products = np.zeros((size, len(others)))
         for row, column in ((one, other), (other, one)):
             held = np.isin(column, others)
@@ -208,7 +222,7 @@ class Components:
 
         each = np.append(variances, [group.variance for group in peers])
         counts = np.array([1] * len(variances) + [group.tied_components for group in peers])
-        order, explained = np.argsort(-each), each * counts / max(1, np.count_nonzero(std))
+        order, explained = np.argsort(-each), each * counts / max(1, np.count_nonzero(scales))
         kept = np.isin(np.arange(len(each)), order[: np.searchsorted(np.cumsum(explained[order]), variance_share) + 1])
 
         def squared_length(weights: np.ndarray) -> _SquaredLength:
@@ -227,14 +241,50 @@ class Components:
         error = squared_length((~kept).astype(float))
         return cls(encoding, means, int(counts[kept].sum()), float(explained[kept].sum()), distance, error)
 
+    @classmethod
+    def fit_leading(cls, rows: DataFrame, encoding: Encoding, count: int) -> "Components":
+        """Keep the ``count`` leading components, or all that have any variance, at a cost linear in the levels."""
+        if count < 1:
+            raise InputError("The number of leading components must be positive")
+        n, means, deviations = _moments(rows, encoding)
+        size, numeric = len(encoding.names), len(means)
+        inputs = materialize(rows.select(_sparse_inputs(rows, encoding, means, np.zeros(numeric)).alias("inputs")))
+        totals = inputs.select(F.inline("inputs")).groupBy("place").sum("value").toArrow()
+        places, sums = (column.to_numpy() for column in totals.columns)
+        shares = np.bincount(places, sums * (places >= numeric), size) / n
+        scales = _scales(n, deviations, shares)
+        variances, axes = leading_components(inputs, n, shares, scales, count)
+        kept = variances > _NEGLIGIBLE_ERROR
+        variances, matrix = variances[kept], axes[:, kept] * scales[:, None]
+
+        distance = _SquaredLength(matrix, shares @ matrix, 1 / variances, np.zeros(size))
+        # The whole squared length less the scores. An indicator is its own square, and a last column adds the constant.
+        error = _SquaredLength(
+            np.column_stack([matrix, np.zeros(size)]),
+            np.append(shares @ matrix, np.linalg.norm(shares * scales)),
+            np.append(-np.ones_like(variances), 1),
+            (1 - 2 * shares) * scales**2,
+        )
+        explained = float(variances.sum() / max(1, np.count_nonzero(scales)))
+        return cls(encoding, means, len(variances), explained, distance, error)
+
     def inputs(self, rows: DataFrame) -> Column:
         """The model inputs, with the training mean for a missing number so that it shifts nothing."""
         return _sparse_inputs(rows, self.encoding, self.means, self.means)
 
 
-def multivariate_drift(training: DataFrame, rows: DataFrame, encoding: Encoding, keys: Sequence[str]) -> DataFrame:
-    """Per group: the distance of its centre (Hotelling's test) and its reconstruction error."""
-    components, unseen = Components.fit(training, encoding), UNSEEN_ERROR * _unseen_values(encoding)
+def multivariate_drift(
+    training: DataFrame, rows: DataFrame, encoding: Encoding, keys: Sequence[str], leading: int | None = None
+) -> DataFrame:
+    """Per group: the distance of its centre (Hotelling's test) and its reconstruction error.
+
+    The components are those that explain 90% of the variance or, if their number is given, the ``leading`` ones.
+    """
+    if leading is None:
+        components = Components.fit(training, encoding)
+    else:
+        components = Components.fit_leading(training, encoding, leading)
+    unseen = UNSEEN_ERROR * _unseen_values(encoding)
     usual_error, error_spread = (
         training.select((components.reconstruction_error(components.inputs(training)) + unseen).alias("error"))
         .agg(F.avg("error") + _NEGLIGIBLE_ERROR, F.stddev_samp("error") + _NEGLIGIBLE_ERROR)

@@ -160,6 +160,13 @@ def multivariate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return multivariate.multivariate_drift(training, rows, Encoding.learn(training), BATCH)
 
 
+def leading_component_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joint shifts along the five leading components, which also suits several features with very many levels."""
+    training = materialize(complete_rows(read_table(spark, data_dir, "subscribers")))
+    rows = read_table(spark, data_dir, "batch_rows")
+    return multivariate.multivariate_drift(training, rows, Encoding.learn(training), BATCH, leading=5)
+
+
 def lineitem_period_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector on another schema: order lines shipped from 1998 on against earlier ones."""
     lines, features = read_table(spark, data_dir, "lineitem"), ORDER_LINE_FEATURES
