@@ -14,9 +14,8 @@ from tidemark.jobs.monitoring import against_profile, examine, monitor, store_dr
 from tidemark.operators import requests as single
 from tidemark.operators import scoring
 from tidemark.operators.encoding import Encoding, in_training_order
-from tidemark.operators.pipelines import MarginModel
+from tidemark.operators.pipelines import ChurnModel, MarginModel
 from tidemark.operators.tree_dumps import ImportedTrees
-from tidemark.operators.trees import Trees
 from tidemark.runtime import materialize, run_together, small_table, spread_if_narrow
 from tidemark.sources.batches import Batches, read_batches
 from tidemark.sources.history import History
@@ -40,7 +39,7 @@ _ANSWER = {
 log = logging.getLogger(__name__)
 
 
-def _require_rows(batches: Batches, data: str, model: Trees | MarginModel) -> None:
+def _require_rows(batches: Batches, data: str, model: ChurnModel) -> None:
     if batches.rows.isEmpty():
         raise InputError(f"There are no rows to score at {data}")
     if missing := Encoding.of_inputs(model.input_names).missing_inputs(batches.rows.columns):
@@ -169,17 +168,32 @@ def score_and_monitor(
 
 def score_requests(spark: SparkSession, requests: str, model: str, output: str) -> DataFrame:
     """Answer a backlog of single-customer requests once each, setting rejected ones aside."""
-    trees, backlog = load_model(spark, model), read_parquet(spark, requests, "score_requests")
-    scored = single.score_requests(spread_if_narrow(backlog, "request_id"), trees)
+    loaded, backlog = load_any_model(spark, model), read_parquet(spark, requests, "score_requests")
+    scored = single.score_requests(spread_if_narrow(backlog, "request_id"), loaded)
     rejected = F.col("status") == "REJECTED"
     answers = materialize(scored.withColumn("body_json", F.when(rejected, F.col("body_json"))).distinct())
     store_answers(answers, output)
     return answers.drop("requested_at", "body_json", "probability")
 
 
+def shadow_requests(spark: SparkSession, requests: str, model: str, challenger: str, output: str) -> DataFrame:
+    """Show what a challenger model would have answered to a backlog of requests, before it is deployed.
+
+    Each readable request counts once. Both models' answers go to ``shadow_answers``, and how many
+    requests would move from one risk band to another to ``band_moves``. No prediction is touched.
+    """
+    deployed, rival = (load_any_model(spark, folder) for folder in (model, challenger))
+    backlog = spread_if_narrow(read_parquet(spark, requests, "score_requests"), "request_id")
+    compared = single.compare_answers(backlog, deployed, rival).distinct()
+    write_result(compared, output, "shadow_answers")
+    stored = read_result(spark, output, "shadow_answers", compared.schema)
+    write_result(single.band_moves(stored), output, "band_moves")
+    return stored
+
+
 def score_customer(spark: SparkSession, customer: str, model: str) -> DataFrame:
     """Answer one request, given as a JSON object of raw features or model inputs."""
-    answer = single.answer_request(customer, load_model(spark, model))
+    answer = single.answer_request(customer, load_any_model(spark, model))
     return spark.range(1).select(*(F.lit(answer.get(name)).cast(kind).alias(name) for name, kind in _ANSWER.items()))
 
 

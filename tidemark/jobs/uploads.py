@@ -16,7 +16,7 @@ from tidemark.runtime import materialize, run_together
 from tidemark.sources import files
 from tidemark.sources.batches import Batches, conform, read_uploads
 from tidemark.sources.history import History
-from tidemark.sources.models import load_model
+from tidemark.sources.models import load_any_model
 from tidemark.sources.profiles import load_profile
 from tidemark.sources.sinks import append_new, read_result, write_result
 
@@ -60,10 +60,10 @@ def score_uploads(spark: SparkSession, uploads: str, model: str, output: str, ma
     Overlong records are quarantined. ``upload_headers`` tells for each file which columns were taken
     from another spelling, and which features it lacks; the inputs of those are 0.
     """
-    trees, given, findings = load_model(spark, model), read_uploads(spark, uploads, map_columns), header_findings()
+    loaded, given, findings = load_any_model(spark, model), read_uploads(spark, uploads, map_columns), header_findings()
     counts = (F.size(found).alias(name) for name, found in zip(("n_renamed", "n_missing"), findings.values()))
     records = materialize(named_records(given, CUSTOMER_COLUMNS, *counts))
-    scored = score_rows(records.where("status = 'LOADED'").drop("status", "fields", "reason"), trees)
+    scored = score_rows(records.where("status = 'LOADED'").drop("status", "fields", "reason"), loaded)
     headers = given.files.withColumns(findings).select("upload_id", "file_name", *findings)
     stored, *_ = run_together(
         spark,

@@ -6,7 +6,7 @@ approximate the kernel. MLlib's linear machine is fitted on the features of all
 then folded back onto the landmarks, so a score costs one kernel value per landmark.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -69,17 +69,21 @@ class KernelMap(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, D
         super().__init__()
         self._set(**params)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def as_function(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The map for the rows of a matrix, which needs no session."""
         landmarks, weights = (np.array(self.getOrDefault(name)) for name in ("landmarks", "weights"))
         gamma, offset = self.getOrDefault("gamma"), self.getOrDefault("offset")
+        return lambda points: np.einsum("ij,kj->ik", gaussian_kernel(points, landmarks, gamma), weights) + offset
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        apply, (n_landmarks, width) = self.as_function(), np.shape(self.getOrDefault("landmarks"))
 
         def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            step = max(1, _CELLS // max(landmarks.shape))
+            step = max(1, _CELLS // max(n_landmarks, width))
             for vectors in batches:
                 for first in range(0, len(vectors), step):
-                    kernel = gaussian_kernel(_dense(vectors.slice(first, step), landmarks.shape[1]), landmarks, gamma)
-                    sums = np.einsum("ij,kj->ik", kernel, weights) + offset
-                    yield pa.ListArray.from_arrays(np.arange(len(sums) + 1) * len(weights), sums.ravel())
+                    sums = apply(_dense(vectors.slice(first, step), width))
+                    yield pa.ListArray.from_arrays(np.arange(len(sums) + 1) * sums.shape[1], sums.ravel())
 
         outputs = F.arrow_udf(mapped, "array<double>")(F.unwrap_udt(self.getInputCol()))
         return dataset.withColumn(self.getOutputCol(), array_to_vector(outputs))

@@ -1,27 +1,33 @@
 """Churn models without trees, as MLlib pipelines that lead from raw customer columns to a decision value.
 
 Reading numbers, the vocabulary and the scaling are stages of the pipeline, so a saved model can't be
-separated from its encoding and needs nothing of the training data.
+separated from its encoding and needs nothing of the training data. Inputs that arrive encoded enter
+the pipeline behind the stage that assembles them.
 """
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 from typing import Any
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.errors import InputError
+from tidemark.customers import Features
 from tidemark.functions import sql
 from tidemark.functions.risk import logistic
 from tidemark.operators.classifiers import fit_logistic, platt_scaling
 from tidemark.operators.encoding import Encoding
 from tidemark.operators.kernel import UNTUNED_KERNEL, KernelSettings, fit_kernel_machine
+from tidemark.operators.trees import Trees
 from tidemark.runtime import materialize
 
 PIPELINE_KINDS = ("logistic", "kernel_svm")
@@ -40,19 +46,30 @@ class MarginModel:
     metadata: Mapping[str, Any]
 
     def with_margin(self, rows: DataFrame, name: str = "margin") -> DataFrame:
-        """Raw rows with their finite margin, in place of any column of that name.
+        """Raw or pre-encoded rows with their finite margin, in place of any column of that name.
 
         Absent columns and what is no number count as 0, and null and unseen categories set no indicator.
         """
         columns = self.metadata["columns"]
-        if encoded := sorted(set(rows.columns) & set(self.input_names) - set(columns)):
-            raise InputError(f"This model encodes raw columns itself and can't take {', '.join(encoded)}")
+        if set(rows.columns) & set(self.input_names) - set(columns):
+            numeric = tuple(column for column in columns if column in self.input_names)
+            encoding = Encoding.of_inputs(self.input_names, Features(numeric, tuple(columns[len(numeric) :])))
+            return self.with_margin_of(rows, encoding.inputs(rows), name)
         raw = sql.aliased(**{column: sql.quoted(column) if column in rows.columns else "NULL" for column in columns})
-        decided = self.pipeline.transform(rows.select(F.struct("*").alias("_row"), *raw))
-        value = F.nanvl(F.element_at(vector_to_array("rawPrediction"), -1), F.lit(0.0))
-        margin = F.greatest(F.lit(-sys.float_info.max), F.least(value, F.lit(sys.float_info.max)))
-        kept = (F.col("_row")[column].alias(column) for column in rows.columns if column.lower() != name.lower())
-        return decided.select(*kept, margin.alias(name))
+        return _with_decision(rows, self.pipeline, raw, name)
+
+    def with_margin_of(self, rows: DataFrame, inputs: Mapping[str, str], name: str = "margin") -> DataFrame:
+        """:meth:`with_margin` for any rows, given SQL for each input that is never null."""
+        values = sql.array(f"double({inputs[input_name]})" for input_name in self.input_names)
+        vector = array_to_vector(F.expr(values)).alias("features")
+        return _with_decision(rows, PipelineModel(self._deciding_stages), [vector], name)
+
+    def probability_of(self, values: Mapping[str, float]) -> float:
+        """The churn probability of one customer, whose other inputs are 0. It takes no Spark job."""
+        vector = np.array([values.get(name, 0) for name in self.input_names], float)
+        with np.errstate(over="ignore", invalid="ignore"):
+            margin = float(np.nan_to_num(self._margin_of_vector(vector)))
+        return 1 / (1 + math.exp(min(-self.metadata["odds_slope"] * margin - self.metadata["odds_offset"], 700)))
 
     def probability_at(self, margin: str) -> Column:
         """The churn probability, which never falls as the named margin rises."""
@@ -63,6 +80,43 @@ class MarginModel:
         results = {"probability": self.probability_at("margin"), "prediction": (F.col("margin") > 0).cast("int")}
         return self.with_margin(rows).withColumns(results)
 
+    @property
+    def _deciding_stages(self) -> list[Transformer]:
+        stages = self.pipeline.stages
+        return stages[[type(stage) for stage in stages].index(VectorAssembler) + 1 :]
+
+    @cached_property
+    def _margin_of_vector(self) -> Callable[[np.ndarray], float]:
+        """The deciding stages as arithmetic, with their weights fetched from the JVM once."""
+        if self.metadata["model_type"] == "logistic":
+            (fitted,) = self._deciding_stages
+            weights, intercept = fitted.coefficients.toArray(), fitted.intercept
+            return lambda vector: vector @ weights + intercept
+        scaler, machine = self._deciding_stages
+        deviations, apply = scaler.std.toArray(), machine.as_function()
+        scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
+        return lambda vector: apply(vector[None] * scales).item()
+
+
+# Whatever can be deployed. Each kind has ``input_names``, ``metadata`` and ``probability_of``.
+ChurnModel = Trees | MarginModel
+
+
+def with_probability_of(rows: DataFrame, model: ChurnModel, inputs: Mapping[str, str], name: str) -> DataFrame:
+    """The rows with any model's churn probability as the column ``name``, given SQL for each of its inputs."""
+    if isinstance(model, MarginModel):
+        return model.with_margin_of(rows, inputs, name).withColumn(name, model.probability_at(name))
+    return rows.withColumn(name, model.probability(inputs))
+
+
+def _with_decision(rows: DataFrame, pipeline: PipelineModel, given: Sequence[Column], name: str) -> DataFrame:
+    """The stages see only the ``given`` columns, so theirs can't clash with those of the rows."""
+    decided = pipeline.transform(rows.select(F.struct("*").alias("_row"), *given))
+    value = F.nanvl(F.element_at(vector_to_array("rawPrediction"), -1), F.lit(0.0))
+    margin = F.greatest(F.lit(-sys.float_info.max), F.least(value, F.lit(sys.float_info.max)))
+    kept = (F.col("_row")[column].alias(column) for column in rows.columns if column.lower() != name.lower())
+    return decided.select(*kept, margin.alias(name))
+
 
 def fit_logistic_pipeline(rows: DataFrame, encoding: Encoding, n_rows: int) -> MarginModel:
     """The logistic baseline behind its encoding. Its margin is the log-odds."""

@@ -19,7 +19,7 @@ from tidemark.functions.documents import constant_array, parse_object
 from tidemark.functions.numbers import parse_number, parse_number_sql
 from tidemark.functions.severity import SEVERITIES
 from tidemark.operators.encoding import Encoding
-from tidemark.operators.trees import TreeModel
+from tidemark.operators.pipelines import ChurnModel, with_probability_of
 
 WHOLE_NUMBER_FEATURES = ("senior_citizen", "tenure")
 
@@ -53,17 +53,23 @@ def _pre_encoded(requests: DataFrame) -> DataFrame:
     return parse_requests(requests).where(~F.arrays_overlap(F.map_keys("body"), raw_keys))
 
 
-def score_requests(requests: DataFrame, model: TreeModel) -> DataFrame:
-    """The requests with their answer, or REJECTED and no answer if the body is no object.
-
-    A single sample says nothing about a distribution, so requests get no drift check.
-    """
+def _inputs(model: ChurnModel) -> dict[str, str]:
+    """SQL for each input over parsed requests. A raw feature sets its indicator whatever the body says of that."""
     encoding = Encoding.of_inputs(model.input_names)
     inputs = {name: _number(name) for name in encoding.names}
     for name, (feature, level) in zip(encoding.indicator_names, encoding.indicators):
         inputs[name] = f"if(body[{sql.literal(feature)}] = {sql.literal(level)}, 1, {inputs[name]})"
+    return inputs
+
+
+def score_requests(requests: DataFrame, model: ChurnModel) -> DataFrame:
+    """The requests with their answer, or REJECTED and no answer if the body is no object.
+
+    A single sample says nothing about a distribution, so requests get no drift check.
+    """
     exact = "probability"
-    scored = parse_requests(requests).withColumn(exact, F.when(F.col("body").isNotNull(), model.probability(inputs)))
+    scored = with_probability_of(parse_requests(requests), model, _inputs(model), exact)
+    scored = scored.withColumn(exact, F.expr(f"if(body IS NULL, NULL, {exact})"))
     return scored.select(
         *requests.columns,
         F.expr(f"if({exact} IS NULL, 'REJECTED', 'SCORED') AS status"),
@@ -75,7 +81,30 @@ def score_requests(requests: DataFrame, model: TreeModel) -> DataFrame:
     )
 
 
-def answer_request(body_json: str | None, model: TreeModel) -> dict[str, Any]:
+def compare_answers(requests: DataFrame, deployed: ChurnModel, challenger: ChurnModel) -> DataFrame:
+    """Each readable request's exact probability and risk band under two models, and whether its label flips.
+
+    The models may be of different kinds and have different inputs. A body is parsed once for both.
+    """
+    old, new, scored = "deployed_probability", "challenger_probability", parse_requests(requests).dropna(subset="body")
+    for name, model in ((old, deployed), (new, challenger)):
+        scored = with_probability_of(scored, model, _inputs(model), name)
+    bands = risk.risk_level(old).alias("deployed_risk"), risk.risk_level(new).alias("challenger_risk")
+    flips = risk.prediction(old) != risk.prediction(new)
+    return scored.select("request_id", old, new, *bands, flips.alias("label_flips"))
+
+
+def band_moves(compared: DataFrame) -> DataFrame:
+    """Per pair of bands in :func:`compare_answers`: its requests, the flipped labels and the mean rise of risk."""
+    measures = sql.aliased(
+        n_requests="count(*)",
+        n_flipped="count_if(label_flips)",
+        mean_change="avg(challenger_probability - deployed_probability)",
+    )
+    return compared.groupBy("deployed_risk", "challenger_risk").agg(*measures)
+
+
+def answer_request(body_json: str | None, model: ChurnModel) -> dict[str, Any]:
     """What :func:`score_requests` gives one request, for a caller who can't wait for a Spark job."""
     try:
         body = json.loads(body_json or "", parse_float=str, parse_int=str)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs import training as jobs
-from tidemark.jobs.scoring import score_margins
+from tidemark.jobs.scoring import score_margins, shadow_requests
 from tidemark.operators import sampling
 from tidemark.operators.pipelines import PIPELINE_KINDS
 from tidemark.operators.preparation import clean_rows
@@ -94,6 +94,13 @@ def publish_and_score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("model_name", "row_id", "batch_id", "margin", "churn_probability", "predicted_churn")
 
 
+def shadow_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a logistic challenger, and put its answer to every request beside that of the deployed model."""
+    training, folder = _locations(spark, data_dir)
+    jobs.publish_model(spark, training, f"{folder}/model", "logistic")
+    return shadow_requests(spark, table_path(data_dir, "score_requests"), data_dir, f"{folder}/model", folder)
+
+
 def retrain_with_recent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain with the batches before June 2025 and compare with the deployed model on later ones."""
     training, output = _locations(spark, data_dir)

@@ -12,7 +12,7 @@ from tidemark.jobs.scoring import store_answers
 from tidemark.operators.requests import score_requests
 from tidemark.operators.scoring import RISK_COUNTS
 from tidemark.runtime import materialize, run_together
-from tidemark.sources.models import load_model
+from tidemark.sources.models import load_any_model
 from tidemark.sources.sinks import read_result, write_result
 from tidemark.sources.tables import stream_parquet
 from tidemark.streaming.runner import CATCH_UP, Pace, start
@@ -35,11 +35,11 @@ def start_scoring(
     spark: SparkSession, requests: str, model: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Answer each request once, however late its retry comes, and count the answers by day."""
-    trees = load_model(spark, model)
+    loaded = load_any_model(spark, model)
     band = RISK_BANDS.exceeded_by("probability")
 
     def store(fresh: DataFrame, delivery: int) -> None:
-        answers, part = materialize(score_requests(fresh, trees)), f"delivery={delivery}"
+        answers, part = materialize(score_requests(fresh, loaded)), f"delivery={delivery}"
         counts = answers.groupBy(utc_date("requested_at").alias("event_day")).agg(
             F.count("*").alias("n_requests"),
             F.count_if(F.col("status") == "REJECTED").alias("n_rejected"),
