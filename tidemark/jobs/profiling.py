@@ -11,7 +11,7 @@ from tidemark.customers import CUSTOMER_FEATURES, Features
 from tidemark.errors import InputError
 from tidemark.functions.times import utc_date, utc_week_sql
 from tidemark.operators.preparation import complete_rows
-from tidemark.operators.profile import build_profile, merge_profile
+from tidemark.operators.profile import Profile, build_profile, merge_profile
 from tidemark.operators.summaries import (
     SUMMARY,
     describe_summaries,
@@ -29,9 +29,19 @@ _BATCH_SUMMARY = f"batch_id bigint, feed string, arrived_at timestamp, {SUMMARY}
 
 def publish_profile(rows: DataFrame, output: str, features: Features = CUSTOMER_FEATURES) -> DataFrame:
     """Profile any rows, save the profile in the folder ``output`` and return it as a table."""
-    table = materialize(build_profile(rows, features))
+    return _saved(build_profile(rows, features), output)
+
+
+def _saved(table: DataFrame, output: str) -> DataFrame:
+    table = materialize(table)
     save_profile(table, output)
-    return table
+    return table.drop("sketch")
+
+
+def _profile_to_extend(spark: SparkSession, profile: str, output: str) -> Profile:
+    if profile.rstrip("/") == output.rstrip("/"):
+        raise InputError("The merged profile needs a location of its own")
+    return load_profile(spark, profile)
 
 
 def build_training_profile(spark: SparkSession, training: str, output: str, map_columns: bool = False) -> DataFrame:
@@ -47,12 +57,19 @@ def update_profile(
 
     The stored profile is never changed, so a rerun starts from it again and counts nothing twice.
     """
-    if profile.rstrip("/") == output.rstrip("/"):
-        raise InputError("The merged profile needs a location of its own")
+    stored = _profile_to_extend(spark, profile, output)
     rows = complete_rows(read_training_rows(spark, new_rows, map_columns, output))
-    table = materialize(merge_profile(load_profile(spark, profile), rows))
-    save_profile(table, output)
-    return table
+    return _saved(merge_profile(stored, rows), output)
+
+
+def extend_profile(spark: SparkSession, profile: str, data: str, output: str, map_columns: bool = False) -> DataFrame:
+    """Accept incoming batches as the new normal: merge their complete, labelled rows into a stored profile.
+
+    As with ``update-profile`` the result is saved elsewhere, and the former rows aren't needed.
+    """
+    stored = _profile_to_extend(spark, profile, output)
+    rows = complete_rows(read_batches(spark, data, None, map_columns, output).rows)
+    return _saved(merge_profile(stored, rows), output)
 
 
 def _summary_table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.customers import Features
-from tidemark.operators.quantiles import describe
-from tidemark.operators.reshape import category_counts, feature_moments, per_feature, sorted_numbers, union_all
+from tidemark.functions.numbers import numbers
+from tidemark.operators.quantiles import QUARTILES, describe
+from tidemark.operators.reshape import (
+    aggregate_features,
+    category_counts,
+    moments,
+    per_feature,
+    sorted_numbers,
+    union_all,
+)
+from tidemark.operators.summaries import sketch_sql
 from tidemark.runtime import small_table
 
 LISTED_CATEGORIES = 200
@@ -44,6 +53,7 @@ PROFILE_COLUMNS = (
     *NumericStats._fields,
     *CategoryStats._fields,
     "n_unique",
+    "sketch",
 )
 
 
@@ -53,13 +63,15 @@ class Profile:
 
     Up to ``LISTED_CATEGORIES`` categories are listed in ``categories``, and are broadcast without being
     measured. More stay in the table ``category_rows``; ``categories`` then only names the features. The
-    same tests run either way.
+    same tests run either way. A numeric feature may have one of the ``sketches``, by which its quartiles
+    survive a merge.
     """
 
     numeric: Mapping[str, NumericStats]
     categories: Mapping[str, Mapping[str, CategoryStats]]
     n_samples: int = 0
     category_rows: DataFrame | None = None
+    sketches: Mapping[str, bytes] = field(default_factory=dict, repr=False)
 
     @property
     def n_categories(self) -> int:
@@ -80,7 +92,7 @@ class Profile:
         return replace(self, categories={}, category_rows=None)
 
     def categorical_only(self) -> Profile:
-        return replace(self, numeric={})
+        return replace(self, numeric={}, sketches={})
 
     def in_order_of(self, columns: Sequence[str]) -> Profile:
         """The same profile, each kind of feature sorted like the columns; other features last."""
@@ -94,24 +106,32 @@ class Profile:
 
 
 def build_profile(rows: DataFrame, features: Features) -> DataFrame:
-    """The profile as a table: a row per numeric feature and per category of the others."""
+    """The profile as a table: a row per numeric feature and per category of the others.
+
+    The quartiles are exact. The pass that counts the rows also makes each numeric feature's ``sketch``,
+    about 25 KB for any number of rows, which only :func:`merge_profile` needs.
+    """
+    summaries = map(F.expr, ["count(*)", *map(sketch_sql, features.numeric)])
+    n_samples, *sketches = rows.select(*numbers(rows, features.numeric)).agg(*summaries).first()
     parts = []
     if features.numeric:
-        parts.append(_numeric_rows(describe(sorted_numbers(rows, features.numeric))))
+        sketch = _sketch_per_feature(dict(zip(features.numeric, sketches)))
+        parts.append(_numeric_rows(describe(sorted_numbers(rows, features.numeric)).withColumn("sketch", sketch)))
     if features.categorical:
         parts.append(_category_rows(category_counts(rows, features.categorical)))
-    return _assemble(parts, F.lit(rows.count()))
+    return _assemble(parts, F.lit(n_samples))
 
 
 def merge_profile(stored: Profile, new_rows: DataFrame) -> DataFrame:
     """The profile table of the former training set and complete new rows together.
 
     Moments are pooled (Chan, Golub and LeVeque 1979) and counts added, so the former rows aren't
-    needed. Quartiles can't be merged that way and are left null.
+    needed. Quartiles come from the merged sketches, and are off by about 0.003 in rank at most, after any
+    number of merges. A feature without a sketch keeps its quartiles only while it gets no new number.
     """
     parts = []
     if stored.numeric:
-        parts.append(_numeric_rows(_pooled_moments(stored, new_rows)))
+        parts.append(_numeric_rows(_merged_numbers(stored, new_rows)))
     if stored.categories:
         former_counts = stored.category_table(new_rows.sparkSession).selectExpr("feature", "category", "n_rows AS n")
         counts = category_counts(new_rows, list(stored.categories)).unionByName(former_counts)
@@ -119,14 +139,19 @@ def merge_profile(stored: Profile, new_rows: DataFrame) -> DataFrame:
     return _assemble(parts, F.lit(stored.n_samples + new_rows.count()))
 
 
-def _pooled_moments(stored: Profile, new_rows: DataFrame) -> DataFrame:
-    def former(field: str) -> Column:
-        return per_feature({name: getattr(stats, field) for name, stats in stored.numeric.items()})
+def _merged_numbers(stored: Profile, new_rows: DataFrame) -> DataFrame:
+    def former(statistic: str) -> Column:
+        return per_feature({name: getattr(stats, statistic) for name, stats in stored.numeric.items()})
+
+    def quartile(name: str) -> Column:
+        estimate = F.expr(f"kll_sketch_get_quantile_double(sketch, {QUARTILES[name]}D)")
+        return F.when(F.col("n_values") > 0, estimate).otherwise(former(name))
 
     def squares(std: Column, n: Column) -> Column:
         return F.coalesce(std * std * F.greatest(n - 1, F.lit(0)), F.lit(0.0))
 
-    n_former, n_new = F.lit(float(stored.n_samples)), F.col("n_values")
+    # A sketch knows how many numbers it stands for, which are fewer than the rows where some had none.
+    n_former, n_new = F.expr(f"coalesce(kll_sketch_get_n_double(stored), {stored.n_samples}D)"), F.col("n_values")
     gap = F.coalesce(F.col("mean_value") - former("mean_value"), F.lit(0.0))
     new_share = F.try_divide(n_new, n_former + n_new)
     pooled = (
@@ -134,13 +159,23 @@ def _pooled_moments(stored: Profile, new_rows: DataFrame) -> DataFrame:
         + squares(F.col("std_value"), n_new)
         + gap * gap * n_former * new_share
     )
-    return feature_moments(new_rows, list(stored.numeric)).select(
+    values = new_rows.select(*numbers(new_rows, stored.numeric))
+    measured = aggregate_features(values, list(stored.numeric), lambda f: moments(f) | {"sketch": sketch_sql(f)})
+    merged = measured.withColumn("stored", _sketch_per_feature(stored.sketches)).select(
         "feature",
+        "n_values",
         (former("mean_value") + gap * new_share).alias("mean_value"),
         F.sqrt(F.try_divide(pooled, n_former + n_new - 1)).alias("std_value"),
         F.least("min_value", former("min_value")).alias("min_value"),
         F.greatest("max_value", former("max_value")).alias("max_value"),
+        F.expr("kll_sketch_merge_double(stored, sketch) AS sketch"),
     )
+    return merged.withColumns({name: quartile(name) for name in QUARTILES})
+
+
+def _sketch_per_feature(sketches: Mapping[str, bytes]) -> Column:
+    cases = (F.when(F.col("feature") == name, F.lit(sketch)) for name, sketch in sketches.items())
+    return F.coalesce(*cases, F.lit(None).cast("binary"))
 
 
 def category_proportions(counts: DataFrame) -> DataFrame:

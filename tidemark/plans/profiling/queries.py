@@ -27,6 +27,13 @@ def incremental_profile_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.update_profile(spark, data_dir, new_rows, work_folder(spark, "profile")).drop(*QUARTILES, "n_unique")
 
 
+def profile_with_incoming_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the training profile, then merge all complete, labelled incoming rows into it, quartiles included."""
+    folder = work_folder(spark, "profile")
+    jobs.build_training_profile(spark, table_path(data_dir, "subscribers"), f"{folder}/training")
+    return jobs.extend_profile(spark, f"{folder}/training", table_path(data_dir, "batch_rows"), f"{folder}/merged")
+
+
 def rolling_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-week numeric profiles with quartiles, per feed and overall, from a small stored summary of every batch."""
     rows, batch_files = (table_path(data_dir, name) for name in ("batch_rows", "batch_files"))

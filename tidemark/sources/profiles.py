@@ -3,8 +3,10 @@
 A profile is either the two tables ``profile_numeric`` and ``profile_categories``, or nested JSON:
 
     {"metadata": {"n_samples", "n_features", "timestamp"},
-     "numeric_features": {name: {"mean", "std", "min", "max", "q25", "q50", "q75"}},
+     "numeric_features": {name: {"mean", "std", "min", "max", "q25", "q50", "q75", "sketch"}},
      "categorical_features": {name: {"unique_values", "value_counts", "proportions", "n_unique"}}}
+
+A sketch is written in Base64, and may be absent.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ ENTRIES_PER_DOCUMENT = 100_000
 _NUMERIC_KEYS = [field.removesuffix("_value") for field in NumericStats._fields]
 _DOCUMENT = f"""
     metadata struct<n_samples: bigint>,
-    numeric_features map<string, struct<{", ".join(f"{key}: double" for key in _NUMERIC_KEYS)}>>,
+    numeric_features map<string, struct<{", ".join(f"{key}: double" for key in _NUMERIC_KEYS)}, sketch: binary>>,
     categorical_features map<string, struct<
         value_counts: map<string, bigint>, proportions: map<string, double>>>"""
 
@@ -43,7 +45,7 @@ def save_profile(table: DataFrame, folder: str) -> None:
         F.count("*"), F.max("n_samples"), F.size(F.collect_set("feature"))
     ).first()
     n_documents = max(math.ceil(n_entries / ENTRIES_PER_DOCUMENT), 1)
-    stats = F.struct(*(F.col(field).alias(key) for field, key in zip(NumericStats._fields, _NUMERIC_KEYS)))
+    stats = F.struct(*(F.col(field).alias(key) for field, key in zip(NumericStats._fields, _NUMERIC_KEYS)), "sketch")
     listed = F.sort_array(F.collect_list(F.struct("category", "n_rows", "proportion")))
     categories = F.struct(
         listed["category"].alias("unique_values"),
@@ -103,7 +105,9 @@ def load_profile(spark: SparkSession, location: str) -> Profile:
         categories = {name: {} for name in sizes}
     known = [*(row.n_samples for (row,) in stated), *(sizes.get(name) for name in (*CATEGORICAL, *sizes))]
     n_samples = next(filter(None, known), 0)
-    return Profile({row[0]: NumericStats(*row[1:]) for row in numeric}, categories, n_samples, category_rows)
+    stats = {row[0]: NumericStats(*row[1 : 1 + len(_NUMERIC_KEYS)]) for row in numeric}
+    sketches = {row[0]: bytes(row.sketch) for row in numeric if "sketch" in row and row.sketch}
+    return Profile(stats, categories, n_samples, category_rows, sketches)
 
 
 def _document_tables(documents: DataFrame) -> list[DataFrame]:
