@@ -46,6 +46,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
 COMMANDS: dict[str, Callable[..., Any]] = {
     "build-profile": profiling.build_training_profile,
     "update-profile": profiling.update_profile,
+    "extend-profile": profiling.extend_profile,
     "summarize-batches": profiling.summarize_new_batches,
     "profile-span": profiling.profile_span,
     "profile-weeks": profiling.profile_weeks,
@@ -65,6 +66,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "score-with-drift": scoring.score_batches_with_drift,
     "score-and-monitor": scoring.score_and_monitor,
     "score-requests": scoring.score_requests,
+    "shadow-requests": scoring.shadow_requests,
     "score-customer": scoring.score_customer,
     "import-model": scoring.import_model,
     "describe-model": scoring.describe_model,
