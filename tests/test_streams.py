@@ -1,9 +1,11 @@
-"""However a stream is cut, stopped and restarted, it ends with the result of the SQL."""
+"""However a stream is cut, stopped and restarted, it ends with the result of the SQL or of working by hand."""
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,18 +21,47 @@ from tidemark.streaming import alerts, customers, drift, history, keyed_state, r
 
 ONE_BY_ONE = runner.Pace(files_per_trigger=1)
 
+# Two UTC days, both of them on the first of June in the session's zone.
+SUNDAY, MONDAY = datetime(2025, 6, 1, 23, 59, tzinfo=timezone.utc), datetime(2025, 6, 2, tzinfo=timezone.utc)
+# A batch per day. Sunday's rows are like the profile of `by_hand`, but only once its late rows have come.
+SIX_ROWS = [
+    {"row_id": n, "batch_id": batch, "recorded_at": day, "tenure": tenure, "contract": contract}
+    for n, (batch, day, tenure, contract) in enumerate(
+        [
+            (1, SUNDAY, "8", "A"),
+            (2, MONDAY, "20", "B"),
+            (1, SUNDAY, " 12 ", "A"),
+            (2, MONDAY, "24", "C"),
+            (1, SUNDAY, "30d", "A"),
+            (1, SUNDAY, "16", "B"),
+        ]
+    )
+]
+
 
 @pytest.fixture(scope="module")
 def session(spark):
     return session_with(spark, {"spark.sql.shuffle.partitions": 2})
 
 
+@pytest.fixture(scope="module")
+def by_hand(tmp_path_factory) -> str:
+    """Tenures of 10 ± 4, three contracts A to one B, and a model with 0.8 below a tenure of 12, else 0.2."""
+    tables = {
+        "profile_numeric": [("tenure", 10.0, 4.0, 0.0, 72.0, 7.0, 10.0, 13.0)],
+        "profile_categories": [("contract", "A", 75, 0.75), ("contract", "B", 25, 0.25)],
+        "batch_files": [(batch, None, "web", MONDAY, ["tenure", "contract"]) for batch in (1, 2, 3)],
+        "model_nodes": [(0, 1, "tenure", 12.0), (0, 2, None, math.log(4)), (0, 3, None, -math.log(4))],
+    }
+    return odd_data.write_folder(tmp_path_factory.mktemp("by_hand"), tables)
+
+
 @pytest.fixture
 def interrupted(tmp_path, monkeypatch):
     """Feed a stream in three files, stopping it after the second is stored but not committed."""
 
-    def run(module, table, start, shuffled=True):
-        rows, inbox = odd_data.tables()[table], tmp_path / "inbox"
+    def run(module, table, start, shuffled=True, rows=None):
+        rows, inbox = rows or odd_data.tables()[table], tmp_path / "inbox"
         if shuffled:
             random.Random(0).shuffle(rows)
         third = len(rows) // 3
@@ -161,3 +192,50 @@ def test_a_report_file_restored_with_its_old_time_still_counts(session, tmp_path
         os.utime(report, (modified, modified))
         history.start_status_trend(session, str(folder.parent), out, json_files=True).awaitTermination()
     assert [row.total_runs for row in history.daily_runs(session, out).read(history.DAILY_RUNS).collect()] == [2]
+
+
+def assert_rows(found, expected: list[tuple]) -> None:
+    assert sorted(map(tuple, found.collect())) == [pytest.approx(row, abs=1e-6) for row in expected]
+
+
+def test_batch_monitor_by_hand(session, by_hand, out, interrupted):
+    def start(inbox):
+        return drift.start_batch_monitor(session, inbox, table_path(by_hand, "batch_files"), by_hand, out)
+
+    interrupted(drift, "batch_rows", start, shuffled=False, rows=SIX_ROWS)
+    runs = drift.batch_runs(session, out).read(drift.BATCH_RUNS)
+    assert_rows(runs, [(1, 4, 0, 0, "OK", "NONE"), (2, 2, 2, 0, "CRITICAL", "CRITICAL")])
+
+
+def test_daily_numeric_drift_by_hand(session, by_hand, out, interrupted):
+    def start(inbox):
+        return drift.start_daily_numeric_drift(session, inbox, by_hand, out)
+
+    interrupted(drift, "batch_rows", start, shuffled=False, rows=SIX_ROWS)
+    sunday = (SUNDAY.date(), "tenure", 3, 12, math.sqrt(32 / 3), 0.5, 0.05, "LOW")
+    monday = (MONDAY.date(), "tenure", 2, 22, 2, 3, 0.3, "HIGH")
+    assert_rows(drift.daily_numeric(session, out).read(drift.DAILY_NUMERIC), [sunday, monday])
+
+
+def test_daily_categorical_drift_by_hand(session, by_hand, out, interrupted):
+    def start(inbox):
+        return drift.start_daily_categorical_drift(session, inbox, by_hand, out)
+
+    interrupted(drift, "batch_rows", start, shuffled=False, rows=SIX_ROWS)
+    psi = 0.5 * math.log(0.5 / 0.25) + 0.5 * math.log(0.5 / 1e-10)
+    sunday = (SUNDAY.date(), "contract", 4, 0, 0, 0, 0, "LOW")
+    monday = (MONDAY.date(), "contract", 2, 1, 0.25, psi, None, "HIGH")
+    assert_rows(drift.daily_categorical(session, out).read(drift.DAILY_CATEGORICAL), [sunday, monday])
+
+
+def test_scoring_by_hand(session, by_hand, out, interrupted):
+    # The third body is cut off on purpose. It and the first are retried in a later delivery.
+    high, low, damaged = (1, SUNDAY, '{"tenure": 3}'), (2, MONDAY, '{"tenure": 40}'), (3, SUNDAY, '{"tenure"')
+    rows = [high, low, damaged, high, (4, SUNDAY, '{"tenure": "12"}'), damaged]
+
+    def start(inbox):
+        return requests.start_scoring(session, inbox, by_hand, out)
+
+    interrupted(requests, "score_requests", start, shuffled=False, rows=rows)
+    days = [(SUNDAY.date(), 3, 1, 1, 0, 1, 0.5), (MONDAY.date(), 1, 0, 0, 0, 1, 0.2)]
+    assert_rows(requests.daily_risk(session, out), days)
