@@ -10,10 +10,10 @@ import pytest
 
 from tests.llm.corpus import with_clutter
 from tests.support import data_folder, physical_plan
-from tidemark.errors import InputError
+from tidemark.errors import InputError, ModelNotFoundError
 from tidemark.llm import queries, whitening
 from tidemark.llm.secular import add_rank_one
-from tidemark.llm.whitening import Spectrum, fit_whitening, identity_error, whiten
+from tidemark.llm.whitening import Spectrum, fit_whitening, identity_error, load_whitening, save_whitening, whiten
 from tidemark.sources.tables import read_table
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -119,3 +119,18 @@ def test_the_query_equals_a_dense_decomposition(spark):
 def test_the_query_on_an_empty_table(spark, tmp_path):
     frame(spark, []).write.parquet(f"{tmp_path}/embeddings.parquet")
     assert queries.whitened_embeddings(spark, str(tmp_path)).collect() == []
+
+
+def test_a_saved_model_whitens_later_vectors(spark, out):
+    with pytest.raises(ModelNotFoundError):
+        load_whitening(spark, out)
+    save_whitening(spark, fit_whitening(frame(spark, [])), out)
+    assert load_whitening(spark, out).components.shape == (0, 0)
+
+    # The mean is (10, 20, 7), and the deviations are 1, 3 and 0.
+    corners = [[x, y, 7.0] for x in (9.0, 11.0) for y in (17.0, 23.0)]
+    save_whitening(spark, fit_whitening(frame(spark, corners)), out)
+    model = load_whitening(spark, out)
+    assert (model.n, model.explained.tolist()) == (4, pytest.approx([0.9, 0.1]))
+    later = sorted(whiten(frame(spark, [[15.0, 14.0, 0.0], None]), model).collect())
+    assert [row.whitened for row in later] == [pytest.approx([-2, 5]), None]

@@ -22,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.errors import InputError
+from tidemark.errors import InputError, ModelNotFoundError
 from tidemark.llm.arrays import VECTOR_SUMS, collect_sums, starts_of, summed
 from tidemark.llm.secular import add_rank_one
-from tidemark.runtime import materialize
+from tidemark.runtime import materialize, small_table
+from tidemark.sources.sinks import read_result, write_result
 
 # The spectra that one task combines.
 FAN_IN = 16
@@ -35,6 +36,7 @@ _GUARD_VECTORS = 8
 _LEAST_VARIANCE = 1e-13
 
 _SPECTRUM = "n long, mean array<double>, values array<double>, vectors array<double>"
+_MODEL = "n long, mean array<double>, components array<double>, variances array<double>, total_variance double"
 
 
 @dataclass(frozen=True)
@@ -144,6 +146,20 @@ def identity_error(vectors: DataFrame, model: Whitening) -> float:
     return float(np.abs(products[1:, 1:] - np.outer(products[0, 1:], products[0, 1:]) - np.eye(size)).max())
 
 
+def save_whitening(spark: SparkSession, model: Whitening, folder: str) -> None:
+    """Write a model to ``folder/whitening``, so that later vectors can be put into the space of earlier ones."""
+    arrays = (numbers.ravel().tolist() for numbers in (model.mean, model.components, model.variances))
+    write_result(small_table(spark, [(model.n, *arrays, model.total_variance)], _MODEL), folder, "whitening")
+
+
+def load_whitening(spark: SparkSession, folder: str) -> Whitening:
+    """The model that :func:`save_whitening` wrote, with all its digits."""
+    if (saved := read_result(spark, folder, "whitening", _MODEL).first()) is None:
+        raise ModelNotFoundError(f"There is no whitening at {folder}")
+    components = np.reshape(saved.components, (len(saved.mean), len(saved.variances)))
+    return Whitening(saved.n, np.array(saved.mean), components, np.array(saved.variances), saved.total_variance)
+
+
 def _if_usable(dimensions: int) -> Column:
     vector = F.col("embedding")
     return F.when(is_finite_vector(vector) & (F.size(vector) == dimensions), vector.cast("array<double>"))
