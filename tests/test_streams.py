@@ -116,7 +116,9 @@ def test_later_rows_clear_an_early_alert(session, odd_dir, tmp_path, out):
     for part in (rows[:1], rows[1:]):
         deliver(tmp_path / "inbox", "batch_rows", part)
     files = table_path(odd_dir, "batch_files")
-    drift.start_batch_monitor(session, str(tmp_path / "inbox"), files, odd_dir, out, pace=ONE_BY_ONE).awaitTermination()
+    query = drift.start_batch_monitor(session, str(tmp_path / "inbox"), files, odd_dir, out, pace=ONE_BY_ONE)
+    query.awaitTermination()
+    assert [progress.stateOperators for progress in query.recentProgress] == [[], []]
     assert session.read.parquet(f"{out}/alerts").select("batch_id", "alert_triggered").collect() == [(1, False)]
 
 

@@ -52,6 +52,14 @@ class KeyedTable:
         """The periods that rows belong to; none if the table doesn't exist yet."""
         return _distinct(self._dated(rows).select(PERIOD)) if self.exists() else []
 
+    def periods_holding(self, rows: DataFrame) -> list[date] | None:
+        """The periods in which the rows' keys may be stored, or ``None`` for all."""
+        self._apply_journal()
+        if not (self.keys_move and self.exists()):
+            return self.periods_of(rows)
+        dated = self._dated(rows)
+        return self._filters(dated).periods_to_search(dated)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
         self._apply_journal()

@@ -27,7 +27,8 @@ from tidemark.sources.keyed import KeyedTable
 from tidemark.sources.profiles import load_profile
 from tidemark.sources.sinks import read_result, write_result
 from tidemark.sources.tables import SCHEMAS, read_parquet, reread_parquet, stream_parquet
-from tidemark.streaming.drift import counted_features, store_counts
+from tidemark.streaming.counters import store_counts
+from tidemark.streaming.drift import counted_features
 from tidemark.streaming.runner import CATCH_UP, Pace, start
 
 FEED_DAY = ("feed", "event_day")
