@@ -50,6 +50,20 @@ class ShingleWeights:
         shingles, uses = self._bags(texts)
         return shingles, self._weights(uses, _unpacked(frequencies, self._count_type)[0])
 
+    def level(self, shingles: text.Runs, weights: np.ndarray, frequencies: pa.Array) -> np.ndarray:
+        """The weights if no shingle counts as rarer than the other documents that hold its text's median shingle.
+
+        Copies make their common text frequent while their edits stay rare, so the larger a group, the less
+        alike its members look. Levelled, an edit weighs as much as the text around it. Nothing changes for a
+        text of which half the shingles are in two documents at most.
+        """
+        counts, owners = _unpacked(frequencies, self._count_type)[0].astype(np.int64), shingles.owners
+        offsets = owners.astype(np.int64) * (self.documents + 1)
+        medians = (np.sort(offsets + counts) - offsets)[(shingles.starts[:-1] + (shingles.sizes - 1) // 2)[owners]]
+        levelled, rare = weights.copy(), counts < medians - 1
+        levelled[rare] *= self._weights(1, medians[rare] - 1) / self._weights(1, counts[rare])
+        return levelled
+
     def map_weighed(
         self, texts: DataFrame, describe: Callable[[pa.Table, text.Runs, np.ndarray], pa.Table], schema: str
     ) -> DataFrame:
@@ -126,7 +140,7 @@ class ShingleWeights:
         """Each text's distinct shingles, and how often it holds them."""
         return text.counted(text.shingles_of(_alphabet().terms(text.characters_of(texts)), self.width))
 
-    def _weights(self, uses: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    def _weights(self, uses: np.ndarray | int, frequencies: np.ndarray) -> np.ndarray:
         return (1 + np.log(uses)) * (1 + np.log(self.documents / frequencies.astype(np.float64)))
 
 
