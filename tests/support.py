@@ -7,7 +7,8 @@ import io
 import json
 import math
 import os
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 from typing import Any
 
@@ -97,3 +98,16 @@ def assert_same(found: DataFrame, expected: DataFrame | pa.Table) -> None:
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
     unequal = differences(found.toArrow(), expected)
     assert not unequal, unequal[:5]
+
+
+@contextlib.contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards holds the ids of the Spark jobs that ran meanwhile."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+    assert jobs
