@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests import odd_data
-from tests.support import assert_same, data_folder, json_lines, pairwise_auc, specified
+from tests.support import assert_same, counting_jobs, data_folder, json_lines, pairwise_auc, specified
 from tidemark import cli
 from tidemark.customers import Features
 from tidemark.errors import InputError
@@ -197,6 +197,13 @@ def test_shorter_candidates_are_rated_as_if_fitted_by_themselves(small_set):
     assert len(tuning.FULL_GRID.candidates()) == 243
 
 
+def test_the_candidates_of_a_fold_share_their_passes(spark, small_set):
+    with counting_jobs(spark) as started:
+        found = tuning.search(small_set, tuning.Grid((3,), (0.1, 0.2), (1.0,), (1.0,), (12,)))
+    # By themselves, the ten fits would take a job for each of their 12 * 3 levels.
+    assert len(found.classifier.model.trees) == 12 and len(started) < 10 * 12 * 3 * 0.6
+
+
 def test_the_command_line_searches_any_grid(spark, training, out, capsys):
     grid = "--max-depth 1 3 --learning-rate 0.3 --row-fraction 0.9 --input-fraction 0.9 --n-trees 2 6".split()
     assert cli.main(["tune", "--training", training, "--output", out, *grid]) == 0
