@@ -7,8 +7,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 
 from tests import odd_data
+from tests.support import counting_jobs, physical_plan
 from tidemark.customers import Features
 from tidemark.errors import InputError, ModelNotFoundError
 from tidemark.functions.numbers import parse_number
@@ -65,6 +67,34 @@ def test_only_the_kernel_machine_separates_a_ring(spark):
     assert curved.metadata["settings"]["gamma"] == pytest.approx(1 / (2 * scaled.var()))
 
 
+def test_the_kernel_machine_reaches_its_optimum_in_few_passes_and_scores_as_its_pipeline(spark):
+    draw = np.random.default_rng(0)
+    points = draw.uniform(-1, 1, (300, 2))
+    signs = np.sign(0.6 - (points**2).sum(axis=1) + draw.normal(0, 0.3, 300))
+    listed = [(n, x, y, int(signs[n] > 0)) for n, (x, y) in enumerate(points.tolist())]
+    rows = small_table(spark, listed, "row_id long, x double, y double, label int")
+    with counting_jobs(spark) as jobs:
+        model = fit_kernel_pipeline(rows, Encoding(("x", "y"), ()), 300, KernelSettings(landmarks=20))
+    margins = np.array([row.margin for row in model.score(rows).collect()])
+    staged = model.pipeline.transform(rows).select(vector_to_array("rawPrediction")[0]).collect()
+    assert margins == pytest.approx(np.ravel(staged)) and "UDF(" not in physical_plan(model.score(rows))
+
+    scaler, machine = model.pipeline.stages[-2:]
+    landmarks, gamma, (weights,) = (np.array(machine.getOrDefault(name)) for name in ("landmarks", "gamma", "weights"))
+    penalty = weights @ gaussian_kernel(landmarks, landmarks, gamma) @ weights / 2
+    reached = np.maximum(1 - signs * margins, 0).sum() + penalty
+    # Any feasible point of the dual problem bounds the optimum from below. Pairwise steps find a good one.
+    features = gaussian_kernel(points / scaler.std.toArray(), landmarks, gamma) @ nystrom_projection(landmarks, gamma).T
+    duals, low, high = np.zeros(300), np.minimum(signs, 0), np.maximum(signs, 0)
+    for _ in range(5000):
+        slopes = signs - features @ (duals @ features)
+        up, down = np.where(duals < high, slopes, -np.inf).argmax(), np.where(duals > low, slopes, np.inf).argmin()
+        ideal = (slopes[up] - slopes[down]) / max(((features[up] - features[down]) ** 2).sum(), 1e-12)
+        duals[[up, down]] += np.clip(ideal, 0, min(high[up] - duals[up], duals[down] - low[down])) * np.array([1, -1])
+    bound = duals @ signs - ((duals @ features) ** 2).sum() / 2
+    assert bound <= reached <= 1.0005 * bound and len(jobs) < 70
+
+
 @pytest.mark.parametrize("kind", PIPELINE_KINDS)
 def test_a_reloaded_model_scores_as_before_and_as_its_weights_say(spark, odd_dir, tmp_path, out, kind):
     model, subscribers = str(tmp_path / "model"), table_path(odd_dir, "subscribers")

@@ -2,8 +2,8 @@
 
 An exact kernel machine compares every row with every other. Here a row is compared with a fixed
 number of landmark rows, and those likenesses are turned into features whose dot products
-approximate the kernel. MLlib's linear machine is fitted on the features of all rows. Its weights are
-then folded back onto the landmarks, so a score costs one kernel value per landmark.
+approximate the kernel. A linear machine is fitted on the features of all rows, which tasks compute as
+they go. Its weights are then folded back onto the landmarks, so a score costs one kernel value per landmark.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,19 +12,20 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml import Transformer
-from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import StandardScaler, StandardScalerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidemark.errors import InputError
+from tidemark.operators.hinge import minimise_hinge_loss
 from tidemark.operators.sampling import SEED
-from tidemark.runtime import materialize, spread_if_narrow
+from tidemark.runtime import spread_if_narrow
 
 # The numbers that a task holds densely at a time.
 _CELLS = 1 << 20
@@ -102,19 +103,33 @@ def fit_kernel_machine(
     drawn = scaler.transform(examples.orderBy(F.xxhash64(F.lit(SEED), "row_id")).limit(settings.landmarks))
     landmarks, gamma = np.array([row.scaled.toArray() for row in drawn.collect()]), _gamma(scaler, n_rows)
 
-    def kernel_map(weights: np.ndarray, offset: float, name: str) -> KernelMap:
-        arrays = {"landmarks": landmarks.tolist(), "weights": weights.tolist()}
-        return KernelMap(inputCol="scaled", outputCol=name, gamma=gamma, offset=offset, **arrays)
-
-    projection = nystrom_projection(landmarks, gamma)
-    mapped = kernel_map(projection, 0.0, "features").transform(scaler.transform(spread_if_narrow(examples, "row_id")))
-    machine = LinearSVC(
-        regParam=1 / (settings.cost * n_rows),
-        standardization=False,
-        tol=settings.tolerance,
-        maxIter=settings.max_iterations,
-    ).fit(materialize(mapped.select("features", "label")).coalesce(examples.rdd.getNumPartitions()))
-    return scaler, kernel_map(machine.coefficients.toArray()[None] @ projection, machine.intercept, "rawPrediction")
+    width = landmarks.shape[1]
+    centre, step = landmarks.mean(axis=0), max(1, _CELLS // 8 // max(landmarks.shape))
+    # With its squared length and a 1 appended, a centred point's product with these is the kernel's exponent.
+    around = landmarks - centre
+    factors = gamma * np.column_stack([2 * around, -np.ones(len(around)), -(around**2).sum(axis=1)]).T
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
+            points = np.clip(_dense(part["scaled"], width), -_FAR, _FAR) - centre
+            cells = np.vstack([part["label"].to_numpy(), points.T, (points**2).sum(axis=1), np.ones(len(part))])
+            yield pa.record_batch({"n_rows": [len(part)], "cells": [pa.compress(cells.tobytes(), "lz4", asbytes=True)]})
+
+    def expand(block: Row) -> tuple[np.ndarray, np.ndarray]:
+        cells = np.frombuffer(pa.decompress(block.cells, 8 * (width + 3) * block.n_rows, "lz4")).reshape(width + 3, -1)
+        return cells[0], np.exp(cells[1:].T @ factors)
+
+    scaled = scaler.transform(spread_if_narrow(examples, "row_id"))
+    vectors = scaled.select("label", F.unwrap_udt("scaled").alias("scaled"))
+    blocks = vectors.mapInArrow(pack, "n_rows long, cells binary")
+    stored, projection = blocks.rdd.persist(StorageLevel.MEMORY_AND_DISK), nystrom_projection(landmarks, gamma)
+    try:
+        limits = settings.tolerance, settings.max_iterations
+        weights, offset = minimise_hinge_loss(stored, expand, projection, settings.cost, *limits)
+    finally:
+        stored.unpersist()
+    arrays = {"landmarks": landmarks.tolist(), "weights": (weights[None] @ projection).tolist()}
+    return scaler, KernelMap(inputCol="scaled", outputCol="rawPrediction", gamma=gamma, offset=offset, **arrays)
 
 
 def nystrom_projection(landmarks: np.ndarray, gamma: float) -> np.ndarray:
