@@ -175,6 +175,12 @@ def test_untuned_boosted_trees(spark, folder):
     assert held_out_auc(scored) >= 0.78 and (scored.prediction == (scored.probability > 0.5)).all()
 
 
+def test_the_untuned_trees_take_no_pass_per_level(spark, odd_dir, out):
+    with counting_jobs(spark) as started:
+        jobs.train_classifier(spark, table_path(odd_dir, "subscribers"), out, "boosted", TreeSettings(n_trees=40))
+    assert len(started) < 2 * 40
+
+
 def test_a_vocabulary_of_any_size_is_encoded_fitted_and_watched(spark):
     rows = spark.range(12_000).selectExpr("id % 7 AS tenure", "'z' || id AS zip", "int(id % 7 < 2) AS label")
     encoding = Encoding.learn(rows, Features(("tenure",), ("zip",)))
