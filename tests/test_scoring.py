@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import json
 import math
 import random
@@ -12,7 +13,7 @@ import numpy as np
 import pytest
 
 from tests import odd_data
-from tests.support import assert_same, data_folder, json_lines, physical_plan, specified
+from tests.support import assert_same, data_folder, json_lines, physical_plan, session_with, specified
 from tidemark.customers import Features
 from tidemark.errors import InputError, ModelNotFoundError
 from tidemark.jobs import scoring as jobs
@@ -21,9 +22,9 @@ from tidemark.jobs.uploads import score_uploads
 from tidemark.operators.encoding import Encoding
 from tidemark.operators.model_checks import prediction_drift
 from tidemark.operators.requests import answer_request, score_requests
-from tidemark.operators.scoring import label_rows, score_rows
+from tidemark.operators.scoring import label_rows, score_rows, stamp_with_drift
 from tidemark.operators.trees import TreeModel
-from tidemark.runtime import small_table
+from tidemark.runtime import BROADCAST_BYTES, small_table
 from tidemark.sources.models import load_model
 from tidemark.sources.profiles import load_profile
 from tidemark.sources.tables import read_table, table_path
@@ -154,6 +155,32 @@ def test_rows_are_scored_without_a_drift_check(spark, odd_dir, tmp_path, out, ca
     assert ("without a drift check" in caplog.text) == check_drift
 
 
+def test_verdicts_are_small_enough_to_reach_rows_that_stay_in_place(spark):
+    session = session_with(spark, {BROADCAST_BYTES.key: 30 * 300, "spark.sql.autoBroadcastJoinThreshold": -1})
+    status = "array('OK', 'WARNING', 'CRITICAL')[int(id % 3)] AS overall_status"
+    summaries = session.range(300).selectExpr("id AS batch_id", status, "id AS high_severity", "7L AS medium_severity")
+    stamped = stamp_with_drift(session.range(297, 301).selectExpr("id AS batch_id"), summaries)
+    assert "hashpartitioning" not in physical_plan(stamped)
+    assert sorted(stamped.collect()) == [
+        (297, "OK", "✓ No significant drift"),
+        (298, "WARNING", "⚠️ MODERATE DRIFT: 7 MEDIUM severity features. Monitor predictions."),
+        (299, "CRITICAL", "⚠️ CRITICAL DRIFT: 299 HIGH severity features. Predictions may be unreliable!"),
+        (300, None, None),
+    ]
+
+
+def test_many_predictions_are_the_same_csv_gzipped(spark, odd_dir, tmp_path, out):
+    rows, session = table_path(odd_dir, "batch_rows"), session_with(spark, {jobs.PLAIN_CSV_ROWS.key: 10})
+    plain = jobs.score_batches_with_drift(spark, rows, odd_dir, odd_dir, out, check_drift=False)
+    packed = jobs.score_batches_with_drift(session, rows, odd_dir, odd_dir, f"{tmp_path}/many", check_drift=False)
+    written = []
+    for part in tmp_path.glob("many/predictions/part-*.csv.gz"):
+        with gzip.open(part, "rt", newline="", encoding="utf-8") as text:
+            written += csv.DictReader(text)
+    assert sorted(written, key=lambda row: int(row["row_id"])) == written_predictions(out)
+    assert_same(packed, plain)
+
+
 def test_the_combined_flow_duplicates_nothing_when_run_again(spark, odd_dir, out):
     rows, files = (table_path(odd_dir, name) for name in ("batch_rows", "batch_files"))
     for _ in range(2):
