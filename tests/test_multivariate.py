@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tests.support import data_folder, session_with
+from tests.support import data_folder, physical_plan, session_with
 from tidemark.customers import Features
 from tidemark.errors import InputError, TooLargeError
 from tidemark.operators.encoding import Encoding
@@ -107,3 +107,17 @@ def test_the_query_on_leading_components_covers_every_row(spark):
     sizes = read_table(spark, folder, "batch_rows").groupBy("batch_id").count().collect()
     assert {row.batch_id: row.n_rows for row in found} == dict(sizes)
     assert {row.n_components for row in found} == {5} and {"LOW", "HIGH"} <= {row.severity for row in found}
+
+
+def test_groups_are_summed_without_a_row_per_input(spark):
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    features = ("double(id % 11) AS tenure", "'z' || id % 7 AS zip")
+    rows = session.range(400).selectExpr(*features, "nullif(id % 3, 0) AS batch_id", "if(id < 90, 'a', NULL) AS feed")
+    encoding = Encoding.learn(rows, Features(("tenure",), ("zip",)))
+    drift = multivariate_drift(rows, rows, encoding, ["batch_id", "feed"], leading=2)
+    assert "inline(" not in physical_plan(drift)
+    found = {row[:2]: row[2:10] for row in drift.collect()}
+    nested = rows.selectExpr("*", "struct(batch_id, feed) AS source")
+    expected = multivariate_drift(rows, nested, encoding, ["source"], leading=2).collect()
+    assert len(found) == len(expected) == 6 and found[None, "a"][0] == 30
+    assert all(found[tuple(row.source)] == pytest.approx(row[1:9]) for row in expected)
