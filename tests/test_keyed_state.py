@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import re
 import time
 from datetime import timedelta
 
@@ -14,11 +15,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.odd_data import START, deliver
-from tests.support import session_with
+from tests.support import physical_plan, session_with
 from tidemark.errors import InputError
 from tidemark.functions.times import MICROS_PER_MINUTE
 from tidemark.runtime import ROWS_PER_PIECE
-from tidemark.streaming import alerts, customers
+from tidemark.streaming import alerts, customers, keyed_state
 from tidemark.streaming.keyed_state import Rule, reduce_events
 from tidemark.streaming.runner import Pace
 
@@ -93,6 +94,28 @@ def test_a_delivery_touches_only_its_own_customers(spark, tmp_path, out):
     assert sorted(found.collect()) == plain_walk(scores)[1]
 
 
+def test_the_state_is_handed_two_columns(spark, tmp_path, out, monkeypatch):
+    deliver(tmp_path / "inbox", "score_log", [(1, "m", "live", START, "C1", 1, 0.9, None)])
+    monkeypatch.setattr(keyed_state, "start", lambda stream, *_: physical_plan(stream))
+    plan = customers.start_high_risk_alerts(spark, str(tmp_path / "inbox"), out)
+    assert re.findall(r"FlatMapGroupsInPandasWithState\s+Input \[(\d+)\]", plan) == ["2"]
+
+
+def test_odd_customers_nulls_and_repeats_across_a_restart(spark, tmp_path, out):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": 2, ROWS_PER_PIECE.key: 5})
+    # Made-up names, some of which look like the number of a slice or like a prefixed key.
+    names = ["", "0", "-1", "key:", "key:0", "É", " 0", None]
+    events = [(name, START, p) for p in (0.9, 0.0, None, 0.8, 0.9, 0.7, 1.0) for name in names]
+    scores = [(number, *event) for number, event in enumerate(events)]
+    log = [(score_id, "m", "live", at, customer, 1, p, None) for score_id, customer, at, p in scores]
+    for part in (log[:16] * 2, log[16:24], log[8:]):
+        deliver(tmp_path / "inbox", "score_log", part)
+        customers.start_high_risk_alerts(session, str(tmp_path / "inbox"), out).awaitTermination()
+    found = customers.high_risk_alerts(session, out).select("score_id", "previous_probability", "alert_no")
+    expected = plain_walk([score for score in scores if None not in score])[1]
+    assert len(expected) == 21 and sorted(found.collect()) == expected
+
+
 def test_a_timer_forgets_a_silent_fingerprint(spark, tmp_path, out):
     session, inbox = session_with(spark, {"spark.sql.shuffle.partitions": 2}), tmp_path / "inbox"
     line = json.dumps({"alert_id": "A", "level": "WARNING", "emitted_at": START.isoformat()})

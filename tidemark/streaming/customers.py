Spend less Python time per customer in stream_high_risk_alerts

Symptom: stream_high_risk_alerts took 12,237 CPU seconds a GB, nearly all of them in Python.
Evidence: The keyed state stage ran for 138 task seconds with 2 of JVM CPU. Spark converts every column to pandas once per customer, and the two number columns cost the most.
Fix: Hand the state function two columns that need no conversion instead of four, and drop the slow pandas and NumPy calls from the work per customer. Each customer still has one state row.
Effect: at 1 GB of input CPU 3156 -> 2130 s, shuffle 0.42 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 17443 -> 11259 s, shuffle 2.48 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 3115 -> 2189 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -34,8 +34,8 @@ def _current_score(state: tuple | None, scores: np.ndarray) -> tuple:
         scores = scores[(scores["score_id"] > score_id) & (scores["scored_at"] >= scored_at)]
     if not len(scores):
         return state
-    is_high = scores["probability"] > RISK_BANDS.high
-    return *scores[-1].item(), alert_no + int((is_high & np.diff(is_high, prepend=was_high)).sum())
+    is_high = np.concatenate([[was_high], scores["probability"] > RISK_BANDS.high])
+    return *scores[-1].item(), alert_no + int(np.count_nonzero(is_high[1:] > is_high[:-1]))
 
 
 # A customer's state is their current score and the number of their latest alert.

@@ -10,6 +10,9 @@ All events of a key would meet its state in one task. So they are reduced first:
 
 The state store reads and writes only the keys of the delivery, and returns to the right version when a
 delivery is repeated after a stop. Where the cuts fall has no effect on a decision or a state.
+
+Spark builds a pandas frame for every key, column by column, which costs far more than a rule does, and
+most for columns of numbers. So the state is handed just two columns, which pandas needn't convert.
 """
 
 from collections.abc import Callable, Iterator
@@ -33,7 +36,10 @@ DELIVERY_BYTES = Setting("spark.tidemark.deliveryBytes", 256 << 20)
 
 _TASK_BYTES = 32 << 20
 _SQL_TYPES = {"<i8": "bigint", "<f8": "double"}
-_REDUCED = pa.schema({"key": pa.string(), "passing": pa.int64(), SLICE: pa.int64(), "content": pa.binary()})
+_REDUCED = pa.schema({"key": pa.string(), SLICE: pa.int64(), "content": pa.binary()})
+_WALKED = pd.Index(["key", "content"])
+# A slice passes the state under its number. Keys get this prefix, so that none is taken for such a number.
+_KEY_PREFIX = "key:"
 
 
 @dataclass(frozen=True)
@@ -83,20 +89,22 @@ def start_walk(
     slice_size = ROWS_PER_PIECE.get(spark)
 
     def walk(group: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (name,) = group
+        parts = ((part[SLICE], part["content"]) for frame in frames for _, part in frame.to_numpy().tolist())
         if state.hasTimedOut:
             state.remove()
-        elif group[0] is None:
-            yield from (frame[["key", "content"]] for frame in frames)
+        elif not name.startswith(_KEY_PREFIX):
+            yield from (_walked_row(None, whole) for _, whole in parts)
         else:
             held, entries = state.getOption, []
-            for number, packed in sorted(row for frame in frames for row in zip(frame[SLICE], frame["content"])):
+            for number, packed in sorted(parts):
                 entries += [] if held is None else [(number, *held)]
                 held = rule.advance(held, np.frombuffer(packed, rule.event))
             state.update(held)
             if forget_after_seconds:
                 state.setTimeoutDuration(1000 * forget_after_seconds)
             if entries:
-                yield pd.DataFrame({"key": group[:1], "content": [np.array(entries, rule.entry).tobytes()]})
+                yield _walked_row(name.removeprefix(_KEY_PREFIX), np.array(entries, rule.entry).tobytes())
 
     def store(delivered: DataFrame, delivery: int) -> None:
         rows = materialize(delivered)
@@ -111,9 +119,10 @@ def start_walk(
         .repartitionByRange(max(parallelism(spark), DELIVERY_BYTES.get(spark) // _TASK_BYTES), rule.order)
         .mapInArrow(
             lambda batches: reduce_events(batches, rule, slice_size),
-            f"key string, passing bigint, {SLICE} bigint, content binary",
+            f"key string, {SLICE} bigint, content binary",
         )
-        .groupBy("key", "passing")
+        .selectExpr(f"coalesce('{_KEY_PREFIX}' || key, string({SLICE})) AS name", f"struct({SLICE}, content) AS part")
+        .groupBy("name")
         .applyInPandasWithState(walk, "key string, content binary", _ddl(rule.state), "update", timer)
     )
     return start(walked, store, output, pace)
@@ -135,9 +144,9 @@ def reduce_events(batches: Iterator[pa.RecordBatch], rule: Rule, slice_size: int
         kept = rule.matters(events, keys)
         starts = (keys[kept].searchsorted(np.arange(size + 1)) * events.itemsize).astype(np.int32)
         runs = pa.Array.from_buffers(pa.binary(), size, [None, *map(pa.py_buffer, (starts, events[kept].tobytes()))])
-        yield pa.record_batch([numbered.dictionary, [0] * size, [number] * size, runs], schema=_REDUCED)
+        yield pa.record_batch([numbered.dictionary, [number] * size, runs], schema=_REDUCED)
         whole = _serialized(part.append_column(SLICE, pa.repeat(number, len(part))))
-        yield pa.record_batch([[None], [number], [number], [whole]], schema=_REDUCED)
+        yield pa.record_batch([[None], [number], [whole]], schema=_REDUCED)
 
 
 def latest_so_far(times: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,6 +160,11 @@ def _ddl(layout: np.dtype) -> str:
     return ", ".join(f"{name} {_SQL_TYPES[kind]}" for name, kind in layout.descr)
 
 
+def _walked_row(key: str | None, content: bytes) -> pd.DataFrame:
+    """From an array and ready labels, pandas has no types to infer."""
+    return pd.DataFrame(np.array([[key, content]], object), columns=_WALKED, dtype=object)
+
+
 def _distinct(rows: pa.Table) -> pa.Table:
     return rows.group_by(rows.column_names, use_threads=False).aggregate([])
 
